@@ -13,12 +13,14 @@ from ledgerscope.functions.money import (
 )
 from ledgerscope.operators.ledger import ACCOUNT, distinct_lines
 from ledgerscope.scale.joins import join_back, lookup
-from ledgerscope.scale.ordered import exact_medians
+from ledgerscope.scale.ordered import exact_percentile
 from ledgerscope.scale.scratch import materialize
 from ledgerscope.schemas import TOTAL
 
-# Column names of the estimated quantiles, with the share of amounts that lies below each.
-QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+PERCENTILES = (50, 90, 99)
+
+# A quantile sketch works in floating point, which holds whole numbers exactly up to here.
+_MAX_SKETCHED_CENTS = 2**53
 
 
 def positive_amounts(ledger: DataFrame, *columns: str) -> DataFrame:
@@ -60,12 +62,12 @@ def robust_amount_outliers(
     Accounts with few lines, or whose amounts are mostly equal, are left out.
     """
     lines = materialize(positive_amounts(ledger.where(F.isnotnull("account_id")), *ACCOUNT))
-    centres = exact_medians(lines, ACCOUNT, F.col("cents")).where(F.col("size") >= min_lines)
-    centres = centres.select(*ACCOUNT, F.col("median").alias("centre"))
+    centres = exact_percentile(lines, ACCOUNT, F.col("cents")).where(F.col("size") >= min_lines)
+    centres = centres.select(*ACCOUNT, F.col("percentile").alias("centre"))
     centred = lookup(lines, centres, ACCOUNT, "inner")
     excess = F.col("cents") - F.col("centre")
-    spreads = exact_medians(centred, ACCOUNT, F.abs(excess)).where(F.col("median") > 0)
-    spreads = spreads.select(*ACCOUNT, F.col("median").alias("spread"))
+    spreads = exact_percentile(centred, ACCOUNT, F.abs(excess)).where(F.col("percentile") > 0)
+    spreads = spreads.select(*ACCOUNT, F.col("percentile").alias("spread"))
     far_above = excess > F.try_multiply("spread", F.lit(deviations))
     return lookup(centred, spreads, ACCOUNT, "inner", far_above).select(
         "rowid",
@@ -77,23 +79,31 @@ def robust_amount_outliers(
 
 
 def approx_amount_quantiles(ledger: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Estimate each account's ``QUANTILES`` from mergeable sketches, to within 1/accuracy of rank.
+    """Estimate each account's ``PERCENTILES`` from mergeable sketches, within 1/accuracy in rank.
 
-    The sketch works in floating point, so estimates are held between the exact extremes.
+    An account with amounts too large for the sketch gets exact figures instead.
     """
-    lines = distinct_lines(ledger.where(F.isnotnull("account_id")), *ACCOUNT, "debit", "credit")
-    accounts = lines.withColumn("amount", line_amount()).groupBy(*ACCOUNT)
-    sketched = accounts.agg(
-        F.count("*").alias("line_count"),
-        F.percentile_approx("amount", list(QUANTILES.values()), accuracy).alias("estimates"),
-        F.min("amount").alias("least"),
-        F.max("amount").cast(TOTAL).alias("max_amount"),
+    cents = to_cents(line_amount()).alias("cents")
+    lines = distinct_lines(ledger.where(F.isnotnull("account_id")), *ACCOUNT, cents)
+    shares = [percent / 100 for percent in PERCENTILES]
+    accounts = materialize(
+        lines.groupBy(*ACCOUNT).agg(
+            F.count("*").alias("line_count"),
+            F.percentile_approx("cents", shares, accuracy).alias("estimates"),
+            F.max("cents").alias("largest"),
+        )
+    )
+    oversized = accounts.where(F.col("largest") > _MAX_SKETCHED_CENTS)
+    if not oversized.isEmpty():
+        figures = _exact_percentiles(lookup(lines, oversized, ACCOUNT, "semi"))
+        accounts = lookup(accounts, figures, ACCOUNT)
+        accounts = accounts.withColumn("estimates", F.coalesce("figures", "estimates"))
+    return accounts.select(
+        *ACCOUNT,
+        "line_count",
+        *[from_cents(F.col("estimates")[i]).alias(f"p{p}") for i, p in enumerate(PERCENTILES)],
+        from_cents(F.col("largest")).alias("max_amount"),
     )
-    estimates = [
-        F.least(F.greatest(F.col("estimates")[index], "least"), "max_amount").alias(name)
-        for index, name in enumerate(QUANTILES)
-    ]
-    return sketched.select(*ACCOUNT, "line_count", *estimates, "max_amount")
 
 
 def frequent_amounts(ledger: DataFrame, min_share: float = 0.005) -> DataFrame:
@@ -117,3 +127,10 @@ def frequent_amounts(ledger: DataFrame, min_share: float = 0.005) -> DataFrame:
             "total_lines",
         )
     )
+
+
+def _exact_percentiles(lines: DataFrame) -> DataFrame:
+    """Each account's ``PERCENTILES`` as an ascending array of ``figures``."""
+    wanted = materialize(lines).withColumn("percent", F.explode(F.lit(list(PERCENTILES))))
+    found = exact_percentile(wanted, [*ACCOUNT, "percent"], F.col("cents"), F.col("percent"))
+    return found.groupBy(*ACCOUNT).agg(F.sort_array(F.collect_list("percentile")).alias("figures"))

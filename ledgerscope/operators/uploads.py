@@ -76,7 +76,9 @@ def parse_csv_records(records: DataFrame, source_type: SourceType = LEDGER_FILE)
     Each distinct header is examined once, not once per record.
     """
     headers = header_layouts(records.select("header_line").distinct(), source_type)
-    layouts = headers.where("mappable").select("header_line", F.col("fields").alias("_fields"))
+    # No filter here: Spark would move it below the distinct and evaluate it for every record.
+    usable_fields = F.when(F.col("mappable"), F.col("fields"))
+    layouts = headers.select("header_line", usable_fields.alias("_fields"))
     split = join_back(records.distinct(), layouts, "header_line").withColumn(
         "_values", csv_fields(F.col("record_text"))
     )
@@ -119,7 +121,7 @@ def infer_column_types(uploads: DataFrame) -> DataFrame:
     """
     records = records_in(uploads, "csv").select("record_id", *FILE, "record_text")
     headers = records.select("header_line").distinct()
-    headers = headers.withColumn("headers", csv_headers(F.col("header_line"))).dropna()
+    headers = headers.withColumn("headers", csv_headers(F.col("header_line")))
     split = join_back(records.distinct(), headers, "header_line", "inner").withColumn(
         "values", csv_fields(F.col("record_text"))
     )

@@ -1,16 +1,20 @@
 """Following links between rows, however long the paths are.
 
-Every function works within ``scope``, a column that keeps separate graphs apart, and doubles the
-distance covered in each pass. Passes are stored, so plans stay short and survive lost executors.
+Every function works within ``scope``, a column that keeps separate graphs apart, and at least
+doubles the distance covered in each pass. Passes are stored, so plans stay short and survive lost
+executors.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.money import or_zero
-from ledgerscope.scale.joins import lookup
+from ledgerscope.scale.joins import broadcast_if_small, join_on, lookup
 from ledgerscope.scale.scratch import materialize
 
+# Most paths are this short, and so end in the first pass.
+_JUMPS_PER_PASS = 3
+
 
 def find_roots(edges: DataFrame, scope: str) -> DataFrame:
     """The ``root`` and ``depth`` of each ``node`` in a forest of (node, parent) edges.
@@ -25,24 +29,26 @@ def find_roots(edges: DataFrame, scope: str) -> DataFrame:
         F.lit(False).alias("at_root"),
     )
     climbing, arrived = paths, paths.where("at_root")
-    while not climbing.isEmpty():
+    while True:
         onward = arrived.unionByName(climbing).select(
             scope,
             F.col("node").alias("root"),
             F.struct("root", "depth", "at_root").alias("onward"),
         )
-        advanced = materialize(
-            lookup(climbing, onward, [scope, "root"]).select(
+        onward = broadcast_if_small(onward)
+        for _ in range(_JUMPS_PER_PASS):
+            climbing = join_on(climbing, onward, [scope, "root"]).select(
                 scope,
                 "node",
                 F.coalesce("onward.root", "root").alias("root"),
                 (F.col("depth") + or_zero("onward.depth")).alias("depth"),
                 F.coalesce("onward.at_root", F.lit(True)).alias("at_root"),
             )
-        )
-        arrived = arrived.unionByName(advanced.where("at_root"))
+        advanced = materialize(climbing)
         climbing = advanced.where(~F.col("at_root"))
-    return arrived.drop("at_root")
+        if climbing.isEmpty():
+            return arrived.unionByName(advanced).drop("at_root")
+        arrived = arrived.unionByName(advanced.where("at_root"))
 
 
 def connected_components(edges: DataFrame, scope: str) -> DataFrame:

@@ -11,8 +11,8 @@ from ledgerscope.scale.scratch import materialize
 
 _SLICE = "_slice"
 
-# The first pass of a median search uses this many buckets for each doubling of the value.
-# Later passes cut the one bucket that holds the median into this many equal parts.
+# The first pass of a percentile search uses this many buckets for each doubling of the value.
+# Later passes cut the one bucket that holds it into this many equal parts.
 _BUCKETS_PER_DOUBLING = 8
 _PARTS_PER_BUCKET = 1 << 20
 
@@ -94,10 +94,13 @@ def with_previous(
     )
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """Each group's ``size`` and lower ``median`` of a non-negative integer, without sorting.
+def exact_percentile(
+    rows: DataFrame, keys: Sequence[str], value: Column, percent: Column | int = 50
+) -> DataFrame:
+    """Each group's ``size`` and ``percentile`` of a non-negative integer, without sorting.
 
-    A histogram shows which range of values holds the middle position. That range is then cut
+    That is the value at ``percent`` of the size, rounded up. ``percent`` may be one of the keys.
+    A histogram shows which range of values holds the position. That range is then cut
     into a finer histogram until one value is left: two passes on ordinary amounts, four at most.
     """
     values = rows.select(*keys, value.alias("value"))
@@ -107,7 +110,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFr
         values.groupBy(*keys, magnitude.alias("bucket"))
         .agg(*extent)
         .withColumn("size", F.sum("rows").over(Window.partitionBy(*keys)))
-        .withColumn("position", divide_whole(F.col("size") + 1, 2))
+        .withColumn("position", divide_whole(F.col("size") * percent + 99, 100))
     )
     ranges = _bucket_at_position(histogram, keys)
     while not ranges.where(F.col("low") < F.col("high")).isEmpty():
@@ -120,7 +123,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFr
             .agg(*extent)
         )
         ranges = _bucket_at_position(histogram, keys)
-    return ranges.select(*keys, "size", F.col("low").alias("median"))
+    return ranges.select(*keys, "size", F.col("low").alias("percentile"))
 
 
 def _slices(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:

@@ -19,11 +19,17 @@ from ledgerscope.scale.joins import lookup
 from ledgerscope.scale.parallel import concurrently, materialize_all
 from ledgerscope.scale.scratch import materialize
 from ledgerscope.schemas import COMPLETED, RESULT_ID
+from ledgerscope.stores.table import StoredTable
 from ledgerscope.stores.tasks import TaskStore
 from ledgerscope.stores.workspace import Workspace
 from ledgerscope.streaming.runner import for_each_batch
 
 
+def unroutable_rows(workspace: Workspace) -> StoredTable:
+    """The rows that the stream could not give to exactly one user, with the reason."""
+    return workspace.table("unroutable_rows", TASK_KEY)
+
+
 def stream_review_tasks(
     workspace: Workspace,
     result_rows: DataFrame,
@@ -37,8 +43,7 @@ def stream_review_tasks(
     A row that cannot be given to exactly one user does not hold up the others. It goes to the
     ``unroutable_rows`` table with the reason. Returns all stored tasks.
     """
-    store = TaskStore(workspace)
-    unroutable = workspace.table("unroutable_rows", TASK_KEY)
+    store, unroutable = TaskStore(workspace), unroutable_rows(workspace)
     targets, assignees = materialize_all(
         first_requests(requests, runs.where(F.col("run_state") == COMPLETED), per=RESULT_ID),
         resolve_assignees(routing_rules(requests), users),

@@ -1,7 +1,9 @@
 """Comparing Spark results with each other and with SQL run by DuckDB."""
 
+import io
 import math
 from collections.abc import Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -25,7 +27,8 @@ def run_sql(sql: str, data_dir: str | Path) -> tuple[list[str], list[tuple]]:
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows, or some columns of them, as sorted tuples."""
-    return _sorted([tuple(row) for row in frame.select(*columns or "*").collect()])
+    data = frame.select(*columns or "*").toArrow()
+    return _sorted(list(zip(*[column.to_pylist() for column in data.columns], strict=True)))
 
 
 def column_of(frame: DataFrame, column: str) -> list:
@@ -33,6 +36,14 @@ def column_of(frame: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(frame, column)]
 
 
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan as it finally ran."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
     """Equal in any order. Floating-point values may differ by rounding, and nothing else may."""
     for found, wanted in zip(_sorted(actual), _sorted(expected), strict=False):
