@@ -15,7 +15,6 @@ from ledgerscope.operators.ledger import ACCOUNT, distinct_lines
 from ledgerscope.scale.joins import join_back, lookup
 from ledgerscope.scale.ordered import exact_percentile
 from ledgerscope.scale.scratch import materialize
-from ledgerscope.schemas import TOTAL
 
 PERCENTILES = (50, 90, 99)
 

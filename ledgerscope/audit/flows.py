@@ -45,7 +45,8 @@ def _account_nets(rows: DataFrame) -> DataFrame:
 def _balanced(nets: DataFrame, *extra: Column) -> DataFrame:
     """The transactions whose nets cancel out, with the amount ``moved`` in each."""
     moved = F.sum(F.when(F.col("net") > 0, F.col("size"))).alias("moved")
-    summed = nets.groupBy(*TRANSACTION).agg(F.sum("net").alias("difference"), moved, *extra)
+    transactions = nets.groupBy("transaction_id", "analysis_id")
+    summed = transactions.agg(F.sum("net").alias("difference"), moved, *extra)
     return summed.where(F.col("difference") == 0)
 
 

@@ -5,6 +5,7 @@ WITH running AS (
   FROM ({{lines}}) WHERE amount > 0
 )
 SELECT * EXCLUDE (whole),
-       len([k FOR k IN range(1, 101) IF (2 * k - 1) * whole > 200 * (cumulative_amount - amount)
-                                    AND (2 * k - 1) * whole <= 200 * cumulative_amount])::INT AS hits
+       len([k FOR k IN range(1, 101)
+            IF (2 * k - 1) * whole > 200 * (cumulative_amount - amount)
+               AND (2 * k - 1) * whole <= 200 * cumulative_amount])::INT AS hits
 FROM running WHERE hits > 0

@@ -101,7 +101,8 @@ def _rerun(spark: SparkSession, args: Namespace) -> DataFrame:
 def _resume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Finish the workspace's runs that stopped midway."""
     workspace = Workspace(spark, args.workspace)
-    return ledger_runs.resume_stopped_runs(ResultStore(workspace), LedgerStore(workspace).accepted())
+    lines = LedgerStore(workspace).accepted()
+    return ledger_runs.resume_stopped_runs(ResultStore(workspace), lines)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -201,7 +202,12 @@ def _parser() -> argparse.ArgumentParser:
     add("rerun", _rerun, f"{common} --sources --run-key")
     add("resume", _resume, "--workspace")
     add("refresh", _refresh, common)
-    add("publish-vendors", _publish_vendors, f"{common} --input-table {_TABLE_OPTIONS}", risk_floor=0)
+    add(
+        "publish-vendors",
+        _publish_vendors,
+        f"{common} --input-table {_TABLE_OPTIONS}",
+        risk_floor=0,
+    )
     add(
         "publish-transactions",
         _publish_transactions,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerscope.functions.risk import MAX_RISK
 from ledgerscope.learning.features import as_model_input, line_features, vector_stages
 from ledgerscope.operators.indicators import Indicator
-from ledgerscope.operators.ledger import LINE
+from ledgerscope.operators.ledger import LINE, LINE_ID_FIRST
 from ledgerscope.operators.scoring import score_lines
 from ledgerscope.scale.scratch import materialize
 
@@ -27,8 +27,8 @@ def learn_service_risk(
     saved and every estimate is 0.
     """
     labels = service_lines.select(*LINE, F.col("risk").alias("service_risk"))
-    lines = line_features(ledger, *LINE, "effective_date").dropDuplicates(list(LINE))
-    lines = materialize(lines.join(labels, list(LINE), "left"))
+    lines = line_features(ledger, *LINE, "effective_date").dropDuplicates(LINE_ID_FIRST)
+    lines = materialize(lines.join(labels, LINE_ID_FIRST, "left"))
     examples = lines.where((F.col("effective_date") < cutoff) & F.isnotnull("service_risk"))
     recent = lines.where(F.col("effective_date") >= cutoff)
     if examples.isEmpty():
@@ -58,7 +58,7 @@ def fit_indicator_weights(
     """
     names = [indicator.name for indicator in indicators]
     targets = service_lines.where(F.isnotnull("risk")).select(*LINE, F.col("risk").alias("target"))
-    examples = score_lines(ledger, indicators).join(targets, list(LINE))
+    examples = score_lines(ledger, indicators).join(targets, LINE_ID_FIRST)
     cells = examples.groupBy(*names).agg(F.count("*"), F.avg("target")).collect()
 
     weights, example_count = [None] * (len(names) + 1), 0

@@ -13,6 +13,9 @@ ACCOUNT = ("analysis_id", "account_id")
 LINE = ("analysis_id", "rowid")
 VENDOR = ("analysis_id", "vendor_id")
 
+# Sorting joins and aggregations are fastest when their first key tells most rows apart.
+LINE_ID_FIRST = ["rowid", "analysis_id"]
+
 # A line cannot be scored without these fields. Each key is the reason given for rejecting it.
 REJECT_REASONS = {
     "NO_TRANSACTION": "transaction_id",
@@ -44,8 +47,8 @@ def with_line_details(
     rows: DataFrame, ledger: DataFrame, columns: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Add columns of each row's ledger line. One shuffle serves to drop copies and to join."""
-    lines = ledger.select(*LINE, *columns).dropDuplicates(list(LINE))
-    return rows.drop(*columns).join(lines, list(LINE), how)
+    lines = ledger.select(*LINE, *columns).dropDuplicates(LINE_ID_FIRST)
+    return rows.drop(*columns).join(lines, LINE_ID_FIRST, how)
 
 
 def reject_reason() -> Column:

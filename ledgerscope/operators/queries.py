@@ -145,7 +145,9 @@ def map_ledger_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ledger's lines and net amount per chart category."""
     by_category = map_ledger_accounts(spark, data_dir).groupBy("analysis_id", "category")
-    return by_category.agg(F.count("*").alias("line_count"), total("net_amount").alias("net_amount"))
+    return by_category.agg(
+        F.count("*").alias("line_count"), total("net_amount").alias("net_amount")
+    )
 
 
 def suggest_account_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,7 +351,8 @@ def route_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, requests, users = read_tables(spark, data_dir, *names)
     risky = filters.filter_risk(runs.result_table(rows, JOURNAL_LINES), risk.MEDIUM_RISK)
     assignees = tasks.resolve_assignees(tasks.routing_rules(requests), users)
-    return tasks.route_rows(tasks.requested_rows(risky, requests), "company_code", assignees, "skip")
+    requested = tasks.requested_rows(risky, requests)
+    return tasks.route_rows(requested, "company_code", assignees, "skip")
 
 
 def build_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,7 +379,9 @@ def existing_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _flagged_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     revenue = read_table(spark, data_dir, "revenue_results")
-    return columns.flag_columns(revenue, filter_only=["last_update"], keyword_search=["description"])
+    return columns.flag_columns(
+        revenue, filter_only=["last_update"], keyword_search=["description"]
+    )
 
 
 def _result_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

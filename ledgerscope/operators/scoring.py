@@ -90,7 +90,8 @@ def score_transactions(lines: DataFrame, by: Sequence[str] = ("analysis_id",)) -
     ]
     if "company_code" in lines.columns:
         figures.append(F.min_by("company_code", "rowid").alias("company_code"))
-    return lines.groupBy(*by, "txid").agg(*figures)
+    # This aggregation sorts, and Spark sorts fastest when the first key tells most rows apart.
+    return lines.groupBy("txid", *by).agg(*figures)
 
 
 def score_subledger(

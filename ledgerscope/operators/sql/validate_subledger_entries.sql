@@ -3,7 +3,8 @@ WITH entries AS (
 ), judged AS (
   SELECT *, analysis_id IN (SELECT analysis_id FROM analyses) AS known,
          EXISTS (SELECT 1 FROM ({{periods}}) p
-                 WHERE p.analysis_id = e.analysis_id AND day BETWEEN start_date AND end_date) AS held
+                 WHERE p.analysis_id = e.analysis_id
+                   AND day BETWEEN start_date AND end_date) AS held
   FROM entries e
 )
 SELECT entry_id, analysis_id, entry_date, copies,

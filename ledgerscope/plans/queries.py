@@ -132,7 +132,7 @@ def merge_uploads_into_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.temporary(spark)
     ledger, uploads = read_tables(spark, data_dir, "journal_lines", "upload_records")
     values = ["source_id", *[name for name in LINE_FIELDS if name not in LINE]]
-    loading.corrected_ledger(workspace).start_as(ledger.select(*LINE, *values).distinct())
+    loading.corrected_ledger(workspace).start_as(ledger.distinct())
     return loading.merge_uploads_into_ledger(workspace, uploads).select(*LINE, "action", *values)
 
 

@@ -17,6 +17,8 @@ from ledgerscope.schemas import TABLES
 from ledgerscope.stores.table import StoredTable
 from ledgerscope.stores.workspace import Workspace
 
+NO_LEAD = "unassigned"
+
 
 def engagement_table(workspace: Workspace) -> StoredTable:
     """The workspace's organizations and engagements."""
@@ -28,21 +30,27 @@ def mapping_table(workspace: Workspace) -> StoredTable:
     return workspace.table("account_mappings", CHART_KEY, TABLES["account_chart"])
 
 
-def ensure_engagements(table: StoredTable, wanted: DataFrame) -> DataFrame:
+def ensure_engagements(
+    table: StoredTable, wanted: DataFrame, lead_id: str = NO_LEAD
+) -> DataFrame:
     """Store the wanted organizations and engagements that are missing, matching them by name.
 
-    Returns every pair of names with its ids, and whether this call created it.
+    New engagements are led by the user ``lead_id``. Returns every pair of names with its ids, and
+    whether this call created it.
     """
-    resolved = materialize(resolve_engagements(table.read(), wanted.select(*ENGAGEMENT_NAMES)))
+    proposed = wanted.select(*ENGAGEMENT_NAMES, F.lit(lead_id).alias("engagement_lead_id"))
+    resolved = materialize(resolve_engagements(table.read(), proposed))
     table.append(resolved.where("engagement_created"))
     return resolved
 
 
-def register_engagements(table: StoredTable, uploads: DataFrame) -> DataFrame:
+def register_engagements(
+    table: StoredTable, uploads: DataFrame, lead_id: str = NO_LEAD
+) -> DataFrame:
     """Create the organizations and engagements that uploads name, and count each one's uploads."""
     sources = F.count_distinct("source_id").alias("uploads")
     wanted = materialize(uploads.groupBy(*ENGAGEMENT_NAMES).agg(sources))
-    registered = ensure_engagements(table, wanted)
+    registered = ensure_engagements(table, wanted, lead_id)
     return lookup(registered, wanted, ENGAGEMENT_NAMES).fillna(0, ["uploads"])
 
 

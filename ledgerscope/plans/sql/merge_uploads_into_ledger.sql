@@ -9,6 +9,7 @@ FROM ({{lines}}) ANTI JOIN changes USING (analysis_id, rowid)
 UNION ALL
 SELECT analysis_id, rowid,
        if(EXISTS (SELECT 1 FROM journal_lines l
-                  WHERE l.analysis_id = c.analysis_id AND l.rowid = c.rowid), 'UPDATED', 'INSERTED'),
+                  WHERE l.analysis_id = c.analysis_id AND l.rowid = c.rowid),
+          'UPDATED', 'INSERTED'),
        source_id, transaction_id, effective_date, company_code, account_id, debit, credit, memo
 FROM changes c

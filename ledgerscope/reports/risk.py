@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerscope.functions.money import divide_whole, line_amount, or_zero, total
 from ledgerscope.functions.risk import HIGH_RISK, MAX_RISK, risk_band, risk_percent
 from ledgerscope.operators.accounts import map_accounts
-from ledgerscope.operators.ledger import LINE, distinct_lines, with_line_details
+from ledgerscope.operators.ledger import LINE, LINE_ID_FIRST, distinct_lines, with_line_details
 from ledgerscope.scale.joins import join_back, lookup
 from ledgerscope.scale.ordered import running_totals, top_per_key
 from ledgerscope.scale.scratch import materialize
@@ -67,7 +67,7 @@ def top_risk_lines(lines: DataFrame, ledger: DataFrame, count: int = 20) -> Data
     details = ["account_id", "debit", "credit", "entered_by", "memo"]
     wanted = distinct_lines(lookup(ledger, top, LINE, "semi"), "analysis_id", *details)
     percent = risk_percent(F.col("risk")).alias("risk_percent")
-    return top.join(wanted, list(LINE), "left").select(
+    return top.join(wanted, LINE_ID_FIRST, "left").select(
         *company, "risk_rank", "rowid", "txid", percent, *details
     )
 

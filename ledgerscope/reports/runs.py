@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions.risk import HIGH_RISK
 from ledgerscope.operators.entities import first_analyses
-from ledgerscope.operators.ledger import LINE, distinct_lines
+from ledgerscope.operators.ledger import LINE, LINE_ID_FIRST, distinct_lines
 from ledgerscope.operators.runs import latest_result
 from ledgerscope.operators.tasks import linked_runs
 from ledgerscope.scale.joins import lookup
@@ -89,7 +89,7 @@ def result_completeness(line_results: DataFrame, runs: DataFrame, ledger: DataFr
         .when(F.isnull("expected"), "NOT_IN_LEDGER")
         .when(F.col("found") != F.col("expected"), "DIFFERENT")
     )
-    problems = expected.join(found, list(LINE), "full").where(problem.isNotNull())
+    problems = expected.join(found, LINE_ID_FIRST, "full").where(problem.isNotNull())
     return lookup(problems, latest, "analysis_id", "inner").select(
         *LINE, RESULT_ID, problem.alias("problem"), "risk", "source_id"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.money import or_zero
-from ledgerscope.scale.joins import broadcast_if_small, join_on, lookup
+from ledgerscope.scale.joins import lookup
 from ledgerscope.scale.scratch import materialize
 
 # Most paths are this short, and so end in the first pass.
@@ -35,9 +35,8 @@ def find_roots(edges: DataFrame, scope: str) -> DataFrame:
             F.col("node").alias("root"),
             F.struct("root", "depth", "at_root").alias("onward"),
         )
-        onward = broadcast_if_small(onward)
         for _ in range(_JUMPS_PER_PASS):
-            climbing = join_on(climbing, onward, [scope, "root"]).select(
+            climbing = lookup(climbing, onward, [scope, "root"]).select(
                 scope,
                 "node",
                 F.coalesce("onward.root", "root").alias("root"),

@@ -13,19 +13,22 @@ BROADCAST_LIMIT_SETTING = "spark.ledgerscope.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
 
 # Spark estimates sizes from compressed files, so an estimate must be this far under the limit.
-_ESTIMATE_MARGIN = 16
+_ESTIMATE_MARGIN = 64
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if its size is within the limit, else leave it as it is.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table's size is within the broadcast limit.
 
     The size of its files settles most cases. Otherwise one aggregation measures its rows.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if _estimated_bytes(table) * _ESTIMATE_MARGIN <= limit or _measured_bytes(table) <= limit:
-        return F.broadcast(table)
-    return table
+    return _estimated_bytes(table) * _ESTIMATE_MARGIN <= limit or _measured_bytes(table) <= limit
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it fits the limit, else leave it as it is."""
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def lookup(
@@ -43,7 +46,12 @@ def lookup(
     """
     if how in ("semi", "anti") and condition is None:
         table = table.select(*_names(on))
-    return join_on(rows, broadcast_if_small(table), on, how, condition, null_safe)
+    if fits_broadcast(table):
+        return join_on(rows, F.broadcast(table), on, how, condition, null_safe)
+    # Spark splits only a shuffle that no neighbouring aggregation shares. Null-safe keys hash
+    # differently from grouping keys, so they always give the join shuffles of its own.
+    keyed = table if null_safe else table.dropna(subset=_names(on))
+    return join_on(rows, keyed, on, how, condition, null_safe=True)
 
 
 def join_back(
@@ -55,8 +63,7 @@ def join_back(
 ) -> DataFrame:
     """Give rows the summary of their group. A window would send a whole group to one task.
 
-    The summary is stored first. That reveals its size, and Spark does not split a skewed join
-    whose other side is still an aggregation on the join key.
+    The summary is stored first, so that learning its size does not compute it twice.
     """
     return lookup(rows, materialize(summary), on, how, null_safe=null_safe)
 
@@ -95,7 +102,6 @@ def tiled_join(
     Each side of such a key is cut into parts of about ``tile_rows`` rows, and each combination
     of two parts is a join key of its own. Both inputs are read twice, so store costly ones.
     """
-    spark = left.sparkSession
     sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
     parts = sides.groupBy(*on).agg(
         F.ceil(F.count_if("_is_left") / tile_rows).alias("_left_parts"),
@@ -106,7 +112,7 @@ def tiled_join(
     )
     tile = [*on, "_left_part", "_right_part"]
     # A fixed count stops Spark from merging partitions that are small only until they are joined.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(left)
 
     def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_parts, other_parts = (F.coalesce(f"_{side}_parts", F.lit(1)) for side in (own, other))
@@ -123,6 +129,11 @@ def tiled_join(
     return joined.drop("_left_part", "_right_part")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the rows' session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     """The planner's estimate, which comes from file sizes and costs no job."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.money import divide_whole, or_zero
-from ledgerscope.scale.joins import join_on, lookup
+from ledgerscope.scale.joins import join_on, lookup, shuffle_partitions
 from ledgerscope.scale.scratch import materialize
 
 _SLICE = "_slice"
@@ -26,8 +26,8 @@ def top_per_key(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit before the shuffle too, so each task sends at most ``count`` rows
-    of a group.
+    Spark applies a limit of up to 1000 before the shuffle too, so each task sends at most
+    ``count`` rows of a group.
     """
     window = Window.partitionBy(*keys).orderBy(*order_by)
     return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= count)
@@ -134,7 +134,9 @@ def _slices(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | st
 
 def _with_carry(sliced: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Only a slice's first group can have begun earlier, so there is at most one row per slice.
-    return join_on(sliced, F.broadcast(carried), [*keys, _SLICE], null_safe=True)
+    joined = join_on(sliced, F.broadcast(carried), [*keys, _SLICE], null_safe=True)
+    # Hashing would put several slices in some tasks and none in others.
+    return joined.repartitionById(shuffle_partitions(sliced), _SLICE)
 
 
 def _bucket_at_position(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -22,11 +22,11 @@ class LedgerStore:
 
     def append_sources(self, lines: DataFrame) -> DataFrame:
         """Add whole sources. One that is already stored is replaced, never doubled."""
-        return self._table.upsert(self._judged(lines))
+        return self._table.upsert(self._judged(lines).distinct())
 
     def append_lines(self, lines: DataFrame, token: str | None = None) -> DataFrame:
         """Add the lines that are not stored yet, for sources that arrive piece by piece."""
-        return self._table.append(self._judged(self._table.unseen(lines, "rowid")), token)
+        return self._table.append(self._table.unseen(self._judged(lines), "rowid"), token)
 
     def lines(self) -> DataFrame:
         """All stored lines."""
@@ -41,4 +41,4 @@ class LedgerStore:
         return self.lines().where(F.isnotnull("reject_reason"))
 
     def _judged(self, lines: DataFrame) -> DataFrame:
-        return self._table.conform(lines.withColumn("reject_reason", reject_reason())).distinct()
+        return self._table.conform(lines.withColumn("reject_reason", reject_reason()))

@@ -83,8 +83,9 @@ class StoredTable:
         return self.read().where(F.col(id_column).between(low, high))
 
     def unseen(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """The given rows whose id is not stored yet."""
-        return rows.join(self.read_near(rows, id_column).select(id_column), id_column, "anti")
+        """The distinct given rows whose id is not stored yet."""
+        seen = self.read_near(rows, id_column).select(id_column)
+        return rows.distinct().join(seen, id_column, "anti")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows under the declared schema: other columns go, and missing ones are null."""

@@ -38,7 +38,7 @@ class UploadStore:
 
     def unseen(self, records: DataFrame) -> DataFrame:
         """The distinct records that are not stored yet."""
-        return self._table.unseen(records, "record_id").distinct()
+        return self._table.unseen(records, "record_id")
 
     def lines(self) -> DataFrame:
         """The records that loaded."""

@@ -43,7 +43,7 @@ def stream_incomplete_transactions(workspace: Workspace, ledger: DataFrame) -> D
     )
 
     def update(batch: DataFrame, token: str) -> None:
-        added = stored.append(stored.unseen(batch, "rowid").distinct(), token)
+        added = stored.append(stored.unseen(batch, "rowid"), token)
         if not watch_list.exists():
             watch_list.replace(incomplete_transactions(stored.read()))
             return

@@ -13,7 +13,7 @@ from ledgerscope.functions.risk import HIGH_RISK
 from ledgerscope.operators.columns import GENERAL_LEDGER, VENDOR_SUBLEDGER, coerce_date, map_columns
 from ledgerscope.operators.filters import filter_risk
 from ledgerscope.operators.indicators import Indicator
-from ledgerscope.operators.ledger import LINE
+from ledgerscope.operators.ledger import LINE, LINE_ID_FIRST
 from ledgerscope.operators.runs import result_table
 from ledgerscope.operators.scoring import VENDOR_ROLES, score_subledger
 from ledgerscope.plans.ledger_runs import run_analyses
@@ -64,7 +64,7 @@ def stream_subledger_refresh(
     risky = workspace.table("risky_vendor_entries", ["analysis_id"], f"{_VENDOR_ENTRY}, risk int")
 
     def refresh(batch: DataFrame, token: str) -> None:
-        added = subledger.append(subledger.unseen(batch, "entry_id").distinct(), token)
+        added = subledger.append(subledger.unseen(batch, "entry_id"), token)
         touched = materialize(added.select("analysis_id").distinct())
         affected = lookup(subledger.read(), touched, "analysis_id", "semi")
         scored = score_subledger(affected, VENDOR_ROLES, indicators)
@@ -91,7 +91,7 @@ def stream_latest_line_risk(
         if table.exists():
             nearby = table.read_near(rows, "rowid")
             rows = rows.unionByName(join_back(nearby, rows.select(*LINE).distinct(), LINE, "semi"))
-        merged = rows.groupBy(*LINE).agg(
+        merged = rows.groupBy(*LINE_ID_FIRST).agg(
             F.max(F.struct("run_seq", RESULT_ID, "txid", "risk")).alias("last"),
             F.max("peak_risk").alias("peak_risk"),
         )

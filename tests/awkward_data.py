@@ -89,7 +89,7 @@ def _journal_lines(random: Random) -> list[dict]:
         accounts += ["4999"] * 3 if analysis == "a1" else []
         numbers = random.sample(range(-3, 150), 110 if analysis == "a0" else 25)
         for number in [*numbers, 49_999, 50_000, 2**62, None]:
-            day = date(2022, 3, 25) + timedelta(days=random.choice([0, -400]) + random.randrange(75))
+            day = date(2022, 3, 25) + timedelta(random.choice([0, -400]) + random.randrange(75))
             amount, load = _money(random), random.randrange(3)
             earlier = [other for other in numbers if number is not None and other < number]
             reverses = random.choice([None, number, 999, -7, *[max(earlier, default=None)] * 6])

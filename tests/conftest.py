@@ -26,7 +26,8 @@ def spark(tmp_path_factory):
             "spark.sql.maxMetadataStringLength": "2000",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+                "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g"
             ),
         },
     )

@@ -71,7 +71,9 @@ def test_an_older_result_never_stands_in_for_the_latest(spark, workspace, tmp_pa
 
     def publish(*runs: dict) -> list[tuple]:
         history = table("analysis_runs", *runs)
-        saved = publishing.high_risk_transactions_to_table(workspace, rows, history, *owners, *targets)
+        saved = publishing.high_risk_transactions_to_table(
+            workspace, rows, history, *owners, *targets
+        )
         return rows_of(saved, "company_code", "label")
 
     assert publish({}) == [("0042", "Org / Audit")]

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerscope.audit import amounts, content, flows, queries, similar_names
+from ledgerscope.audit import content, flows, queries, similar_names
 from ledgerscope.sources.dataset import read_table
 from ledgerscope.sql import sql_for
 from tests.builders import table
@@ -20,7 +20,7 @@ def assert_quantiles_within_rank_error(estimates, values_by_account: dict) -> No
     for row in rows:
         values = values_by_account[row.analysis_id, row.account_id]
         assert (row.line_count, row.max_amount) == (len(values), max(values))
-        for name, share in amounts.QUANTILES.items():
+        for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
             assert sum(value < row[name] for value in values) <= (share + 0.005) * len(values)
             assert sum(value <= row[name] for value in values) >= (share - 0.005) * len(values)
 

@@ -98,8 +98,8 @@ def test_peer_groups_are_tight_and_distances_are_to_their_means(
     spark, dataset, awkward_dir, data_root
 ):
     folder = awkward_dir if dataset == "awkward" else data_root / dataset
-    sql = """SELECT analysis_id, vendor_id, count(*), ln(count(*)), avg(ln(1 + abs(amount::DOUBLE))),
-                    avg((amount = floor(amount))::INT)
+    sql = """SELECT analysis_id, vendor_id, count(*), ln(count(*)),
+                    avg(ln(1 + abs(amount::DOUBLE))), avg((amount = floor(amount))::INT)
              FROM (SELECT DISTINCT * FROM vendor_entries)
              WHERE vendor_id IS NOT NULL AND amount IS NOT NULL GROUP BY ALL"""
     vendors = sorted(run_sql(sql, folder)[1])
@@ -125,7 +125,7 @@ def test_planted_oddities_score_highest_for_the_right_reason():
         "preparer": transaction(104, "120.10", **usual | {"entered_by": "director"}),
     }
     lines = [line for number in range(100) for line in transaction(number, "120.10", **usual)]
-    elsewhere = [{**line, "analysis_id": "a2", "rowid": -line["rowid"]} for line in oddities["amounts"]]
+    elsewhere = transaction(105, "900000", **usual, analysis_id="a2")
     ledger = table("journal_lines", *lines, *sum(oddities.values(), []), *elsewhere)
     scores = anomalies.transaction_anomaly_scores(ledger).where("anomaly_score > 1")
     assert rows_of(scores, "analysis_id", "transaction_id", "main_reason") == [

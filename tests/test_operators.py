@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.errors import ColumnMappingError, FilterError, RoutingError
 from ledgerscope.operators import accounts, columns, filters, ledger, periods, runs, tasks
+from ledgerscope.operators.columns import Field
 from ledgerscope.operators.validation import check_exactly_one
 from tests.builders import frame, table
 from tests.compare import column_of, rows_of
@@ -40,7 +41,7 @@ def test_a_date_range_holds_its_start_but_not_its_end():
 
 
 def test_headers_must_match_exactly_once():
-    model = [columns.Field("transaction_id", aliases=("txid",)), columns.Field("memo", required=False)]
+    model = [Field("transaction_id", aliases=("txid",)), Field("memo", required=False)]
     assert columns.match_headers(["Transaction ID"], model) == {"transaction_id": "Transaction ID"}
     for headers in (["memo"], ["TXID", "transaction-id"], ["txid", "Memo", "memo"]):
         with pytest.raises(ColumnMappingError):
@@ -81,7 +82,8 @@ def test_suggestions_take_the_longest_code_and_wait_for_approval():
         {"account_id": "45", "category": "other income"},
         {"account_id": "450", "category": None},
     )
-    used = frame("engagement_id string, account_id string", [("e1", a) for a in "4 41 4500 9".split()])
+    codes = [("e1", account) for account in ("4", "41", "4500", "9")]
+    used = frame("engagement_id string, account_id string", codes)
     suggested = accounts.suggest_accounts(used, chart)
     assert rows_of(suggested, "account_id", "category", "origin", "verified") == [
         ("4", "revenue", "CHART", True),

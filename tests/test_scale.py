@@ -144,8 +144,18 @@ def test_a_busy_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, a
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(scaled_down):
-        joined = joins.join_back(rows, rows.groupBy("key").count(), "key")
-        assert "skew=true" in executed_plan(joined)
+        joined = joins.lookup(rows, rows.groupBy("key").count(), "key")
+        assert "skew=true" in executed_plan(joined.groupBy("key").max())
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_null_key_matches_nothing_on_either_route(how):
+    rows = frame("key int", [(1,), (2,), (None,)])
+    table = frame("key int, value int", [(1, 10), (None, 20)])
+    with settings({joins.BROADCAST_LIMIT_SETTING: -1}):
+        shuffled = rows_of(joins.lookup(rows, table, "key", how))
+    assert shuffled == rows_of(joins.lookup(rows, table, "key", how))
+    assert shuffled == rows_of(rows.join(table, "key", how))
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -82,8 +82,10 @@ def test_ingesting_maps_types_and_tags_a_compressed_file(spark, tmp_path):
         "2,7,soon,0042,n/a,0,b1\n"
     )
     (tmp_path / "ledger.csv.gz").write_bytes(gzip.compress(content.encode()))
-    lines = ingest_source(spark, tmp_path, LEDGER_FILE, "s1", "p1", {"effective_date": "Belegdatum"})
-    assert rows_of(lines, "rowid", "effective_date", "account_id", "debit", "unreadable_fields") == [
+    overrides = {"effective_date": "Belegdatum"}
+    lines = ingest_source(spark, tmp_path, LEDGER_FILE, "s1", "p1", overrides)
+    fields = ("rowid", "effective_date", "account_id", "debit", "unreadable_fields")
+    assert rows_of(lines, *fields) == [
         (1, date(2021, 1, 5), "0042", Decimal("1.50"), None),
         (2, None, "0042", None, "effective_date,debit"),
     ]

@@ -40,7 +40,8 @@ def test_a_stopped_write_changes_nothing(workspace, stop_at):
     assert rows_of(workspace.table("t", ["key"]).read()) == [("a", 1)]
     stored.upsert(rows(("a", 3)))
     assert rows_of(stored.read()) == [("a", 3)]
-    assert [Path(path).name for path in stored.log.obsolete_paths()] == ["commit=0000000002-replace"]
+    (abandoned,) = stored.log.obsolete_paths()
+    assert Path(abandoned).name == "commit=0000000002-replace"
 
 
 def test_a_change_under_a_token_happens_once(workspace):

@@ -51,7 +51,8 @@ def test_stored_tasks_stand_and_none_is_stored_twice(workspace, assign):
     first, second = (assign(LINK, {"1": KNOWN}, routing_column="txid") for _ in range(2))
     assert rows_of(first, "row_id", "existing_task_id") == [(1, "old"), (2, None)]
     assert second.where("existing_task_id IS NULL").isEmpty()
-    assert rows_of(store.tasks(), "row_id", "status", "task_type", "assigned_id", "audit_areas") == [
+    fields = ("row_id", "status", "task_type", "assigned_id", "audit_areas")
+    assert rows_of(store.tasks(), *fields) == [
         (1, "DISMISSED", "ENTRY", None, None),
         (2, "OPEN", "ENTRY", "u1", ["Audit Area 1"]),
     ]
