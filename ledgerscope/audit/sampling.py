@@ -16,8 +16,8 @@ from ledgerscope.schemas import RESULT_ID
 
 SAMPLE_SIZES = {"LOW": 5, "MEDIUM": 10, "HIGH": 25}
 
-# A block is the lines whose rowids differ only in this many low bits: at most 1024 lines.
-_BLOCK_BITS = 10
+# A block is the lines whose rowids differ only in this many low bits: at most 256 lines.
+_BLOCK_BITS = 8
 
 
 def risk_stratified_sample(rows: DataFrame, sizes: Mapping[str, int] = SAMPLE_SIZES) -> DataFrame:

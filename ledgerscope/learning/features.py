@@ -42,7 +42,7 @@ def line_categories() -> dict[str, Column]:
     return {
         "journal": F.col("journal"),
         "account_class": F.regexp_extract("account_id", "[1-9A-Za-z]", 0),
-        "preparer_kind": F.regexp_replace("entered_by", "[0-9]+", ""),
+        "preparer_kind": F.translate("entered_by", "0123456789", ""),
     }
 
 

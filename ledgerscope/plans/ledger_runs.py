@@ -14,7 +14,7 @@ from ledgerscope.operators.periods import bind_to_current_period
 from ledgerscope.operators.runs import newest_run
 from ledgerscope.operators.scoring import raised_flags, score_accepted_lines, score_transactions
 from ledgerscope.operators.validation import READY, preflight
-from ledgerscope.scale.joins import join_back, lookup
+from ledgerscope.scale.joins import join_back, lookup, restrict
 from ledgerscope.scale.scratch import materialize
 from ledgerscope.schemas import COMPLETED, JOURNAL_LINES, JOURNAL_TRANSACTIONS, RESULT_ID
 from ledgerscope.stores.ledger import SOURCE, LedgerStore
@@ -44,8 +44,7 @@ def first_analysis_run(
     outcome = rerun_analysis(workspace, ledgers, chart, indicators)
 
     def per_result(logical_name: str, figure: Column) -> DataFrame:
-        rows = ResultStore(workspace).table(logical_name).read()
-        return lookup(rows, outcome, RESULT_ID, "semi").groupBy(RESULT_ID).agg(figure)
+        return ResultStore(workspace).rows_of(logical_name, outcome).groupBy(RESULT_ID).agg(figure)
 
     transactions = per_result(JOURNAL_TRANSACTIONS, F.count("*").alias("transactions"))
     risks = per_result(JOURNAL_LINES, F.sum("risk").alias("total_risk"))
@@ -131,7 +130,7 @@ def rerun_analysis(
     ran, the status is COMPLETED and ``analysis_result_id`` names its result.
     """
     ledger = LedgerStore(workspace)
-    lines = lookup(ledger.lines(), analyses, "analysis_id", "semi")
+    lines = restrict(ledger.lines(), analyses, "analysis_id")
     checked = workspace.report("preflight", preflight(lines, analyses, chart))
     ready = checked.where(F.col("status") == READY)
     runs = run_analyses(ResultStore(workspace), ledger.accepted(), ready, indicators, run_key)
@@ -175,7 +174,7 @@ def _score_runs(
         return table.upsert(rows, withdraw=runs) if redo else table.append(rows)
 
     tests = ledger_indicators() if indicators is None else indicators
-    own = lookup(lines, runs, "analysis_id", "semi")
+    own = restrict(lines, runs, "analysis_id")
     scored = score_accepted_lines(own, tests).withColumn("indicators", raised_flags(tests))
     owner = [RESULT_ID, "analysis_id"]
     stored = save(JOURNAL_LINES, lookup(scored, runs.select(*owner), "analysis_id", "inner"))

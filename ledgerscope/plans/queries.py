@@ -15,7 +15,7 @@ from ledgerscope.plans import (
     setup,
     task_assignment,
 )
-from ledgerscope.scale.joins import join_back, lookup
+from ledgerscope.scale.joins import join_back
 from ledgerscope.scale.scratch import scratch_path
 from ledgerscope.schemas import JOURNAL_LINES, RESULT_ID
 from ledgerscope.sources.catalog import register_table, temporary_schema
@@ -74,10 +74,10 @@ def append_and_rerun_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
         ledger_runs.append_and_rerun_analysis(workspace, sources, analyses, chart)
         for sources in ledger_runs.split_at_newest_load(ledger)
     )
-    lines = ResultStore(workspace).table(JOURNAL_LINES).read()
-    previous = lookup(lines, before, RESULT_ID, "semi")
+    results = ResultStore(workspace)
+    previous = results.rows_of(JOURNAL_LINES, before)
     previous = previous.select("rowid", F.col("risk").alias("previous_risk"))
-    compared = lookup(lines, after, RESULT_ID, "semi").join(previous, "rowid", "left")
+    compared = results.rows_of(JOURNAL_LINES, after).join(previous, "rowid", "left")
     return compared.select(*LINE, "source_id", "previous_risk", "risk")
 
 
@@ -86,8 +86,7 @@ def resume_stopped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger, *history = read_tables(spark, data_dir, "journal_lines", "analysis_runs", "result_rows")
     results = ResultStore(Workspace.temporary(spark)).start_as(*history)
     finished = ledger_runs.resume_stopped_runs(results, ledger)
-    lines = lookup(results.table(JOURNAL_LINES).read(), finished, RESULT_ID, "semi")
-    return lines.select(RESULT_ID, "rowid", "txid", "risk")
+    return results.rows_of(JOURNAL_LINES, finished).select(RESULT_ID, "rowid", "txid", "risk")
 
 
 def register_engagements(spark: SparkSession, data_dir: str) -> DataFrame:

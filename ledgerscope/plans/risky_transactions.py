@@ -71,10 +71,7 @@ def ledger_to_risky_transactions(
     outcome = rerun_analysis(workspace, known, verified, indicators)
 
     results = ResultStore(workspace)
-    tables = {
-        name: lookup(results.table(name).read(), outcome, RESULT_ID, "semi")
-        for name in LEDGER_TABLES
-    }
+    tables = {name: results.rows_of(name, outcome) for name in LEDGER_TABLES}
     risky = {"risk": {"$gte": risk_floor}}
     exported, *_ = concurrently(
         spark,

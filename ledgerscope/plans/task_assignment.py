@@ -125,7 +125,7 @@ def score_then_assign_tasks(
     results = ResultStore(workspace)
     fresh = run_analyses(results, lines, chosen, indicators, run_key)
 
-    rows = lookup(results.table(settings.logical_name).read(), fresh, RESULT_ID, "semi")
+    rows = results.rows_of(settings.logical_name, fresh)
     selected = lookup(filter_query(rows, settings.query), chosen, "analysis_id", "inner")
     routed = route_rows(selected, settings.routing_column, assignees, "keep")
     tasks = build_tasks(materialize(routed), settings.audit_areas)

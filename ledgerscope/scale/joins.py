@@ -14,6 +14,7 @@ DEFAULT_BROADCAST_LIMIT = 128 << 20
 
 # Spark estimates sizes from compressed files, so an estimate must be this far under the limit.
 _ESTIMATE_MARGIN = 64
+_MAX_LISTED_VALUES = 1000
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
@@ -68,6 +69,17 @@ def join_back(
     return lookup(rows, materialize(summary), on, how, null_safe=null_safe)
 
 
+def restrict(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Keep the rows whose value in a column also occurs in ``wanted``.
+
+    A few values become a plain filter, which skips partitions and files as a join cannot.
+    """
+    listed = wanted.select(column).take(_MAX_LISTED_VALUES + 1)
+    if len(listed) > _MAX_LISTED_VALUES:
+        return lookup(rows, wanted, column, "semi")
+    return rows.where(F.col(column).isin([value for (value,) in listed if value is not None]))
+
+
 def join_on(
     rows: DataFrame,
     table: DataFrame,

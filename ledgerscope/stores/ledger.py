@@ -22,11 +22,12 @@ class LedgerStore:
 
     def append_sources(self, lines: DataFrame) -> DataFrame:
         """Add whole sources. One that is already stored is replaced, never doubled."""
-        return self._table.upsert(self._judged(lines).distinct())
+        return self._table.upsert(_by_analysis(self._judged(lines).distinct()))
 
     def append_lines(self, lines: DataFrame, token: str | None = None) -> DataFrame:
         """Add the lines that are not stored yet, for sources that arrive piece by piece."""
-        return self._table.append(self._table.unseen(self._judged(lines), "rowid"), token)
+        unseen = self._table.unseen(self._judged(lines), "rowid")
+        return self._table.append(_by_analysis(unseen), token)
 
     def lines(self) -> DataFrame:
         """All stored lines."""
@@ -42,3 +43,8 @@ class LedgerStore:
 
     def _judged(self, lines: DataFrame) -> DataFrame:
         return self._table.conform(lines.withColumn("reject_reason", reject_reason()))
+
+
+def _by_analysis(lines: DataFrame) -> DataFrame:
+    """Order each file by analysis, so that rescoring one skips the pages of all others."""
+    return lines.sortWithinPartitions("analysis_id")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ledgerscope.errors import UnknownTableError
 from ledgerscope.functions.dates import utc_now
 from ledgerscope.functions.ids import entity_id
-from ledgerscope.operators.runs import latest_rows, result_table
+from ledgerscope.operators.runs import latest_result, result_table, run_per_result
+from ledgerscope.scale.joins import lookup, restrict
 from ledgerscope.schemas import (
     COMPLETED,
     JOURNAL_LINES,
@@ -54,8 +55,9 @@ class ResultStore:
     def start_as(self, runs: DataFrame, result_rows: DataFrame) -> "ResultStore":
         """Take over an existing run history and its ledger results, unless runs are stored."""
         if not self._runs.exists():
+            owned = lookup(result_rows.drop("analysis_id"), run_per_result(runs), RESULT_ID)
             for name in LEDGER_TABLES:
-                self.table(name).start_as(result_table(result_rows, name))
+                self.table(name).start_as(result_table(owned, name))
             self._runs.replace(runs)
         return self
 
@@ -98,7 +100,10 @@ class ResultStore:
 
     def scan_result(self, logical_name: str, result_id: str | None = None) -> DataFrame:
         """One table of one result, or of every analysis's latest result."""
-        rows = self.table(logical_name).read()
         if result_id is None:
-            return latest_rows(rows, self.runs())
-        return rows.where(F.col(RESULT_ID) == result_id)
+            return self.rows_of(logical_name, latest_result(self.runs()))
+        return self.table(logical_name).read().where(F.col(RESULT_ID) == result_id)
+
+    def rows_of(self, logical_name: str, runs: DataFrame) -> DataFrame:
+        """One table of the given runs, read without touching the files of other results."""
+        return restrict(self.table(logical_name).read(), runs, RESULT_ID)

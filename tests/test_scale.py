@@ -158,6 +158,11 @@ def test_a_null_key_matches_nothing_on_either_route(how):
     assert shuffled == rows_of(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("wanted", [0, 3, 1500])
+def test_rows_are_restricted_to_few_or_many_values(spark, wanted):
+    assert joins.restrict(spark.range(2000), spark.range(wanted), "id").count() == wanted
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -80,7 +80,9 @@ def test_reading_one_result_prunes_the_others(workspace):
     second = store.scan_result(JOURNAL_LINES, "r2")
     assert column_of(second, "rowid") == [2]
     assert "= r2)]" in executed_plan(second).partition("PartitionFilters")[2]
-    assert column_of(store.scan_result(JOURNAL_LINES), "rowid") == [1]
+    latest = store.scan_result(JOURNAL_LINES)
+    assert rows_of(latest, "analysis_id", "rowid") == [("a1", 1)]
+    assert "= r1)]" in executed_plan(latest).partition("PartitionFilters")[2]
 
 
 def test_a_row_gets_one_task_per_result(workspace):
