@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerscope.errors import LedgerscopeError
 from ledgerscope.functions.risk import HIGH_RISK
 from ledgerscope.plans import exports, ledger_runs, publishing, risky_transactions, task_assignment
+from ledgerscope.plans.risky_transactions import DEFAULT_ENGAGEMENT, DEFAULT_ORGANIZATION
 from ledgerscope.plans.task_assignment import RISKY_LINES, TaskSettings
 from ledgerscope.queries import all_queries
 from ledgerscope.session import build_session
@@ -27,6 +28,9 @@ _OPTIONS = {
     "--output": {"required": True, "help": "folder for the CSV export"},
     "--save-to": {"help": "new folder in which to save the whole result as Parquet"},
     "--ledger": {"required": True, "help": "ledger CSV file or folder"},
+    "--organization": {"default": DEFAULT_ORGANIZATION, "help": "owner of unattributed lines"},
+    "--engagement": {"default": DEFAULT_ENGAGEMENT, "help": "engagement for unattributed lines"},
+    "--own-results": {"action": "store_true", "help": "use the workspace's results as input"},
     "--sources": {"required": True, "help": "Parquet file or folder with the new ledger lines"},
     "--input-table": {"required": True, "help": "catalog table to read"},
     "--output-table": {"required": True, "help": "catalog table to replace"},
@@ -77,7 +81,13 @@ def _risky_transactions(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score ledger CSV files and export their risky transactions."""
     settings = read_tables(spark, args.data, "analyses", "account_chart", "engagements")
     return risky_transactions.ledger_to_risky_transactions(
-        Workspace(spark, args.workspace), args.ledger, args.output, *settings, args.risk_floor
+        Workspace(spark, args.workspace),
+        args.ledger,
+        args.output,
+        *settings,
+        args.risk_floor,
+        args.organization,
+        args.engagement,
     )
 
 
@@ -127,7 +137,8 @@ def _publish_transactions(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the latest high-risk transactions as a table."""
     return publishing.high_risk_transactions_to_table(
         Workspace(spark, args.workspace),
-        *read_tables(spark, args.data, "result_rows", "analysis_runs", "analyses", "engagements"),
+        *_results_and_runs(spark, args),
+        *read_tables(spark, args.data, "analyses", "engagements"),
         args.output,
         args.output_table,
         args.risk_floor,
@@ -153,9 +164,12 @@ def _assign_tasks(spark: SparkSession, args: Namespace) -> DataFrame:
         requests = task_assignment.single_request(spark, args.link, args.rules)
     else:
         requests = read_table(spark, args.data, "review_requests")
-    tables = read_tables(spark, args.data, "result_rows", "analysis_runs", "analyses", "reviewers")
     return task_assignment.assign_review_tasks(
-        _workspace_with_tasks(spark, args), requests, *tables, _task_settings(args)
+        _workspace_with_tasks(spark, args),
+        requests,
+        *_results_and_runs(spark, args),
+        *read_tables(spark, args.data, "analyses", "reviewers"),
+        _task_settings(args),
     )
 
 
@@ -168,6 +182,13 @@ def _score_and_assign(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+def _results_and_runs(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    if not args.own_results:
+        return read_tables(spark, args.data, "result_rows", "analysis_runs")
+    results = ResultStore(Workspace(spark, args.workspace))
+    return [results.result_rows(), results.runs()]
+
+
 def _workspace_with_tasks(spark: SparkSession, args: Namespace) -> Workspace:
     workspace = Workspace(spark, args.workspace)
     TaskStore(workspace).start_as(read_table(spark, args.data, "review_tasks"))
@@ -195,7 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     add(
         "risky-transactions",
         _risky_transactions,
-        f"{common} --ledger --output --risk-floor",
+        f"{common} --ledger --output --risk-floor --organization --engagement",
         risk_floor=HIGH_RISK,
     )
     add("first-run", _first_run, common)
@@ -211,10 +232,10 @@ def _parser() -> argparse.ArgumentParser:
     add(
         "publish-transactions",
         _publish_transactions,
-        f"{common} --output {_TABLE_OPTIONS}",
+        f"{common} --own-results --output {_TABLE_OPTIONS}",
         risk_floor=HIGH_RISK,
     )
     add("publish-revenue", _publish_revenue, f"{common} {_TABLE_OPTIONS}", risk_floor=0)
-    add("assign-tasks", _assign_tasks, f"{common} --link --rules {_TASK_OPTIONS}")
+    add("assign-tasks", _assign_tasks, f"{common} --own-results --link --rules {_TASK_OPTIONS}")
     add("score-and-assign", _score_and_assign, f"{common} --run-key {_TASK_OPTIONS}")
     return parser

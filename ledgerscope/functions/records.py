@@ -50,9 +50,10 @@ def json_object(text: Column) -> Column:
     # The parser ignores whatever follows the first value. So the text is parsed as the start of
     # a list, and its own checksum, which it cannot contain, has to be the very next element.
     checksum = F.xxhash64(text)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
-    is_alone = F.try_variant_get(parsed, "$[1]", "bigint") == checksum
-    return F.when(text.rlike(r"\A\s*\{") & is_alone, F.try_variant_get(parsed, "$[0]", "variant"))
+    wrapped = F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]"))
+    elements = F.try_parse_json(wrapped).try_cast("array<variant>")
+    is_alone = F.get(elements, 1).try_cast("bigint") == checksum
+    return F.get(elements, F.when(is_alone & text.rlike(r"\A\s*\{"), 0))
 
 
 def json_member(parent: Column, key: str) -> Column:

@@ -41,6 +41,12 @@ def result_table(result_rows: DataFrame, logical_name: str) -> DataFrame:
     return result_rows.where(F.col("logical_name") == logical_name).drop("logical_name")
 
 
+def stack_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Several tables in one frame, each row under its ``logical_name``."""
+    named = [rows.select(F.lit(name).alias("logical_name"), "*") for name, rows in tables.items()]
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
+
+
 def latest_rows(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The result rows that belong to a latest result, with its ``analysis_id``."""
     latest = latest_result(runs).select(RESULT_ID, "analysis_id")

@@ -11,6 +11,7 @@ WITH ledger AS (
   SELECT 'SUBLEDGER', 'revenue_entries', field, position - 1, data_type, is_null
   FROM (UNPIVOT revenue ON COLUMNS(*) INTO NAME field VALUE is_null)
   RIGHT JOIN ({{column_types:revenue_results}}) USING (field)
+  WHERE field <> 'analysis_result_id'
 )
 SELECT table_type, logical_name, field, position, data_type, field = 'last_update' AS filter_only,
        field = 'description' AS keyword_search, count(is_null) AS row_count,

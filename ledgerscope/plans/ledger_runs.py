@@ -153,11 +153,10 @@ def run_analyses(
     """
     if run_key is None or not results.has_begun(run_key):
         return _score_runs(results, lines, results.begin(analyses, run_key), indicators, redo=False)
-    this_occasion = F.col("run_key") == run_key
-    stopped = results.runs().where(this_occasion & (F.col("run_state") != COMPLETED))
-    if not stopped.isEmpty():
+    if not results.has_finished(run_key):
+        stopped = results.runs(run_key).where(F.col("run_state") != COMPLETED)
         _score_runs(results, lines, stopped, indicators, redo=True)
-    return results.runs().where(this_occasion)
+    return results.runs(run_key)
 
 
 def _score_runs(

@@ -18,7 +18,7 @@ from ledgerscope.operators.indicators import Indicator, subledger_indicators
 from ledgerscope.operators.runs import latest_result, result_table
 from ledgerscope.operators.scoring import VENDOR_ROLES, raised_flags, score_subledger
 from ledgerscope.operators.validation import one_analysis_violations, one_source_type_violations
-from ledgerscope.scale.joins import lookup
+from ledgerscope.scale.joins import lookup, restrict
 from ledgerscope.scale.parallel import concurrently
 from ledgerscope.scale.scratch import materialize
 from ledgerscope.schemas import JOURNAL_TRANSACTIONS, RESULT_ID, VENDOR_ENTRIES
@@ -97,7 +97,7 @@ def high_risk_transactions_to_table(
     linked = build_links(attach_context(latest, analyses, engagements, "inner"), "result", base_url)
     chosen = materialize(linked.select(RESULT_ID, "label", "link"))
     transactions = result_table(result_rows, JOURNAL_TRANSACTIONS)
-    transactions = lookup(transactions, chosen, RESULT_ID, "semi")
+    transactions = restrict(transactions, chosen, RESULT_ID)
     lacking = chosen.join(transactions.select(RESULT_ID).distinct(), RESULT_ID, "anti")
     exported, _ = concurrently(
         workspace.spark,
@@ -135,7 +135,7 @@ def revenue_results_to_table(
     """
     dates = date_columns(revenue_results)
     latest = lookup(latest_result(runs), sole_analyses(analyses), "analysis_id", "semi")
-    entries = lookup(revenue_results, latest, RESULT_ID, "semi")
+    entries = restrict(revenue_results, latest, RESULT_ID)
     refused = one_analysis_violations(analyses if engagements is None else engagements, analyses)
     export_path = workspace.path("exports/revenue_entries")
     exported, _ = concurrently(

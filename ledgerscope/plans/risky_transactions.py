@@ -1,17 +1,19 @@
 """From ledger CSV files to a CSV export of the riskiest transactions, in one job."""
 
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscope.functions.dates import utc_now
+from ledgerscope.functions.ids import entity_id
 from ledgerscope.functions.risk import HIGH_RISK
 from ledgerscope.operators.columns import GENERAL_LEDGER
 from ledgerscope.operators.entities import ENGAGEMENT_NAMES
 from ledgerscope.operators.indicators import Indicator
 from ledgerscope.operators.periods import bind_to_current_period
-from ledgerscope.operators.runs import describe_columns, describe_tables
+from ledgerscope.operators.runs import describe_columns, describe_tables, stack_tables
 from ledgerscope.plans.ledger_runs import rerun_analysis
 from ledgerscope.plans.setup import (
     engagement_table,
@@ -22,13 +24,19 @@ from ledgerscope.plans.setup import (
 from ledgerscope.scale.joins import lookup
 from ledgerscope.scale.parallel import concurrently
 from ledgerscope.scale.scratch import materialize
-from ledgerscope.schemas import COMPLETED, JOURNAL_TRANSACTIONS, RESULT_ID
+from ledgerscope.schemas import COMPLETED, JOURNAL_TRANSACTIONS
 from ledgerscope.sources.csv_files import export_table, ingest_source
-from ledgerscope.stores.ledger import LedgerStore
+from ledgerscope.stores.ledger import SOURCE, LedgerStore
 from ledgerscope.stores.results import LEDGER_TABLES, ResultStore
 from ledgerscope.stores.workspace import Workspace
 
 EXPORT_FIELDS = ("analysis_id", "txid", "risk", "effective_date", "line_count", "total_debit")
+DEFAULT_ORGANIZATION = "Unassigned"
+DEFAULT_ENGAGEMENT = "Ledger intake"
+
+_DELIVERED_LEDGER = [
+    replace(field, required=False) if field.name in SOURCE else field for field in GENERAL_LEDGER
+]
 
 # Why an analysis did not run, by its pre-flight status.
 _BLOCK_REASONS = {"BLOCKED": "UNMAPPED_ACCOUNTS", "EMPTY": "NO_ACCEPTED_LINES"}
@@ -42,79 +50,85 @@ def ledger_to_risky_transactions(
     chart: DataFrame,
     engagements: DataFrame,
     risk_floor: int = HIGH_RISK,
-    organization_name: str = "Unassigned",
-    engagement_name: str = "Ledger intake",
+    organization_name: str = DEFAULT_ORGANIZATION,
+    engagement_name: str = DEFAULT_ENGAGEMENT,
     indicators: Sequence[Indicator] | None = None,
 ) -> DataFrame:
     """Load, map, validate and score ledger files, and export the transactions at the risk floor.
 
+    The files may cover many analyses. Lines that name none, as in one client's plain ledger file,
+    form an analysis of their own under the named organization and engagement, which are created
+    if need be. Chart rows that name no engagement apply to that one.
+
     Suggested account mappings are accepted in bulk, so only an account that matches no chart code
     blocks its analysis. Rejected lines stay in the ledger store, and the workspace gets the
-    reports ``blocked_analyses``, ``result_tables`` and ``result_columns``. A ledger without an
-    engagement on record is reported under the named organization and engagement, which are
-    created if need be. Returns the export as read back.
+    reports ``blocked_analyses``, ``result_tables`` and ``result_columns``. Returns the export as
+    read back.
     """
     spark = workspace.spark
-    delivered = bind_to_current_period(ingest_source(spark, ledger_path, GENERAL_LEDGER), analyses)
-    lines, mappings, intake = concurrently(
+    names = F.lit(organization_name), F.lit(engagement_name)
+    named = spark.range(1, numPartitions=1).select(*names).toDF(*ENGAGEMENT_NAMES)
+    own_id = entity_id("analysis", *names)
+    own = named.select(own_id.alias("analysis_id"), utc_now().alias("created_at"))
+    analyses = analyses.unionByName(own, allowMissingColumns=True)
+
+    lines, engagement_id = concurrently(
         spark,
-        lambda: LedgerStore(workspace).append_sources(delivered),
-        lambda: mapping_table(workspace).start_as(chart),
-        lambda: _engagement_id(workspace, engagements, organization_name, engagement_name),
+        lambda: _load(workspace, ledger_path, analyses, own_id),
+        lambda: _set_up(workspace, named, engagements, chart),
     )
+    analyses = analyses.fillna(engagement_id, ["engagement_id"])
     verified, sizes = concurrently(
         spark,
-        lambda: verify_account_mappings(mappings, lines, analyses),
-        lambda: materialize(lines.groupBy("analysis_id").count()),
+        lambda: verify_account_mappings(mapping_table(workspace), lines, analyses),
+        lambda: materialize(lines.groupBy("analysis_id").agg(F.count("*").alias("line_count"))),
     )
-    known = lookup(analyses, sizes, "analysis_id", "semi")
-    outcome = rerun_analysis(workspace, known, verified, indicators)
+    delivered = lookup(analyses, sizes, "analysis_id", "semi")
+    outcome = rerun_analysis(workspace, delivered, verified, indicators)
 
     results = ResultStore(workspace)
     tables = {name: results.rows_of(name, outcome) for name in LEDGER_TABLES}
+    table_list = describe_tables({"LEDGER": stack_tables(tables)}, results.runs())
+    column_list = stack_tables({name: describe_columns(rows) for name, rows in tables.items()})
     risky = {"risk": {"$gte": risk_floor}}
     exported, *_ = concurrently(
         spark,
         lambda: export_table(tables[JOURNAL_TRANSACTIONS], output_path, risky, EXPORT_FIELDS),
-        lambda: workspace.report("blocked_analyses", _blocked(sizes, outcome, analyses, intake)),
-        lambda: workspace.report("result_tables", _table_list(tables, results.runs())),
-        lambda: workspace.report("result_columns", _column_list(tables)),
+        lambda: workspace.report("blocked_analyses", _blocked(sizes, outcome)),
+        lambda: workspace.report("result_tables", table_list),
+        lambda: workspace.report("result_columns", column_list),
     )
     return exported
 
 
-def _engagement_id(workspace: Workspace, engagements: DataFrame, *names: str) -> str:
-    """The id of the engagement with these organization and engagement names, created if new."""
-    one_row = workspace.spark.range(1, numPartitions=1)
-    wanted = one_row.select(*map(F.lit, names)).toDF(*ENGAGEMENT_NAMES)
-    registered = ensure_engagements(engagement_table(workspace).start_as(engagements), wanted)
-    return lookup(registered, wanted, ENGAGEMENT_NAMES, "semi").first().engagement_id
-
-
-def _blocked(sizes: DataFrame, outcome: DataFrame, analyses: DataFrame, intake: str) -> DataFrame:
-    """The delivered analyses that did not run, with the reason and the engagement to tell."""
-    owners = analyses.select("analysis_id", "engagement_id")
-    delivered = lookup(lookup(sizes, outcome, "analysis_id"), owners, "analysis_id")
-    return (
-        delivered.fillna({"status": "UNKNOWN_ANALYSIS", "engagement_id": intake})
-        .where(F.col("status") != COMPLETED)
-        .replace(_BLOCK_REASONS, subset="status")
-        .withColumnsRenamed({"status": "reason", "count": "line_count"})
-        .select("analysis_id", "engagement_id", "reason", "line_count", "unverified_accounts")
+def _load(workspace: Workspace, path: str, analyses: DataFrame, default_id: Column) -> DataFrame:
+    """Store the files' lines. A line that names no source belongs to that of its file."""
+    lines = ingest_source(workspace.spark, path, _DELIVERED_LEDGER).withColumns(
+        {
+            "analysis_id": F.coalesce("analysis_id", default_id),
+            "source_id": F.coalesce("source_id", "file_name"),
+        }
     )
+    return LedgerStore(workspace).append_sources(bind_to_current_period(lines, analyses))
 
 
-def _table_list(tables: dict[str, DataFrame], runs: DataFrame) -> DataFrame:
-    named = [
-        rows.select(RESULT_ID, F.lit(name).alias("logical_name"), "risk")
-        for name, rows in tables.items()
-    ]
-    return describe_tables({"LEDGER": reduce(DataFrame.unionByName, named)}, runs)
+def _set_up(
+    workspace: Workspace, named: DataFrame, engagements: DataFrame, chart: DataFrame
+) -> str:
+    """Get or create the named engagement, store the supplied chart, and return the former's id."""
+    registered = ensure_engagements(engagement_table(workspace).start_as(engagements), named)
+    engagement_id = lookup(registered, named, ENGAGEMENT_NAMES, "semi").first().engagement_id
+    mappings = mapping_table(workspace)
+    mappings.upsert(mappings.conform(chart).fillna(engagement_id, ["engagement_id"]))
+    return engagement_id
 
 
-def _column_list(tables: dict[str, DataFrame]) -> DataFrame:
-    named = [
-        describe_columns(rows).select(F.lit(name).alias("logical_name"), "*")
-        for name, rows in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, named)
+def _blocked(sizes: DataFrame, outcome: DataFrame) -> DataFrame:
+    """The delivered analyses that did not run, with the reason."""
+    return (
+        lookup(sizes, outcome, "analysis_id")
+        .withColumn("reason", F.coalesce("status", F.lit("UNKNOWN_ANALYSIS")))
+        .where(F.col("reason") != COMPLETED)
+        .replace(_BLOCK_REASONS, subset="reason")
+        .select("analysis_id", "reason", "line_count", "unverified_accounts")
+    )

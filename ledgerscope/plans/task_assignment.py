@@ -25,7 +25,7 @@ from ledgerscope.operators.tasks import (
     routing_rules,
 )
 from ledgerscope.plans.ledger_runs import run_analyses, scoring_input
-from ledgerscope.scale.joins import lookup
+from ledgerscope.scale.joins import lookup, restrict
 from ledgerscope.scale.parallel import concurrently, materialize_all
 from ledgerscope.scale.scratch import materialize
 from ledgerscope.schemas import JOURNAL_LINES, RESULT_ID
@@ -81,7 +81,7 @@ def assign_review_tasks(
         resolve_assignees(routing_rules(requests), users),
     )
     selected = export_table(
-        lookup(result_table(result_rows, settings.logical_name), targets, RESULT_ID, "semi"),
+        restrict(result_table(result_rows, settings.logical_name), targets, RESULT_ID),
         workspace.path("exports/task_candidates"),
         settings.query,
         list(dict.fromkeys([RESULT_ID, "rowid", "txid", "risk", "effective_date", column])),
@@ -121,11 +121,12 @@ def score_then_assign_tasks(
         first_requests(requests, runs, per="analysis_id"),
         resolve_assignees(routing_rules(requests), users),
     )
-    lines = scoring_input(lookup(ledger, chosen, "analysis_id", "semi"), indicators)
     results = ResultStore(workspace)
-    fresh = run_analyses(results, lines, chosen, indicators, run_key)
+    if not results.has_finished(run_key):
+        lines = scoring_input(restrict(ledger, chosen, "analysis_id"), indicators)
+        run_analyses(results, lines, chosen, indicators, run_key)
 
-    rows = results.rows_of(settings.logical_name, fresh)
+    rows = results.rows_of(settings.logical_name, results.runs(run_key))
     selected = lookup(filter_query(rows, settings.query), chosen, "analysis_id", "inner")
     routed = route_rows(selected, settings.routing_column, assignees, "keep")
     tasks = build_tasks(materialize(routed), settings.audit_areas)

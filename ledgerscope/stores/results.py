@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerscope.errors import UnknownTableError
 from ledgerscope.functions.dates import utc_now
 from ledgerscope.functions.ids import entity_id
-from ledgerscope.operators.runs import latest_result, result_table, run_per_result
+from ledgerscope.operators.runs import latest_result, result_table, run_per_result, stack_tables
 from ledgerscope.scale.joins import lookup, restrict
 from ledgerscope.schemas import (
     COMPLETED,
@@ -61,14 +62,20 @@ class ResultStore:
             self._runs.replace(runs)
         return self
 
-    def runs(self) -> DataFrame:
-        """Every run with its present state."""
-        return self._runs.read()
+    def runs(self, run_key: str | None = None) -> DataFrame:
+        """Every run with its present state, or only the runs begun under a key."""
+        runs = self._runs.read()
+        return runs if run_key is None else runs.where(F.col("run_key") == run_key)
 
     def has_begun(self, run_key: str) -> bool:
         """Whether runs were begun under this key before."""
         return self._runs.log.find(run_key) is not None
 
+    def has_finished(self, run_key: str) -> bool:
+        """Whether runs were begun under this key and all of them are complete."""
+        unfinished = F.col("run_state") != COMPLETED
+        return self.has_begun(run_key) and self.runs(run_key).where(unfinished).isEmpty()
+
     def begin(self, analyses: DataFrame, run_key: str | None = None) -> DataFrame:
         """Record a new run with a new result id for each analysis, and return those runs."""
         last = self.runs().agg(F.max("run_seq")).first()[0] if self._runs.exists() else None
@@ -104,6 +111,11 @@ class ResultStore:
             return self.rows_of(logical_name, latest_result(self.runs()))
         return self.table(logical_name).read().where(F.col(RESULT_ID) == result_id)
 
+    def result_rows(self) -> DataFrame:
+        """The ledger results of all runs, in the form that publishing and task jobs take."""
+        stacked = stack_tables({name: self.table(name).read() for name in LEDGER_TABLES})
+        return stacked.to(StructType.fromDDL(TABLES["result_rows"]))
+
     def rows_of(self, logical_name: str, runs: DataFrame) -> DataFrame:
         """One table of the given runs, read without touching the files of other results."""
         return restrict(self.table(logical_name).read(), runs, RESULT_ID)

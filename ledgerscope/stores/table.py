@@ -22,7 +22,7 @@ from ledgerscope.sources.commits import (
 _WITHDRAWN = "_withdrawn"
 
 # Readers reconcile upserts, so the table is rewritten once this many have piled up.
-MAX_PENDING_UPSERTS = 16
+MAX_PENDING_UPSERTS = 64
 
 
 class StoredTable:

@@ -17,7 +17,7 @@ from ledgerscope.operators.ledger import LINE, LINE_ID_FIRST
 from ledgerscope.operators.runs import result_table
 from ledgerscope.operators.scoring import VENDOR_ROLES, score_subledger
 from ledgerscope.plans.ledger_runs import run_analyses
-from ledgerscope.scale.joins import join_back, lookup
+from ledgerscope.scale.joins import join_back, lookup, restrict
 from ledgerscope.scale.scratch import materialize
 from ledgerscope.schemas import COMPLETED, JOURNAL_LINES, MONEY, RESULT_ID
 from ledgerscope.stores.ledger import LedgerStore
@@ -66,7 +66,7 @@ def stream_subledger_refresh(
     def refresh(batch: DataFrame, token: str) -> None:
         added = subledger.append(subledger.unseen(batch, "entry_id"), token)
         touched = materialize(added.select("analysis_id").distinct())
-        affected = lookup(subledger.read(), touched, "analysis_id", "semi")
+        affected = restrict(subledger.read(), touched, "analysis_id")
         scored = score_subledger(affected, VENDOR_ROLES, indicators)
         risky.upsert(filter_risk(scored, risk_floor), withdraw=touched)
 

@@ -4,11 +4,13 @@ import gzip
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerscope.cli import main
 from ledgerscope.sources.catalog import register_table, temporary_schema
 from ledgerscope.stores.tasks import TaskStore
 from tests.awkward_data import EMAILS
+from tests.compare import column_of
 
 
 def test_queries_are_listed_with_their_purpose(capsys):
@@ -27,17 +29,21 @@ def test_an_extract_is_published_under_its_fixed_name(spark, awkward_dir, tmp_pa
     assert gzip.decompress((tmp_path / "upload.csv.gz").read_bytes()).startswith(b"rowid,")
 
 
-def test_tasks_are_assigned_from_a_link(awkward_dir, workspace):
-    options = {
-        "--data": awkward_dir,
-        "--workspace": workspace.root,
-        "--link": "https://host.example/analysis/a1r1",
-        "--rules": json.dumps({"0042": EMAILS[0]}),
-        "--filter": json.dumps({"effective_date": {"$gte": "2022-04-01"}}),
-    }
-    main(["assign-tasks", *sum(options.items(), ())])
-    added = TaskStore(workspace).tasks().where("audit_areas = array('Audit Area 1')")
-    assert {row.assigned_id for row in added.collect()} == {"user0"}
+def test_a_first_run_feeds_publishing_and_task_assignment(spark, awkward_dir, workspace, tmp_path):
+    common = ["--data", awkward_dir, "--workspace", workspace.root]
+    main(["first-run", *common, "--save-to", str(tmp_path / "runs")])
+    run = spark.read.parquet(str(tmp_path / "runs")).where("analysis_id = 'a0'").first()
+
+    published = f"{temporary_schema(spark)}.risky"
+    outputs = ["--output", str(tmp_path / "export"), "--output-table", published]
+    main(["publish-transactions", *common, "--own-results", *outputs, "--risk-floor", "0"])
+    own = F.col("analysis_result_id") == run.analysis_result_id
+    assert spark.table(published).where(own).count() == run.transactions
+
+    routing = ["--link", run.link, "--rules", json.dumps({"0042": EMAILS[0]})]
+    query = json.dumps({"company_code": "0042", "effective_date": {"$gte": "2022-04-01"}})
+    main(["assign-tasks", *common, "--own-results", *routing, "--filter", query])
+    assert set(column_of(TaskStore(workspace).tasks().where(own), "assigned_id")) == {"user0"}
 
 
 def test_a_refusal_is_a_message_and_not_a_stack_trace(awkward_dir, workspace, tmp_path):

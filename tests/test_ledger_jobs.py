@@ -11,7 +11,7 @@ from ledgerscope.schemas import JOURNAL_LINES, JOURNAL_TRANSACTIONS, RESULT_ID
 from ledgerscope.sources.csv_files import read_csv
 from ledgerscope.stores.ledger import LedgerStore
 from ledgerscope.stores.results import ResultStore
-from tests.builders import LOADED, table, transaction
+from tests.builders import LOADED, frame, table, transaction
 from tests.compare import column_of, rows_of
 
 
@@ -49,17 +49,38 @@ def test_csv_files_become_an_export_and_reports(
 
     rejected = rows_of(LedgerStore(workspace).rejected(), "rowid", "reject_reason")
     assert rejected == [(2, "BAD_VALUE"), (3, "NO_TRANSACTION")]
-    intake = setup.engagement_table(workspace).read().where("engagement_name = 'Ledger intake'")
-    blocked = workspace.read_report("blocked_analyses")
-    assert rows_of(blocked, "analysis_id", "engagement_id", "reason") == [
-        ("a2", "e2", "UNMAPPED_ACCOUNTS"),
-        ("a9", intake.first().engagement_id, "UNKNOWN_ANALYSIS"),
-    ]
+    blocked = rows_of(workspace.read_report("blocked_analyses"), "analysis_id", "reason")
+    assert blocked == [("a2", "UNMAPPED_ACCOUNTS"), ("a9", "UNKNOWN_ANALYSIS")]
     tables = rows_of(workspace.read_report("result_tables"), "logical_name", "row_count")
     assert tables == [(JOURNAL_LINES, 1), (JOURNAL_TRANSACTIONS, 1)]
     assert "risk" in column_of(workspace.read_report("result_columns"), "field")
 
 
+def test_a_new_clients_plain_file_runs_once_its_chart_is_complete(workspace, tmp_path):
+    (tmp_path / "ledger.csv").write_text(
+        "rowid,txid,effective_date,account_id,debit,credit\n1,7,2022-04-30,4000,5,\n"
+    )
+
+    def run(chart_code: str) -> list[int]:
+        exported = ledger_to_risky_transactions(
+            workspace,
+            tmp_path / "ledger.csv",
+            tmp_path / "out",
+            table("analyses"),
+            frame("account_id string, category string", [(chart_code, "any")]),
+            table("engagements"),
+            organization_name="New client",
+            indicators=[indicators.weekend()],
+        )
+        return column_of(exported, "txid")
+
+    assert run("1") == []
+    assert run("4") == [7]
+    stored = setup.engagement_table(workspace).read()
+    assert column_of(stored, "organization_name") == ["New client"]
+    assert column_of(LedgerStore(workspace).lines(), "source_id") == ["ledger.csv"]
+
+
 def test_a_blocked_analysis_gets_a_link_but_no_result(workspace, analyses, chart, engagements):
     ledger = table("journal_lines", *transaction(1, "5"), *transaction(2, "5", analysis_id="a2"))
     ledger = ledger.withColumnRenamed("transaction_id", "TXID")

@@ -1,5 +1,7 @@
 """Each stream ends where its batch SQL does, however its input is cut, repeated or interrupted."""
 
+from pathlib import Path
+
 import pytest
 
 from ledgerscope.operators import indicators
@@ -59,6 +61,7 @@ def test_account_activity(spark, workspace, feed):
         return monitoring.stream_account_activity(workspace, ledger)
 
     feed("journal_lines", job, "account_activity", queries.stream_account_activity)
+    assert "RocksDB" in Path(workspace.path("checkpoints/account_activity/offsets/0")).read_text()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
