@@ -111,18 +111,20 @@ def frequent_amounts(ledger: DataFrame, min_share: float = 0.005) -> DataFrame:
     Counting a repeated row once takes a shuffle of the lines anyway, so a sketch would save
     little, and ``estimated_lines`` is in fact exact.
     """
-    counts = materialize(
-        positive_amounts(ledger, "analysis_id").groupBy("analysis_id", "cents").count()
-    )
-    totals = counts.groupBy("analysis_id").agg(F.sum("count").alias("total_lines"))
+    counts = positive_amounts(ledger, "analysis_id").groupBy("analysis_id", "cents").count()
+    # Most amounts occur once. They matter only for the total, so they are folded into one row.
+    recurring = F.when(F.col("count") > 1, F.col("cents")).alias("cents")
+    folded = counts.groupBy("analysis_id", recurring).agg(F.sum("count").alias("lines"))
+    counts = materialize(folded)
+    totals = counts.groupBy("analysis_id").agg(F.sum("lines").alias("total_lines"))
     share = exact(min_share)
     return (
-        join_back(counts.where(F.col("count") > 1), totals, "analysis_id", "inner")
-        .where(F.col("count") * share.denominator >= F.col("total_lines") * share.numerator)
+        join_back(counts.where(F.isnotnull("cents")), totals, "analysis_id", "inner")
+        .where(F.col("lines") * share.denominator >= F.col("total_lines") * share.numerator)
         .select(
             "analysis_id",
             from_cents(F.col("cents")).alias("amount"),
-            F.col("count").alias("estimated_lines"),
+            F.col("lines").alias("estimated_lines"),
             "total_lines",
         )
     )

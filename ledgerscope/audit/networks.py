@@ -29,7 +29,7 @@ def reversal_chains(ledger: DataFrame) -> DataFrame:
     target = ["analysis_id", "parent"]
     numbers = ledger.select(*TRANSACTION).toDF(*target)
     existing = lookup(numbers, claims.select(*target).distinct(), target, "semi").distinct()
-    edges = join_back(claims, existing, target, "semi")
+    edges = materialize(join_back(claims, existing, target, "semi"))
 
     chain = ["analysis_id", "root"]
     paths = find_roots(edges, "analysis_id")

@@ -9,7 +9,7 @@ from ledgerscope.audit.amounts import positive_amounts
 from ledgerscope.functions.money import divide_whole, from_cents, total
 from ledgerscope.functions.risk import risk_band
 from ledgerscope.operators.ledger import TRANSACTION
-from ledgerscope.scale.joins import lookup
+from ledgerscope.scale.joins import join_back, lookup
 from ledgerscope.scale.ordered import running_totals, top_per_key
 from ledgerscope.scale.scratch import materialize
 from ledgerscope.schemas import RESULT_ID
@@ -63,7 +63,7 @@ def monetary_unit_sample(ledger: DataFrame, points: int = 100) -> DataFrame:
     blocks = materialize(blocks)
     wholes = blocks.groupBy("analysis_id").agg(total("block_amount").alias("whole"))
     reached = running_totals(blocks, ["analysis_id"], ["block"], {"block_end": "block_amount"})
-    placed = lookup(reached, wholes, "analysis_id", "inner")
+    placed = join_back(reached, wholes, "analysis_id", "inner")
     struck = materialize(placed.where(hits("block_end", "block_amount") > 0))
 
     lines = amounts(lookup(ledger, struck, block, "semi"), *TRANSACTION, "block")

@@ -1,6 +1,5 @@
 WITH banded AS (
-  SELECT *,
-         CASE WHEN risk >= 3000 THEN 'HIGH' WHEN risk >= 1500 THEN 'MEDIUM' ELSE 'LOW' END AS band,
+  SELECT *, {{risk_band:risk}} AS band,
          CASE band WHEN 'HIGH' THEN 25 WHEN 'MEDIUM' THEN 10 ELSE 5 END AS quota
   FROM ({{latest_rows:gl_journal_tx}}) WHERE risk IS NOT NULL
 )

@@ -1,7 +1,7 @@
 """Scoring transactions by how unlike the rest of their ledger they are, without any labels.
 
-This is a histogram-based outlier score (Goldstein and Dengel, 2012), with the histograms taken
-per journal: a night posting may be routine for a batch feed and remarkable for a manual entry.
+This is a histogram-based outlier score (Goldstein and Dengel, 2012). Each ledger is its own model,
+and fitting all of them is one aggregation.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,32 +11,24 @@ from ledgerscope.functions.dates import is_night, is_weekend
 from ledgerscope.functions.money import line_amount, net_amount, to_cents, total
 from ledgerscope.operators.ledger import TRANSACTION, distinct_lines
 from ledgerscope.scale.joins import join_back, lookup
-from ledgerscope.scale.parallel import materialize_all
 from ledgerscope.scale.scratch import materialize
 
 ASPECTS = ("accounts", "amounts", "timing", "preparer")
 
-# A journal's habits are blended with the whole ledger's, as if it had this many more lines.
-_PRIOR_LINES = 20
-
 
 def transaction_anomaly_scores(ledger: DataFrame) -> DataFrame:
     """Score each transaction by how surprising its accounts, amounts, timing and preparer are.
 
-    A line's surprise in an aspect is the number of bits by which its value is rarer than the
-    commonest one in its journal. A transaction takes the greatest surprise of its lines in each
-    aspect. ``anomaly_score`` adds up the four, and ``main_reason`` names the largest.
+    A line's surprise in an aspect is the number of bits by which its trait is rarer than the
+    ledger's commonest one. A transaction takes the greatest surprise of its lines in each aspect.
+    ``anomaly_score`` adds up the four, and ``main_reason`` names the largest.
     """
     lines = materialize(_line_traits(ledger))
     surprises = _surprises(lines)
     for aspect in ASPECTS:
-        known = surprises.where(F.col("aspect") == aspect).select(
-            "analysis_id",
-            "journal",
-            F.col("trait").alias(aspect),
-            F.col("bits").alias(f"{aspect}_surprise"),
-        )
-        lines = lookup(lines, known, ["analysis_id", "journal", aspect], "inner")
+        key = ["analysis_id", f"{aspect}_peers", f"{aspect}_trait"]
+        known = surprises.where(F.col("aspect") == aspect).drop("aspect")
+        lines = lookup(lines, known.toDF(*key, f"{aspect}_surprise"), key, "inner")
 
     names = [f"{aspect}_surprise" for aspect in ASPECTS]
     transactions = lines.groupBy(*TRANSACTION).agg(
@@ -55,44 +47,47 @@ def transaction_anomaly_scores(ledger: DataFrame) -> DataFrame:
 
 
 def _line_traits(ledger: DataFrame) -> DataFrame:
-    """Each distinct line's value in each aspect, as a hash. A missing value is a value too."""
+    """Each distinct line's trait in each aspect, and the peers it is compared with, as hashes.
+
+    An amount is compared with those of its own account, and all else with the whole ledger.
+    """
+    cents = to_cents(line_amount())
     delay = F.datediff(F.col("posted_at").cast("date"), "effective_date")
     traits = {
         "accounts": [F.col("account_id"), net_amount() < 0],
-        "amounts": [_magnitude(line_amount()), to_cents(line_amount()) % 10000 == 0],
+        "amounts": [_magnitude(cents), cents % 10000 == 0],
         "timing": [
             is_weekend(F.col("effective_date")),
             is_night(F.col("posted_at")),
             _magnitude(F.abs(delay)),
         ],
-        "preparer": [F.col("entered_by")],
+        "preparer": [F.col("entered_by"), F.col("journal")],
     }
+    peers = dict.fromkeys(ASPECTS, F.lit("all")) | {"amounts": F.col("account_id")}
     return distinct_lines(
         ledger.where(F.isnotnull("transaction_id")),
         *TRANSACTION,
-        F.coalesce("journal", F.lit("")).alias("journal"),
         "debit",
-        *[F.xxhash64(*traits[aspect]).alias(aspect) for aspect in ASPECTS],
+        *[F.xxhash64(peers[aspect]).alias(f"{aspect}_peers") for aspect in ASPECTS],
+        *[F.xxhash64(*traits[aspect]).alias(f"{aspect}_trait") for aspect in ASPECTS],
     )
 
 
 def _surprises(lines: DataFrame) -> DataFrame:
-    """The surprise in ``bits`` of every trait that occurs in each journal."""
-    histogram = ["analysis_id", "aspect", "journal"]
-    traits = lines.unpivot(["analysis_id", "journal"], list(ASPECTS), "aspect", "trait")
+    """The surprise in bits of every trait among its peers."""
+    observations = [
+        F.struct(
+            F.lit(aspect).alias("aspect"),
+            F.col(f"{aspect}_peers").alias("peers"),
+            F.col(f"{aspect}_trait").alias("trait"),
+        )
+        for aspect in ASPECTS
+    ]
+    histogram = ["analysis_id", "aspect", "peers"]
+    traits = lines.select("analysis_id", F.inline(F.array(*observations)))
     counts = materialize(traits.groupBy(*histogram, "trait").count())
-    levels = {
-        "ledger_lines": ["analysis_id", "aspect"],
-        "trait_lines": ["analysis_id", "aspect", "trait"],
-    }
-    sums = materialize_all(
-        *[counts.groupBy(*keys).agg(F.sum("count").alias(name)) for name, keys in levels.items()]
-    )
-    for keys, summed in zip(levels.values(), sums, strict=True):
-        counts = lookup(counts, summed, keys, "inner")
-    blended = F.col("count") + _PRIOR_LINES * F.col("trait_lines") / F.col("ledger_lines")
-    commonest = counts.groupBy(*histogram).agg(F.max(blended).alias("commonest"))
-    bits = F.log2(F.col("commonest") / blended).alias("bits")
+    commonest = counts.groupBy(*histogram).agg(F.max("count").alias("commonest"))
+    bits = F.log2(F.col("commonest") / F.col("count")).alias("bits")
     return materialize(
         join_back(counts, commonest, histogram, "inner").select(*histogram, "trait", bits)
     )

@@ -1,6 +1,6 @@
 """Reading uploaded ledger records, where each file has a header and faults of its own."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from ledgerscope.functions.records import (
 )
 from ledgerscope.functions.text import byte_length, letters_and_digits, matches_whole, names_where
 from ledgerscope.operators.columns import LEDGER_FILE, SourceType
-from ledgerscope.scale.joins import join_back
+from ledgerscope.scale.joins import lookup
+from ledgerscope.scale.scratch import materialize
 from ledgerscope.schemas import MONEY
 
 OK = "OK"
@@ -73,13 +74,10 @@ def parse_csv_records(records: DataFrame, source_type: SourceType = LEDGER_FILE)
     """Add a ``status`` and the typed fields to each distinct CSV record.
 
     The status is BAD_HEADER, MALFORMED, BAD_VALUE or OK, and the fields are null unless it is OK.
-    Each distinct header is examined once, not once per record.
     """
-    headers = header_layouts(records.select("header_line").distinct(), source_type)
-    # No filter here: Spark would move it below the distinct and evaluate it for every record.
-    usable_fields = F.when(F.col("mappable"), F.col("fields"))
-    layouts = headers.select("header_line", usable_fields.alias("_fields"))
-    split = join_back(records.distinct(), layouts, "header_line").withColumn(
+    layouts = _per_header(records, lambda headers: header_layouts(headers, source_type))
+    usable = layouts.where("mappable").select("header_line", F.col("fields").alias("_fields"))
+    split = lookup(records.distinct(), usable, "header_line").withColumn(
         "_values", csv_fields(F.col("record_text"))
     )
 
@@ -120,9 +118,9 @@ def infer_column_types(uploads: DataFrame) -> DataFrame:
     ``loses_zeros`` warns that reading a column as integers would change codes such as 0042.
     """
     records = records_in(uploads, "csv").select("record_id", *FILE, "record_text")
-    headers = records.select("header_line").distinct()
-    headers = headers.withColumn("headers", csv_headers(F.col("header_line")))
-    split = join_back(records.distinct(), headers, "header_line", "inner").withColumn(
+    names = csv_headers(F.col("header_line"))
+    headers = _per_header(records, lambda lines: lines.withColumn("headers", names))
+    split = lookup(records.distinct(), headers, "header_line", "inner").withColumn(
         "values", csv_fields(F.col("record_text"))
     )
     cell = F.when(F.size("values") == F.size("headers"), F.get("values", F.col("index")))
@@ -169,6 +167,15 @@ def list_engagement_files(uploads: DataFrame) -> DataFrame:
     )
 
 
+def _per_header(records: DataFrame, examine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Examine each distinct header once.
+
+    The findings are stored, or Spark would move filters on them below the distinct and evaluate
+    those for every record.
+    """
+    return materialize(examine(records.select("header_line").distinct()))
+
+
 def _settle(
     rows: DataFrame,
     keep: list[str],

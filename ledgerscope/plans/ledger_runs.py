@@ -14,7 +14,7 @@ from ledgerscope.operators.periods import bind_to_current_period
 from ledgerscope.operators.runs import newest_run
 from ledgerscope.operators.scoring import raised_flags, score_accepted_lines, score_transactions
 from ledgerscope.operators.validation import READY, preflight
-from ledgerscope.scale.joins import join_back, lookup, restrict
+from ledgerscope.scale.joins import lookup, restrict
 from ledgerscope.scale.scratch import materialize
 from ledgerscope.schemas import COMPLETED, JOURNAL_LINES, JOURNAL_TRANSACTIONS, RESULT_ID
 from ledgerscope.stores.ledger import SOURCE, LedgerStore
@@ -68,7 +68,7 @@ def append_and_rerun_analysis(
     ``rerun_analysis`` does, for the analyses that received lines.
     """
     loaded = load_sources(workspace, sources, first_analyses(analyses))
-    touched = join_back(analyses, loaded.select("analysis_id").distinct(), "analysis_id", "semi")
+    touched = restrict(analyses, loaded.select("analysis_id").distinct(), "analysis_id")
     return rerun_analysis(workspace, touched, chart, indicators, run_key)
 
 

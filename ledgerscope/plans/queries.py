@@ -15,7 +15,7 @@ from ledgerscope.plans import (
     setup,
     task_assignment,
 )
-from ledgerscope.scale.joins import join_back
+from ledgerscope.scale.joins import restrict
 from ledgerscope.scale.scratch import scratch_path
 from ledgerscope.schemas import JOURNAL_LINES, RESULT_ID
 from ledgerscope.sources.catalog import register_table, temporary_schema
@@ -59,7 +59,7 @@ def rerun_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.temporary(spark)
     ledger, analyses, chart = read_tables(spark, data_dir, *LEDGER_AND_CHART)
     blocking = unverified_accounts(ledger, analyses, chart).select("analysis_id").distinct()
-    blocked = join_back(analyses, blocking, "analysis_id", "semi")
+    blocked = restrict(analyses, blocking, "analysis_id")
     lines = ledger_runs.load_sources(workspace, ledger, blocked)
     mappings = setup.mapping_table(workspace).start_as(chart)
     verified = setup.verify_account_mappings(mappings, lines, analyses)

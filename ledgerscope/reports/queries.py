@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscope.operators.runs import latest_rows
-from ledgerscope.reports import risk, runs, tasks
+from ledgerscope.reports import calibration, risk, runs, tasks
 from ledgerscope.schemas import JOURNAL_LINES, JOURNAL_TRANSACTIONS
 from ledgerscope.sources.dataset import read_latest, read_results, read_table, read_tables
 
@@ -66,6 +66,19 @@ def customer_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.customer_risk_ranking(latest_rows(*tables))
 
 
+def indicator_verdict_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the reviewed lines that trip each indicator were confirmed."""
+    tables = read_tables(spark, data_dir, "journal_lines", "review_tasks")
+    return calibration.indicator_verdict_rates(*tables)
+
+
+def rule_and_service_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk bands of the rule-based score against those of the outside service."""
+    ledger = read_table(spark, data_dir, "journal_lines")
+    service_lines = read_latest(spark, data_dir, JOURNAL_LINES)
+    return calibration.rule_and_service_agreement(ledger, service_lines)
+
+
 def route_risky_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who would get each risky line, or why nobody would."""
     tables = read_tables(spark, data_dir, "review_requests", "reviewers")

@@ -160,7 +160,7 @@ def customer_risk_ranking(entries: DataFrame, risk_floor: int = HIGH_RISK) -> Da
         {"customers_so_far": "tied", "held_so_far": "held"},
     )
     wholes = customers.groupBy("analysis_id").agg(total("high_risk_amount").alias("whole"))
-    ranks = lookup(levels, wholes, "analysis_id", "inner").select(
+    ranks = join_back(levels, wholes, "analysis_id", "inner").select(
         *level,
         (F.col("customers_so_far") - F.col("tied") + 1).alias("risk_rank"),
         F.try_divide(F.col("held_so_far").cast("double"), "whole").alias("cumulative_share"),

@@ -23,8 +23,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
     The size of its files settles most cases. Otherwise one aggregation measures its rows.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return _estimated_bytes(table) * _ESTIMATE_MARGIN <= limit or _measured_bytes(table) <= limit
+    return _is_plainly_small(table) or _measured_bytes(table) <= _broadcast_limit(table)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -64,9 +63,10 @@ def join_back(
 ) -> DataFrame:
     """Give rows the summary of their group. A window would send a whole group to one task.
 
-    The summary is stored first, so that learning its size does not compute it twice.
+    A summary that has to be measured is stored first, so that it is not computed twice.
     """
-    return lookup(rows, materialize(summary), on, how, null_safe=null_safe)
+    table = summary if _is_plainly_small(summary) else materialize(summary)
+    return lookup(rows, table, on, how, null_safe=null_safe)
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
@@ -146,9 +146,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    """The planner's estimate, which comes from file sizes and costs no job."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _is_plainly_small(table: DataFrame) -> bool:
+    """Judge by the planner's estimate, which comes from file sizes and costs no job."""
+    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate * _ESTIMATE_MARGIN <= _broadcast_limit(table)
 
 
 def _measured_bytes(table: DataFrame) -> int:

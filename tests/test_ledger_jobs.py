@@ -14,6 +14,8 @@ from ledgerscope.stores.results import ResultStore
 from tests.builders import LOADED, frame, table, transaction
 from tests.compare import column_of, rows_of
 
+pytestmark = pytest.mark.usefixtures("without_code_generation")
+
 
 @pytest.fixture
 def analyses():

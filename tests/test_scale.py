@@ -47,7 +47,7 @@ def test_running_totals_carry_over_between_slices(as_if_large):
         for (at, _), total in zip(group, accumulate(value for _, value in group), strict=True)
     ]
     assert rows_of(totals, "at", "total") == sorted(expected)
-    assert largest_partition_share(totals.where("key = 'hot' AND total < 1e9")) < 0.7
+    assert largest_partition_share(totals.where("key = 'hot'")) < 0.3
 
 
 def test_with_previous_looks_across_slices(as_if_large):
