@@ -115,12 +115,14 @@ def map_columns(
     return rows.select(*values, *others, report.alias("unreadable_fields"))
 
 
-def coerce_date(rows: DataFrame, *columns: str) -> DataFrame:
-    """Turn columns of year-month-day text into dates. A bad value becomes null; its row stays."""
+def coerce_date(rows: DataFrame, *columns: str, data_type: str = "date") -> DataFrame:
+    """Turn columns of year-month-day text into dates. A bad value becomes null; its row stays.
+
+    ``data_type`` may be ``timestamp_ntz`` for tables that hold each date as its midnight.
+    """
     types = dict(rows.dtypes)
-    return rows.withColumns(
-        {name: _convert(F.col(quoted(name)), types[name], "date") for name in columns}
-    )
+    dates = {name: _convert(F.col(quoted(name)), types[name], "date") for name in columns}
+    return rows.withColumns({name: day.cast(data_type) for name, day in dates.items()})
 
 
 def date_columns(rows: DataFrame, marker: str = "_date") -> list[str]:

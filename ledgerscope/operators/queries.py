@@ -105,7 +105,7 @@ def map_upload_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_upload_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each column of each uploaded CSV file, judged by all its values."""
+    """The type of each column of each uploaded CSV file, from all its values."""
     return uploads.infer_column_types(read_table(spark, data_dir, "upload_records"))
 
 

@@ -183,7 +183,7 @@ def _settle(
     typed: Mapping[str, Column],
     fault: Column,
 ) -> DataFrame:
-    """Judge records whose field columns hold the raw values, and replace those by typed ones.
+    """Give records a status, and replace the raw values in their field columns by typed ones.
 
     An amount may be left out and is then 0. Any other required field needs a value.
     """

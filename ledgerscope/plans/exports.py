@@ -95,8 +95,9 @@ def export_saved_queries(
 ) -> DataFrame:
     """Run each request's saved filter, and deliver its rows as a CSV folder of its own.
 
-    All exports have the same header, with the fields that a request does not list left empty.
-    The ``export_requests`` report says what became of each request. Returns the rows as read back.
+    All exports have the same header, with the fields that a request does not list left empty. A
+    request without rows gets no folder, and the ``export_requests`` report says whether that is
+    because it was refused. Returns the rows as read back.
     """
     table = [RESULT_ID, "logical_name"]
     saved = read_saved_filters(parse_links(requests))

@@ -18,7 +18,7 @@ from ledgerscope.scale.joins import lookup, restrict
 from ledgerscope.scale.scratch import materialize
 from ledgerscope.schemas import COMPLETED, JOURNAL_LINES, JOURNAL_TRANSACTIONS, RESULT_ID
 from ledgerscope.stores.ledger import SOURCE, LedgerStore
-from ledgerscope.stores.results import ResultStore
+from ledgerscope.stores.results import RUN_COLUMNS, ResultStore
 from ledgerscope.stores.workspace import Workspace
 
 # Ledger columns that stored results carry, beyond those that scoring needs.
@@ -134,7 +134,7 @@ def rerun_analysis(
     checked = workspace.report("preflight", preflight(lines, analyses, chart))
     ready = checked.where(F.col("status") == READY)
     runs = run_analyses(ResultStore(workspace), ledger.accepted(), ready, indicators, run_key)
-    outcome = lookup(checked, runs.select("analysis_id", RESULT_ID), "analysis_id")
+    outcome = lookup(checked, runs.select(*RUN_COLUMNS), "analysis_id")
     status = F.when(F.isnotnull(RESULT_ID), COMPLETED).otherwise(F.col("status"))
     return materialize(outcome.withColumn("status", status))
 
@@ -175,7 +175,7 @@ def _score_runs(
     tests = ledger_indicators() if indicators is None else indicators
     own = restrict(lines, runs, "analysis_id")
     scored = score_accepted_lines(own, tests).withColumn("indicators", raised_flags(tests))
-    owner = [RESULT_ID, "analysis_id"]
-    stored = save(JOURNAL_LINES, lookup(scored, runs.select(*owner), "analysis_id", "inner"))
-    save(JOURNAL_TRANSACTIONS, score_transactions(stored, by=owner))
+    owned = lookup(scored, runs.select(*RUN_COLUMNS), "analysis_id", "inner")
+    stored = save(JOURNAL_LINES, owned)
+    save(JOURNAL_TRANSACTIONS, score_transactions(stored, by=RUN_COLUMNS))
     return results.complete(runs)

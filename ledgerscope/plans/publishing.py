@@ -24,7 +24,7 @@ from ledgerscope.scale.scratch import materialize
 from ledgerscope.schemas import JOURNAL_TRANSACTIONS, RESULT_ID, VENDOR_ENTRIES
 from ledgerscope.sources.catalog import save_table, scan_table
 from ledgerscope.sources.csv_files import export_table, read_csv, write_csv
-from ledgerscope.stores.results import ResultStore
+from ledgerscope.stores.results import RUN_COLUMNS, ResultStore
 from ledgerscope.stores.workspace import Workspace
 
 _VENDOR_FIELDS = [field.name for field in VENDOR_SUBLEDGER]
@@ -62,7 +62,7 @@ def vendor_subledger_to_results_table(
     runs = results.begin(entries.select("analysis_id").distinct())
     tests = subledger_indicators() if indicators is None else indicators
     scored = score_subledger(entries, VENDOR_ROLES, tests)
-    scored = lookup(scored, runs.select("analysis_id", RESULT_ID), "analysis_id", "inner")
+    scored = lookup(scored, runs.select(*RUN_COLUMNS), "analysis_id", "inner")
     scored = scored.withColumn("indicators", raised_flags(tests))
     stored = results.table(VENDOR_ENTRIES).append(scored)
     results.complete(runs)

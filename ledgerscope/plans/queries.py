@@ -63,7 +63,7 @@ def rerun_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = ledger_runs.load_sources(workspace, ledger, blocked)
     mappings = setup.mapping_table(workspace).start_as(chart)
     verified = setup.verify_account_mappings(mappings, lines, analyses)
-    return ledger_runs.rerun_analysis(workspace, blocked, verified)
+    return ledger_runs.rerun_analysis(workspace, blocked, verified).drop("run_seq")
 
 
 def append_and_rerun_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

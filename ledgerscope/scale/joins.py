@@ -59,6 +59,7 @@ def join_back(
     summary: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
+    condition: Column | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
     """Give rows the summary of their group. A window would send a whole group to one task.
@@ -66,18 +67,21 @@ def join_back(
     A summary that has to be measured is stored first, so that it is not computed twice.
     """
     table = summary if _is_plainly_small(summary) else materialize(summary)
-    return lookup(rows, table, on, how, null_safe=null_safe)
+    return lookup(rows, table, on, how, condition, null_safe)
 
 
-def restrict(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Keep the rows whose value in a column also occurs in ``wanted``.
+def restrict(rows: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
+    """Keep the rows whose value in each of the columns occurs in that column of ``wanted``.
 
-    A few values become a plain filter, which skips partitions and files as a join cannot.
+    A few values become a plain filter, which skips partitions and pages as a join cannot.
     """
-    listed = wanted.select(column).take(_MAX_LISTED_VALUES + 1)
-    if len(listed) > _MAX_LISTED_VALUES:
-        return lookup(rows, wanted, column, "semi")
-    return rows.where(F.col(column).isin([value for (value,) in listed if value is not None]))
+    listed = wanted.select(*columns).take(_MAX_LISTED_VALUES + 1)
+    for column in columns:
+        if len(listed) > _MAX_LISTED_VALUES:
+            rows = lookup(rows, wanted.select(column).distinct(), column, "semi")
+        else:
+            rows = rows.where(F.col(column).isin(sorted({row[column] for row in listed} - {None})))
+    return rows
 
 
 def join_on(
@@ -88,7 +92,7 @@ def join_on(
     condition: Column | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
-    """An inner or left join on shared column names, with the key columns taken from ``rows``.
+    """An inner, left, semi or anti join on shared column names.
 
     ``condition`` narrows the match further, and ``null_safe`` lets a null key equal null.
     """
@@ -151,7 +155,7 @@ def _broadcast_limit(table: DataFrame) -> int:
 
 
 def _is_plainly_small(table: DataFrame) -> bool:
-    """Judge by the planner's estimate, which comes from file sizes and costs no job."""
+    """Decide by the planner's estimate, which comes from file sizes and costs no job."""
     estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return estimate * _ESTIMATE_MARGIN <= _broadcast_limit(table)
 

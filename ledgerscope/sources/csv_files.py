@@ -87,11 +87,10 @@ def write_csv(rows: DataFrame, path: str, folder_per: str | None = None) -> str:
 
     The files go to a new numbered subfolder, which is returned. It becomes the current export
     once complete, so a failed write leaves the previous one in force. ``folder_per`` names a
-    column that goes into folder names instead of the files.
+    column that goes into folder names instead of the files. Nothing is shuffled: each task adds
+    a file to the folders of the values that it holds.
     """
     folder = CommitLog(rows.sparkSession, path).begin(REPLACE).path
-    if folder_per:
-        rows = rows.hint("rebalance", folder_per)
     writer = _csv_writer(rows).options(header=True, maxRecordsPerFile=RECORDS_PER_FILE)
     writer.save(folder, partitionBy=folder_per)
     return folder

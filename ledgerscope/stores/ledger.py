@@ -18,16 +18,15 @@ class LedgerStore:
     """
 
     def __init__(self, workspace: Workspace):
-        self._table = workspace.table("ledger", SOURCE, _SCHEMA)
+        self._table = workspace.table("ledger", SOURCE, _SCHEMA, sort_by="analysis_id")
 
     def append_sources(self, lines: DataFrame) -> DataFrame:
         """Add whole sources. One that is already stored is replaced, never doubled."""
-        return self._table.upsert(_by_analysis(self._judged(lines).distinct()))
+        return self._table.upsert(self._with_reasons(lines).distinct())
 
     def append_lines(self, lines: DataFrame, token: str | None = None) -> DataFrame:
         """Add the lines that are not stored yet, for sources that arrive piece by piece."""
-        unseen = self._table.unseen(self._judged(lines), "rowid")
-        return self._table.append(_by_analysis(unseen), token)
+        return self._table.append(self._table.unseen(self._with_reasons(lines), "rowid"), token)
 
     def lines(self) -> DataFrame:
         """All stored lines."""
@@ -41,10 +40,5 @@ class LedgerStore:
         """The lines that were set aside."""
         return self.lines().where(F.isnotnull("reject_reason"))
 
-    def _judged(self, lines: DataFrame) -> DataFrame:
+    def _with_reasons(self, lines: DataFrame) -> DataFrame:
         return self._table.conform(lines.withColumn("reject_reason", reject_reason()))
-
-
-def _by_analysis(lines: DataFrame) -> DataFrame:
-    """Order each file by analysis, so that rescoring one skips the pages of all others."""
-    return lines.sortWithinPartitions("analysis_id")

@@ -25,7 +25,10 @@ from ledgerscope.stores.workspace import Workspace
 
 LEDGER_TABLES = (JOURNAL_LINES, JOURNAL_TRANSACTIONS)
 
-_OWNER = "analysis_result_id string, analysis_id string"
+# The columns of its run that every result row carries.
+RUN_COLUMNS = (RESULT_ID, "analysis_id", "run_seq")
+
+_OWNER = "analysis_result_id string, analysis_id string, run_seq bigint"
 _LEDGER_ROW = "rowid bigint, txid bigint, risk int, effective_date date, company_code string"
 RESULT_SCHEMAS = {
     JOURNAL_LINES: f"""
@@ -41,10 +44,10 @@ RESULT_SCHEMAS = {
 
 
 class ResultStore:
-    """Results by logical name, partitioned by result id.
+    """Results by logical name, partitioned by run number and ordered by result id.
 
     A run is recorded as RUNNING before its rows are written and as COMPLETED after, so the latest
-    result of an analysis is always a whole one.
+    result of an analysis is always a whole one. Analyses that run together share a run number.
     """
 
     def __init__(self, workspace: Workspace):
@@ -102,14 +105,16 @@ class ResultStore:
             f"results/{logical_name}",
             key=[RESULT_ID],
             schema=RESULT_SCHEMAS[logical_name],
-            partition_by=RESULT_ID,
+            partition_by="run_seq",
+            sort_by=RESULT_ID,
         )
 
     def scan_result(self, logical_name: str, result_id: str | None = None) -> DataFrame:
         """One table of one result, or of every analysis's latest result."""
+        runs = self.runs()
         if result_id is None:
-            return self.rows_of(logical_name, latest_result(self.runs()))
-        return self.table(logical_name).read().where(F.col(RESULT_ID) == result_id)
+            return self.rows_of(logical_name, latest_result(runs))
+        return self.rows_of(logical_name, runs.where(F.col(RESULT_ID) == result_id))
 
     def result_rows(self) -> DataFrame:
         """The ledger results of all runs, in the form that publishing and task jobs take."""
@@ -117,5 +122,5 @@ class ResultStore:
         return stacked.to(StructType.fromDDL(TABLES["result_rows"]))
 
     def rows_of(self, logical_name: str, runs: DataFrame) -> DataFrame:
-        """One table of the given runs, read without touching the files of other results."""
-        return restrict(self.table(logical_name).read(), runs, RESULT_ID)
+        """One table of the given runs, read without touching the files of other run numbers."""
+        return restrict(self.table(logical_name).read(), runs, "run_seq", RESULT_ID)

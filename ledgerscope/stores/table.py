@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerscope.errors import UnknownTableError
-from ledgerscope.scale.joins import lookup
+from ledgerscope.scale.joins import join_back
 from ledgerscope.sources.commits import (
     APPEND,
     COMMIT_COLUMN,
@@ -32,10 +32,12 @@ class StoredTable:
     under a ``token`` happens once: repeating it just returns what was stored the first time.
 
     Args:
-        key: The never-null columns by which ``upsert`` replaces rows. Many rows may share a key,
-            as the lines of one source do.
+        key: The columns by which ``upsert`` replaces rows. Many rows may share a key, as the
+            lines of one source do.
         schema: The table's columns. Without it, the table takes those of the rows written.
-        partition_by: A column that readers filter on, stored as one subfolder per value.
+        partition_by: A column with few values per change, stored as one subfolder per value.
+        sort_by: A column that each file is ordered by, so that a filter on it skips most pages.
+            Unlike subfolders for many values, this needs no shuffle and makes no small files.
     """
 
     def __init__(
@@ -45,6 +47,7 @@ class StoredTable:
         key: Sequence[str] = (),
         schema: StructType | str | None = None,
         partition_by: str | None = None,
+        sort_by: str | None = None,
     ):
         self.path = path
         self.log = CommitLog(spark, path)
@@ -54,6 +57,7 @@ class StoredTable:
         self._declared = declared.toNullable() if declared else None
         self._schema = self._declared
         self._partition_by = partition_by
+        self._order = [column for column in (partition_by, sort_by) if column]
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
@@ -69,7 +73,8 @@ class StoredTable:
         if upserts:
             changed = self._scan(upserts).groupBy(*self._key)
             newest = changed.agg(F.max(COMMIT_COLUMN).alias("_newest"))
-            rows = lookup(rows, newest, self._key, "anti", F.col(COMMIT_COLUMN) < F.col("_newest"))
+            superseded = F.col(COMMIT_COLUMN) < F.col("_newest")
+            rows = join_back(rows, newest, self._key, "anti", superseded, null_safe=True)
         return _visible(rows)
 
     def read_near(self, rows: DataFrame, id_column: str) -> DataFrame:
@@ -130,9 +135,8 @@ class StoredTable:
             if withdraw is not None:
                 keys = withdraw.select(*self._key, F.lit(True).alias(_WITHDRAWN))
                 rows = rows.unionByName(keys, allowMissingColumns=True)
-            if self._partition_by:
-                # Rebalancing avoids a file per task and value, yet still splits a large value.
-                rows = rows.hint("rebalance", self._partition_by)
+            if self._order:
+                rows = rows.sortWithinPartitions(*self._order)
             rows.write.options(**MARK_FINISHED).parquet(commit.path, partitionBy=self._partition_by)
         return _visible(self._scan([commit]))
 

@@ -32,9 +32,11 @@ class Workspace:
         key: Sequence[str] = (),
         schema: StructType | str | None = None,
         partition_by: str | None = None,
+        sort_by: str | None = None,
     ) -> StoredTable:
         """Open a table, which need not exist yet."""
-        return StoredTable(self.spark, self.path(f"tables/{name}"), key, schema, partition_by)
+        path = self.path(f"tables/{name}")
+        return StoredTable(self.spark, path, key, schema, partition_by, sort_by)
 
     def report(self, name: str, findings: DataFrame) -> DataFrame:
         """Keep a job's findings in place of those of its previous run, and return them."""

@@ -1,4 +1,4 @@
-"""The models, judged on rows that they were not fitted to."""
+"""The models, measured on rows that they were not fitted to."""
 
 from datetime import date, datetime, timedelta
 

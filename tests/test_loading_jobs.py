@@ -3,6 +3,8 @@
 import json
 from datetime import timedelta
 
+import pytest
+
 from ledgerscope.plans import loading
 from ledgerscope.stores.uploads import UploadStore
 from tests.builders import LOADED, table, transaction

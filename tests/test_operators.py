@@ -1,6 +1,6 @@
 """Filters, column mapping, accounts, entities and routing on hand-made rows."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +58,12 @@ def test_date_columns_are_chosen_by_name():
         columns.coerce_date_columns(rows.select("date"))
 
 
+def test_a_date_can_be_kept_as_its_midnight():
+    rows = frame("day string", [("2021-1-5",), ("2021-01-05 10:00:00",)])
+    midnights = columns.coerce_date(rows, "day", data_type="timestamp_ntz")
+    assert column_of(midnights, "day") == [None, datetime(2021, 1, 5)]
+
+
 def test_overlapping_periods_show_without_doubling_a_line():
     calendar = [
         {"period_id": "late", "start_date": date(2022, 1, 3), "end_date": date(2022, 1, 4)},

@@ -47,8 +47,8 @@ def test_a_new_export_replaces_the_old_one_and_removes_nothing(spark, tmp_path):
 
 
 def test_a_single_file_has_one_header_and_suits_other_readers(spark, texts, tmp_path):
-    for _ in range(2):
-        path = write_csv_single(texts.repartition(4), tmp_path, "upload.csv.gz")
+    for rows in (texts.limit(1), texts.repartition(4)):
+        path = write_csv_single(rows, tmp_path, "upload.csv.gz")
     assert [file.name for file in tmp_path.glob("[!.]*")] == ["upload.csv.gz"]
     with gzip.open(path, "rt", encoding="utf-8", newline="") as file:
         header, *records = csv.reader(file)

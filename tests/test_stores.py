@@ -1,5 +1,6 @@
 """Stored tables: what readers see after changes, repeats and stops."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -78,13 +79,12 @@ def test_unknown_names_are_errors(workspace):
 
 def test_reading_one_result_prunes_the_others(workspace):
     results = table("result_rows", {"rowid": 1}, {"rowid": 2, "analysis_result_id": "r2"})
-    store = ResultStore(workspace).start_as(table("analysis_runs", {}), results)
-    second = store.scan_result(JOURNAL_LINES, "r2")
-    assert column_of(second, "rowid") == [2]
-    assert "= r2)]" in executed_plan(second).partition("PartitionFilters")[2]
-    latest = store.scan_result(JOURNAL_LINES)
-    assert rows_of(latest, "analysis_id", "rowid") == [("a1", 1)]
-    assert "= r1)]" in executed_plan(latest).partition("PartitionFilters")[2]
+    failed = {"run_seq": 2, "analysis_result_id": "r2", "run_state": "FAILED"}
+    store = ResultStore(workspace).start_as(table("analysis_runs", {}, failed), results)
+    for result_id, number in ((None, 1), ("r2", 2)):
+        lines = store.scan_result(JOURNAL_LINES, result_id)
+        assert rows_of(lines, "analysis_id", "rowid") == [("a1", number)]
+        assert re.search(rf"PartitionFilters: [^]]*run_seq#\w+ = {number}", executed_plan(lines))
 
 
 def test_a_row_gets_one_task_per_result(workspace):

@@ -124,7 +124,7 @@ def test_only_analyses_with_new_lines_get_a_new_result(spark, workspace, tmp_pat
     assert refreshed_after(transaction(3, "5")) == ["a1", "a1", "a2"]
 
 
-def test_json_lines_files_are_typed_and_judged(spark, workspace, tmp_path):
+def test_json_lines_files_are_typed_and_given_a_status(spark, workspace, tmp_path):
     # The second record is cut on purpose.
     record = '{"rowid": 1, "transaction_id": 2, "effective_date": "1999-1-1", "account_id": "07"}'
     (tmp_path / "inbox").mkdir()
