@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from ledgerscope.operators.ledger import LINE, LINE_ID_FIRST
 from ledgerscope.operators.runs import first_per_key
 from ledgerscope.operators.uploads import OK, parse_csv_records, parse_json_records, records_in
-from ledgerscope.scale.joins import lookup
 from ledgerscope.scale.scratch import materialize
 from ledgerscope.schemas import TABLES
 from ledgerscope.stores.table import StoredTable
@@ -50,7 +49,7 @@ def merge_uploads_into_ledger(workspace: Workspace, uploads: DataFrame) -> DataF
     valid = parsed.where(F.col("status") == OK).drop("record_text")
     changes = first_per_key(valid, LINE_ID_FIRST, [F.desc("sent_at"), F.desc("record_id")])
     sent = F.struct("sent_at", "record_id")
-    met = lookup(table.read(), valid.select(*LINE).distinct(), LINE, "semi")
+    met = table.matching(valid, LINE)
     applied = (
         changes.join(met.select(*LINE, sent.alias("stored")), LINE_ID_FIRST, "left")
         .where(F.isnull("stored.sent_at") | (sent > F.col("stored")))

@@ -77,20 +77,24 @@ class StoredTable:
             rows = join_back(rows, newest, self._key, "anti", superseded, null_safe=True)
         return _visible(rows)
 
-    def read_near(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """The stored rows within the range of ids that ``rows`` span.
+    def matching(self, rows: DataFrame, on: Sequence[str], rising: str | None = None) -> DataFrame:
+        """The stored rows that agree with one of the given rows in the columns ``on``.
 
-        Ids mostly rise over time, so Parquet statistics skip nearly all older files.
+        While the given rows are few, the table is not shuffled. ``rising`` names one of the
+        columns whose values mostly rise over time, so that its range skips nearly all older files.
         """
         if not self.exists():
             return self._no_rows()
-        low, high = rows.agg(F.min(id_column), F.max(id_column)).first()
-        return self.read().where(F.col(id_column).between(low, high))
+        stored = self.read()
+        if rising:
+            low, high = rows.agg(F.min(rising), F.max(rising)).first()
+            stored = stored.where(F.col(rising).between(low, high))
+        return join_back(stored, rows.select(*on).distinct(), on, "semi")
 
     def unseen(self, rows: DataFrame, id_column: str) -> DataFrame:
         """The distinct given rows whose id is not stored yet."""
-        seen = self.read_near(rows, id_column).select(id_column)
-        return rows.distinct().join(seen, id_column, "anti")
+        seen = self.matching(rows, [id_column], rising=id_column).select(id_column)
+        return join_back(rows.distinct(), seen, id_column, "anti")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows under the declared schema: other columns go, and missing ones are null."""
@@ -106,11 +110,13 @@ class StoredTable:
         """Add rows."""
         return self._commit(APPEND, rows, token)
 
-    def upsert(self, rows: DataFrame, withdraw: DataFrame | None = None) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, withdraw: DataFrame | None = None, token: str | None = None
+    ) -> DataFrame:
         """Put rows in place of all stored rows with their keys, or with a key of ``withdraw``."""
         if sum(commit.kind == UPSERT for commit in self.log.current()) >= MAX_PENDING_UPSERTS:
             self.compact()
-        return self._commit(UPSERT, rows, withdraw=withdraw)
+        return self._commit(UPSERT, rows, token, withdraw)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table."""

@@ -11,6 +11,9 @@ from ledgerscope.stores.uploads import LINEAGE, UploadStore
 from ledgerscope.stores.workspace import Workspace
 from ledgerscope.streaming.runner import for_each_batch, keep_totals
 
+# A block is the records whose ids differ only in this many low bits: at most 1024 records.
+_BLOCK_BITS = 10
+
 
 def stream_json_lines(
     spark: SparkSession, path: str, source_type: SourceType = LEDGER_FILE
@@ -37,19 +40,29 @@ def stream_json_lines_ingest(workspace: Workspace, uploads: DataFrame) -> DataFr
 
 
 def stream_upload_volume(workspace: Workspace, uploads: DataFrame) -> DataFrame:
-    """Keep record counts per organization and hour, including empty and unassigned records."""
-    key = ["organization_name", "hour_start"]
-    records = uploads.select(
+    """Keep record counts per organization and hour, including empty and unassigned records.
+
+    The stream's state is the set of records in each small block of ids. Unlike ``dropDuplicates``,
+    a set absorbs copies before the shuffle, so a record that is sent endlessly swamps no task.
+    """
+    hour = ["organization_name", "hour_start"]
+    record = F.struct(
         "record_id",
-        "organization_name",
-        hour_start(F.col("sent_at")).alias("hour_start"),
         byte_length(F.col("record_text")).alias("bytes"),
         F.isnull("analysis_id").alias("unassigned"),
-    ).dropDuplicates(["record_id"])
-    volume = records.groupBy(*key).agg(
-        F.count("*").alias("records"),
-        F.count_if(F.col("bytes") == 0).alias("empty_records"),
-        F.count_if("unassigned").alias("unassigned_records"),
-        F.sum("bytes").alias("text_bytes"),
     )
-    return keep_totals(workspace, "upload_volume", volume, key)
+    blocks = uploads.groupBy(
+        "organization_name",
+        hour_start(F.col("sent_at")).alias("hour_start"),
+        F.shiftright("record_id", _BLOCK_BITS).alias("block"),
+    ).agg(F.collect_set(record).alias("seen"))
+    zero = F.lit(0).cast("bigint")
+    figures = {
+        "records": F.size("seen"),
+        "empty_records": F.size(F.filter("seen", lambda one: one["bytes"] == 0)),
+        "unassigned_records": F.size(F.filter("seen", lambda one: one["unassigned"])),
+        "text_bytes": F.aggregate("seen", zero, lambda so_far, one: so_far + one["bytes"]),
+    }
+    counted = blocks.withColumns(figures).drop("seen")
+    stored = keep_totals(workspace, "upload_volume", counted, [*hour, "block"])
+    return stored.groupBy(*hour).agg(*[F.sum(name).alias(name) for name in figures])

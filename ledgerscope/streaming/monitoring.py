@@ -5,28 +5,44 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions.money import net_amount, total
 from ledgerscope.operators.ledger import ACCOUNT, TRANSACTION
-from ledgerscope.scale.joins import lookup
-from ledgerscope.scale.scratch import materialize
 from ledgerscope.stores.workspace import Workspace
-from ledgerscope.streaming.runner import for_each_batch, keep_totals
+from ledgerscope.streaming.runner import for_each_batch
 
 
 def stream_account_activity(workspace: Workspace, ledger: DataFrame) -> DataFrame:
-    """Keep monthly totals per account. A month never closes, so backdated lines still count."""
+    """Keep monthly totals per account. A month never closes, so backdated lines still count.
+
+    Each batch adds its new lines to the totals that they touch. The lines already counted are
+    kept in a table, because a whole ledger would be far too much for a stream's own state.
+    """
     key = [*ACCOUNT, "month_start"]
-    lines = (
-        ledger.where(F.isnotnull("account_id") & F.isnotnull("effective_date"))
-        .withColumn("month_start", F.trunc("effective_date", "month"))
-        .select("rowid", *key, "debit", "credit", "loaded_at")
-        .dropDuplicates(["rowid"])
+    lines = ledger.where(F.isnotnull("account_id") & F.isnotnull("effective_date")).select(
+        "rowid",
+        *ACCOUNT,
+        F.trunc("effective_date", "month").alias("month_start"),
+        F.lit(1).alias("line_count"),
+        F.col("debit").alias("total_debit"),
+        F.col("credit").alias("total_credit"),
+        F.col("loaded_at").alias("last_loaded_at"),
     )
-    activity = lines.groupBy(*key).agg(
-        F.count("*").alias("line_count"),
-        total("debit").alias("total_debit"),
-        total("credit").alias("total_credit"),
-        F.max("loaded_at").alias("last_loaded_at"),
-    )
-    return keep_totals(workspace, "account_activity", activity, key)
+
+    def summed(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*key).agg(
+            F.sum("line_count").alias("line_count"),
+            total("total_debit").alias("total_debit"),
+            total("total_credit").alias("total_credit"),
+            F.max("last_loaded_at").alias("last_loaded_at"),
+        )
+
+    counted = workspace.table("counted_lines", schema=lines.schema)
+    activity = workspace.table("account_activity", key, summed(lines).schema)
+
+    def update(batch: DataFrame, token: str) -> None:
+        added = counted.append(counted.unseen(batch, "rowid"), token).drop("rowid")
+        activity.upsert(summed(added.unionByName(activity.matching(added, key))), token=token)
+
+    for_each_batch(workspace, "account_activity", lines, update)
+    return activity.read()
 
 
 def stream_incomplete_transactions(workspace: Workspace, ledger: DataFrame) -> DataFrame:
@@ -47,10 +63,9 @@ def stream_incomplete_transactions(workspace: Workspace, ledger: DataFrame) -> D
         if not watch_list.exists():
             watch_list.replace(incomplete_transactions(stored.read()))
             return
-        touched = materialize(added.select(*TRANSACTION).distinct())
-        lines = lookup(stored.read_near(touched, "transaction_id"), touched, TRANSACTION, "semi")
-        listed = lookup(watch_list.read(), touched, TRANSACTION, "semi")
-        watch_list.upsert(incomplete_transactions(lines), withdraw=listed)
+        touched = stored.matching(added, TRANSACTION, rising="transaction_id")
+        listed = watch_list.matching(added, TRANSACTION)
+        watch_list.upsert(incomplete_transactions(touched), withdraw=listed)
 
     for_each_batch(workspace, "incomplete_transactions", postings, update)
     return watch_list.read()

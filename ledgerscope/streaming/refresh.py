@@ -17,7 +17,7 @@ from ledgerscope.operators.ledger import LINE, LINE_ID_FIRST
 from ledgerscope.operators.runs import result_table
 from ledgerscope.operators.scoring import VENDOR_ROLES, score_subledger
 from ledgerscope.plans.ledger_runs import run_analyses
-from ledgerscope.scale.joins import join_back, lookup, restrict
+from ledgerscope.scale.joins import lookup, restrict
 from ledgerscope.scale.scratch import materialize
 from ledgerscope.schemas import COMPLETED, JOURNAL_LINES, MONEY, RESULT_ID
 from ledgerscope.stores.ledger import LedgerStore
@@ -88,10 +88,8 @@ def stream_latest_line_risk(
     def merge(batch: DataFrame, _: str) -> None:
         arrived = lookup(batch, completed, RESULT_ID, "inner")
         rows = table.conform(arrived.withColumn("peak_risk", F.col("risk")))
-        if table.exists():
-            nearby = table.read_near(rows, "rowid")
-            rows = rows.unionByName(join_back(nearby, rows.select(*LINE).distinct(), LINE, "semi"))
-        merged = rows.groupBy(*LINE_ID_FIRST).agg(
+        known = rows.unionByName(table.matching(rows, LINE, rising="rowid"))
+        merged = known.groupBy(*LINE_ID_FIRST).agg(
             F.max(F.struct("run_seq", RESULT_ID, "txid", "risk")).alias("last"),
             F.max("peak_risk").alias("peak_risk"),
         )

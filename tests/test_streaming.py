@@ -20,8 +20,8 @@ pytestmark = pytest.mark.usefixtures("without_code_generation")
 
 
 @pytest.fixture
-def feed(spark, tmp_path, awkward_dir, stop_at):
-    """Deliver a table in overlapping parts, stop the job once, and check where it ends up."""
+def feed(spark, workspace, tmp_path, awkward_dir, stop_at):
+    """Deliver a table in overlapping parts, stop and replay a batch, and check the outcome."""
 
     def check(table_name: str, job, stop_in: str, query) -> None:
         def run():
@@ -34,6 +34,10 @@ def feed(spark, tmp_path, awkward_dir, stop_at):
             deliver(tmp_path, table_name, rows[1::2] + rows[::10])
             with stop_at(stop_in):
                 run()
+            run()
+            # Without its commit marker, Spark replays a batch whose writes were all made.
+            for marker in list(Path(workspace.root).glob("checkpoints/*/commits/*1*")):
+                marker.unlink()
             result = run()
         columns, expected = run_sql(sql_for(query), awkward_dir)
         assert_same_rows(rows_of(result, *columns), expected)
@@ -51,20 +55,21 @@ def test_json_lines_ingest(workspace, feed):
     assert rejected.count() == rejected.select("record_id").distinct().count()
 
 
-def test_upload_volume(workspace, feed):
+def test_upload_volume(spark, workspace, feed):
     def job(uploads):
         return ingest.stream_upload_volume(workspace, uploads)
 
     feed("upload_records", job, "upload_volume", queries.stream_upload_volume)
+    rocksdb_snapshots = Path(workspace.path("checkpoints/upload_volume/state")).rglob("*.zip")
+    assert any(rocksdb_snapshots)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_account_activity(spark, workspace, feed):
+def test_account_activity(workspace, feed):
     def job(ledger):
         return monitoring.stream_account_activity(workspace, ledger)
 
     feed("journal_lines", job, "account_activity", queries.stream_account_activity)
-    assert "RocksDB" in Path(workspace.path("checkpoints/account_activity/offsets/0")).read_text()
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_incomplete_transactions(workspace, feed):
