@@ -6,7 +6,7 @@ in audit; see Nigrini and Mittermaier, "The Use of Benford's Law as an Aid in An
 Procedures" (1997).
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -46,14 +46,20 @@ class Statistic:
 class Indicator:
     """A named test that adds its weight to an entry's score. A null outcome counts as false.
 
-    A custom one needs only a boolean column, for example
-    ``Indicator("manual", 15, col("journal") == "MANUAL")``.
+    A custom one needs a boolean column and the names of the further input columns that it reads:
+    ``Indicator("manual", 15, col("journal") == "MANUAL", reads=("journal",))``.
     """
 
     name: str
     weight: float
     test: Column
     statistics: tuple[Statistic, ...] = ()
+    reads: tuple[str, ...] = ()
+
+
+def columns_read(indicators: Sequence[Indicator] | None) -> list[str]:
+    """The further input columns that these indicators need. The standard ones need none."""
+    return [column for indicator in indicators or () for column in indicator.reads]
 
 
 def _scope_sizes(entries: GroupedData) -> DataFrame:

@@ -243,11 +243,10 @@ def score_with_custom_indicators(spark: SparkSession, data_dir: str) -> DataFram
     tests = [
         indicators.large_amount(weight=30, times_mean=3),
         indicators.unbalanced(weight=20),
-        indicators.Indicator("manual", 15, F.col("journal") == "MANUAL"),
-        indicators.Indicator("night", 10, is_night(F.col("posted_at"))),
+        indicators.Indicator("manual", 15, F.col("journal") == "MANUAL", reads=("journal",)),
+        indicators.Indicator("night", 10, is_night(F.col("posted_at")), reads=("posted_at",)),
     ]
-    rows = read_table(spark, data_dir, "journal_lines")
-    scored = scoring.score_lines(rows, tests, keep=["journal", "posted_at"])
+    scored = scoring.score_lines(read_table(spark, data_dir, "journal_lines"), tests)
     tripped = names_where({test.name: F.col(test.name) for test in tests})
     return scored.select(*ledger.LINE, "risk", tripped.alias("indicators"))
 

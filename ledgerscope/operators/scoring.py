@@ -50,9 +50,10 @@ def score_lines(
 ) -> DataFrame:
     """Score a raw ledger: repeated rows count once, and incomplete lines are left out.
 
-    ``keep`` names further ledger columns that custom indicators read or the caller wants back.
+    ``keep`` names further ledger columns to carry into the result.
     """
-    return score_accepted_lines(materialize(accepted_lines(ledger, *keep)), indicators)
+    lines = accepted_lines(ledger, *keep, *rules.columns_read(indicators))
+    return score_accepted_lines(materialize(lines), indicators)
 
 
 def score_accepted_lines(

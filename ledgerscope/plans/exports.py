@@ -1,9 +1,10 @@
 """Delivering ledgers and results as CSV."""
 
 from collections.abc import Mapping
+from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.errors import ValidationError
@@ -12,17 +13,18 @@ from ledgerscope.functions.text import byte_length
 from ledgerscope.operators.entities import parse_links
 from ledgerscope.operators.saved_queries import read_saved_filters, within_limits
 from ledgerscope.scale.joins import lookup
-from ledgerscope.scale.parallel import concurrently
+from ledgerscope.scale.parallel import concurrently, materialize_all
 from ledgerscope.scale.scratch import materialize
 from ledgerscope.schemas import RESULT_ID
 from ledgerscope.sources.catalog import sql_extract
-from ledgerscope.sources.csv_files import read_csv, write_csv, write_csv_single
+from ledgerscope.sources.csv_files import new_export, read_csv, write_csv_files, write_csv_single
 from ledgerscope.stores.workspace import Workspace
 
 UPLOAD_FILE_NAME = "upload.csv.gz"
 LEDGER_EXTRACT = "SELECT * FROM IDENTIFIER(:table) WHERE transaction_id < :bound"
 
-# A saved query always exports the row ids, and these fields if it lists them or has no list.
+# A saved query always exports the ids, and each optional field if it lists it or has no list.
+_ROW_IDS = ("request_id", "rowid", "txid")
 _OPTIONAL_FIELDS = ("risk", "effective_date", "company_code")
 
 
@@ -41,22 +43,17 @@ def ledger_extract_to_gzip_csv(
 def export_ledger_csv_folders(ledger: DataFrame, output_path: str) -> DataFrame:
     """Export every ledger row, one folder per analysis, replacing the previous export.
 
-    Returns control totals taken from the files, and fails if one differs from the table's.
+    Returns control totals taken from the files. If one differs from the table's, the job fails and
+    the previous export stays in force.
     """
     spark = ledger.sparkSession
-
-    def totals_of_files() -> DataFrame:
-        rows = ledger.withColumn("analysis", F.col("analysis_id"))
-        folder = write_csv(rows, output_path, folder_per="analysis")
+    with new_export(spark, output_path) as folder:
+        write_csv_files(ledger.withColumn("analysis", F.col("analysis_id")), folder, "analysis")
         copy = read_csv(spark, folder, ledger.schema, keep_empty_text=True)
-        return materialize(control_totals(copy))
-
-    found, expected = concurrently(
-        spark, totals_of_files, lambda: materialize(control_totals(ledger))
-    )
-    differing = found.exceptAll(expected).union(expected.exceptAll(found)).first()
-    if differing:
-        raise ValidationError(f"The export differs from the ledger for {differing.analysis_id}")
+        found, expected = materialize_all(control_totals(copy), control_totals(ledger))
+        differing = found.exceptAll(expected).union(expected.exceptAll(found)).first()
+        if differing:
+            raise ValidationError(f"The export differs from the ledger for {differing.analysis_id}")
     return found
 
 
@@ -95,29 +92,43 @@ def export_saved_queries(
 ) -> DataFrame:
     """Run each request's saved filter, and deliver its rows as a CSV folder of its own.
 
-    All exports have the same header, with the fields that a request does not list left empty. A
-    request without rows gets no folder, and the ``export_requests`` report says whether that is
-    because it was refused. Returns the rows as read back.
+    Requests with the same fields are written together, as ``FIELDS/request_id=ID``. A request
+    without rows gets no folder, and the ``export_requests`` report says whether that is because it
+    was refused. Returns the rows as read back, with null in the fields that were not exported.
     """
-    table = [RESULT_ID, "logical_name"]
-    saved = read_saved_filters(parse_links(requests))
-    saved = saved.withColumnRenamed("export_table", "logical_name")
+    spark, table = workspace.spark, [RESULT_ID, "logical_name"]
+    optional = F.lit(list(_OPTIONAL_FIELDS))
     saved = materialize(
-        saved.select("request_id", *table, "export_fields", "limits", "valid_filter")
+        read_saved_filters(parse_links(requests)).select(
+            "request_id",
+            RESULT_ID,
+            F.col("export_table").alias("logical_name"),
+            F.array_intersect(optional, F.coalesce("export_fields", optional)).alias("fields"),
+            "limits",
+            "valid_filter",
+        )
     )
     matching = lookup(result_rows, saved.where("valid_filter"), table, "inner", within_limits())
-    rows = matching.select("request_id", "rowid", "txid", *map(_if_listed, _OPTIONAL_FIELDS))
-    folder, _ = concurrently(
-        workspace.spark,
-        lambda: write_csv(rows, output_path, folder_per="request_id"),
+    matching, _ = concurrently(
+        spark,
+        lambda: materialize(matching.select("fields", *_ROW_IDS, *_OPTIONAL_FIELDS)),
         lambda: workspace.report("export_requests", _request_outcomes(saved, result_rows)),
     )
-    return read_csv(workspace.spark, folder, rows.schema, keep_empty_text=True)
-
-
-def _if_listed(field: str) -> Column:
-    listed = F.isnull("export_fields") | F.array_contains("export_fields", field)
-    return F.when(listed, F.col(field)).alias(field)
+    # Three optional fields allow eight layouts at most.
+    layouts = [row.fields for row in saved.select("fields").distinct().collect()]
+    with new_export(spark, output_path) as folder:
+        parts = concurrently(spark, *[partial(_deliver, matching, one, folder) for one in layouts])
+    no_rows = matching.drop("fields").limit(0)
+    return reduce(DataFrame.union, [part.to(no_rows.schema) for part in parts], no_rows)
+
+
+def _deliver(matching: DataFrame, fields: list[str], folder: str) -> DataFrame:
+    """Write the requests that export exactly these optional fields, and read them back."""
+    in_layout = F.col("fields") == F.lit(fields).cast("array<string>")
+    rows = matching.where(in_layout).select(*_ROW_IDS, *fields)
+    path = f"{folder}/{'-'.join(rows.drop('request_id').columns)}"
+    write_csv_files(rows, path, folder_per="request_id")
+    return read_csv(rows.sparkSession, path, rows.schema, keep_empty_text=True)
 
 
 def _request_outcomes(saved: DataFrame, result_rows: DataFrame) -> DataFrame:

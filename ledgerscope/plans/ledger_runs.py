@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerscope.functions.links import DEFAULT_BASE_URL, build_link
 from ledgerscope.operators.columns import GENERAL_LEDGER, map_columns
 from ledgerscope.operators.entities import attach_context, first_analyses
-from ledgerscope.operators.indicators import Indicator, ledger_indicators
+from ledgerscope.operators.indicators import Indicator, columns_read, ledger_indicators
 from ledgerscope.operators.ledger import accepted_lines
 from ledgerscope.operators.periods import bind_to_current_period
 from ledgerscope.operators.runs import newest_run
@@ -112,9 +112,8 @@ def load_sources(workspace: Workspace, ledger: DataFrame, analyses: DataFrame) -
 
 
 def scoring_input(ledger: DataFrame, indicators: Sequence[Indicator] | None) -> DataFrame:
-    """A stored copy of a raw ledger's accepted lines. Custom indicators may read any column."""
-    columns = RESULT_DETAILS if indicators is None else ledger.drop("rowid").columns
-    return materialize(accepted_lines(ledger, *columns))
+    """A stored copy of a raw ledger's accepted lines, with the columns that a run needs."""
+    return materialize(accepted_lines(ledger, *RESULT_DETAILS, *columns_read(indicators)))
 
 
 def rerun_analysis(

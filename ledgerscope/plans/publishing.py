@@ -14,7 +14,7 @@ from ledgerscope.operators.entities import (
     first_analyses,
     sole_analyses,
 )
-from ledgerscope.operators.indicators import Indicator, subledger_indicators
+from ledgerscope.operators.indicators import Indicator, columns_read, subledger_indicators
 from ledgerscope.operators.runs import latest_result, result_table
 from ledgerscope.operators.scoring import VENDOR_ROLES, raised_flags, score_subledger
 from ledgerscope.operators.validation import one_analysis_violations, one_source_type_violations
@@ -55,8 +55,9 @@ def vendor_subledger_to_results_table(
     )
     mapped = map_columns(read_csv(spark, handed_over, infer_types=False), VENDOR_SUBLEDGER)
     allowed = sole_analyses(analyses).where(F.size("source_types") == 1)
-    entries = lookup(mapped, allowed, "analysis_id", "semi").select(*_VENDOR_FIELDS)
-    entries = materialize(entries.distinct())
+    entries = lookup(mapped, allowed, "analysis_id", "semi")
+    needed = dict.fromkeys([*_VENDOR_FIELDS, *columns_read(indicators)])
+    entries = materialize(entries.select(*needed).distinct())
 
     results = ResultStore(workspace)
     runs = results.begin(entries.select("analysis_id").distinct())

@@ -1,4 +1,4 @@
-"""Numbered output folders, each of which counts only once Spark has finished writing it.
+"""Numbered output folders, each of which counts only once it is marked as finished.
 
 Plain files have no transactions. Writing every change to a new folder gives jobs what they need
 from one: readers never see half a change, and a job that stops destroys nothing.
@@ -13,14 +13,15 @@ from pyspark.sql import SparkSession
 from ledgerscope.sources.files import Folder
 
 COMMIT_COLUMN = "commit"
+FINISHED_MARKER = "_SUCCESS"
 
 # What a commit does to the rows of the commits before it.
 APPEND = "append"
 UPSERT = "upsert"
 REPLACE = "replace"
 
-# Writer options that leave the marker of a finished folder, even where it is off by default.
-MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# The writer option that says whether Spark itself leaves the marker of a finished folder.
+MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _FOLDER_NAME = re.compile(rf"/{COMMIT_COLUMN}=(\d+)-([a-z]+)(-\w+)?\Z")
 
@@ -43,8 +44,8 @@ class CommitLog:
 
     def finished(self) -> list[Commit]:
         """All finished commits, oldest first."""
-        markers = self._folder.glob(f"{COMMIT_COLUMN}=*/_SUCCESS")
-        return [_commit_at(marker.removesuffix("/_SUCCESS")) for marker in markers]
+        markers = self._folder.glob(f"{COMMIT_COLUMN}=*/{FINISHED_MARKER}")
+        return [_commit_at(marker.rpartition("/")[0]) for marker in markers]
 
     def current(self) -> list[Commit]:
         """The commits that make up the present contents: the last replacement and all after it."""

@@ -5,7 +5,8 @@ timestamps to milliseconds and split a record at a quoted line break. Null is wr
 and empty text as a pair of quotes.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 from ledgerscope.functions.text import quoted
 from ledgerscope.operators.columns import SourceType, map_columns
 from ledgerscope.operators.filters import filter_query, select_fields
-from ledgerscope.sources.commits import MARK_FINISHED, REPLACE, CommitLog
+from ledgerscope.sources.commits import FINISHED_MARKER, MARKER_OPTION, REPLACE, CommitLog
 from ledgerscope.sources.files import Folder
 
 # A file with quoted line breaks is read by one task, so files are kept to a moderate size.
@@ -28,7 +29,6 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    **MARK_FINISHED,
 }
 
 
@@ -83,17 +83,31 @@ def ingest_source(
 
 
 def write_csv(rows: DataFrame, path: str, folder_per: str | None = None) -> str:
-    """Write rows as CSV files with headers, replacing the previous export at this path.
+    """Write rows as the new CSV export at a path, and return the folder that holds it."""
+    with new_export(rows.sparkSession, path) as folder:
+        write_csv_files(rows, folder, folder_per)
+    return folder
+
+
+@contextmanager
+def new_export(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new numbered subfolder, which replaces the previous export at a path when the block ends.
+
+    If the block fails, the previous export stays in force.
+    """
+    folder = CommitLog(spark, path).begin(REPLACE).path
+    yield folder
+    Folder(spark, folder).touch(FINISHED_MARKER)
+
 
-    The files go to a new numbered subfolder, which is returned. It becomes the current export
-    once complete, so a failed write leaves the previous one in force. ``folder_per`` names a
-    column that goes into folder names instead of the files. Nothing is shuffled: each task adds
-    a file to the folders of the values that it holds.
+def write_csv_files(rows: DataFrame, folder: str, folder_per: str | None = None) -> None:
+    """Write rows as CSV files with headers into a folder that does not exist yet.
+
+    ``folder_per`` names a column that goes into subfolder names instead of the files. Nothing is
+    shuffled: each task adds a file to the subfolders of the values that it holds.
     """
-    folder = CommitLog(rows.sparkSession, path).begin(REPLACE).path
     writer = _csv_writer(rows).options(header=True, maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.save(folder, partitionBy=folder_per)
-    return folder
+    writer.option(MARKER_OPTION, False).save(folder, partitionBy=folder_per)
 
 
 def current_export(spark: SparkSession, path: str) -> str | None:

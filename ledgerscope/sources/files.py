@@ -45,6 +45,10 @@ class Folder:
         found = self._fs.globStatus(self._hadoop_path(f"{glob_literal(self.path)}/{pattern}"))
         return sorted(status.getPath().toString() for status in found or ())
 
+    def touch(self, name: str) -> None:
+        """Create an empty file in this folder."""
+        self._fs.createNewFile(self._hadoop_path(f"{self.path}/{name}"))
+
     def concatenate(self, parts: Sequence[str], name: str) -> str:
         """Stream the bytes of ``parts`` into a new file in this folder and return its path."""
         path = f"{self.path}/{name}"

@@ -11,7 +11,7 @@ from ledgerscope.scale.joins import join_back
 from ledgerscope.sources.commits import (
     APPEND,
     COMMIT_COLUMN,
-    MARK_FINISHED,
+    MARKER_OPTION,
     REPLACE,
     UPSERT,
     Commit,
@@ -143,7 +143,8 @@ class StoredTable:
                 rows = rows.unionByName(keys, allowMissingColumns=True)
             if self._order:
                 rows = rows.sortWithinPartitions(*self._order)
-            rows.write.options(**MARK_FINISHED).parquet(commit.path, partitionBy=self._partition_by)
+            writer = rows.write.option(MARKER_OPTION, True)
+            writer.parquet(commit.path, partitionBy=self._partition_by)
         return _visible(self._scan([commit]))
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:

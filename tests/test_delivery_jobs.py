@@ -9,7 +9,7 @@ from ledgerscope.errors import ColumnMappingError, ValidationError
 from ledgerscope.plans import exports, publishing
 from ledgerscope.schemas import JOURNAL_LINES, JOURNAL_TRANSACTIONS, RESULT_ID, VENDOR_ENTRIES
 from ledgerscope.sources.catalog import save_table, temporary_schema
-from ledgerscope.sources.csv_files import current_export, write_csv
+from ledgerscope.sources.csv_files import current_export, write_csv_files
 from ledgerscope.stores.results import ResultStore
 from tests.builders import table, transaction
 from tests.compare import column_of, rows_of
@@ -17,14 +17,15 @@ from tests.compare import column_of, rows_of
 pytestmark = pytest.mark.usefixtures("without_code_generation")
 
 
-def test_an_export_that_alters_values_fails_its_control_totals(tmp_path, monkeypatch):
+def test_an_export_that_alters_values_fails_its_control_totals(spark, tmp_path, monkeypatch):
     def write_trimmed(rows, *arguments, **options):
-        return write_csv(rows.withColumn("memo", F.trim("memo")), *arguments, **options)
+        return write_csv_files(rows.withColumn("memo", F.trim("memo")), *arguments, **options)
 
-    monkeypatch.setattr(exports, "write_csv", write_trimmed)
+    monkeypatch.setattr(exports, "write_csv_files", write_trimmed)
     ledger = table("journal_lines", *transaction(1, "5", memo=" padded "))
     with pytest.raises(ValidationError, match="a1"):
         exports.export_ledger_csv_folders(ledger, tmp_path)
+    assert current_export(spark, tmp_path) is None
 
 
 def test_each_saved_query_gets_its_own_folder_or_a_reason(spark, workspace, tmp_path):
@@ -45,7 +46,7 @@ def test_each_saved_query_gets_its_own_folder_or_a_reason(spark, workspace, tmp_
     ]
     (file,) = Path(current_export(spark, tmp_path / "out").removeprefix("file:")).rglob("*.csv")
     assert file.parent.name == "request_id=1"
-    assert file.read_text() == "rowid,txid,risk,effective_date,company_code\n7,1,3000,,\n"
+    assert file.read_text() == "rowid,txid,risk\n7,1,3000\n"
 
 
 def test_vendor_setups_are_refused_and_results_are_stored(spark, workspace):

@@ -66,8 +66,8 @@ def test_an_account_is_rare_strictly_under_one_percent(other_lines, rare):
 @pytest.mark.parametrize("weights", [(1, 2), (500, 1000), (0.1, 0.2)])
 def test_only_the_proportions_of_weights_matter(weights):
     ledger = table("journal_lines", *transaction(1, "5", journal="MANUAL"), *transaction(2, "5"))
-    manual = Indicator("manual", weights[1], F.col("journal") == "MANUAL")
-    scored = score_lines(ledger, [indicators.round_amount(weights[0]), manual], keep=["journal"])
+    manual = Indicator("manual", weights[1], F.col("journal") == "MANUAL", reads=("journal",))
+    scored = score_lines(ledger, [indicators.round_amount(weights[0]), manual])
     assert column_of(scored, "risk") == [3333, 3333, 10000, 10000]
 
 
