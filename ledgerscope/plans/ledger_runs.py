@@ -15,6 +15,7 @@ from ledgerscope.operators.runs import newest_run
 from ledgerscope.operators.scoring import raised_flags, score_accepted_lines, score_transactions
 from ledgerscope.operators.validation import READY, preflight
 from ledgerscope.scale.joins import lookup, restrict
+from ledgerscope.scale.parallel import concurrently
 from ledgerscope.scale.scratch import materialize
 from ledgerscope.schemas import COMPLETED, JOURNAL_LINES, JOURNAL_TRANSACTIONS, RESULT_ID
 from ledgerscope.stores.ledger import SOURCE, LedgerStore
@@ -77,7 +78,7 @@ def resume_stopped_runs(
 ) -> DataFrame:
     """Finish each ledger's newest run if it failed or stopped, and return those runs.
 
-    A run is redone on the lines that were loaded when it started, under its own result id.
+    A run is redone under its own result id, without the lines that were loaded after it started.
     Whatever it left behind is replaced, and other results are not rewritten.
     """
     stopped = newest_run(results.runs()).where(F.col("run_state") != COMPLETED)
@@ -105,10 +106,19 @@ def split_at_newest_load(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
 def load_sources(workspace: Workspace, ledger: DataFrame, analyses: DataFrame) -> DataFrame:
     """Map a ledger's columns by name and store the lines of the given analyses.
 
-    Each source is bound to its analysis's current period.
+    Each source is bound to its analysis's current period. Sources of any other analysis are listed
+    in the ``skipped_sources`` report.
     """
-    own = lookup(map_columns(ledger, GENERAL_LEDGER), analyses, "analysis_id", "semi")
-    return LedgerStore(workspace).append_sources(bind_to_current_period(own, analyses))
+    mapped = map_columns(ledger, GENERAL_LEDGER)
+    own = bind_to_current_period(lookup(mapped, analyses, "analysis_id", "semi"), analyses)
+    others = lookup(mapped, analyses, "analysis_id", "anti")
+    skipped = others.groupBy(*SOURCE).agg(F.count("*").alias("row_count"))
+    loaded, _ = concurrently(
+        workspace.spark,
+        lambda: LedgerStore(workspace).append_sources(own),
+        lambda: workspace.report("skipped_sources", skipped),
+    )
+    return loaded
 
 
 def scoring_input(ledger: DataFrame, indicators: Sequence[Indicator] | None) -> DataFrame:

@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.leafNodeDefaultParallelism": "2",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.maxMetadataStringLength": "2000",
             "spark.sql.ui.explainMode": "simple",
             "spark.driver.memory": "6g",
@@ -77,13 +76,6 @@ def stop_at(monkeypatch):
     return stopping
 
 
-@pytest.fixture
-def without_code_generation(spark):
-    """For scenarios that run many plans on a few rows, where compiling them is most of the work."""
-    with settings({"spark.sql.codegen.factoryMode": "NO_CODEGEN"}):
-        yield
-
-
 @pytest.fixture
 def as_if_large(spark):
     """Take the routes that large data takes: no broadcasts, and no merging of small partitions."""

@@ -12,8 +12,6 @@ from ledgerscope.stores.tasks import TaskStore
 from tests.awkward_data import EMAILS
 from tests.compare import column_of
 
-pytestmark = pytest.mark.usefixtures("without_code_generation")
-
 
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["list"])

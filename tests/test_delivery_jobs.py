@@ -14,8 +14,6 @@ from ledgerscope.stores.results import ResultStore
 from tests.builders import table, transaction
 from tests.compare import column_of, rows_of
 
-pytestmark = pytest.mark.usefixtures("without_code_generation")
-
 
 def test_an_export_that_alters_values_fails_its_control_totals(spark, tmp_path, monkeypatch):
     def write_trimmed(rows, *arguments, **options):

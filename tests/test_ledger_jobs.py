@@ -14,8 +14,6 @@ from ledgerscope.stores.results import ResultStore
 from tests.builders import LOADED, frame, table, transaction
 from tests.compare import column_of, rows_of
 
-pytestmark = pytest.mark.usefixtures("without_code_generation")
-
 
 @pytest.fixture
 def analyses():
@@ -84,8 +82,8 @@ def test_a_new_clients_plain_file_runs_once_its_chart_is_complete(workspace, tmp
 
 
 def test_a_blocked_analysis_gets_a_link_but_no_result(workspace, analyses, chart, engagements):
-    ledger = table("journal_lines", *transaction(1, "5"), *transaction(2, "5", analysis_id="a2"))
-    ledger = ledger.withColumnRenamed("transaction_id", "TXID")
+    lines = [line for n in (1, 2, 9) for line in transaction(n, "5", analysis_id=f"a{n}")]
+    ledger = table("journal_lines", *lines).withColumnRenamed("transaction_id", "TXID")
     outcome = ledger_runs.first_analysis_run(workspace, ledger, analyses, chart, engagements)
     ran, blocked = sorted(outcome.collect(), key=lambda row: row.analysis_id)
     assert ran.link.endswith(f"/analysis/{ran.analysis_result_id}/analyze/risk-overview?")
@@ -93,6 +91,7 @@ def test_a_blocked_analysis_gets_a_link_but_no_result(workspace, analyses, chart
     assert blocked.link.endswith("/engagement/e2/analysis-list")
     assert column_of(ResultStore(workspace).runs(), "analysis_id") == ["a1"]
     assert set(column_of(LedgerStore(workspace).lines(), "period_id")) == {"DEFAULT"}
+    assert rows_of(workspace.read_report("skipped_sources")) == [("a9", "s1", 2)]
 
 
 def test_a_rerun_takes_over_only_when_complete_and_a_retry_repeats_nothing(

@@ -3,15 +3,11 @@
 import json
 from datetime import timedelta
 
-import pytest
-
 from ledgerscope.plans import loading
 from ledgerscope.stores.uploads import UploadStore
 from tests.builders import LOADED, table, transaction
 from tests.compare import rows_of
 
-pytestmark = pytest.mark.usefixtures("without_code_generation")
-
 
 def csv_upload(record_id: int, source_id: str, record: str) -> dict:
     return {

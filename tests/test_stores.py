@@ -15,8 +15,6 @@ from ledgerscope.stores.workspace import Workspace
 from tests.builders import frame, table
 from tests.compare import column_of, executed_plan, rows_of
 
-pytestmark = pytest.mark.usefixtures("without_code_generation")
-
 SCHEMA = "key string, value int"
 
 

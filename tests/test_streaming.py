@@ -16,8 +16,6 @@ from tests.awkward_data import awkward_tables
 from tests.builders import deliver, settings, transaction
 from tests.compare import assert_same_rows, column_of, rows_of, run_sql
 
-pytestmark = pytest.mark.usefixtures("without_code_generation")
-
 
 @pytest.fixture
 def feed(spark, workspace, tmp_path, awkward_dir, stop_at):

@@ -11,8 +11,6 @@ from ledgerscope.stores.tasks import TaskStore
 from tests.builders import table, transaction
 from tests.compare import rows_of
 
-pytestmark = pytest.mark.usefixtures("without_code_generation")
-
 LINK = "https://host.example/engagement/e1/analysis/r1"
 KNOWN, UNKNOWN = "known@audit.example", "unknown@audit.example"
 
