@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions.money import or_zero
 from ledgerscope.scale.joins import lookup
-from ledgerscope.scale.scratch import materialize
+from ledgerscope.scale.scratch import keeps_only_result, materialize
 
 # Most paths are this short, and so end in the first pass.
 _JUMPS_PER_PASS = 3
@@ -50,6 +50,7 @@ def find_roots(edges: DataFrame, scope: str) -> DataFrame:
         arrived = arrived.unionByName(advanced.where("at_root"))
 
 
+@keeps_only_result
 def connected_components(edges: DataFrame, scope: str) -> DataFrame:
     """The smallest node connected to each ``node``, as ``root``, given (node, other) edges.
 
@@ -71,6 +72,7 @@ def connected_components(edges: DataFrame, scope: str) -> DataFrame:
     return components
 
 
+@keeps_only_result
 def ancestor_lists(nodes: DataFrame, scope: str) -> DataFrame:
     """The distinct ``ancestors`` of each ``node``, given one (node, parent) row for each.
 

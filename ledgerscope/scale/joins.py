@@ -1,19 +1,25 @@
 """Joins that neither broadcast an unchecked side nor leave a busy key in one task."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from ledgerscope.functions.text import byte_length, quoted
 from ledgerscope.scale.scratch import materialize
+from ledgerscope.sources.files import parquet_size_bound
 
 BROADCAST_LIMIT_SETTING = "spark.ledgerscope.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
 
-# Spark estimates sizes from compressed files, so an estimate must be this far under the limit.
+# Building a broadcast takes several times its size, so the default limit also follows the heap.
+_HEAP_PER_BROADCAST = 16
+# Spark estimates sizes from compressed files, so only an estimate this far under the limit is small.
 _ESTIMATE_MARGIN = 64
+_MAX_FOOTERS = 8
 _MAX_LISTED_VALUES = 1000
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
@@ -21,7 +27,7 @@ _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table's size is within the broadcast limit.
 
-    The size of its files settles most cases. Otherwise one aggregation measures its rows.
+    The footers of a few small files settle most cases. Otherwise an aggregation measures its rows.
     """
     return _is_plainly_small(table) or _measured_bytes(table) <= _broadcast_limit(table)
 
@@ -70,6 +76,19 @@ def join_back(
     return lookup(rows, table, on, how, condition, null_safe)
 
 
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute a table of settings or runs once, for repeated use.
+
+    A few rows are held in the plan itself, where filtering or listing them takes no job. More
+    are stored as ``materialize`` does.
+    """
+    spark = rows.sparkSession
+    listed = rows._jdf.toDF().takeAsList(_MAX_LISTED_VALUES + 1)
+    if len(listed) > _MAX_LISTED_VALUES:
+        return materialize(rows)
+    return DataFrame(spark._jsparkSession.createDataFrame(listed, rows._jdf.schema()), spark)
+
+
 def restrict(rows: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
     """Keep the rows whose value in each of the columns occurs in that column of ``wanted``.
 
@@ -151,22 +170,40 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def _broadcast_limit(table: DataFrame) -> int:
-    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    spark = table.sparkSession
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, None) or _default_limit(spark.sparkContext))
 
 
-def _is_plainly_small(table: DataFrame) -> bool:
-    """Decide by the planner's estimate, which comes from file sizes and costs no job."""
+@lru_cache
+def _default_limit(context: SparkContext) -> int:
+    heap = context._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return min(DEFAULT_BROADCAST_LIMIT, heap // _HEAP_PER_BROADCAST)
+
+
+def _looks_small(table: DataFrame) -> bool:
+    """Whether the planner expects a small table, which a very repetitive one is not."""
     estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return estimate * _ESTIMATE_MARGIN <= _broadcast_limit(table)
 
 
+def _is_plainly_small(table: DataFrame) -> bool:
+    """Whether a table looks small and the footers of its files bear that out. This costs no job."""
+    if not _looks_small(table):
+        return False
+    files = table.inputFiles()
+    if len(files) > _MAX_FOOTERS or not all(file.endswith(".parquet") for file in files):
+        return False
+    return not files or parquet_size_bound(table.sparkSession, files) <= _broadcast_limit(table)
+
+
 def _measured_bytes(table: DataFrame) -> int:
     """The size of the rows in memory: a word per field and a few per row, plus their contents."""
     row_bytes = F.lit(8 * (len(table.columns) + 3)).cast("bigint")
     for field in table.schema:
         if isinstance(field.dataType, _VARIABLE_WIDTH):
             row_bytes += byte_length(F.col(quoted(field.name)).cast("string"))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    rows = table.coalesce(1) if _looks_small(table) else table
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def _names(on: str | Sequence[str]) -> list[str]:

@@ -1,7 +1,10 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import lru_cache, wraps
 from uuid import uuid4
 
 from pyspark import SparkContext
@@ -10,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerscope.errors import UnsafePathError
 from ledgerscope.sources.files import Folder
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -23,9 +28,25 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder, which is removed when it ends."""
+    return _application_folder(spark.sparkContext, shared_folder(spark))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. It lasts until the application ends."""
-    return f"{_application_folder(spark.sparkContext, shared_folder(spark))}/{label}-{uuid4().hex}"
+    """An unused shared path. It lasts until its ``scratch_scope``, or the application, ends."""
+    return f"{_scope.get() or application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """A block whose intermediate tables are removed when it ends."""
+    with Folder(spark, application_folder(spark)).temporary("scope") as folder:
+        outer = _scope.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,10 +54,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, lets each later reader prune columns, and tells Spark their true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    return _store(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def keeps_only_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a frame store its result, and then remove its intermediate tables."""
+
+    @wraps(compute)
+    def computed(rows: DataFrame, *arguments, **options) -> DataFrame:
+        path = scratch_path(rows.sparkSession, "rows")
+        with scratch_scope(rows.sparkSession):
+            return _store(compute(rows, *arguments, **options), path)
+
+    return computed
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @lru_cache

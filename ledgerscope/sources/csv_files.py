@@ -123,7 +123,7 @@ def write_csv_single(rows: DataFrame, folder: str, name: str, compression: str =
     into one file. Joined gzip members are a valid gzip file.
     """
     target = Folder(rows.sparkSession, folder)
-    with target.staging() as staging:
+    with target.temporary("_staging") as staging:
         for part, part_rows, header in (("1", rows.limit(0), True), ("2", rows, False)):
             writer = _csv_writer(part_rows).options(header=header, compression=compression)
             writer.save(f"{staging.path}/{part}")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _COPY_BUFFER_BYTES = 1 << 20
+_CAN_JOIN_FILES = "fs.capability.paths.concat"
 
 
 def glob_literal(path: str) -> str:
@@ -29,6 +30,35 @@ def list_source_files(spark: SparkSession, path: str, glob: str = "*") -> DataFr
     )
 
 
+def parquet_size_bound(spark: SparkSession, files: Sequence[str]) -> int:
+    """The most bytes that the rows of Parquet files can take, however well they were encoded.
+
+    Only footers are read. No row is larger than the uncompressed row group that holds it.
+    """
+    reader = spark.sparkContext._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    settings, bound = _hadoop_settings(spark), 0
+    for path in _hadoop_paths(spark, files):
+        row_groups = reader.readFooter(settings, path).getBlocks().toArray()
+        bound += sum(rows.getRowCount() * rows.getTotalByteSize() for rows in row_groups)
+    return bound
+
+
+def first_lines(spark: SparkSession, files: Sequence[str]) -> list[str | None]:
+    """The first line of each plain or compressed text file, or None for an empty one."""
+    java, settings = spark.sparkContext._jvm, _hadoop_settings(spark)
+    codecs = java.org.apache.hadoop.io.compress.CompressionCodecFactory(settings)
+    lines = []
+    for path in _hadoop_paths(spark, files):
+        stream, codec = path.getFileSystem(settings).open(path), codecs.getCodec(path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            text = java.java.io.InputStreamReader(stream, "UTF-8")
+            lines.append(java.java.io.BufferedReader(text).readLine())
+        finally:
+            stream.close()
+    return lines
+
+
 class Folder:
     """A folder on any file system that the cluster can reach."""
 
@@ -37,8 +67,7 @@ class Folder:
         self._spark = spark
         self._hadoop = spark.sparkContext._jvm.org.apache.hadoop
         self._hadoop_path = self._hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._hadoop_path(self.path).getFileSystem(settings)
+        self._fs = self._hadoop_path(self.path).getFileSystem(_hadoop_settings(spark))
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths under this folder that match the pattern."""
@@ -49,19 +78,33 @@ class Folder:
         """Create an empty file in this folder."""
         self._fs.createNewFile(self._hadoop_path(f"{self.path}/{name}"))
 
-    def concatenate(self, parts: Sequence[str], name: str) -> str:
-        """Stream the bytes of ``parts`` into a new file in this folder and return its path."""
+    def exists(self, name: str) -> bool:
+        """Whether this folder holds a file or folder of that name."""
+        return self._fs.exists(self._hadoop_path(f"{self.path}/{name}"))
+
+    def move_in(self, source: str, name: str) -> str:
+        """Move a file or folder here under a name that is not taken, and return its new path."""
         path = f"{self.path}/{name}"
-        target = self._fs.create(self._hadoop_path(path), False)
-        try:
-            for part in parts:
-                source = self._fs.open(self._hadoop_path(part))
-                try:
-                    self._hadoop.io.IOUtils.copyBytes(source, target, _COPY_BUFFER_BYTES, False)
-                finally:
-                    source.close()
-        finally:
-            target.close()
+        if self.exists(name) or not self._fs.rename(*map(self._hadoop_path, (source, path))):
+            raise OSError(f"Cannot move {source} to {path}")
+        return path
+
+    def concatenate(self, parts: Sequence[str], name: str) -> str:
+        """Join files into a new one in this folder and return its path. They may be used up.
+
+        A store that can join files, such as HDFS, does so without moving their bytes. On any
+        other, the bytes are streamed through this process.
+        """
+        if not self._fs.hasPathCapability(self._hadoop_path(self.path), _CAN_JOIN_FILES):
+            return self._copy_together(parts, name)
+        first, *others = parts
+        filled = [part for part in others if self._fs.getFileStatus(self._hadoop_path(part)).getLen()]
+        path = self.move_in(first, name)
+        sources = self._spark.sparkContext._gateway.new_array(self._hadoop_path, len(filled))
+        for number, part in enumerate(filled):
+            sources[number] = self._hadoop_path(self.move_in(part, f"{name}.{number}"))
+        if filled:
+            self._fs.concat(self._hadoop_path(path), sources)
         return path
 
     def publish(self, finished_file: str, name: str) -> str:
@@ -75,9 +118,9 @@ class Folder:
         return path
 
     @contextmanager
-    def staging(self) -> Iterator["Folder"]:
-        """A new hidden subfolder, which is removed when the block ends."""
-        staged = self._new_subfolder("_staging")
+    def temporary(self, prefix: str) -> Iterator["Folder"]:
+        """A new subfolder, which is removed when the block ends."""
+        staged = self._new_subfolder(prefix)
         try:
             yield Folder(self._spark, staged)
         finally:
@@ -89,7 +132,30 @@ class Folder:
         self._fs.deleteOnExit(self._hadoop_path(path))
         return path
 
+    def _copy_together(self, parts: Sequence[str], name: str) -> str:
+        path = f"{self.path}/{name}"
+        target = self._fs.create(self._hadoop_path(path), False)
+        try:
+            for part in parts:
+                source = self._fs.open(self._hadoop_path(part))
+                try:
+                    self._hadoop.io.IOUtils.copyBytes(source, target, _COPY_BUFFER_BYTES, False)
+                finally:
+                    source.close()
+        finally:
+            target.close()
+        return path
+
     def _new_subfolder(self, prefix: str) -> str:
         path = f"{self.path}/{prefix}-{uuid4().hex}"
         self._fs.mkdirs(self._hadoop_path(path))
         return path
+
+
+def _hadoop_settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
+def _hadoop_paths(spark: SparkSession, uris: Sequence[str]) -> Iterator:
+    java = spark.sparkContext._jvm
+    return map(java.org.apache.hadoop.fs.Path, map(java.java.net.URI, uris))

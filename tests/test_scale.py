@@ -3,6 +3,7 @@
 import statistics
 from collections import defaultdict
 from itertools import accumulate
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerscope.errors import UnsafePathError
 from ledgerscope.scale import graphs, joins, ordered
 from ledgerscope.scale.parallel import concurrently
-from ledgerscope.scale.scratch import materialize, shared_folder
+from ledgerscope.scale.scratch import application_folder, materialize, scratch_scope, shared_folder
 from tests.builders import frame, settings
 from tests.compare import executed_plan, rows_of
 
@@ -134,6 +135,29 @@ def test_a_table_is_broadcast_only_within_the_limit(spark):
         assert ("BroadcastHashJoin" in plan) == broadcast
 
 
+def test_a_highly_compressed_table_over_the_limit_is_not_broadcast(spark, tmp_path):
+    spark.range(50_000).select(F.lit("x" * 4000).alias("text")).write.parquet(str(tmp_path / "t"))
+    assert sum(file.stat().st_size for file in (tmp_path / "t").iterdir()) < 500_000
+    table = spark.read.parquet(str(tmp_path / "t"))
+    assert not joins.fits_broadcast(table)
+    assert joins.fits_broadcast(table.select(F.length("text")))
+
+
+@pytest.mark.parametrize("count", [0, 3, 1500])
+def test_pinned_rows_are_all_there(spark, count):
+    assert rows_of(joins.pin(spark.range(count))) == [(number,) for number in range(count)]
+
+
+def test_a_scope_leaves_no_scratch_and_a_graph_walk_only_its_result(spark):
+    folder = Path(application_folder(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    with scratch_scope(spark):
+        assert concurrently(spark, lambda: materialize(spark.range(3)).count()) == [3]
+    assert set(folder.iterdir()) == before
+    graphs.connected_components(frame("scope int, node int, other int", [(0, 1, 2)]), "scope")
+    assert len(set(folder.iterdir()) - before) == 1
+
+
 def test_a_busy_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, as_if_large):
     key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id"))
     rows = spark.range(40_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id"))
