@@ -13,7 +13,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.arrays import text_bytes
-from ledgerscope.scale.scratch import scratch_path
+from ledgerscope.scale.scratch import application_folder
 
 # Each row counts as this many bytes more than its text, which bounds a block of empty texts.
 _ROW_BYTES = 256
@@ -57,7 +57,7 @@ def _ship_library(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    location = f"{scratch_path(SparkSession.active(), 'library')}.zip"
+    location = f"{application_folder(SparkSession.active())}/{package.name}.zip"
     path = context._jvm.org.apache.hadoop.fs.Path(location)
     stream = path.getFileSystem(context._jsc.hadoopConfiguration()).create(path)
     try:

@@ -7,7 +7,7 @@ depends only on nearby text, so a passage is cut alike wherever it stands and wh
 import numpy as np
 import pyarrow as pa
 
-from ledgerscope.llm.arrays import STEP, as_lists, as_struct, list_sums, scramble
+from ledgerscope.llm.arrays import STEP, as_lists, as_struct, expand, list_sums, scramble
 from ledgerscope.llm.words import Words, split_words
 
 CHUNKS_TYPE = "array<struct<digest:bigint, start:int, length:int>>"

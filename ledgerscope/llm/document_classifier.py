@@ -16,7 +16,7 @@ from ledgerscope.llm.arrays import as_lists, list_sums, offsets_of
 from ledgerscope.llm.blocks import map_blocks
 from ledgerscope.llm.words import Words, plain_words, split_words
 from ledgerscope.scale.joins import join_back
-from ledgerscope.scale.scratch import materialize
+from ledgerscope.scale.scratch import materialize, scratch_scope
 
 # Each fault's label column, and the value that means that a document has it.
 FAULTS = {"quality": 0, "toxic": 1}
@@ -72,6 +72,11 @@ def train_classifier(
     Equal texts count once, with a fault if any of them has it. A fault that no example shows is
     taken to be rare, so without labels every text with a word passes.
     """
+    with scratch_scope(docs.sparkSession):
+        return _train(_examples(docs, labels, max_examples))
+
+
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     faults = [(F.col(column) == value).alias(column) for column, value in FAULTS.items()]
     chosen = (
         labels.select("doc_id", *faults)
@@ -79,11 +84,14 @@ def train_classifier(
         .orderBy(F.xxhash64("doc_id"), *FAULTS)
         .limit(max_examples)
     )
-    examples = materialize(
+    return materialize(
         join_back(docs.select("doc_id", "text").dropna(), materialize(chosen), "doc_id", "inner")
         .groupBy("text")
         .agg(*[F.max(fault).alias(fault) for fault in FAULTS])
     )
+
+
+def _train(examples: DataFrame) -> DocumentClassifier:
     markers = _learn_markers(examples)
 
     def describe(texts: pa.StringArray) -> pa.ListArray:

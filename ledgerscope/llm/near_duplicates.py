@@ -21,7 +21,7 @@ from ledgerscope.llm.blocks import map_blocks
 from ledgerscope.llm.expressions import or_empty
 from ledgerscope.scale.graphs import connected_components
 from ledgerscope.scale.joins import join_back, join_on, lookup, tiled_join
-from ledgerscope.scale.scratch import materialize
+from ledgerscope.scale.scratch import keeps_only_result, materialize
 
 ROWS_PER_BAND = 5
 
@@ -30,6 +30,7 @@ _SLACK = 1e-9
 _DIGEST = ["digest_high", "digest_low"]
 
 
+@keeps_only_result
 def near_duplicate_classes(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, recall: float = 0.9999
 ) -> DataFrame:

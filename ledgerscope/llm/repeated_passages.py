@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerscope.llm.blocks import map_blocks
 from ledgerscope.llm.chunking import CHUNKS_TYPE, chunk_texts
 from ledgerscope.scale.joins import join_back
-from ledgerscope.scale.scratch import materialize
+from ledgerscope.scale.scratch import keeps_only_result, materialize
 
 # A run is extended by up to this many bytes on each side, which is several chunks. Had the
 # passage gone on for longer, those chunks would be part of a run themselves.
@@ -36,7 +36,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     without an id are unchanged. Other columns are kept, except one named ``removed_spans``.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    runs = materialize(_repeated_runs(texts, radius=max(min_words // 10, 1)))
+    runs = _repeated_runs(texts, radius=max(min_words // 10, 1))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     rows = join_back(rows, _with_surroundings(runs, texts), "doc_id")
 
@@ -54,6 +54,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     return edited.select(row.alias("row")).select("row.*")
 
 
+@keeps_only_result
 def _repeated_runs(texts: DataFrame, radius: int) -> DataFrame:
     """The stretches of consecutive chunks that stand in the same order in an earlier ``source``."""
     listed = map_blocks(lambda block: chunk_texts(block, radius), CHUNKS_TYPE, "text")
