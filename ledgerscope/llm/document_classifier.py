@@ -44,19 +44,32 @@ _PENALTY = 1.0
 _NEWTON_STEPS = 50
 
 
+@dataclass(frozen=True)
+class Regression:
+    """A logistic regression that does not extrapolate beyond the features that it was fitted to."""
+
+    weights: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
+
+    def log_odds(self, features: np.ndarray) -> np.ndarray:
+        """The log odds of the fault for each row of features."""
+        return features.clip(self.lowest, self.highest) @ self.weights
+
+
 @dataclass(frozen=True)
 class DocumentClassifier:
-    """The sorted marker hashes and the weights for each fault, and the share of good examples."""
+    """The marker hashes and the regression for each fault, and the share of good examples."""
 
     markers: tuple[np.ndarray, ...]
-    weights: tuple[np.ndarray, ...]
+    regressions: tuple[Regression, ...]
     base_rate: float
 
     def probability(self, text: Column | str) -> Column:
         """The probability that a text has no fault. It is 0 for a null text or one without words."""
 
         def predict(texts: pa.StringArray) -> pa.DoubleArray:
-            fault_odds = map(np.dot, _features(texts, self.markers), self.weights)
+            fault_odds = map(Regression.log_odds, self.regressions, _features(texts, self.markers))
             good = np.exp(-sum(np.logaddexp(0, log_odds) for log_odds in fault_odds))
             return pc.if_else(pc.equal(pc.ascii_trim_whitespace(texts), ""), 0.0, good)
 
@@ -107,9 +120,9 @@ def _train(examples: DataFrame) -> DocumentClassifier:
     width = _features(pa.array([""]), markers)[0].shape[1]
     features = pc.list_flatten(table["features"]).to_numpy().reshape(-1, len(FAULTS), width)
     outcomes = np.array([table[fault].to_numpy() for fault in FAULTS])
-    weights = tuple(_fit(features[:, n], outcome) for n, outcome in enumerate(outcomes))
+    regressions = tuple(_fit(features[:, n], outcome) for n, outcome in enumerate(outcomes))
     good = np.count_nonzero(~(outcomes == 1).any(axis=0))
-    return DocumentClassifier(markers, weights, (good + 1) / (len(table) + 2))
+    return DocumentClassifier(markers, regressions, (good + 1) / (len(table) + 2))
 
 
 def _features(texts: pa.StringArray, markers: tuple[np.ndarray, ...]) -> list[np.ndarray]:
@@ -184,13 +197,13 @@ def _learn_markers(examples: DataFrame) -> tuple[np.ndarray, ...]:
     return tuple(np.sort(table["word"].to_numpy().view(np.uint64)) for table in strongest)
 
 
-def _fit(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+def _fit(features: np.ndarray, outcomes: np.ndarray) -> Regression:
     """Ridge logistic regression by Newton's method. The first feature is the constant."""
     features, outcomes = features[~np.isnan(outcomes)], outcomes[~np.isnan(outcomes)]
     weights = np.zeros(features.shape[1])
     weights[0] = np.log((outcomes.sum() + 0.01) / (len(outcomes) - outcomes.sum() + 1))
     if len(set(outcomes)) < 2:
-        return weights
+        return Regression(weights, np.ones_like(weights), np.ones_like(weights))
     # Penalising by the variance is the same as standardising the features.
     penalties = _PENALTY * features.var(axis=0) + 1e-4
 
@@ -208,4 +221,4 @@ def _fit(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
         while loss(weights - step) > loss(weights):
             step /= 2
         weights -= step
-    return weights
+    return Regression(weights, features.min(axis=0), features.max(axis=0))

@@ -61,15 +61,23 @@ def _lay_out(lines: list[Line], window_lines: int) -> tuple[list[str], list[int]
     """The lines with blank ones for the breaks between them, and the length that each counts for.
 
     Where the page declares its article, all else is blank, and breaks within it do not count.
+    Elsewhere a change of container is a whole blank window, except after a title and on a page
+    that gives each paragraph a container of its own.
     """
     declared = any(line.in_article for line in lines)
+    longest = max(range(len(lines)), key=lambda at: len(lines[at].text), default=0)
+    shares_containers = any(not line.breaks_before for line in lines[longest : longest + 2])
     texts, lengths = [], []
-    for line in lines:
+    for previous, line in zip([None, *lines], lines, strict=False):
         if declared and not line.in_article:
             texts += [""] * window_lines
             lengths += [0] * window_lines
             continue
-        blanks = 0 if declared else min(line.breaks_before, window_lines)
+        blanks = min(line.breaks_before, window_lines)
+        if declared or (previous and previous.is_title):
+            blanks = 0
+        elif shares_containers and blanks > 1:
+            blanks = window_lines
         is_menu_entry = line.link_chars > _MAX_LINK_SHARE * len(line.text)
         texts += [""] * blanks + ["" if is_menu_entry and blanks else line.text]
         lengths += [0] * blanks + [0 if is_menu_entry else len(line.text)]

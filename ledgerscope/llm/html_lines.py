@@ -46,11 +46,12 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Line(NamedTuple):
-    """A block of text, and how many containers and pieces of furniture begin or end before it."""
+    """A block of text, and how many containers begin or end just before it."""
 
     text: str
     link_chars: int
     in_article: bool
+    is_title: bool
     breaks_before: int
 
 
@@ -92,7 +93,7 @@ class _Reader:
         self._open = Counter()
         self._parts: list[str] = []
         self._link_chars = self._breaks = 0
-        self._in_article = False
+        self._in_article = self._is_title = False
 
     def add_text(self, text: str) -> None:
         element = self._stack[-1]
@@ -102,6 +103,7 @@ class _Reader:
             text = html.unescape(_OVERLONG_REFERENCE.sub("�", text))
         self._parts.append(text)
         self._in_article |= element.in_article
+        self._is_title |= self._open["h1"] > 0
         if element.in_link:
             self._link_chars += len(text.strip())
 
@@ -133,9 +135,11 @@ class _Reader:
         if not self._parts:
             return
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, self._link_chars, self._in_article, self._breaks))
+            marks = self._link_chars, self._in_article, self._is_title, self._breaks
+            self.lines.append(Line(text, *marks))
             self._breaks = 0
-        self._parts, self._link_chars, self._in_article = [], 0, False
+        self._parts, self._link_chars = [], 0
+        self._in_article = self._is_title = False
 
     def _mark_boundary(self, name: str) -> None:
         if name in _BLOCKS and not self._stack[-1].is_furniture:
