@@ -18,9 +18,6 @@ from ledgerscope.scale.scratch import materialize
 
 PERCENTILES = (50, 90, 99)
 
-# A quantile sketch works in floating point, which holds whole numbers exactly up to here.
-_MAX_SKETCHED_CENTS = 2**53
-
 
 def positive_amounts(ledger: DataFrame, *columns: str) -> DataFrame:
     """The distinct lines that move money, with the given columns and their size in ``cents``."""
@@ -77,32 +74,22 @@ def robust_amount_outliers(
     )
 
 
-def approx_amount_quantiles(ledger: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Estimate each account's ``PERCENTILES`` from mergeable sketches, within 1/accuracy in rank.
+def approx_amount_quantiles(ledger: DataFrame) -> DataFrame:
+    """Each account's ``PERCENTILES`` and largest amount.
 
-    An account with amounts too large for the sketch gets exact figures instead.
+    They come from histograms and are in fact exact. A sketch would pass amounts through floating
+    point, which cannot hold the largest of them.
     """
     cents = to_cents(line_amount()).alias("cents")
-    lines = distinct_lines(ledger.where(F.isnotnull("account_id")), *ACCOUNT, cents)
-    shares = [percent / 100 for percent in PERCENTILES]
-    accounts = materialize(
-        lines.groupBy(*ACCOUNT).agg(
-            F.count("*").alias("line_count"),
-            F.percentile_approx("cents", shares, accuracy).alias("estimates"),
-            F.max("cents").alias("largest"),
-        )
-    )
-    oversized = accounts.where(F.col("largest") > _MAX_SKETCHED_CENTS)
-    if not oversized.isEmpty():
-        figures = _exact_percentiles(lookup(lines, oversized, ACCOUNT, "semi"))
-        accounts = lookup(accounts, figures, ACCOUNT)
-        accounts = accounts.withColumn("estimates", F.coalesce("figures", "estimates"))
-    return accounts.select(
-        *ACCOUNT,
-        "line_count",
-        *[from_cents(F.col("estimates")[i]).alias(f"p{p}") for i, p in enumerate(PERCENTILES)],
-        from_cents(F.col("largest")).alias("max_amount"),
-    )
+    lines = materialize(distinct_lines(ledger.where(F.isnotnull("account_id")), *ACCOUNT, cents))
+    names = {**{percent: f"p{percent}" for percent in PERCENTILES}, 100: "max_amount"}
+    wanted = lines.withColumn("percent", F.explode(F.lit(list(names))))
+    found = exact_percentile(wanted, [*ACCOUNT, "percent"], F.col("cents"), F.col("percent"))
+    figures = [
+        from_cents(F.max(F.when(F.col("percent") == percent, F.col("percentile")))).alias(name)
+        for percent, name in names.items()
+    ]
+    return found.groupBy(*ACCOUNT).agg(F.max("size").alias("line_count"), *figures)
 
 
 def frequent_amounts(ledger: DataFrame, min_share: float = 0.005) -> DataFrame:
@@ -128,10 +115,3 @@ def frequent_amounts(ledger: DataFrame, min_share: float = 0.005) -> DataFrame:
             "total_lines",
         )
     )
-
-
-def _exact_percentiles(lines: DataFrame) -> DataFrame:
-    """Each account's ``PERCENTILES`` as an ascending array of ``figures``."""
-    wanted = materialize(lines).withColumn("percent", F.explode(F.lit(list(PERCENTILES))))
-    found = exact_percentile(wanted, [*ACCOUNT, "percent"], F.col("cents"), F.col("percent"))
-    return found.groupBy(*ACCOUNT).agg(F.sort_array(F.collect_list("percentile")).alias("figures"))

@@ -1,67 +1,80 @@
 """Suggesting account categories from how accounts are named and used, whatever their numbers."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.functions.money import net_amount
+from ledgerscope.functions.money import net_amount, or_zero
 from ledgerscope.operators.accounts import CHART_KEY, with_engagement
 from ledgerscope.operators.ledger import ACCOUNT, distinct_lines
-from ledgerscope.scale.joins import lookup
-from ledgerscope.scale.ordered import top_per_key
+from ledgerscope.scale.joins import join_back, lookup
 from ledgerscope.scale.scratch import materialize
 
 _TERM_SLOTS = 1 << 13
+_SMOOTHING = 0.01
 
-# An account is described by this many of its commonest uses: a name, a journal and a side.
-_TYPICAL_USES = 3
+# Every account has this slot with a weight of 1. It brings in each category's prior.
+_PRIOR_SLOT = -1
 
 
 def learn_account_categories(ledger: DataFrame, analyses: DataFrame, chart: DataFrame) -> DataFrame:
     """Predict a category for each used account that is not verified, from those that are.
 
-    The model is naive Bayes over the words of the account's name and the journals and sides on
-    which it is posted. The unverified ``chart_category`` is shown for comparison only.
+    The model is naive Bayes over the words of the account's names and the journals and sides on
+    which it is posted, from all its lines. The unverified ``chart_category`` is shown for
+    comparison only.
     """
     entries = chart.select(*CHART_KEY, F.col("category").alias("chart_category"), "verified")
-    accounts = materialize(lookup(_account_terms(ledger, analyses), entries, CHART_KEY))
+    terms = materialize(lookup(_account_terms(ledger, analyses), entries, CHART_KEY))
     is_example = F.col("verified").eqNullSafe(True) & F.isnotnull("chart_category")
-    examples, others = accounts.where(is_example), accounts.where(~is_example)
-    if examples.isEmpty():
-        category, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    else:
-        stages = [
-            StringIndexer(inputCol="chart_category", outputCol="label"),
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=_TERM_SLOTS, binary=True),
-            NaiveBayes(smoothing=0.01),
-        ]
-        indexer, hasher, classifier = Pipeline(stages=stages).fit(examples).stages
-        others = classifier.transform(hasher.transform(others))
-        category = F.get(F.lit(indexer.labels), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-    return others.select(
-        *CHART_KEY,
-        "chart_category",
-        category.alias("predicted_category"),
-        confidence.alias("confidence"),
+    model = (
+        terms.where(is_example)
+        .groupBy("slot", F.col("chart_category").alias("category"))
+        .agg(F.sum("weight").alias("seen"), F.sum("total_weight").alias("total_seen"))
+    )
+
+    # The prior slot counts all of an account's terms as unseen, and the other slots correct that.
+    unseen = F.ln(_SMOOTHING / (F.col("total_seen") + _SMOOTHING * _TERM_SLOTS))
+    evidence = F.when(
+        F.col("slot") == _PRIOR_SLOT, F.ln("seen") + F.col("total_weight") * unseen
+    ).otherwise(F.col("weight") * F.log1p(F.col("seen") / _SMOOTHING))
+    account = [*CHART_KEY, "chart_category"]
+    scores = join_back(terms.where(~is_example), model, "slot").groupBy(*account, "category")
+    scores = scores.agg(F.sum(evidence).alias("score"))
+    odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy(*account)))
+    best = F.min_by("category", F.struct(-F.round(or_zero("odds"), 9), "category"))
+    return (
+        scores.withColumn("odds", odds)
+        .groupBy(*account)
+        .agg(best.alias("predicted_category"), (1 / F.sum("odds")).alias("confidence"))
     )
 
 
 def _account_terms(ledger: DataFrame, analyses: DataFrame) -> DataFrame:
-    """The ``terms`` of each account: words and word pairs of its name, and journal and side."""
+    """The ``weight`` of each hash ``slot`` in each account: how often a line has its terms.
+
+    The terms are the words and word pairs of the name, and the journal with the side.
+    """
     side = F.when(net_amount() < 0, "credit").otherwise("debit")
     usage = F.concat_ws("/", "journal", side).alias("usage")
     lines = distinct_lines(ledger.where(F.isnotnull("account_id")), *ACCOUNT, "account_name", usage)
     uses = with_engagement(lines, analyses, "inner").groupBy(*CHART_KEY, "account_name", "usage")
-    by_frequency = [F.desc("count"), "account_name", "usage"]
-    typical = top_per_key(uses.count(), CHART_KEY, by_frequency, _TYPICAL_USES)
     name = F.lower(F.coalesce("account_name", F.lit("")))
     pairs = F.transform("words", lambda word, i: F.concat_ws(" ", word, F.get("words", i + 1)))
-    return (
-        typical.withColumn("words", F.regexp_extract_all(name, F.lit(r"\p{L}+"), 0))
-        .groupBy(*CHART_KEY)
-        .agg(F.flatten(F.collect_list(F.concat("words", pairs, F.array("usage")))).alias("terms"))
+    slots = F.transform(
+        F.concat("words", pairs, F.array("usage")), lambda term: F.pmod(F.hash(term), _TERM_SLOTS)
+    )
+    counts = (
+        uses.count()
+        .withColumn("words", F.regexp_extract_all(name, F.lit(r"\p{L}+"), 0))
+        .withColumn("slot", F.explode(F.array_append(F.array_distinct(slots), _PRIOR_SLOT)))
+        .groupBy(*CHART_KEY, "slot")
+        .agg(F.sum("count").alias("lines"))
+    )
+    account = Window.partitionBy(*CHART_KEY)
+    all_lines = F.max("lines").over(account)
+    return counts.select(
+        *CHART_KEY,
+        "slot",
+        (F.col("lines") / all_lines).alias("weight"),
+        (F.sum("lines").over(account) / all_lines - 1).alias("total_weight"),
     )

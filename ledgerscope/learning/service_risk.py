@@ -53,21 +53,24 @@ def fit_indicator_weights(
 ) -> DataFrame:
     """The indicator weights and intercept that best reproduce the service's risks.
 
-    Spark counts the lines and averages the risk for each combination of flags. Least squares on
-    those few cells, weighted by their counts, equals least squares on all the lines.
+    Spark sums the products of the flags with each other and with the risk. Those sums are the
+    normal equations of least squares on all the lines.
     """
     names = [indicator.name for indicator in indicators]
     targets = service_lines.where(F.isnotnull("risk")).select(*LINE, F.col("risk").alias("target"))
     examples = score_lines(ledger, indicators).join(targets, LINE_ID_FIRST)
-    cells = examples.groupBy(*names).agg(F.count("*"), F.avg("target")).collect()
+    cells = examples.groupBy(*names).agg(
+        F.count("*").alias("lines"), F.sum("target").alias("risks")
+    )
+    terms = [F.lit(1), *[F.col(name).cast("int") for name in names]]
+    products, moments = cells.agg(
+        F.array(*[F.array(*[F.sum(a * b * F.col("lines")) for b in terms]) for a in terms]),
+        F.array(*[F.sum(term * F.col("risks")) for term in terms]),
+    ).first()
 
-    weights, example_count = [None] * (len(names) + 1), 0
-    if cells:
-        table = np.array(cells, dtype=float)
-        flags, counts, means = table[:, :-2], table[:, -2], table[:, -1]
-        design = np.column_stack([np.ones(len(table)), flags]) * np.sqrt(counts)[:, None]
-        weights = np.linalg.lstsq(design, means * np.sqrt(counts), rcond=None)[0].tolist()
-        example_count = int(counts.sum())
+    weights, example_count = [None] * len(terms), products[0][0] or 0
+    if example_count:
+        weights = np.linalg.lstsq(np.array(products, float), moments, rcond=None)[0].tolist()
     fitted = F.map_from_arrays(F.lit(["intercept", *names]), F.lit(weights).cast("array<double>"))
     return ledger.sparkSession.range(1, numPartitions=1).select(
         F.explode(fitted).alias("term", "weight"),

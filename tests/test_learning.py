@@ -84,6 +84,21 @@ def test_unverified_chart_categories_are_mostly_recovered(spark, data_root):
     assert np.mean(right) > 0.8
 
 
+def test_an_accounts_rarest_use_can_decide_its_category():
+    def lines(account: str, telling: str) -> list[dict]:
+        journals = ["A", "B", "C"] * 2 + [telling]
+        return [{"account_id": account, "journal": journal} for journal in journals]
+
+    uses = sum(map(lines, "1234", ["PAYROLL", "BILLING"] * 2), [])
+    ledger = table("journal_lines", *[{"rowid": n, **use} for n, use in enumerate(uses)])
+    known = {"account_id": "1", "category": "wages"}, {"account_id": "2", "category": "sales"}
+    predicted = account_categories.learn_account_categories(
+        ledger, table("analyses", {}), table("account_chart", *known)
+    )
+    found = rows_of(predicted, "account_id", "predicted_category")
+    assert found == [("3", "wages"), ("4", "sales")]
+
+
 def test_every_unverified_account_gets_one_category(spark, awkward_dir):
     predicted = queries.learn_account_categories(spark, awkward_dir)
     sql = """SELECT engagement_id, account_id, category FROM ({{used_accounts:journal_lines}})
