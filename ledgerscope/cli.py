@@ -4,16 +4,31 @@ import argparse
 import json
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerscope.errors import LedgerscopeError
+from ledgerscope.errors import LedgerscopeError, SettingsError, ValidationError
 from ledgerscope.functions.risk import HIGH_RISK
-from ledgerscope.plans import exports, ledger_runs, publishing, risky_transactions, task_assignment
+from ledgerscope.operators.columns import LEDGER_FILE
+from ledgerscope.operators.indicators import Indicator
+from ledgerscope.operators.settings import read_settings
+from ledgerscope.plans import (
+    exports,
+    ledger_runs,
+    loading,
+    onboarding,
+    publishing,
+    risky_transactions,
+    setup,
+    task_assignment,
+)
 from ledgerscope.plans.risky_transactions import DEFAULT_ENGAGEMENT, DEFAULT_ORGANIZATION
 from ledgerscope.plans.task_assignment import RISKY_LINES, TaskSettings
 from ledgerscope.queries import all_queries
 from ledgerscope.session import build_session
+from ledgerscope.sources.csv_files import ingest_source
 from ledgerscope.sources.dataset import read_table, read_tables, stream_table
 from ledgerscope.stores.ledger import LedgerStore
 from ledgerscope.stores.results import ResultStore
@@ -32,6 +47,20 @@ _OPTIONS = {
     "--engagement": {"default": DEFAULT_ENGAGEMENT, "help": "engagement for unattributed lines"},
     "--own-results": {"action": "store_true", "help": "use the workspace's results as input"},
     "--sources": {"required": True, "help": "Parquet file or folder with the new ledger lines"},
+    "--replace-sources": {"action": "store_true", "help": "drop the sources' other stored lines"},
+    "--uploads": {"help": "Parquet file or folder of uploaded records; by default the dataset's"},
+    "--analysis-id": {"required": True, "help": "the analysis that this is for"},
+    "--source-id": {"help": "names this delivery; by default each file's path"},
+    "--settings": {"help": "JSON list of indicators, which is kept for later runs"},
+    "--analysis-name": {"default": setup.NewAnalysis.name, "help": "name of a new analysis"},
+    "--currency": {"default": setup.NewAnalysis.currency_code, "help": "its currency"},
+    "--period": {
+        "nargs": 2,
+        "action": "append",
+        "type": date.fromisoformat,
+        "metavar": ("FIRST_DAY", "LAST_DAY"),
+        "help": "one of its periods, the current one first",
+    },
     "--input-table": {"required": True, "help": "catalog table to read"},
     "--output-table": {"required": True, "help": "catalog table to replace"},
     "--table-format": {"help": "format of the output table, such as delta"},
@@ -46,6 +75,7 @@ _OPTIONS = {
     "--routing-column": {"default": RISKY_LINES.routing_column, "help": "column that rules test"},
 }
 _TASK_OPTIONS = "--filter --logical-name --routing-column"
+_NEW_ANALYSIS_OPTIONS = "--analysis-name --currency --period --settings"
 _TABLE_OPTIONS = "--output-table --table-format --risk-floor"
 
 
@@ -88,14 +118,17 @@ def _risky_transactions(spark: SparkSession, args: Namespace) -> DataFrame:
         args.risk_floor,
         args.organization,
         args.engagement,
+        _indicators(args),
+        _new_analysis(args),
+        args.source_id,
     )
 
 
 def _first_run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load, validate and score each general ledger."""
     names = ("journal_lines", "analyses", "account_chart", "engagements")
-    tables = read_tables(spark, args.data, *names)
-    return ledger_runs.first_analysis_run(Workspace(spark, args.workspace), *tables)
+    workspace, tables = Workspace(spark, args.workspace), read_tables(spark, args.data, *names)
+    return ledger_runs.first_analysis_run(workspace, *tables, _indicators(args))
 
 
 def _rerun(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -103,11 +136,65 @@ def _rerun(spark: SparkSession, args: Namespace) -> DataFrame:
     return ledger_runs.append_and_rerun_analysis(
         Workspace(spark, args.workspace),
         spark.read.parquet(args.sources),
-        *read_tables(spark, args.data, "analyses", "account_chart"),
-        run_key=args.run_key,
+        _analyses(spark, args),
+        _chart(spark, args),
+        _indicators(args),
+        args.run_key,
+        args.replace_sources,
     )
 
 
+def _add_file(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add a client's CSV files to one analysis and score it again."""
+    workspace, analysis = Workspace(spark, args.workspace), _named_analysis(spark, args)
+    source_id = F.coalesce(F.lit(args.source_id), "file_path")
+    lines = ingest_source(spark, args.ledger, LEDGER_FILE).withColumns(
+        {"analysis_id": F.lit(args.analysis_id), "source_id": source_id}
+    )
+    lines = lines.drop("file_name", "file_path")
+    ledger_runs.load_sources(workspace, lines, analysis, args.replace_sources)
+    return ledger_runs.rerun_analysis(workspace, analysis, _chart(spark, args))
+
+
+def _upload(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge uploaded records into their ledgers and score those again."""
+    context = _analyses(spark, args), _chart(spark, args), args.run_key
+    workspace = Workspace(spark, args.workspace)
+    return loading.upload_and_rerun_analysis(workspace, _uploads(spark, args), *context)
+
+
+def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge uploaded records into their ledgers without scoring."""
+    workspace = Workspace(spark, args.workspace)
+    return loading.merge_uploads_into_ledger(workspace, _uploads(spark, args), loading.FORMATS)
+
+
+def _onboard(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Make, load and score analyses for the uploads that have none."""
+    return onboarding.set_up_and_run_new_analyses(
+        Workspace(spark, args.workspace),
+        _uploads(spark, args),
+        *read_tables(spark, args.data, "engagements", "analyses"),
+        _new_analysis(args),
+        _indicators(args),
+    )
+
+
+def _configure(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep indicators, thresholds and weights with one analysis."""
+    if not args.settings:
+        raise SettingsError("Give the indicators with --settings")
+    workspace = Workspace(spark, args.workspace)
+    ledger_runs.store_settings(workspace, _named_analysis(spark, args), _indicators(args))
+    return ResultStore(workspace).settings()
+
+
+def _rescore(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rescore the analyses with stored settings whose results are out of date."""
+    workspace = Workspace(spark, args.workspace)
+    return ledger_runs.rerun_with_stored_settings(workspace, LedgerStore(workspace).accepted())
+
+
 def _resume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Finish the workspace's runs that stopped midway."""
     workspace = Workspace(spark, args.workspace)
@@ -168,20 +255,56 @@ def _assign_tasks(spark: SparkSession, args: Namespace) -> DataFrame:
         _workspace_with_tasks(spark, args),
         requests,
         *_results_and_runs(spark, args),
-        *read_tables(spark, args.data, "analyses", "reviewers"),
+        _analyses(spark, args),
+        read_table(spark, args.data, "reviewers"),
         _task_settings(args),
     )
 
 
 def _score_and_assign(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score the ledgers and open review tasks on the fresh results."""
-    names = ("journal_lines", "review_requests", "analysis_runs", "reviewers")
+    names = ("journal_lines", "review_requests", "analysis_runs", "analyses", "reviewers")
     tables = read_tables(spark, args.data, *names)
     return task_assignment.score_then_assign_tasks(
-        _workspace_with_tasks(spark, args), *tables, args.run_key, _task_settings(args)
+        _workspace_with_tasks(spark, args),
+        *tables,
+        args.run_key,
+        _task_settings(args),
+        _indicators(args),
     )
 
 
+def _analyses(spark: SparkSession, args: Namespace) -> DataFrame:
+    given = read_table(spark, args.data, "analyses")
+    return setup.known_analyses(Workspace(spark, args.workspace), given)
+
+
+def _named_analysis(spark: SparkSession, args: Namespace) -> DataFrame:
+    analysis = _analyses(spark, args).where(F.col("analysis_id") == args.analysis_id)
+    if analysis.isEmpty():
+        raise ValidationError(f"There is no analysis {args.analysis_id}")
+    return analysis
+
+
+def _chart(spark: SparkSession, args: Namespace) -> DataFrame:
+    given = read_table(spark, args.data, "account_chart")
+    return setup.known_mappings(Workspace(spark, args.workspace), given)
+
+
+def _uploads(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.uploads:
+        return spark.read.parquet(args.uploads)
+    return read_table(spark, args.data, "upload_records")
+
+
+def _indicators(args: Namespace) -> list[Indicator] | None:
+    return read_settings(args.settings) if args.settings else None
+
+
+def _new_analysis(args: Namespace) -> setup.NewAnalysis:
+    return setup.NewAnalysis(args.analysis_name, args.currency, args.period or ())
+
+
 def _results_and_runs(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     if not args.own_results:
         return read_tables(spark, args.data, "result_rows", "analysis_runs")
@@ -216,11 +339,18 @@ def _parser() -> argparse.ArgumentParser:
     add(
         "risky-transactions",
         _risky_transactions,
-        f"{common} --ledger --output --risk-floor --organization --engagement",
+        f"{common} --ledger --source-id --output --risk-floor --organization --engagement "
+        f"{_NEW_ANALYSIS_OPTIONS}",
         risk_floor=HIGH_RISK,
     )
-    add("first-run", _first_run, common)
-    add("rerun", _rerun, f"{common} --sources --run-key")
+    add("first-run", _first_run, f"{common} --settings")
+    add("onboard", _onboard, f"{common} --uploads {_NEW_ANALYSIS_OPTIONS}")
+    add("rerun", _rerun, f"{common} --sources --replace-sources --run-key --settings")
+    add("add-file", _add_file, f"{common} --analysis-id --ledger --source-id --replace-sources")
+    add("upload", _upload, f"{common} --uploads --run-key")
+    add("merge", _merge, f"{common} --uploads")
+    add("configure", _configure, f"{common} --analysis-id --settings")
+    add("rescore", _rescore, "--workspace")
     add("resume", _resume, "--workspace")
     add("refresh", _refresh, common)
     add(
@@ -237,5 +367,5 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("publish-revenue", _publish_revenue, f"{common} {_TABLE_OPTIONS}", risk_floor=0)
     add("assign-tasks", _assign_tasks, f"{common} --own-results --link --rules {_TASK_OPTIONS}")
-    add("score-and-assign", _score_and_assign, f"{common} --run-key {_TASK_OPTIONS}")
+    add("score-and-assign", _score_and_assign, f"{common} --run-key --settings {_TASK_OPTIONS}")
     return parser

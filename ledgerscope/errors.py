@@ -17,6 +17,10 @@ class RoutingError(LedgerscopeError):
     """Rows cannot be given to exactly one user."""
 
 
+class SettingsError(LedgerscopeError):
+    """Indicators cannot be stored, or stored ones cannot be read."""
+
+
 class UnknownTableError(LedgerscopeError):
     """Nothing is stored under the requested name."""
 

@@ -66,3 +66,17 @@ def parse_money(text: Column) -> Column:
     """Read a plain point decimal that fits the money type unrounded. Anything else is null."""
     whole_cents = r"[+-]?(?:[0-9]+(?:\.[0-9]{0,2}0*)?|\.[0-9]{1,2}0*)"
     return F.when(matches_whole(text, whole_cents), text.try_cast(MONEY))
+
+
+def parse_scientific_money(text: Column) -> Column:
+    """Like ``parse_money``, for a number that may have an exponent. No double is involved."""
+    number = r"\A-?([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
+    whole, fraction, exponent = (F.regexp_extract(text, number, group) for group in (1, 2, 3))
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+    decimals = F.length(digits) - F.length(whole) - shift
+    return (
+        F.when(whole == "", None)
+        .when(digits == "", F.lit(0).cast(MONEY))
+        .when(decimals.between(-16, 2), text.try_cast(MONEY))
+    )

@@ -4,12 +4,14 @@ Spark's own readers repair what they can, such as an unclosed quote or text afte
 A damaged ledger record must be set aside instead, so these return null for it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.dates import parse_date
-from ledgerscope.functions.money import parse_money
-from ledgerscope.functions.text import matches_whole, parse_integer
+from ledgerscope.functions.money import parse_money, parse_scientific_money
+from ledgerscope.functions.text import matches_whole, parse_integer, quoted
 from ledgerscope.schemas import MONEY
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -17,6 +19,10 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # A quoted or a plain field. Possessive quantifiers keep long fields from exhausting the stack.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
+# Everything up to the next number outside a string, and that number.
+_UP_TO_JSON_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-])*+)(-?[0-9][0-9.eE+-]*+)'
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _TEXT_PARSERS = {"bigint": parse_integer, "date": parse_date, MONEY: parse_money}
 
 
@@ -56,6 +62,30 @@ def json_object(text: Column) -> Column:
     return F.get(elements, F.when(is_alone & text.rlike(r"\A\s*\{"), 0))
 
 
+def json_members(text: Column, keys: Sequence[str]) -> Column:
+    """A struct of the variants under these keys if the text is exactly one JSON object, else null.
+
+    It is null too if one of these keys is given twice. Other keys are skipped whatever they hold.
+    """
+    checksum = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{keys[0]}":'), checksum, F.lit("}]"))
+    schema = f"array<struct<{', '.join(f'{quoted(key)} variant' for key in keys)}>>"
+    given = F.filter(F.json_object_keys(text), lambda key: key.isin(list(keys)))
+
+    def alone(objects: Column) -> Column:
+        is_alone = F.get(objects, 1)[keys[0]].try_cast("bigint") == checksum
+        return F.when(is_alone, F.get(objects, 0))
+
+    members = F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), alone)[0]
+    return F.when(F.size(given) == F.size(F.array_distinct(given)), members)
+
+
+def json_number_text(text: Column, key: str) -> Column:
+    """The number under a key of a JSON object, exactly as it is written there."""
+    with_quoted_numbers = F.regexp_replace(text, _UP_TO_JSON_NUMBER, '$1"$2"')
+    return F.get_json_object(with_quoted_numbers, f"$['{key}']")
+
+
 def json_member(parent: Column, key: str) -> Column:
     """The variant under a key, or null if the key is absent."""
     return F.try_variant_get(parent, f'$["{key}"]', "variant")
@@ -66,14 +96,16 @@ def json_keys(value: Column) -> Column:
     return F.map_keys(value.try_cast("map<string,variant>"))
 
 
-def json_value(value: Column, data_type: str) -> Column:
-    """A variant as a bigint, money, date or string. Null if its JSON type is another one."""
+def json_value(value: Column, data_type: str, written: Column | None = None) -> Column:
+    """A variant as a bigint, money, date or string. Null if its JSON type is another one.
+
+    A variant holds a number with an exponent only as a double, so such an amount is read from the
+    text in ``written``.
+    """
     kind = F.schema_of_variant(value)
     if data_type == "bigint":
         return F.when(kind == "BIGINT", value.try_cast("bigint"))
     if data_type == MONEY:
-        number = value.try_cast("double")
-        in_cents = number.try_cast(MONEY)
-        with_exponent = F.when(in_cents.cast("double") == number, in_cents)
+        with_exponent = None if written is None else parse_scientific_money(written)
         return F.when(kind == "DOUBLE", with_exponent).otherwise(parse_money(F.to_json(value)))
     return F.when(kind == "STRING", parse_text(value.try_cast("string"), data_type))

@@ -13,6 +13,9 @@ from ledgerscope.functions.records import parse_text
 from ledgerscope.functions.text import NOT_ASCII_ALPHANUMERIC, quoted
 from ledgerscope.schemas import MONEY
 
+# A cast from these types rounds instead of failing.
+_FRACTIONAL_TYPES = ("float", "double", "decimal")
+
 
 def header_key(header: str) -> str:
     """What is compared of a header: its ASCII letters and digits, in lower case."""
@@ -97,12 +100,13 @@ def map_columns(
 ) -> DataFrame:
     """Rename and type the columns that match the source type, and pass the others through.
 
-    An optional field without a column is null. A value that does not fit its type becomes null
-    too, and ``unreadable_fields`` names such fields, so that no amount silently turns into 0.
+    An optional field without a column is null. A value that does not fit its type unrounded
+    becomes null too, and ``unreadable_fields`` names such fields, so that no amount changes
+    silently. Mapping rows a second time keeps those findings.
     """
     matched = match_headers(rows.columns, source_type, overrides)
     types = dict(rows.dtypes)
-    values, unreadable = [], []
+    values, unreadable = [], [name for name in rows.columns if name == "unreadable_fields"]
     for field in source_type:
         header = matched.get(field.name)
         value = F.col(quoted(header)) if header else F.lit(None).cast(field.data_type)
@@ -110,7 +114,8 @@ def map_columns(
             given, value = value, _convert(value, types[header], field.data_type)
             unreadable.append(F.when(value.isNull() & (given.cast("string") != ""), field.name))
         values.append(value.alias(field.name))
-    others = [quoted(name) for name in rows.columns if name not in {*matched, *matched.values()}]
+    used = {*matched, *matched.values(), "unreadable_fields"}
+    others = [quoted(name) for name in rows.columns if name not in used]
     report = F.nullif(F.concat_ws(",", *unreadable), F.lit(""))
     return rows.select(*values, *others, report.alias("unreadable_fields"))
 
@@ -173,4 +178,9 @@ def flag_columns(
 
 
 def _convert(value: Column, from_type: str, to_type: str) -> Column:
-    return parse_text(value, to_type) if from_type == "string" else value.try_cast(to_type)
+    if from_type == "string":
+        return parse_text(value, to_type)
+    converted = value.try_cast(to_type)
+    if from_type.startswith(_FRACTIONAL_TYPES):
+        return F.when(converted.try_cast(from_type) == value, converted)
+    return converted

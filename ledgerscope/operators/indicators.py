@@ -6,9 +6,11 @@ in audit; see Nigrini and Mittermaier, "The Use of Benford's Law as an Aid in An
 Procedures" (1997).
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import inspect
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -55,6 +57,25 @@ class Indicator:
     test: Column
     statistics: tuple[Statistic, ...] = ()
     reads: tuple[str, ...] = ()
+    recipe: Mapping[str, object] | None = None
+
+
+# The functions that make the built-in indicators, by name.
+BUILT_IN: dict[str, Callable[..., Indicator]] = {}
+
+
+def _built_in(make: Callable[..., Indicator]) -> Callable[..., Indicator]:
+    """Note in each indicator the kind and thresholds from which it can be made again."""
+
+    @wraps(make)
+    def made(*arguments, **options) -> Indicator:
+        given = inspect.signature(make).bind(*arguments, **options)
+        given.apply_defaults()
+        thresholds = {name: value for name, value in given.arguments.items() if name != "weight"}
+        return replace(make(*arguments, **options), recipe={"kind": make.__name__, **thresholds})
+
+    BUILT_IN[make.__name__] = made
+    return made
 
 
 def columns_read(indicators: Sequence[Indicator] | None) -> list[str]:
@@ -89,6 +110,7 @@ UNBALANCED_DOCUMENTS = Statistic((SCOPE, DOCUMENT), _unbalanced_documents)
 REPEATED_AMOUNTS = Statistic((SCOPE, PARTY, CENTS), _repeated_amounts)
 
 
+@_built_in
 def large_amount(weight: float = 2500, times_mean: float = 1.8) -> Indicator:
     """The amount is more than ``times_mean`` times the mean of its account or party."""
     scaled = F.col(CENTS).cast(_WHOLE_NUMBER) * F.col("_party_size")
@@ -96,37 +118,44 @@ def large_amount(weight: float = 2500, times_mean: float = 1.8) -> Indicator:
     return Indicator("large_amount", weight, test, (PARTY_TOTALS,))
 
 
+@_built_in
 def unbalanced(weight: float = 2000) -> Indicator:
     """The debits and credits of the line's transaction differ."""
     return Indicator("unbalanced", weight, F.col("_unbalanced"), (UNBALANCED_DOCUMENTS,))
 
 
+@_built_in
 def rare_account(weight: float = 1500, share: float = 0.01) -> Indicator:
     """The account has less than ``share`` of the ledger's lines."""
     test = _exceeds(F.col("_scope_size"), 1 / exact(share), F.col("_party_size"))
     return Indicator("rare_account", weight, test, (SCOPE_SIZES, PARTY_TOTALS))
 
 
+@_built_in
 def duplicate_amount(weight: float = 1000) -> Indicator:
     """The same account or party has the same amount in another transaction or entry."""
     return Indicator("duplicate_amount", weight, F.col("_repeated"), (REPEATED_AMOUNTS,))
 
 
+@_built_in
 def weekend(weight: float = 1000) -> Indicator:
     """The entry is dated on a Saturday or Sunday."""
     return Indicator("weekend", weight, is_weekend(F.col(DAY)))
 
 
+@_built_in
 def month_end(weight: float = 1000, days: int = 3) -> Indicator:
     """The entry is dated in the last ``days`` of a month."""
     return Indicator("month_end", weight, is_month_end(F.col(DAY), days))
 
 
+@_built_in
 def round_amount(weight: float = 500) -> Indicator:
     """The amount is a whole number other than zero."""
     return Indicator("round_amount", weight, (F.col(CENTS) > 0) & (F.col(CENTS) % 100 == 0))
 
 
+@_built_in
 def leading_digit(weight: float = 500, times_expected: float = 2) -> Indicator:
     """The first digit is over ``times_expected`` times as common as Benford's law predicts."""
     observed = F.element_at("_digit_sizes", F.col(DIGIT)) * 10000

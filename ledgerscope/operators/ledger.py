@@ -51,10 +51,12 @@ def with_line_details(
     return rows.drop(*columns).join(lines, LINE_ID_FIRST, how)
 
 
-def reject_reason() -> Column:
-    """The first reason why a mapped line cannot be scored, or null."""
+def reject_reason(lines: DataFrame) -> Column:
+    """The first reason why one of these mapped lines cannot be scored, or null."""
     missing = {"NO_ROWID": "rowid", **REJECT_REASONS}
+    raw_text = F.col("malformed_record") if "malformed_record" in lines.columns else F.lit(None)
     return F.coalesce(
+        F.when(raw_text.isNotNull(), "MALFORMED"),
         F.when(F.col("unreadable_fields").isNotNull(), "BAD_VALUE"),
         *[F.when(F.col(name).isNull(), reason) for reason, name in missing.items()],
     )

@@ -9,9 +9,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscope.errors import ColumnMappingError
 from ledgerscope.functions.money import (
     divide_whole,
     first_digit,
@@ -21,6 +23,7 @@ from ledgerscope.functions.money import (
     total,
 )
 from ledgerscope.functions.risk import MAX_RISK
+from ledgerscope.functions.text import quoted
 from ledgerscope.operators import indicators as rules
 from ledgerscope.operators.columns import coerce_date
 from ledgerscope.operators.indicators import Indicator
@@ -63,22 +66,38 @@ def score_accepted_lines(
 
     Each analysis is scored on its own. The lines are read several times, so pass stored ones.
     """
-    roles = {
-        rules.SCOPE: F.col("analysis_id"),
-        rules.PARTY: F.col("account_id"),
-        rules.DOCUMENT: F.col("transaction_id"),
-        rules.DAY: F.col("effective_date"),
-        rules.NET_CENTS: to_cents(net_amount()),
-    }
-    shown = {"txid": F.col("transaction_id"), "amount": line_amount().cast(TOTAL)}
     tests = rules.ledger_indicators() if indicators is None else indicators
-    return _score(lines.withColumns(shown), roles, tests)
+    return _score(*_ledger_roles(lines), tests)
+
 
+def columns_in_reach(lines: DataFrame, indicators: Sequence[Indicator]) -> DataFrame:
+    """A frame with the columns that the indicators can test on such lines, found without a job.
 
-def score_transactions(lines: DataFrame, by: Sequence[str] = ("analysis_id",)) -> DataFrame:
+    Senseless weights, and tests that need any other column, are errors.
+    """
+    _weighted_risk(indicators)
+    custom = [indicator for indicator in indicators if not indicator.recipe]
+    if not custom:
+        return lines
+    entries = _with_roles(*_ledger_roles(lines))
+    for statistic in _statistics(indicators):
+        entries = entries.join(statistic.over(entries), list(statistic.keys))
+    for indicator in custom:
+        try:
+            entries.where(indicator.test)
+        except AnalysisException as error:
+            reason = error.getMessage()
+            raise ColumnMappingError(f"Cannot apply {indicator.name}: {reason}") from error
+    return entries
+
+
+def score_transactions(
+    lines: DataFrame, by: Sequence[str] = ("analysis_id",), further: Sequence[Column] = ()
+) -> DataFrame:
     """Summarize scored lines per transaction, which is as risky as its riskiest line.
 
-    ``rowid`` and ``company_code`` are those of the transaction's first line.
+    ``rowid`` and ``company_code`` are those of the transaction's first line. ``further`` lists
+    any other aggregates to compute.
     """
     figures = [
         F.max("risk").alias("risk"),
@@ -92,7 +111,7 @@ def score_transactions(lines: DataFrame, by: Sequence[str] = ("analysis_id",)) -
     if "company_code" in lines.columns:
         figures.append(F.min_by("company_code", "rowid").alias("company_code"))
     # This aggregation sorts, and Spark sorts fastest when the first key tells most rows apart.
-    return lines.groupBy("txid", *by).agg(*figures)
+    return lines.groupBy("txid", *by).agg(*figures, *further)
 
 
 def score_subledger(
@@ -119,19 +138,41 @@ def raised_flags(indicators: Sequence[Indicator]) -> Column:
     return F.concat_ws(",", *[F.when(F.col(test.name), test.name) for test in indicators])
 
 
-def _score(rows: DataFrame, roles: dict[str, Column], indicators: Sequence[Indicator]) -> DataFrame:
-    risk = _weighted_risk(indicators)
-    entries = (
+def _ledger_roles(lines: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    roles = {
+        rules.SCOPE: F.col("analysis_id"),
+        rules.PARTY: F.col("account_id"),
+        rules.DOCUMENT: F.col("transaction_id"),
+        rules.DAY: F.col("effective_date"),
+        rules.NET_CENTS: to_cents(net_amount()),
+    }
+    shown = {"txid": F.col("transaction_id"), "amount": line_amount().cast(TOTAL)}
+    return lines.withColumns(shown), roles
+
+
+def _with_roles(rows: DataFrame, roles: dict[str, Column]) -> DataFrame:
+    return (
         coerce_date(rows.withColumns(roles), rules.DAY)
         .withColumn(rules.CENTS, F.abs(rules.NET_CENTS))
         .withColumn(rules.DIGIT, first_digit(F.col(rules.CENTS)))
     )
-    statistics = list(dict.fromkeys(s for indicator in indicators for s in indicator.statistics))
+
+
+def _statistics(indicators: Sequence[Indicator]) -> list[rules.Statistic]:
+    """Those per transaction come last, so that a shuffled join leaves transactions together."""
+    needed = dict.fromkeys(each for indicator in indicators for each in indicator.statistics)
+    return sorted(needed, key=lambda statistic: rules.DOCUMENT in statistic.keys)
+
+
+def _score(rows: DataFrame, roles: dict[str, Column], indicators: Sequence[Indicator]) -> DataFrame:
+    risk, entries = _weighted_risk(indicators), _with_roles(rows, roles)
+    statistics = _statistics(indicators)
     summaries = materialize_all(*[statistic.over(entries) for statistic in statistics])
     for statistic, summary in zip(statistics, summaries, strict=True):
         entries = lookup(entries, summary, statistic.keys)
     flags = {indicator.name: F.coalesce(indicator.test, F.lit(False)) for indicator in indicators}
-    flagged = entries.withColumns(flags).select(*dict.fromkeys([*rows.columns, *flags]))
+    shown = map(quoted, dict.fromkeys([*rows.columns, *flags]))
+    flagged = entries.withColumns(flags).select(*shown)
     return flagged.withColumn("risk", risk)
 
 

@@ -1,14 +1,16 @@
 """Routing result rows to the people who check them, and turning them into review tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.errors import RoutingError
 from ledgerscope.functions.ids import entity_id
 from ledgerscope.functions.links import segment_after
+from ledgerscope.functions.text import quoted
+from ledgerscope.operators.accounts import with_engagement
 from ledgerscope.operators.entities import parse_links
 from ledgerscope.operators.runs import first_per_key, run_per_result
 from ledgerscope.scale.joins import join_back, join_on, lookup
@@ -17,6 +19,7 @@ from ledgerscope.schemas import OPEN, RESULT_ID
 # A result row has one task, whatever its status or assignee. A new result gets new tasks.
 TASK_KEY = ("analysis_id", RESULT_ID, "transaction_id", "row_id")
 DEFAULT_AUDIT_AREAS = ("Audit Area 1",)
+UNKNOWN_ENGAGEMENT = "unknown"
 
 # Outcomes of routing a row.
 ROUTED = "ROUTED"
@@ -31,15 +34,33 @@ def linked_runs(requests: DataFrame, runs: DataFrame) -> DataFrame:
     return lookup(links, run_per_result(runs), RESULT_ID)
 
 
-def first_requests(requests: DataFrame, runs: DataFrame, per: str) -> DataFrame:
-    """The lowest request per result or analysis, with the engagement that its link names."""
+def first_requests(
+    requests: DataFrame, runs: DataFrame, analyses: DataFrame, per: str
+) -> DataFrame:
+    """The lowest request per result or analysis, with the engagement of that analysis.
+
+    For an analysis that is not listed, the engagement is the one that the link names, if any.
+    """
     known = linked_runs(requests, runs).where(F.isnotnull("analysis_id"))
-    return first_per_key(known, [per], ["request_id"]).select(
+    linked = segment_after(F.col("analysis_url"), "engagement")
+    return with_engagement(first_per_key(known, [per], ["request_id"]), analyses).select(
         *dict.fromkeys([per, "analysis_id", "request_id"]),
-        segment_after(F.col("analysis_url"), "engagement").alias("engagement_id"),
+        F.coalesce("engagement_id", linked, F.lit(UNKNOWN_ENGAGEMENT)).alias("engagement_id"),
     )
 
 
+def team_rules(
+    analyses: DataFrame, engagements: DataFrame, people: Mapping[str, Column]
+) -> DataFrame:
+    """Rules that give each routing ``value`` to someone on each analysis's own engagement.
+
+    ``people`` maps a value to an expression over the engagement, such as its lead's id.
+    """
+    rules = F.create_map(*[part for value, user in people.items() for part in (F.lit(value), user)])
+    teams = lookup(analyses.select("analysis_id", "engagement_id"), engagements, "engagement_id")
+    return teams.select("analysis_id", F.explode(rules).alias("value", "assigned_id"))
+
+
 def requested_rows(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """Each result row with the ``request_id`` of every request whose link names its result."""
     named = parse_links(requests).select("request_id", RESULT_ID)
@@ -83,7 +104,7 @@ def route_rows(
     first_rules = first_per_key(assignees, ["request_id", "value"], ["position"]).select(
         "request_id", F.col("value").alias("_value"), "email", "outcome", "assigned_id"
     )
-    keyed = rows.withColumn("_value", F.col(column).cast("string"))
+    keyed = rows.withColumn("_value", F.col(quoted(column)).cast("string"))
     routed = lookup(keyed, first_rules, ["request_id", "_value"])
     routed = routed.drop("_value").fillna(NO_RULE, ["outcome"])
     if on_missing == "error":

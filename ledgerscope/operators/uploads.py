@@ -10,8 +10,8 @@ from ledgerscope.functions.money import or_zero
 from ledgerscope.functions.records import (
     csv_fields,
     csv_headers,
-    json_member,
-    json_object,
+    json_members,
+    json_number_text,
     json_value,
     parse_text,
 )
@@ -101,14 +101,18 @@ def parse_json_records(records: DataFrame, source_type: SourceType = LEDGER_FILE
     """
 
     def member(name: str) -> Column:
-        value = json_member(F.col("_object"), name)
+        value = F.col("_object")[name]
         return F.when(~F.is_variant_null(value), value)
 
-    members = records.withColumn("_object", json_object(F.col("record_text"))).withColumns(
-        {field.name: member(field.name) for field in source_type}
+    text, types = F.col("record_text"), {field.name: field.data_type for field in source_type}
+    members = records.withColumn("_object", json_members(text, list(types))).withColumns(
+        {name: member(name) for name in types}
     )
     fault = F.when(F.isnull("_object"), "MALFORMED")
-    typed = {field.name: json_value(F.col(field.name), field.data_type) for field in source_type}
+    typed = {
+        name: json_value(F.col(name), data_type, json_number_text(text, name))
+        for name, data_type in types.items()
+    }
     return _settle(members, records.columns, source_type, typed, fault)
 
 

@@ -53,18 +53,22 @@ def validate_source(ledger: DataFrame, analyses: DataFrame, chart: DataFrame) ->
     return by_source.select("analysis_id", "source_id", F.inline("findings"))
 
 
-def preflight(lines: DataFrame, analyses: DataFrame, chart: DataFrame) -> DataFrame:
-    """Decide which analyses may run, from distinct lines that carry their ``reject_reason``.
+def account_usage(lines: DataFrame) -> DataFrame:
+    """The ``accepted`` and ``rejected`` lines of each account, given their ``reject_reason``."""
+    return lines.groupBy(*ACCOUNT).agg(
+        F.count_if(F.isnull("reject_reason")).alias("accepted"),
+        F.count("reject_reason").alias("rejected"),
+    )
+
+
+def preflight(usage: DataFrame, analyses: DataFrame, chart: DataFrame) -> DataFrame:
+    """Decide which analyses may run, from the ``account_usage`` of their lines.
 
     One row per analysis. ``status`` is EMPTY without accepted lines, BLOCKED while an accepted
     line has an unverified account, and otherwise READY.
     """
-    accounts = lines.groupBy(*ACCOUNT).agg(
-        F.count_if(F.isnull("reject_reason")).alias("accepted"),
-        F.count("reject_reason").alias("rejected"),
-    )
     counts = (
-        map_accounts(accounts, analyses, chart)
+        map_accounts(usage, analyses, chart)
         .groupBy("analysis_id")
         .agg(
             F.sum("accepted").alias("accepted_lines"),

@@ -12,12 +12,19 @@ from ledgerscope.functions.money import total
 from ledgerscope.functions.text import byte_length
 from ledgerscope.operators.entities import parse_links
 from ledgerscope.operators.saved_queries import read_saved_filters, within_limits
-from ledgerscope.scale.joins import lookup
+from ledgerscope.scale.joins import lookup, pin
 from ledgerscope.scale.parallel import concurrently, materialize_all
 from ledgerscope.scale.scratch import materialize
 from ledgerscope.schemas import RESULT_ID
 from ledgerscope.sources.catalog import sql_extract
-from ledgerscope.sources.csv_files import new_export, read_csv, write_csv_files, write_csv_single
+from ledgerscope.sources.csv_files import (
+    current_export,
+    new_export,
+    read_csv,
+    write_csv_files,
+    write_csv_headers,
+    write_csv_single,
+)
 from ledgerscope.stores.workspace import Workspace
 
 UPLOAD_FILE_NAME = "upload.csv.gz"
@@ -93,8 +100,8 @@ def export_saved_queries(
     """Run each request's saved filter, and deliver its rows as a CSV folder of its own.
 
     Requests with the same fields are written together, as ``FIELDS/request_id=ID``. A request
-    without rows gets no folder, and the ``export_requests`` report says whether that is because it
-    was refused. Returns the rows as read back, with null in the fields that were not exported.
+    without rows gets just a header. A refused one gets nothing, and the ``export_requests`` report
+    says why. Returns the rows as read back, with null in the fields that were not exported.
     """
     spark, table = workspace.spark, [RESULT_ID, "logical_name"]
     optional = F.lit(list(_OPTIONAL_FIELDS))
@@ -109,26 +116,35 @@ def export_saved_queries(
         )
     )
     matching = lookup(result_rows, saved.where("valid_filter"), table, "inner", within_limits())
-    matching, _ = concurrently(
+    matching, outcomes = concurrently(
         spark,
         lambda: materialize(matching.select("fields", *_ROW_IDS, *_OPTIONAL_FIELDS)),
         lambda: workspace.report("export_requests", _request_outcomes(saved, result_rows)),
     )
-    # Three optional fields allow eight layouts at most.
-    layouts = [row.fields for row in saved.select("fields").distinct().collect()]
-    with new_export(spark, output_path) as folder:
-        parts = concurrently(spark, *[partial(_deliver, matching, one, folder) for one in layouts])
+    exported = lookup(saved, outcomes.where(F.col("outcome") == "EXPORTED"), "request_id", "semi")
+    unmatched = pin(exported.join(matching.select("request_id").distinct(), "request_id", "anti"))
     no_rows = matching.drop("fields").limit(0)
-    return reduce(DataFrame.union, [part.to(no_rows.schema) for part in parts], no_rows)
 
+    def layout_path(folder: str, fields: list[str]) -> str:
+        return f"{folder}/{'-'.join([*_ROW_IDS[1:], *fields])}"
+
+    def deliver(folder: str, fields: list[str]) -> None:
+        in_layout = F.col("fields") == F.lit(fields).cast("array<string>")
+        rows = matching.where(in_layout).select(*_ROW_IDS, *fields)
+        path = layout_path(folder, fields)
+        write_csv_files(rows, path, folder_per="request_id")
+        write_csv_headers(unmatched.where(in_layout).select("request_id"), rows.columns[1:], path)
 
-def _deliver(matching: DataFrame, fields: list[str], folder: str) -> DataFrame:
-    """Write the requests that export exactly these optional fields, and read them back."""
-    in_layout = F.col("fields") == F.lit(fields).cast("array<string>")
-    rows = matching.where(in_layout).select(*_ROW_IDS, *fields)
-    path = f"{folder}/{'-'.join(rows.drop('request_id').columns)}"
-    write_csv_files(rows, path, folder_per="request_id")
-    return read_csv(rows.sparkSession, path, rows.schema, keep_empty_text=True)
+    def read_back(fields: list[str]) -> DataFrame:
+        path = layout_path(current_export(spark, output_path), fields)
+        schema = no_rows.select(*_ROW_IDS, *fields).schema
+        return read_csv(spark, path, schema, keep_empty_text=True).to(no_rows.schema)
+
+    # Three optional fields allow eight layouts at most.
+    layouts = [row.fields for row in exported.select("fields").distinct().collect()]
+    with new_export(spark, output_path) as staged:
+        concurrently(spark, *[partial(deliver, staged, fields) for fields in layouts])
+    return reduce(DataFrame.union, map(read_back, layouts), no_rows)
 
 
 def _request_outcomes(saved: DataFrame, result_rows: DataFrame) -> DataFrame:

@@ -1,6 +1,11 @@
-"""Running general ledger analyses: the first run, reruns with new sources, and resumed runs."""
+"""Running general ledger analyses: the first run, reruns with new sources, and resumed runs.
+
+Indicators that are given to a job become the settings of the analyses that it is given. A job
+without any uses each analysis's stored settings, or else the standard ones.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,23 +13,27 @@ from pyspark.sql import functions as F
 from ledgerscope.functions.links import DEFAULT_BASE_URL, build_link
 from ledgerscope.operators.columns import GENERAL_LEDGER, map_columns
 from ledgerscope.operators.entities import attach_context, first_analyses
-from ledgerscope.operators.indicators import Indicator, columns_read, ledger_indicators
-from ledgerscope.operators.ledger import accepted_lines
+from ledgerscope.operators.indicators import Indicator, ledger_indicators
+from ledgerscope.operators.ledger import REJECT_REASONS
 from ledgerscope.operators.periods import bind_to_current_period
-from ledgerscope.operators.runs import newest_run
-from ledgerscope.operators.scoring import raised_flags, score_accepted_lines, score_transactions
-from ledgerscope.operators.validation import READY, preflight
-from ledgerscope.scale.joins import lookup, restrict
+from ledgerscope.operators.runs import latest_result, newest_run
+from ledgerscope.operators.scoring import (
+    columns_in_reach,
+    raised_flags,
+    score_accepted_lines,
+    score_transactions,
+)
+from ledgerscope.operators.settings import read_settings, write_settings
+from ledgerscope.operators.validation import READY, account_usage, preflight
+from ledgerscope.scale.joins import lookup, pin, restrict
 from ledgerscope.scale.parallel import concurrently
 from ledgerscope.scale.scratch import materialize
 from ledgerscope.schemas import COMPLETED, JOURNAL_LINES, JOURNAL_TRANSACTIONS, RESULT_ID
-from ledgerscope.stores.ledger import SOURCE, LedgerStore
+from ledgerscope.stores.ledger import SOURCE, LedgerStore, only_accepted, with_free_names
 from ledgerscope.stores.results import RUN_COLUMNS, ResultStore
+from ledgerscope.stores.table import StoredTable
 from ledgerscope.stores.workspace import Workspace
 
-# Ledger columns that stored results carry, beyond those that scoring needs.
-RESULT_DETAILS = ("source_id", "company_code")
-
 
 def first_analysis_run(
     workspace: Workspace,
@@ -40,18 +49,12 @@ def first_analysis_run(
     Returns one row per analysis with its status, its line counts and a link: to the result if it
     ran, and otherwise to the analysis list where the problem can be put right.
     """
-    ledgers = analyses.where(F.col("analysis_type") == "GENERAL_LEDGER")
+    ledgers = pin(analyses.where(F.col("analysis_type") == "GENERAL_LEDGER"))
     load_sources(workspace, ledger, ledgers)
     outcome = rerun_analysis(workspace, ledgers, chart, indicators)
-
-    def per_result(logical_name: str, figure: Column) -> DataFrame:
-        return ResultStore(workspace).rows_of(logical_name, outcome).groupBy(RESULT_ID).agg(figure)
-
-    transactions = per_result(JOURNAL_TRANSACTIONS, F.count("*").alias("transactions"))
-    risks = per_result(JOURNAL_LINES, F.sum("risk").alias("total_risk"))
-    summary = outcome.join(transactions, RESULT_ID, "left").join(risks, RESULT_ID, "left")
+    summary = outcome.join(result_totals(ResultStore(workspace), outcome), RESULT_ID, "left")
     link = F.coalesce(build_link("risk_overview", base_url), build_link("analysis_list", base_url))
-    return attach_context(summary, analyses, engagements).withColumn("link", link)
+    return attach_context(summary, ledgers, engagements).withColumn("link", link)
 
 
 def append_and_rerun_analysis(
@@ -61,16 +64,62 @@ def append_and_rerun_analysis(
     chart: DataFrame,
     indicators: Sequence[Indicator] | None = None,
     run_key: str | None = None,
+    replace_sources: bool = False,
 ) -> DataFrame:
-    """Add sources to each engagement's first analysis, and score its whole ledger again.
+    """Add lines to each engagement's first analysis, and score its whole ledger again.
 
-    Made for a schedule: a source that is delivered again replaces itself, earlier results stay
-    readable, and a retry under the same ``run_key`` makes no second result. Returns what
-    ``rerun_analysis`` does, for the analyses that received lines.
+    Made for a schedule: a line that is delivered again counts once, earlier results stay readable,
+    and a retry under the same ``run_key`` makes no second result. A source keeps its earlier lines
+    unless ``replace_sources`` is set. Returns what ``rerun_analysis`` does, for the analyses that
+    were sent lines.
     """
-    loaded = load_sources(workspace, sources, first_analyses(analyses))
-    touched = restrict(analyses, loaded.select("analysis_id").distinct(), "analysis_id")
-    return rerun_analysis(workspace, touched, chart, indicators, run_key)
+    touched = load_sources(workspace, sources, first_analyses(analyses), replace_sources)
+    return rerun_analysis(workspace, touched, chart, indicators, job_key("append", run_key))
+
+
+def store_settings(
+    workspace: Workspace,
+    analyses: DataFrame,
+    indicators: Sequence[Indicator],
+    ledger: DataFrame | None = None,
+) -> None:
+    """Keep indicators with their thresholds and weights for all later runs of the analyses.
+
+    They are checked against the columns of ``ledger``, by default the workspace's own.
+    """
+    lines = LedgerStore(workspace).accepted() if ledger is None else ledger
+    ResultStore(workspace).store_settings(analyses, write_settings(indicators, lines))
+
+
+def rerun_with_stored_settings(workspace: Workspace, ledger: DataFrame) -> DataFrame:
+    """Rescore each analysis that has settings but no result, or lines loaded since its latest.
+
+    Runs of these settings that had stopped are finished first. Returns the runs that this call
+    completed, each with the ``previous_result_id`` of its analysis.
+    """
+    results = ResultStore(workspace)
+    history = pin(results.runs())
+    previous = latest_result(history).select(
+        "analysis_id", F.col(RESULT_ID).alias("previous_result_id")
+    )
+    stopped = newest_run(history).where(F.isnotnull("settings"))
+    resumed = _finish(results, ledger, stopped, None)
+
+    covered = _covered_until().alias("covered")
+    latest = latest_result(history.unionByName(resumed)).select("analysis_id", covered)
+    loads = ledger.groupBy("analysis_id").agg(F.max("loaded_at").alias("loaded_through"))
+    outdated = pin(
+        results.settings()
+        .select("analysis_id")
+        .join(latest, "analysis_id", "left")
+        .join(loads, "analysis_id", "left")
+        .where(F.isnull("covered") | (F.col("loaded_through") > F.col("covered")))
+    )
+    runs = resumed
+    if not outdated.isEmpty():
+        lines = scoring_input(restrict(ledger, outdated, "analysis_id"))
+        runs = runs.unionByName(run_analyses(results, lines, outdated))
+    return pin(runs.join(previous, "analysis_id", "left"))
 
 
 def resume_stopped_runs(
@@ -78,52 +127,49 @@ def resume_stopped_runs(
 ) -> DataFrame:
     """Finish each ledger's newest run if it failed or stopped, and return those runs.
 
-    A run is redone under its own result id, without the lines that were loaded after it started.
-    Whatever it left behind is replaced, and other results are not rewritten.
+    A run is redone under its own result id and settings, without the lines that were loaded after
+    it started. ``indicators`` serve only for a run that recorded none. Whatever a run left behind
+    is replaced, and other results are not rewritten.
     """
-    stopped = newest_run(results.runs()).where(F.col("run_state") != COMPLETED)
-    with_lines = ledger.select("analysis_id").distinct()
-    stopped = materialize(stopped.join(with_lines, "analysis_id", "semi"))
-    if stopped.isEmpty():
-        return stopped
-    in_time = F.isnull("loaded_at") | (F.col("loaded_at") <= F.col("started_at"))
-    loaded = lookup(ledger, stopped, "analysis_id", "semi", in_time)
-    return _score_runs(results, scoring_input(loaded, indicators), stopped, indicators, redo=True)
+    return _finish(results, ledger, newest_run(results.runs()), indicators)
 
 
 def split_at_newest_load(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each ledger as it stood before its newest load, and the sources which that load brought.
+    """Each ledger as it stood before its newest load, and the lines which that load brought."""
+    newest = pin(ledger.groupBy("analysis_id").agg(F.max("loaded_at").alias("newest")))
+    is_new = F.col("loaded_at") == F.col("newest")
+    earlier = lookup(ledger, newest, "analysis_id", "semi", ~is_new)
+    return earlier, lookup(ledger, newest, "analysis_id", "semi", is_new)
 
-    A source that the newest load only continued is delivered whole, since it replaces itself.
-    """
-    sources = materialize(ledger.groupBy(*SOURCE).agg(F.max("loaded_at").alias("newest")))
-    newest = sources.groupBy("analysis_id").agg(F.max("newest").alias("newest"))
-    earlier = lookup(ledger, newest, "analysis_id", "semi", F.col("loaded_at") < F.col("newest"))
-    brought = lookup(sources, newest, ["analysis_id", "newest"], "semi")
-    return earlier, lookup(ledger, brought, SOURCE, "semi")
 
+def load_sources(
+    workspace: Workspace, ledger: DataFrame, analyses: DataFrame, replace_sources: bool = False
+) -> DataFrame:
+    """Map a ledger's columns by name, store its lines, and return the analyses that they are for.
 
-def load_sources(workspace: Workspace, ledger: DataFrame, analyses: DataFrame) -> DataFrame:
-    """Map a ledger's columns by name and store the lines of the given analyses.
-
-    Each source is bound to its analysis's current period. Sources of any other analysis are listed
-    in the ``skipped_sources`` report.
+    Each source is bound to its analysis's current period. Sources of any but the given analyses
+    are listed in the ``skipped_sources`` report instead.
     """
-    mapped = map_columns(ledger, GENERAL_LEDGER)
-    own = bind_to_current_period(lookup(mapped, analyses, "analysis_id", "semi"), analyses)
-    others = lookup(mapped, analyses, "analysis_id", "anti")
-    skipped = others.groupBy(*SOURCE).agg(F.count("*").alias("row_count"))
-    loaded, _ = concurrently(
+    analyses, mapped = pin(analyses), map_columns(ledger, GENERAL_LEDGER)
+    own = bind_to_current_period(restrict(mapped, analyses, "analysis_id"), analyses)
+
+    def list_sources() -> DataFrame:
+        sources = pin(mapped.groupBy(*SOURCE).agg(F.count("*").alias("row_count")))
+        workspace.report("skipped_sources", lookup(sources, analyses, "analysis_id", "anti"))
+        return sources
+
+    _, delivered = concurrently(
         workspace.spark,
-        lambda: LedgerStore(workspace).append_sources(own),
-        lambda: workspace.report("skipped_sources", skipped),
+        lambda: LedgerStore(workspace).add_lines(own, replace_sources=replace_sources),
+        list_sources,
     )
-    return loaded
+    return restrict(analyses, delivered, "analysis_id")
 
 
-def scoring_input(ledger: DataFrame, indicators: Sequence[Indicator] | None) -> DataFrame:
-    """A stored copy of a raw ledger's accepted lines, with the columns that a run needs."""
-    return materialize(accepted_lines(ledger, *RESULT_DETAILS, *columns_read(indicators)))
+def scoring_input(ledger: DataFrame) -> DataFrame:
+    """A stored copy of a raw ledger's distinct accepted lines, with all their columns."""
+    complete = with_free_names(ledger).dropna(subset=list(REJECT_REASONS.values()))
+    return materialize(complete.distinct())
 
 
 def rerun_analysis(
@@ -132,20 +178,27 @@ def rerun_analysis(
     chart: DataFrame,
     indicators: Sequence[Indicator] | None = None,
     run_key: str | None = None,
+    usage: DataFrame | None = None,
 ) -> DataFrame:
     """Validate all stored sources of the analyses, and give each that passes a new result.
 
     Returns the ``preflight`` report, which is also kept in the workspace. For an analysis that
-    ran, the status is COMPLETED and ``analysis_result_id`` names its result.
+    ran, the status is COMPLETED and ``analysis_result_id`` names its result. A caller that has
+    the ``account_usage`` of the stored lines can pass it, which saves a scan.
     """
-    ledger = LedgerStore(workspace)
-    lines = restrict(ledger.lines(), analyses, "analysis_id")
-    checked = workspace.report("preflight", preflight(lines, analyses, chart))
+    results, analyses = ResultStore(workspace), pin(analyses)
+    lines = LedgerStore(workspace).lines()
+    if indicators is not None:
+        store_settings(workspace, analyses, indicators, only_accepted(lines))
+    if usage is None:
+        usage = account_usage(restrict(lines, analyses, "analysis_id"))
+    checked = pin(preflight(usage, analyses, chart))
+    workspace.report("preflight", checked)
     ready = checked.where(F.col("status") == READY)
-    runs = run_analyses(ResultStore(workspace), ledger.accepted(), ready, indicators, run_key)
+    runs = run_analyses(results, only_accepted(lines), ready, run_key=job_key("rerun", run_key))
     outcome = lookup(checked, runs.select(*RUN_COLUMNS), "analysis_id")
     status = F.when(F.isnotnull(RESULT_ID), COMPLETED).otherwise(F.col("status"))
-    return materialize(outcome.withColumn("status", status))
+    return pin(outcome.withColumn("status", status))
 
 
 def run_analyses(
@@ -157,34 +210,94 @@ def run_analyses(
 ) -> DataFrame:
     """Score the analyses' accepted lines under new result ids, and return the completed runs.
 
-    ``run_key`` names the occasion, such as a schedule date or a stream batch. When it comes a
-    second time, the runs of the first attempt are reused, and finished if they had stopped.
+    ``run_key`` names a job and its occasion. An analysis that has run under it before keeps that
+    run, which is finished if it had stopped.
     """
+    analyses = pin(analyses)
+    if indicators is not None:
+        results.store_settings(analyses, write_settings(indicators, lines))
+    wanted = pin(results.with_settings(analyses, write_settings(ledger_indicators(), lines)))
+    for settings in _settings_in(wanted):
+        columns_in_reach(lines, read_settings(settings))
     if run_key is None or not results.has_begun(run_key):
-        return _score_runs(results, lines, results.begin(analyses, run_key), indicators, redo=False)
-    if not results.has_finished(run_key):
-        stopped = results.runs(run_key).where(F.col("run_state") != COMPLETED)
-        _score_runs(results, lines, stopped, indicators, redo=True)
-    return results.runs(run_key)
+        return _score_runs(results, lines, results.begin(wanted, run_key), redo=False)
 
+    runs = pin(restrict(results.runs(run_key), analyses, "analysis_id"))
+    others = pin(lookup(wanted, runs, "analysis_id", "anti"))
+    if not others.isEmpty():
+        runs = pin(runs.unionByName(results.begin(others, run_key)))
+    unfinished = runs.where(F.col("run_state") != COMPLETED)
+    if not unfinished.isEmpty():
+        _score_runs(results, lines, unfinished, redo=True)
+    return runs.withColumn("run_state", F.lit(COMPLETED))
 
-def _score_runs(
-    results: ResultStore,
-    lines: DataFrame,
-    runs: DataFrame,
-    indicators: Sequence[Indicator] | None,
-    redo: bool,
+
+def job_key(job: str, occasion: str | None) -> str | None:
+    """The run key of one job on an occasion, such as a date, that other jobs may name too."""
+    return None if occasion is None else f"{job}/{occasion}"
+
+
+def result_totals(results: ResultStore, runs: DataFrame) -> DataFrame:
+    """The number of ``transactions`` and the ``total_risk`` of the lines in each run's result."""
+    return (
+        results.rows_of(JOURNAL_TRANSACTIONS, runs)
+        .groupBy(RESULT_ID)
+        .agg(F.count("*").alias("transactions"), F.sum("total_risk").alias("total_risk"))
+    )
+
+
+def _finish(
+    results: ResultStore, ledger: DataFrame, runs: DataFrame, indicators: Sequence[Indicator] | None
 ) -> DataFrame:
+    stopped = pin(runs.where(F.col("run_state") != COMPLETED))
+    ledger = restrict(ledger, stopped, "analysis_id")
+    stopped = restrict(stopped, ledger.select("analysis_id").distinct(), "analysis_id")
+    if stopped.isEmpty():
+        return stopped
+    stopped = stopped.withColumnRenamed("settings", "recorded")
+    if indicators is None:
+        stopped = results.with_settings(stopped, write_settings(ledger_indicators(), ledger))
+    else:
+        stopped = stopped.withColumn("settings", F.lit(write_settings(indicators, ledger)))
+    settings = F.coalesce("recorded", "settings")
+    stopped = pin(stopped.withColumn("settings", settings).drop("recorded"))
+
+    bounds = stopped.select("analysis_id", _covered_until().alias("_until"))
+    in_time = F.isnull("loaded_at") | (F.col("loaded_at") <= F.col("_until"))
+    loaded = lookup(ledger, bounds, "analysis_id", "semi", in_time)
+    return _score_runs(results, scoring_input(loaded), stopped, redo=True)
+
+
+def _covered_until() -> Column:
+    """The moment up to which a run takes in loads, even those stamped by a clock that ran ahead."""
+    return F.greatest("started_at", "loaded_through")
+
+
+def _settings_in(runs: DataFrame) -> list[str]:
+    """The different settings of a table with one row per analysis."""
+    listed = runs.select("settings")
+    rows = (listed if runs.isLocal() else listed.distinct()).collect()
+    return sorted({row.settings for row in rows})
+
+
+def _score_runs(results: ResultStore, lines: DataFrame, runs: DataFrame, redo: bool) -> DataFrame:
     """Store the line and transaction results of runs, and only then mark them completed."""
 
-    def save(logical_name: str, rows: DataFrame) -> DataFrame:
-        table = results.table(logical_name)
+    def score(settings: str) -> DataFrame:
+        tests = read_settings(settings)
+        own = restrict(lines, runs.where(F.col("settings") == settings), "analysis_id")
+        scored = score_accepted_lines(own, tests).withColumn("indicators", raised_flags(tests))
+        return scored.drop("transaction_id", "amount", *[test.name for test in tests])
+
+    def save(table: StoredTable, rows: DataFrame) -> DataFrame:
         return table.upsert(rows, withdraw=runs) if redo else table.append(rows)
 
-    tests = ledger_indicators() if indicators is None else indicators
-    own = restrict(lines, runs, "analysis_id")
-    scored = score_accepted_lines(own, tests).withColumn("indicators", raised_flags(tests))
-    owned = lookup(scored, runs.select(*RUN_COLUMNS), "analysis_id", "inner")
-    stored = save(JOURNAL_LINES, owned)
-    save(JOURNAL_TRANSACTIONS, score_transactions(stored, by=RUN_COLUMNS))
+    parts = [score(settings) for settings in _settings_in(runs)]
+    if not parts:
+        return runs
+    owners = runs.select(*RUN_COLUMNS)
+    owned = lookup(reduce(DataFrame.unionByName, parts), owners, "analysis_id", "inner")
+    stored = save(results.table(JOURNAL_LINES, owned.schema), owned)
+    transactions = score_transactions(stored, RUN_COLUMNS, [F.sum("risk").alias("total_risk")])
+    save(results.table(JOURNAL_TRANSACTIONS), transactions)
     return results.complete(runs)

@@ -1,17 +1,27 @@
-"""Loading uploaded records: CSV files into a store of lines, and JSON corrections into a ledger."""
+"""Loading uploaded records, and merging them into the stored ledger that runs read."""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.operators.ledger import LINE, LINE_ID_FIRST
-from ledgerscope.operators.runs import first_per_key
+from ledgerscope.operators.periods import bind_to_current_period
 from ledgerscope.operators.uploads import OK, parse_csv_records, parse_json_records, records_in
+from ledgerscope.plans.ledger_runs import job_key, rerun_analysis
+from ledgerscope.scale.joins import lookup, pin, restrict
 from ledgerscope.scale.scratch import materialize
-from ledgerscope.schemas import TABLES
+from ledgerscope.stores.ledger import LedgerStore
 from ledgerscope.stores.table import StoredTable
 from ledgerscope.stores.uploads import LINEAGE, UploadStore
 from ledgerscope.stores.workspace import Workspace
 
+FORMATS = ("csv", "jsonl")
+
+_UNMERGED = """
+    record_id bigint, source_id string, analysis_id string, file_name string,
+    sent_at timestamp_ntz, status string, header_line string, record_text string"""
+
 
 def ingest_csv_uploads(workspace: Workspace, uploads: DataFrame) -> DataFrame:
     """Parse and store uploaded CSV sources, and return each record with its status.
@@ -22,38 +32,73 @@ def ingest_csv_uploads(workspace: Workspace, uploads: DataFrame) -> DataFrame:
     return UploadStore(workspace, "csv").replace_sources(parse_csv_records(records))
 
 
-def corrected_ledger(workspace: Workspace) -> StoredTable:
-    """The ledger that uploads are merged into. A changed line names the record that changed it."""
-    schema = f"{TABLES['journal_lines']}, sent_at timestamp_ntz, record_id bigint, action string"
-    return workspace.table("corrected_ledger", LINE, schema)
-
+def merge_uploads_into_ledger(
+    workspace: Workspace, uploads: DataFrame, formats: Sequence[str] = ("jsonl",)
+) -> DataFrame:
+    """Insert new lines and replace corrected ones from the uploads in the given file formats.
 
-def merge_uploads_into_ledger(workspace: Workspace, uploads: DataFrame) -> DataFrame:
-    """Insert new lines and replace corrected ones from uploaded JSON Lines.
-
-    The change that was sent last wins, even over one that is merged later, so neither order nor
-    repetition matters. Only changed lines are written. Invalid records, and those that name no
-    analysis, go to the ``unmerged_records`` report.
+    The change that was sent last wins, and only changed lines are written. Invalid records, and
+    those that name no analysis, are kept in ``unmerged_records``.
 
     Returns the merged ledger, where ``action`` says what the last change did to each line:
     INSERTED, UPDATED, or KEPT if there was none.
     """
-    table = corrected_ledger(workspace)
-    records = records_in(uploads, "jsonl").select(*LINEAGE, "record_text").distinct()
-    unassigned = (F.col("status") == OK) & F.isnull("analysis_id")
-    status = F.when(unassigned, "NO_ANALYSIS").otherwise(F.col("status"))
-    parsed = materialize(parse_json_records(records).withColumn("status", status))
-    unmerged = parsed.where(F.col("status") != OK).select(*LINEAGE, "status", "record_text")
-    workspace.report("unmerged_records", unmerged)
-
-    valid = parsed.where(F.col("status") == OK).drop("record_text")
-    changes = first_per_key(valid, LINE_ID_FIRST, [F.desc("sent_at"), F.desc("record_id")])
-    sent = F.struct("sent_at", "record_id")
-    met = table.matching(valid, LINE)
-    applied = (
-        changes.join(met.select(*LINE, sent.alias("stored")), LINE_ID_FIRST, "left")
-        .where(F.isnull("stored.sent_at") | (sent > F.col("stored")))
-        .withColumn("action", F.when(F.isnull("stored"), "INSERTED").otherwise("UPDATED"))
+    ledger = LedgerStore(workspace)
+    ledger.apply_changes(set_aside_invalid(workspace, parse_uploads(uploads, formats)))
+    return ledger.lines().fillna("KEPT", ["action"])
+
+
+def upload_and_rerun_analysis(
+    workspace: Workspace,
+    uploads: DataFrame | None,
+    analyses: DataFrame,
+    chart: DataFrame,
+    run_key: str | None = None,
+) -> DataFrame:
+    """Merge CSV and JSON Lines uploads into their analyses' ledgers, and score those again.
+
+    Without ``uploads``, it merges the records that the loading jobs have stored in the workspace.
+    Each analysis keeps its settings, and a blocked one its earlier result. Returns what
+    ``rerun_analysis`` does. Analyses that are not known go to the ``unknown_analyses`` report.
+    """
+    if uploads is None:
+        stored = reduce(DataFrame.union, [UploadStore(workspace, name).lines() for name in FORMATS])
+        parsed = stored.withColumn("status", F.lit(OK))
+    else:
+        parsed = parse_uploads(uploads)
+    changes = set_aside_invalid(workspace, parsed)
+    LedgerStore(workspace).apply_changes(bind_to_current_period(changes, analyses))
+    touched = pin(changes.groupBy("analysis_id").agg(F.count("*").alias("records")))
+    workspace.report("unknown_analyses", lookup(touched, analyses, "analysis_id", "anti"))
+    known = restrict(analyses, touched, "analysis_id")
+    return rerun_analysis(workspace, known, chart, run_key=job_key("upload", run_key))
+
+
+def parse_uploads(uploads: DataFrame, formats: Sequence[str] = FORMATS) -> DataFrame:
+    """A stored copy of the distinct records in these formats, with status and typed fields."""
+    parsers = {"csv": parse_csv_records, "jsonl": lambda rows: parse_json_records(rows.distinct())}
+    columns = [*LINEAGE, "header_line", "record_text"]
+    parts = [parsers[name](records_in(uploads, name).select(*columns)) for name in formats]
+    unknown = uploads.where(~F.col("file_format").isin(*FORMATS)).select(*columns).distinct()
+    parsed = reduce(DataFrame.unionByName, parts).unionByName(
+        unknown.withColumn("status", F.lit("UNKNOWN_FORMAT")), allowMissingColumns=True
     )
-    table.upsert(applied.withColumn("loaded_at", F.col("sent_at")))
-    return table.read().fillna("KEPT", ["action"])
+    return materialize(parsed)
+
+
+def set_aside_invalid(
+    workspace: Workspace, parsed: DataFrame, unassigned: str = "NO_ANALYSIS"
+) -> DataFrame:
+    """Return the valid records that name an analysis, and keep the others with the reason."""
+    lacks_analysis = (F.col("status") == OK) & F.isnull("analysis_id")
+    status = F.when(lacks_analysis, unassigned).otherwise(F.col("status"))
+    parsed = parsed.withColumn("status", status)
+    unmerged = unmerged_records(workspace)
+    faulty = unmerged.conform(parsed.where(F.col("status") != OK))
+    unmerged.append(unmerged.unseen(faulty, "record_id"))
+    return parsed.where(F.col("status") == OK).drop("header_line", "record_text")
+
+
+def unmerged_records(workspace: Workspace) -> StoredTable:
+    """The uploaded records that could not go into a ledger, with their raw text and the reason."""
+    return workspace.table("unmerged_records", schema=_UNMERGED)

@@ -28,6 +28,7 @@ from ledgerscope.stores.results import RUN_COLUMNS, ResultStore
 from ledgerscope.stores.workspace import Workspace
 
 _VENDOR_FIELDS = [field.name for field in VENDOR_SUBLEDGER]
+_TRANSACTION_FIELDS = [RESULT_ID, "rowid", "txid", "risk", "effective_date", "company_code"]
 
 
 def vendor_subledger_to_results_table(
@@ -42,18 +43,25 @@ def vendor_subledger_to_results_table(
     """Score a vendor subledger table and publish the entries at or above a risk floor.
 
     Only an analysis that is its engagement's only one, with exactly one source type, is scored.
-    Other setups go to the ``refused_setups`` report. The input is handed over as CSV, which stays
-    in the workspace as the record of what was scored.
+    Other setups go to the ``refused_setups`` report. An entry with a value that does not fit its
+    type goes to the ``unreadable_entries`` report as it was given, and is not scored. The others
+    are handed over as CSV, which stays in the workspace as the record of what was scored.
     """
     spark = workspace.spark
     refused = one_analysis_violations(analyses, analyses)
     refused = refused.unionByName(one_source_type_violations(analyses))
-    handed_over, _ = concurrently(
+    given = scan_table(spark, input_table).withColumn("as_given", F.to_json(F.struct("*")))
+    typed = map_columns(given, VENDOR_SUBLEDGER)
+    readable = typed.where(F.isnull("unreadable_fields")).drop("unreadable_fields", "as_given")
+    unreadable = typed.where(F.isnotnull("unreadable_fields"))
+    unreadable = unreadable.select("entry_id", "analysis_id", "unreadable_fields", "as_given")
+    handed_over, *_ = concurrently(
         spark,
-        lambda: write_csv(scan_table(spark, input_table), workspace.path("inbox/vendor_entries")),
+        lambda: write_csv(readable, workspace.path("inbox/vendor_entries")),
         lambda: workspace.report("refused_setups", refused),
+        lambda: workspace.report("unreadable_entries", unreadable),
     )
-    mapped = map_columns(read_csv(spark, handed_over, infer_types=False), VENDOR_SUBLEDGER)
+    mapped = read_csv(spark, handed_over, readable.schema)
     allowed = sole_analyses(analyses).where(F.size("source_types") == 1)
     entries = lookup(mapped, allowed, "analysis_id", "semi")
     needed = dict.fromkeys([*_VENDOR_FIELDS, *columns_read(indicators)])
@@ -98,7 +106,7 @@ def high_risk_transactions_to_table(
     linked = build_links(attach_context(latest, analyses, engagements, "inner"), "result", base_url)
     chosen = materialize(linked.select(RESULT_ID, "label", "link"))
     transactions = result_table(result_rows, JOURNAL_TRANSACTIONS)
-    transactions = restrict(transactions, chosen, RESULT_ID)
+    transactions = restrict(transactions, chosen, RESULT_ID).select(*_TRANSACTION_FIELDS)
     lacking = chosen.join(transactions.select(RESULT_ID).distinct(), RESULT_ID, "anti")
     exported, _ = concurrently(
         workspace.spark,

@@ -1,26 +1,32 @@
 """Each job run once on a dataset folder, with its usual settings and a temporary workspace."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.accounts import unverified_accounts
-from ledgerscope.operators.ledger import LINE
+from ledgerscope.operators.columns import GENERAL_LEDGER, map_columns
+from ledgerscope.operators.indicators import large_amount, unbalanced, weekend
+from ledgerscope.operators.ledger import LINE, LINE_ID_FIRST
 from ledgerscope.operators.queries import LEDGER_AND_CHART, REVIEW_QUERY, TRANSACTION_BOUND
 from ledgerscope.plans import (
     exports,
     ledger_runs,
     loading,
+    onboarding,
     publishing,
     risky_transactions,
     setup,
     task_assignment,
 )
-from ledgerscope.scale.joins import restrict
+from ledgerscope.scale.joins import lookup, restrict
 from ledgerscope.scale.scratch import scratch_path
 from ledgerscope.schemas import JOURNAL_LINES, RESULT_ID
 from ledgerscope.sources.catalog import register_table, temporary_schema
 from ledgerscope.sources.csv_files import write_csv
 from ledgerscope.sources.dataset import read_table, read_tables
+from ledgerscope.stores.ledger import LedgerStore
 from ledgerscope.stores.results import ResultStore
 from ledgerscope.stores.tasks import TaskStore
 from ledgerscope.stores.uploads import LINE_FIELDS
@@ -60,9 +66,9 @@ def rerun_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger, analyses, chart = read_tables(spark, data_dir, *LEDGER_AND_CHART)
     blocking = unverified_accounts(ledger, analyses, chart).select("analysis_id").distinct()
     blocked = restrict(analyses, blocking, "analysis_id")
-    lines = ledger_runs.load_sources(workspace, ledger, blocked)
+    ledger_runs.load_sources(workspace, ledger, blocked)
     mappings = setup.mapping_table(workspace).start_as(chart)
-    verified = setup.verify_account_mappings(mappings, lines, analyses)
+    verified = setup.verify_account_mappings(mappings, LedgerStore(workspace).lines(), analyses)
     return ledger_runs.rerun_analysis(workspace, blocked, verified).drop("run_seq")
 
 
@@ -81,6 +87,69 @@ def append_and_rerun_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.select(*LINE, "source_id", "previous_risk", "risk")
 
 
+def upload_and_rerun_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's risk before and after the uploads are merged into its ledger."""
+    workspace = Workspace.temporary(spark)
+    ledger, analyses, chart = read_tables(spark, data_dir, *LEDGER_AND_CHART)
+    loaded = ledger_runs.load_sources(workspace, ledger, analyses)
+    before = ledger_runs.rerun_analysis(workspace, loaded, chart)
+    uploads = read_table(spark, data_dir, "upload_records")
+    after = loading.upload_and_rerun_analysis(workspace, uploads, analyses, chart)
+
+    results = ResultStore(workspace)
+    previous = results.rows_of(JOURNAL_LINES, before).withColumnRenamed("risk", "previous_risk")
+    changed = LedgerStore(workspace).lines().select(*LINE, "action").dropna()
+    return (
+        results.rows_of(JOURNAL_LINES, after)
+        .join(previous.select(*LINE, "previous_risk"), LINE_ID_FIRST, "left")
+        .join(changed, LINE_ID_FIRST, "left")
+        .fillna("KEPT", ["action"])
+        .select(*LINE, "action", "source_id", "txid", "previous_risk", "risk")
+    )
+
+
+def rerun_with_stored_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line risks of the outdated ledgers, each rescored by the settings kept with it."""
+    workspace = Workspace.temporary(spark)
+    ledger, analyses, history = read_tables(
+        spark, data_dir, "journal_lines", "analyses", "analysis_runs"
+    )
+    results = ResultStore(workspace).start_as(history)
+    ledgers = analyses.where(F.col("analysis_type") == "GENERAL_LEDGER")
+    in_dollars = F.col("currency_code").eqNullSafe("USD")
+    for chosen, indicators in (
+        (in_dollars, [large_amount(5, times_mean=3), unbalanced(3), weekend(1)]),
+        (~in_dollars, [large_amount(2, times_mean=2), unbalanced(4), weekend(1)]),
+    ):
+        ledger_runs.store_settings(workspace, ledgers.where(chosen), indicators, ledger)
+
+    runs = ledger_runs.rerun_with_stored_settings(workspace, ledger)
+    lines = results.rows_of(JOURNAL_LINES, runs)
+    lines = lookup(lines, runs.select(RESULT_ID, "previous_result_id"), RESULT_ID)
+    return lines.select(*LINE, "previous_result_id", "risk")
+
+
+def set_up_and_run_new_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analyses of 2021 that are made and scored for the uploads that had none."""
+    new = setup.NewAnalysis(periods=[(date(2021, 1, 1), date(2021, 12, 31))])
+    tables = read_tables(spark, data_dir, "upload_records", "engagements", "analyses")
+    return onboarding.set_up_and_run_new_analyses(Workspace.temporary(spark), *tables, new).select(
+        "organization_name",
+        "engagement_name",
+        "engagement_created",
+        "analysis_id",
+        "analysis_name",
+        "currency_code",
+        "period_start",
+        "period_end",
+        "line_count",
+        "rejected_records",
+        "outside_period",
+        "total_risk",
+        RESULT_ID,
+    )
+
+
 def resume_stopped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line results of the stopped runs, after finishing them."""
     ledger, *history = read_tables(spark, data_dir, "journal_lines", "analysis_runs", "result_rows")
@@ -131,7 +200,7 @@ def merge_uploads_into_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.temporary(spark)
     ledger, uploads = read_tables(spark, data_dir, "journal_lines", "upload_records")
     values = ["source_id", *[name for name in LINE_FIELDS if name not in LINE]]
-    loading.corrected_ledger(workspace).start_as(ledger.distinct())
+    LedgerStore(workspace).add_lines(map_columns(ledger, GENERAL_LEDGER))
     return loading.merge_uploads_into_ledger(workspace, uploads).select(*LINE, "action", *values)
 
 
@@ -208,7 +277,7 @@ def assign_review_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_then_assign_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tasks opened on freshly scored ledgers, with their risk and assignee."""
-    names = ("journal_lines", "review_requests", "analysis_runs", "reviewers")
+    names = ("journal_lines", "review_requests", "analysis_runs", "analyses", "reviewers")
     tasks = task_assignment.score_then_assign_tasks(
         Workspace.temporary(spark),
         *read_tables(spark, data_dir, *names),

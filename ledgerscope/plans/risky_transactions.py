@@ -3,28 +3,30 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.functions.dates import utc_now
-from ledgerscope.functions.ids import entity_id
 from ledgerscope.functions.risk import HIGH_RISK
 from ledgerscope.operators.columns import GENERAL_LEDGER
 from ledgerscope.operators.entities import ENGAGEMENT_NAMES
 from ledgerscope.operators.indicators import Indicator
 from ledgerscope.operators.periods import bind_to_current_period
 from ledgerscope.operators.runs import describe_columns, describe_tables, stack_tables
+from ledgerscope.operators.validation import account_usage
 from ledgerscope.plans.ledger_runs import rerun_analysis
 from ledgerscope.plans.setup import (
+    NewAnalysis,
     engagement_table,
+    ensure_analyses,
     ensure_engagements,
+    known_analyses,
     mapping_table,
     verify_account_mappings,
 )
-from ledgerscope.scale.joins import lookup
+from ledgerscope.scale.joins import lookup, pin, restrict
 from ledgerscope.scale.parallel import concurrently
 from ledgerscope.scale.scratch import materialize
-from ledgerscope.schemas import COMPLETED, JOURNAL_TRANSACTIONS
+from ledgerscope.schemas import COMPLETED, JOURNAL_TRANSACTIONS, RESULT_ID
 from ledgerscope.sources.csv_files import export_table, ingest_source
 from ledgerscope.stores.ledger import SOURCE, LedgerStore
 from ledgerscope.stores.results import LEDGER_TABLES, ResultStore
@@ -53,63 +55,70 @@ def ledger_to_risky_transactions(
     organization_name: str = DEFAULT_ORGANIZATION,
     engagement_name: str = DEFAULT_ENGAGEMENT,
     indicators: Sequence[Indicator] | None = None,
+    new: NewAnalysis = NewAnalysis(),
+    source_id: str | None = None,
 ) -> DataFrame:
     """Load, map, validate and score ledger files, and export the transactions at the risk floor.
 
-    The files may cover many analyses. Lines that name none, as in one client's plain ledger file,
-    form an analysis of their own under the named organization and engagement, which are created
-    if need be. Chart rows that name no engagement apply to that one.
+    The files may cover many analyses, and add to what those have already. Lines that name none, as
+    in one client's plain ledger file, form the analysis ``new`` under the named organization and
+    engagement, which are all created if need be. Chart rows that name no engagement apply to that
+    one. Lines that name no source belong to ``source_id``, or else to the path of their file.
 
     Suggested account mappings are accepted in bulk, so only an account that matches no chart code
     blocks its analysis. Rejected lines stay in the ledger store, and the workspace gets the
     reports ``blocked_analyses``, ``result_tables`` and ``result_columns``. Returns the export as
     read back.
     """
-    spark = workspace.spark
+    spark, ledger = workspace.spark, LedgerStore(workspace)
     names = F.lit(organization_name), F.lit(engagement_name)
     named = spark.range(1, numPartitions=1).select(*names).toDF(*ENGAGEMENT_NAMES)
-    own_id = entity_id("analysis", *names)
-    own = named.select(own_id.alias("analysis_id"), utc_now().alias("created_at"))
-    analyses = analyses.unionByName(own, allowMissingColumns=True)
-
-    lines, engagement_id = concurrently(
+    known = pin(known_analyses(workspace, analyses))
+    own = pin(new.under(named.withColumn("engagement_id", F.lit(None).cast("string"))))
+    own_id = own.first().analysis_id
+    is_own = F.col("analysis_id") == own_id
+    unmade = own.where(F.lit(known.where(is_own).isEmpty()))
+    analyses = known.unionByName(unmade, allowMissingColumns=True)
+
+    lines = _read(spark, ledger_path, own_id, source_id)
+    _, delivered, engagement_id = concurrently(
         spark,
-        lambda: _load(workspace, ledger_path, analyses, own_id),
+        lambda: ledger.add_lines(bind_to_current_period(lines, analyses)),
+        lambda: pin(lines.select("analysis_id").distinct()),
         lambda: _set_up(workspace, named, engagements, chart),
     )
-    analyses = analyses.fillna(engagement_id, ["engagement_id"])
-    verified, sizes = concurrently(
-        spark,
-        lambda: verify_account_mappings(mapping_table(workspace), lines, analyses),
-        lambda: materialize(lines.groupBy("analysis_id").agg(F.count("*").alias("line_count"))),
-    )
-    delivered = lookup(analyses, sizes, "analysis_id", "semi")
-    outcome = rerun_analysis(workspace, delivered, verified, indicators)
+    if not delivered.where(is_own).isEmpty():
+        known = ensure_analyses(workspace, known, own.fillna(engagement_id, ["engagement_id"]))
+    usage = materialize(account_usage(restrict(ledger.lines(), delivered, "analysis_id")))
+    verified = verify_account_mappings(mapping_table(workspace), usage, known)
+    runnable = restrict(known, delivered, "analysis_id")
+    outcome = rerun_analysis(workspace, runnable, verified, indicators, usage=usage)
 
     results = ResultStore(workspace)
     tables = {name: results.rows_of(name, outcome) for name in LEDGER_TABLES}
-    table_list = describe_tables({"LEDGER": stack_tables(tables)}, results.runs())
+    runs = outcome.where(F.isnotnull(RESULT_ID)).withColumnRenamed("status", "run_state")
+    table_list = describe_tables({"LEDGER": stack_tables(tables)}, runs)
     column_list = stack_tables({name: describe_columns(rows) for name, rows in tables.items()})
     risky = {"risk": {"$gte": risk_floor}}
     exported, *_ = concurrently(
         spark,
         lambda: export_table(tables[JOURNAL_TRANSACTIONS], output_path, risky, EXPORT_FIELDS),
-        lambda: workspace.report("blocked_analyses", _blocked(sizes, outcome)),
+        lambda: workspace.report("blocked_analyses", _blocked(usage, outcome)),
         lambda: workspace.report("result_tables", table_list),
         lambda: workspace.report("result_columns", column_list),
     )
     return exported
 
 
-def _load(workspace: Workspace, path: str, analyses: DataFrame, default_id: Column) -> DataFrame:
-    """Store the files' lines. A line that names no source belongs to that of its file."""
-    lines = ingest_source(workspace.spark, path, _DELIVERED_LEDGER).withColumns(
+def _read(spark: SparkSession, path: str, analysis_id: str, source_id: str | None) -> DataFrame:
+    """A stored copy of the files' lines, so that the text is parsed only once."""
+    lines = ingest_source(spark, path, _DELIVERED_LEDGER).withColumns(
         {
-            "analysis_id": F.coalesce("analysis_id", default_id),
-            "source_id": F.coalesce("source_id", "file_name"),
+            "analysis_id": F.coalesce("analysis_id", F.lit(analysis_id)),
+            "source_id": F.coalesce("source_id", F.lit(source_id), "file_path"),
         }
     )
-    return LedgerStore(workspace).append_sources(bind_to_current_period(lines, analyses))
+    return materialize(lines.drop("file_name", "file_path"))
 
 
 def _set_up(
@@ -123,8 +132,10 @@ def _set_up(
     return engagement_id
 
 
-def _blocked(sizes: DataFrame, outcome: DataFrame) -> DataFrame:
+def _blocked(usage: DataFrame, outcome: DataFrame) -> DataFrame:
     """The delivered analyses that did not run, with the reason."""
+    line_count = F.sum(F.col("accepted") + F.col("rejected")).alias("line_count")
+    sizes = usage.groupBy("analysis_id").agg(line_count)
     return (
         lookup(sizes, outcome, "analysis_id")
         .withColumn("reason", F.coalesce("status", F.lit("UNKNOWN_ANALYSIS")))

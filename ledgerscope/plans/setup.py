@@ -1,8 +1,14 @@
 """Getting engagements ready to run: registering them, verifying accounts, checking sources."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscope.functions.dates import utc_now
+from ledgerscope.functions.ids import entity_id
 from ledgerscope.operators.accounts import (
     CHART_KEY,
     suggest_accounts,
@@ -11,7 +17,7 @@ from ledgerscope.operators.accounts import (
 )
 from ledgerscope.operators.entities import ENGAGEMENT_NAMES, resolve_engagements
 from ledgerscope.operators.validation import validate_source
-from ledgerscope.scale.joins import lookup
+from ledgerscope.scale.joins import lookup, pin
 from ledgerscope.scale.scratch import materialize
 from ledgerscope.schemas import TABLES
 from ledgerscope.stores.table import StoredTable
@@ -20,6 +26,70 @@ from ledgerscope.stores.workspace import Workspace
 NO_LEAD = "unassigned"
 
 
+@dataclass(frozen=True)
+class NewAnalysis:
+    """The name, currency and periods of a general ledger analysis that has yet to be made.
+
+    A period is its first and last day, and the first period is the current one. Without any, the
+    analysis has the calendar year in which it is made.
+    """
+
+    name: str = "General Ledger Analysis"
+    currency_code: str = "USD"
+    periods: Sequence[tuple[date, date]] = ()
+
+    def __post_init__(self):
+        if any(start > end for start, end in self.periods):
+            raise ValueError("A period cannot end before it starts")
+
+    def id_under(self, organization_name: Column, engagement_name: Column) -> Column:
+        """The id of this analysis in the named engagement, which is the same on every run."""
+        return entity_id("analysis", organization_name, engagement_name, F.lit(self.name))
+
+    def under(self, engagements: DataFrame) -> DataFrame:
+        """This analysis in each of the engagements, as rows of the analyses table."""
+        own_id = self.id_under(*map(F.col, ENGAGEMENT_NAMES))
+        periods = [
+            F.struct(entity_id("period", own_id, F.lit(number)), F.lit(start), F.lit(end))
+            for number, (start, end) in enumerate(self.periods)
+        ]
+        period_list = "array<struct<period_id:string, start_date:date, end_date:date>>"
+        return engagements.select(
+            own_id.alias("analysis_id"),
+            "engagement_id",
+            F.lit(self.name).alias("analysis_name"),
+            F.lit("GENERAL_LEDGER").alias("analysis_type"),
+            F.array(F.lit("JOURNAL")).alias("source_types"),
+            F.lit(self.currency_code).alias("currency_code"),
+            F.array(*periods).cast(period_list).alias("periods"),
+            utc_now().alias("created_at"),
+        )
+
+
+def analysis_table(workspace: Workspace) -> StoredTable:
+    """The analyses that jobs have made in the workspace."""
+    return workspace.table("analyses", schema=TABLES["analyses"])
+
+
+def known_analyses(workspace: Workspace, analyses: DataFrame) -> DataFrame:
+    """The given analyses together with those that were made in the workspace."""
+    made = analysis_table(workspace)
+    if not made.exists():
+        return analyses
+    others = lookup(made.read(), analyses, "analysis_id", "anti")
+    return analyses.unionByName(others, allowMissingColumns=True)
+
+
+def ensure_analyses(workspace: Workspace, analyses: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Store the wanted analyses that are not known yet, and return all known ones."""
+    known = pin(known_analyses(workspace, analyses))
+    missing = pin(lookup(wanted, known, "analysis_id", "anti"))
+    if missing.isEmpty():
+        return known
+    analysis_table(workspace).append(missing)
+    return pin(known.unionByName(missing, allowMissingColumns=True))
+
+
 def engagement_table(workspace: Workspace) -> StoredTable:
     """The workspace's organizations and engagements."""
     return workspace.table("engagements", schema=TABLES["engagements"])
@@ -30,6 +100,12 @@ def mapping_table(workspace: Workspace) -> StoredTable:
     return workspace.table("account_mappings", CHART_KEY, TABLES["account_chart"])
 
 
+def known_mappings(workspace: Workspace, chart: DataFrame) -> DataFrame:
+    """The mappings that were verified in the workspace, and the given chart for other accounts."""
+    verified = mapping_table(workspace).read().where("verified")
+    return verified.unionByName(lookup(chart, verified, CHART_KEY, "anti"))
+
+
 def ensure_engagements(
     table: StoredTable, wanted: DataFrame, lead_id: str = NO_LEAD
 ) -> DataFrame:
@@ -39,7 +115,7 @@ def ensure_engagements(
     whether this call created it.
     """
     proposed = wanted.select(*ENGAGEMENT_NAMES, F.lit(lead_id).alias("engagement_lead_id"))
-    resolved = materialize(resolve_engagements(table.read(), proposed))
+    resolved = pin(resolve_engagements(pin(table.read()), proposed))
     table.append(resolved.where("engagement_created"))
     return resolved
 

@@ -7,9 +7,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerscope.errors import RoutingError
 from ledgerscope.functions.risk import MEDIUM_RISK
+from ledgerscope.functions.text import quoted
 from ledgerscope.operators.accounts import with_engagement
-from ledgerscope.operators.filters import filter_query
+from ledgerscope.operators.filters import filter_query, select_fields
 from ledgerscope.operators.indicators import Indicator
 from ledgerscope.operators.runs import first_per_key, result_table
 from ledgerscope.operators.tasks import (
@@ -24,8 +26,8 @@ from ledgerscope.operators.tasks import (
     route_rows,
     routing_rules,
 )
-from ledgerscope.plans.ledger_runs import run_analyses, scoring_input
-from ledgerscope.scale.joins import lookup, restrict
+from ledgerscope.plans.ledger_runs import job_key, run_analyses, scoring_input
+from ledgerscope.scale.joins import lookup, pin, restrict
 from ledgerscope.scale.parallel import concurrently, materialize_all
 from ledgerscope.scale.scratch import materialize
 from ledgerscope.schemas import JOURNAL_LINES, RESULT_ID
@@ -76,9 +78,10 @@ def assign_review_tasks(
     task, whose status and assignee stand.
     """
     column = settings.routing_column
-    targets, assignees = materialize_all(
-        with_engagement(linked_runs(requests, runs), analyses),
-        resolve_assignees(routing_rules(requests), users),
+    targets, assignees = concurrently(
+        workspace.spark,
+        lambda: pin(with_engagement(linked_runs(requests, runs), analyses)),
+        lambda: pin(resolve_assignees(routing_rules(requests), users)),
     )
     selected = export_table(
         restrict(result_table(result_rows, settings.logical_name), targets, RESULT_ID),
@@ -93,10 +96,10 @@ def assign_review_tasks(
     winners = first_per_key(accepted, [RESULT_ID], ["request_id"])
     routed = route_rows(lookup(selected, winners, RESULT_ID, "inner"), column, assignees, "keep")
     store = TaskStore(workspace)
-    stored = lookup(store.tasks(), targets, RESULT_ID, "semi")
+    stored = restrict(store.tasks(), targets, RESULT_ID)
     earlier = first_per_key(stored, TASK_KEY, ["task_id"])
     tasks = materialize(_yield_to(build_tasks(routed, settings.audit_areas), earlier))
-    store.save_tasks(tasks.where(F.isnull("existing_task_id")))
+    store.add(tasks.where(F.isnull("existing_task_id")))
     return tasks
 
 
@@ -105,6 +108,7 @@ def score_then_assign_tasks(
     ledger: DataFrame,
     requests: DataFrame,
     runs: DataFrame,
+    analyses: DataFrame,
     users: DataFrame,
     run_key: str,
     settings: TaskSettings = RISKY_LINES,
@@ -118,20 +122,21 @@ def score_then_assign_tasks(
     and repeats no task. Returns the tasks of this occasion with their risk.
     """
     chosen, assignees = materialize_all(
-        first_requests(requests, runs, per="analysis_id"),
+        first_requests(requests, runs, analyses, per="analysis_id"),
         resolve_assignees(routing_rules(requests), users),
     )
-    results = ResultStore(workspace)
-    if not results.has_finished(run_key):
-        lines = scoring_input(restrict(ledger, chosen, "analysis_id"), indicators)
-        run_analyses(results, lines, chosen, indicators, run_key)
-
-    rows = results.rows_of(settings.logical_name, results.runs(run_key))
-    selected = lookup(filter_query(rows, settings.query), chosen, "analysis_id", "inner")
-    routed = route_rows(selected, settings.routing_column, assignees, "keep")
+    results, run_key = ResultStore(workspace), job_key("score_then_assign", run_key)
+    waiting = results.still_to_run(chosen, run_key)
+    if not waiting.isEmpty():
+        lines = scoring_input(restrict(ledger, waiting, "analysis_id"))
+        run_analyses(results, lines, waiting, indicators, run_key)
+
+    rows = _selected(results.rows_of(settings.logical_name, results.runs(run_key)), settings)
+    selected = lookup(rows.drop("line"), chosen, "analysis_id", "inner")
+    routed = route_rows(selected, "value", assignees, "keep")
     tasks = build_tasks(materialize(routed), settings.audit_areas)
     unassigned = tasks.where(F.isnull("assigned_id")).select(
-        "task_id", *TASK_KEY, settings.routing_column, "email", "outcome"
+        "task_id", *TASK_KEY, "value", "email", "outcome"
     )
     concurrently(
         workspace.spark,
@@ -141,6 +146,51 @@ def score_then_assign_tasks(
     return tasks
 
 
+def assign_tasks_by_chosen_columns(
+    workspace: Workspace,
+    rules: DataFrame,
+    analyses: DataFrame,
+    settings: TaskSettings,
+    result_id: str | None = None,
+) -> DataFrame:
+    """Open tasks on a stored result, or on all latest ones, filtered and routed by any columns.
+
+    ``rules`` gives the ``assigned_id`` for each text ``value`` of the routing column, and may hold
+    for one ``analysis_id`` each. An unknown column or contradictory rules are refused before
+    anything is stored. A row without an assignee gets no task and is listed in the
+    ``unassigned_lines`` report. A row that has a task keeps it as it is.
+
+    Returns every selected row as the task that these rules propose, with its columns in ``line``.
+    """
+    rows = _selected(ResultStore(workspace).scan_result(settings.logical_name, result_id), settings)
+    key = [name for name in ("analysis_id", "value") if name in rules.columns]
+    rules = pin(rules.select(*key, "assigned_id").distinct())
+    doubled = rules.groupBy(*key).count().where("count > 1").first()
+    if doubled:
+        raise RoutingError(f"Several rules route the value {doubled.value!r}")
+
+    routed = lookup(with_engagement(rows, analyses), rules, key)
+    assignee = F.when(F.isnotnull("engagement_id"), F.col("assigned_id"))
+    routed = materialize(routed.withColumn("assigned_id", assignee))
+    tasks = build_tasks(routed, settings.audit_areas)
+    unassigned = tasks.where(F.isnull("assigned_id")).select(*TASK_KEY, "value")
+    concurrently(
+        workspace.spark,
+        lambda: TaskStore(workspace).save_tasks(tasks.dropna(subset="assigned_id").drop("line")),
+        lambda: workspace.report("unassigned_lines", unassigned),
+    )
+    return tasks
+
+
+def _selected(rows: DataFrame, settings: TaskSettings) -> DataFrame:
+    """The rows to review with their routing ``value``. ``line`` keeps a client's columns apart."""
+    select_fields(rows, [settings.routing_column])
+    value = F.col(quoted(settings.routing_column)).cast("string").alias("value")
+    return filter_query(rows, settings.query).select(
+        "analysis_id", RESULT_ID, "rowid", "txid", "risk", value, F.struct("*").alias("line")
+    )
+
+
 def _refusals(
     targets: DataFrame, assignees: DataFrame, selected: DataFrame, column: str
 ) -> DataFrame:

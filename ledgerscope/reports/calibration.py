@@ -9,8 +9,9 @@ from ledgerscope.functions.risk import risk_band
 from ledgerscope.operators.indicators import Indicator, ledger_indicators
 from ledgerscope.operators.ledger import LINE, LINE_ID_FIRST
 from ledgerscope.operators.scoring import score_lines
+from ledgerscope.operators.tasks import with_line_risk
 from ledgerscope.scale.joins import join_back, restrict
-from ledgerscope.schemas import CONFIRMED, DISMISSED
+from ledgerscope.schemas import CONFIRMED, DISMISSED, RESULT_ID
 
 
 def indicator_verdict_rates(
@@ -59,3 +60,39 @@ def rule_and_service_agreement(
     )
     band_size = F.sum("line_count").over(Window.partitionBy("analysis_id", "service_band"))
     return cells.withColumn("share_of_service_band", F.col("line_count") / band_size)
+
+
+def backtest_scores_on_verdicts(
+    ledger: DataFrame,
+    tasks: DataFrame,
+    service_lines: DataFrame,
+    indicators: Sequence[Indicator] | None = None,
+) -> DataFrame:
+    """How well the RULES and the SERVICE put each analysis's confirmed tasks above dismissed ones.
+
+    A task counts if it has a verdict and both scored its line. ``auc`` is the share of pairs of a
+    confirmed and a dismissed task that are in the right order, with ties counting half. It is
+    worked out from the number of tasks at each risk, so no pair is ever formed.
+    """
+    judged = tasks.where(F.col("status").isin(CONFIRMED, DISMISSED))
+    judged = judged.select("analysis_id", RESULT_ID, "row_id", "status")
+    judged = with_line_risk(judged, service_lines)
+    cases = judged.where(F.isnotnull("risk")).select(
+        "analysis_id", "status", F.col("row_id").alias("rowid"), F.col("risk").alias("SERVICE")
+    )
+    scored = score_lines(ledger, indicators).select("rowid", F.col("risk").alias("RULES"))
+    group = ["analysis_id", "scorer"]
+    levels = (
+        join_back(scored, cases, "rowid", "inner")
+        .unpivot(["analysis_id", "status"], ["RULES", "SERVICE"], "scorer", "risk")
+        .groupBy(*group, "risk")
+        .agg(*[F.count_if(F.col("status") == each).alias(each) for each in (CONFIRMED, DISMISSED)])
+    )
+    up_to_here = F.sum(DISMISSED).over(Window.partitionBy(*group).orderBy("risk"))
+    levels = levels.withColumn("in_order", F.col(CONFIRMED) * (up_to_here - F.col(DISMISSED) / 2))
+    confirmed, dismissed = F.sum(CONFIRMED), F.sum(DISMISSED)
+    return levels.groupBy(*group).agg(
+        confirmed.alias("confirmed"),
+        dismissed.alias("dismissed"),
+        F.try_divide(F.sum("in_order"), confirmed.cast("double") * dismissed).alias("auc"),
+    )

@@ -79,6 +79,13 @@ def rule_and_service_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.rule_and_service_agreement(ledger, service_lines)
 
 
+def backtest_scores_on_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each score separates the confirmed tasks from the dismissed ones."""
+    tables = read_tables(spark, data_dir, "journal_lines", "review_tasks")
+    service_lines = read_results(spark, data_dir, JOURNAL_LINES)
+    return calibration.backtest_scores_on_verdicts(*tables, service_lines)
+
+
 def route_risky_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who would get each risky line, or why nobody would."""
     tables = read_tables(spark, data_dir, "review_requests", "reviewers")

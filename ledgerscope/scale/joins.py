@@ -17,7 +17,7 @@ DEFAULT_BROADCAST_LIMIT = 128 << 20
 
 # Building a broadcast takes several times its size, so the default limit also follows the heap.
 _HEAP_PER_BROADCAST = 16
-# Spark estimates sizes from compressed files, so only an estimate this far under the limit is small.
+# Spark estimates sizes from compressed files, so an estimate must be this far under the limit.
 _ESTIMATE_MARGIN = 64
 _MAX_FOOTERS = 8
 _MAX_LISTED_VALUES = 1000
@@ -47,13 +47,24 @@ def lookup(
 ) -> DataFrame:
     """Join rows to a table that has few rows per key and is usually small.
 
-    A small table is broadcast, and the rows do not move at all. A larger one is joined by
-    shuffle, where adaptive execution splits the partition of a busy key over many tasks.
+    A small table is broadcast, and the rows do not move at all. A larger one is joined by shuffle.
     """
     if how in ("semi", "anti") and condition is None:
         table = table.select(*_names(on))
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), on, how, condition, null_safe)
+    return shuffle_join(rows, table, on, how, condition, null_safe)
+
+
+def shuffle_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    condition: Column | None = None,
+    null_safe: bool = False,
+) -> DataFrame:
+    """Join two large sides so that adaptive execution can split a busy key over many tasks."""
     # Spark splits only a shuffle that no neighbouring aggregation shares. Null-safe keys hash
     # differently from grouping keys, so they always give the join shuffles of its own.
     keyed = table if null_safe else table.dropna(subset=_names(on))

@@ -5,20 +5,28 @@ timestamps to milliseconds and split a record at a quoted line break. Null is wr
 and empty text as a pair of quotes.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import datetime, timezone
+from functools import reduce
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerscope.errors import ColumnMappingError
 from ledgerscope.functions.text import quoted
 from ledgerscope.operators.columns import SourceType, map_columns
 from ledgerscope.operators.filters import filter_query, select_fields
-from ledgerscope.sources.commits import FINISHED_MARKER, MARKER_OPTION, REPLACE, CommitLog
-from ledgerscope.sources.files import Folder
+from ledgerscope.sources.commits import FINISHED_MARKER, MARKER_OPTION
+from ledgerscope.sources.files import Folder, first_lines, glob_literal
+
+# Named like a partition, so that readers which do not search subfolders still find it.
+CURRENT_EXPORT = "export=current"
 
 # A file with quoted line breaks is read by one task, so files are kept to a moderate size.
 RECORDS_PER_FILE = 500_000
@@ -50,17 +58,9 @@ def read_csv(
         keep_empty_text: Whether a pair of quotes is empty text. Otherwise it is null.
         multiline: Turn off for files without quoted line breaks, so that large ones are split.
     """
-    reader = spark.read.options(
-        header=True,
-        escape='"',
-        multiLine=multiline,
-        inferSchema=infer_types,
-        enforceSchema=False,
-        mode="FAILFAST",
+    reader = _csv_reader(spark, keep_empty_text).options(
+        multiLine=multiline, inferSchema=infer_types, enforceSchema=False, mode="FAILFAST"
     )
-    if keep_empty_text:
-        # Spark takes empty text for its null marker unless given one that the data cannot hold.
-        reader = reader.option("nullValue", uuid4().hex)
     rows = reader.csv(current_export(spark, path) or str(path), schema=schema)
     # Spark lists the columns that it finds in folder names last, whether declared or not.
     return rows.select(*map(quoted, schema.names)) if schema else rows
@@ -74,30 +74,58 @@ def ingest_source(
     period_id: str | None = None,
     overrides: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read CSV files as text, map and type their columns, and note where each row came from."""
-    text = read_csv(spark, path, infer_types=False, keep_empty_text=True)
+    """Read CSV files as text, map and type their columns, and note where each row came from.
+
+    Each file is mapped by its own header. A record with too few or too many fields does not stop
+    the others: it is kept with its raw text in ``malformed_record``.
+    """
+    location = current_export(spark, path) or str(path)
+    files = sorted(spark.read.text(location).inputFiles())
+    by_header = defaultdict(list)
+    for file, header in zip(files, first_lines(spark, files), strict=True):
+        if header is not None:
+            by_header[header].append(glob_literal(unquote(file)))
+    if not by_header:
+        raise ColumnMappingError(f"No file with a header at {path}")
     tags = {"source_id": source_id, "period_id": period_id}
     lineage = {name: F.lit(value) for name, value in tags.items() if value is not None}
-    lineage["file_name"] = F.col("_metadata.file_name")
-    return map_columns(text.withColumns(lineage), source_type, overrides)
+    lineage |= {name: F.col(f"_metadata.{name}") for name in ("file_name", "file_path")}
+
+    def read(paths: list[str]) -> DataFrame:
+        reader = _csv_reader(spark, keep_empty_text=True).options(
+            multiLine=True, columnPruning=False, columnNameOfCorruptRecord="malformed_record"
+        )
+        names = [*reader.csv(paths).columns, "malformed_record"]
+        text = reader.csv(paths, schema=StructType([StructField(n, StringType()) for n in names]))
+        return map_columns(text.withColumns(lineage), source_type, overrides)
+
+    parts = map(read, by_header.values() if len(by_header) > 1 else [[location]])
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
 
 
 def write_csv(rows: DataFrame, path: str, folder_per: str | None = None) -> str:
     """Write rows as the new CSV export at a path, and return the folder that holds it."""
     with new_export(rows.sparkSession, path) as folder:
         write_csv_files(rows, folder, folder_per)
-    return folder
+    return current_export(rows.sparkSession, path)
 
 
 @contextmanager
 def new_export(spark: SparkSession, path: str) -> Iterator[str]:
-    """A new numbered subfolder, which replaces the previous export at a path when the block ends.
+    """A new hidden subfolder, which becomes the export at a path when the block ends.
 
-    If the block fails, the previous export stays in force.
+    Any reader of the path sees one whole export. If the block fails, that is the previous one.
+    Otherwise the previous one is kept under a hidden name, and nothing else there is touched.
     """
-    folder = CommitLog(spark, path).begin(REPLACE).path
-    yield folder
-    Folder(spark, folder).touch(FINISHED_MARKER)
+    target = Folder(spark, path)
+    with target.temporary("_staging") as staging:
+        yield f"{staging.path}/files"
+        files = Folder(spark, f"{staging.path}/files")
+        files.touch(FINISHED_MARKER)
+        if target.exists(CURRENT_EXPORT):
+            moment = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+            target.move_in(f"{target.path}/{CURRENT_EXPORT}", f"_replaced-{moment}")
+        target.move_in(files.path, CURRENT_EXPORT)
 
 
 def write_csv_files(rows: DataFrame, folder: str, folder_per: str | None = None) -> None:
@@ -110,17 +138,24 @@ def write_csv_files(rows: DataFrame, folder: str, folder_per: str | None = None)
     writer.option(MARKER_OPTION, False).save(folder, partitionBy=folder_per)
 
 
+def write_csv_headers(keys: DataFrame, columns: Sequence[str], folder: str) -> None:
+    """Add a file with just a header to the subfolder of each value in the one-column ``keys``."""
+    names = keys.select("*", *[F.lit(name).alias(name) for name in columns])
+    writer = _csv_writer(names).option(MARKER_OPTION, False).mode("append")
+    writer.save(folder, partitionBy=keys.columns)
+
+
 def current_export(spark: SparkSession, path: str) -> str | None:
-    """The folder of the newest complete export at a path, if there is one."""
-    commits = CommitLog(spark, path).current()
-    return commits[-1].path if commits else None
+    """The folder of the export at a path, if there is one."""
+    folder = Folder(spark, path)
+    return f"{folder.path}/{CURRENT_EXPORT}" if folder.glob(CURRENT_EXPORT) else None
 
 
 def write_csv_single(rows: DataFrame, folder: str, name: str, compression: str = "gzip") -> str:
     """Write rows as one CSV file with a header, replacing the file of that name. Returns its path.
 
-    All executors encode and compress their rows, and only the finished bytes are then streamed
-    into one file. Joined gzip members are a valid gzip file.
+    All executors encode and compress their rows, and the finished parts are then joined by the
+    store if it can do that. Joined gzip members are a valid gzip file.
     """
     target = Folder(rows.sparkSession, folder)
     with target.temporary("_staging") as staging:
@@ -143,5 +178,11 @@ def export_table(
     return read_csv(rows.sparkSession, folder, chosen.schema, keep_empty_text=keep_empty_text)
 
 
+def _csv_reader(spark: SparkSession, keep_empty_text: bool) -> DataFrameReader:
+    reader = spark.read.options(header=True, escape='"')
+    # Spark takes empty text for its null marker unless given one that the data cannot hold.
+    return reader.option("nullValue", uuid4().hex) if keep_empty_text else reader
+
+
 def _csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**_WRITE_OPTIONS)

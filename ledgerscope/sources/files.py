@@ -97,15 +97,14 @@ class Folder:
         """
         if not self._fs.hasPathCapability(self._hadoop_path(self.path), _CAN_JOIN_FILES):
             return self._copy_together(parts, name)
-        first, *others = parts
-        filled = [part for part in others if self._fs.getFileStatus(self._hadoop_path(part)).getLen()]
-        path = self.move_in(first, name)
+        filled = [part for part in parts if self._fs.getLength(self._hadoop_path(part))]
         sources = self._spark.sparkContext._gateway.new_array(self._hadoop_path, len(filled))
         for number, part in enumerate(filled):
             sources[number] = self._hadoop_path(self.move_in(part, f"{name}.{number}"))
-        if filled:
-            self._fs.concat(self._hadoop_path(path), sources)
-        return path
+        # Some stores add to the target and others overwrite it, so it starts empty.
+        self.touch(name)
+        self._fs.concat(self._hadoop_path(f"{self.path}/{name}"), sources)
+        return f"{self.path}/{name}"
 
     def publish(self, finished_file: str, name: str) -> str:
         """Give a finished file its public name in this folder and return the new path."""

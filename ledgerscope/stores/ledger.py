@@ -1,44 +1,135 @@
 """The stored general ledger of every analysis."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ledgerscope.functions.dates import utc_now
+from ledgerscope.functions.text import quoted
+from ledgerscope.operators.indicators import BUILT_IN
 from ledgerscope.operators.ledger import reject_reason
-from ledgerscope.schemas import TABLES
+from ledgerscope.operators.runs import first_per_key
+from ledgerscope.scale.scratch import materialize
+from ledgerscope.schemas import RESULT_ID, TABLES
+from ledgerscope.stores.table import StoredTable
 from ledgerscope.stores.workspace import Workspace
 
 SOURCE = ("analysis_id", "source_id")
-_SCHEMA = f"{TABLES['journal_lines']}, period_id string, reject_reason string"
+
+# What the store notes about a line for its own use.
+BOOKKEEPING = ("line_key", "reject_reason", "malformed_record", "sent_at", "record_id", "action")
+_SCHEMA = f"""{TABLES["journal_lines"]}, period_id string, line_key bigint, reject_reason string,
+    malformed_record string, sent_at timestamp_ntz, record_id bigint, action string"""
+
+_KEY = ["line_key", "analysis_id"]
+_ORIGIN = ("source_id", "loaded_at", "period_id")
+
+# A client's column that has one of these names is kept with the prefix ``client_``.
+_RESULT_NAMES = (RESULT_ID, "run_seq", "logical_name", "amount", "risk", "indicators", *BUILT_IN)
+_TAKEN_NAMES = {*BOOKKEEPING, *_RESULT_NAMES} - {"malformed_record"}
 
 
 class LedgerStore:
-    """Distinct ledger lines. Those that cannot be scored stay, with their ``reject_reason``.
+    """One row for each ``rowid`` of each analysis, whichever file, source or job brought it.
 
-    Both ways of adding lines take them as ``map_columns`` returns them.
+    Lines that cannot be scored stay, with their ``reject_reason``. Columns outside the ledger
+    model stay too.
     """
 
     def __init__(self, workspace: Workspace):
-        self._table = workspace.table("ledger", SOURCE, _SCHEMA, sort_by="analysis_id")
+        self._workspace = workspace
+
+    def add_lines(
+        self, lines: DataFrame, token: str | None = None, replace_sources: bool = False
+    ) -> DataFrame:
+        """Store lines as ``map_columns`` returns them, and return those that are new or changed.
+
+        Of several versions of a line the one loaded last counts, but none undoes a correction from
+        an upload. With ``replace_sources``, the stored lines of the delivered sources that are not
+        delivered again are withdrawn. Otherwise no line ever is.
+        """
+        lines = with_free_names(lines).withColumn("reject_reason", reject_reason(lines))
+        lines = lines.drop("unreadable_fields")
+        table = self._table(lines.schema)
+        lines = table.conform(lines)
+        content = _content(lines)
+        # A record that is cut short may have half a rowid, so only its content can identify it.
+        own_id = F.when(F.isnull("malformed_record"), F.col("rowid"))
+        lines = lines.withColumns(
+            {
+                "line_key": F.coalesce(own_id, content),
+                "loaded_at": F.coalesce("loaded_at", utc_now()),
+            }
+        )
+        precedence = [F.desc("loaded_at"), "reject_reason", F.desc("source_id"), content]
+        lines = first_per_key(lines, _KEY, precedence)
+        if not table.exists() or (token and table.log.find(token)):
+            return table.append(lines, token)
+
+        lines = materialize(lines)
+        stored = F.struct("loaded_at", "sent_at", content.alias("content")).alias("_stored")
+        met = table.matching(lines, _KEY, rising="line_key").select(*_KEY, stored)
+        met = materialize(met)
+        if not replace_sources and met.isEmpty():
+            return table.append(lines, token)
+        is_newer = F.isnull("_stored.sent_at") & (F.col("loaded_at") >= F.col("_stored.loaded_at"))
+        changes = lines.join(met, _KEY, "left").where(
+            F.isnull("_stored") | (is_newer & (content != F.col("_stored.content")))
+        )
+        dropped = table.matching(lines, SOURCE).join(met, _KEY, "anti") if replace_sources else None
+        return table.upsert(changes, dropped, token)
 
-    def append_sources(self, lines: DataFrame) -> DataFrame:
-        """Add whole sources. One that is already stored is replaced, never doubled."""
-        return self._table.upsert(self._with_reasons(lines).distinct())
+    def apply_changes(self, records: DataFrame) -> DataFrame:
+        """Insert or replace lines from valid uploaded records, and return those that took effect.
 
-    def append_lines(self, lines: DataFrame, token: str | None = None) -> DataFrame:
-        """Add the lines that are not stored yet, for sources that arrive piece by piece."""
-        return self._table.append(self._table.unseen(self._with_reasons(lines), "rowid"), token)
+        The record that was sent last wins, even over one that is applied later, so neither order
+        nor repetition matters. ``action`` says whether it INSERTED or UPDATED its line. The
+        records are read several times, so pass stored ones.
+        """
+        table = self._table()
+        records = records.withColumn("line_key", F.col("rowid"))
+        sent = F.struct("sent_at", "record_id")
+        met = table.matching(records, _KEY, rising="line_key").select(*_KEY, sent.alias("stored"))
+        action = F.when(F.isnull("stored"), "INSERTED").otherwise("UPDATED")
+        return table.upsert(
+            first_per_key(records, _KEY, [F.desc("sent_at"), F.desc("record_id")])
+            .join(met, _KEY, "left")
+            .where(F.isnull("stored.sent_at") | (sent > F.col("stored")))
+            .withColumns({"action": action, "loaded_at": utc_now()})
+            .to(StructType.fromDDL(_SCHEMA))
+        )
 
     def lines(self) -> DataFrame:
         """All stored lines."""
-        return self._table.read()
+        return self._table().read()
 
     def accepted(self) -> DataFrame:
         """The lines that can be scored."""
-        return self.lines().where(F.isnull("reject_reason"))
+        return only_accepted(self.lines())
 
     def rejected(self) -> DataFrame:
         """The lines that were set aside."""
         return self.lines().where(F.isnotnull("reject_reason"))
 
-    def _with_reasons(self, lines: DataFrame) -> DataFrame:
-        return self._table.conform(lines.withColumn("reject_reason", reject_reason()))
+    def _table(self, brought: StructType | None = None) -> StoredTable:
+        schema = self._workspace.open_schema("ledger", _SCHEMA, brought)
+        return self._workspace.table("ledger", _KEY, schema, sort_by="analysis_id")
+
+
+def only_accepted(lines: DataFrame) -> DataFrame:
+    """Those of the stored lines that can be scored, without the store's own columns."""
+    return lines.where(F.isnull("reject_reason")).drop(*BOOKKEEPING)
+
+
+def with_free_names(lines: DataFrame) -> DataFrame:
+    """Rename a client's columns whose names the store or the results need for themselves."""
+    clashing = [name for name in lines.columns if name.lower() in _TAKEN_NAMES]
+    return lines.withColumnsRenamed({name: f"client_{name}" for name in clashing})
+
+
+def _content(lines: DataFrame) -> Column:
+    """A hash of what a line says, as opposed to where it came from."""
+    names = [name for name in lines.columns if name not in {*_ORIGIN, *BOOKKEEPING}]
+    # The hash skips nulls, so it also needs to know which fields are filled.
+    filled = [F.when(F.isnotnull(quoted(name)), position) for position, name in enumerate(names)]
+    return F.xxhash64("reject_reason", "malformed_record", *map(quoted, names), *filled)

@@ -8,7 +8,7 @@ from ledgerscope.errors import UnknownTableError
 from ledgerscope.functions.dates import utc_now
 from ledgerscope.functions.ids import entity_id
 from ledgerscope.operators.runs import latest_result, result_table, run_per_result, stack_tables
-from ledgerscope.scale.joins import lookup, restrict
+from ledgerscope.scale.joins import lookup, pin, restrict
 from ledgerscope.schemas import (
     COMPLETED,
     JOURNAL_LINES,
@@ -28,15 +28,19 @@ LEDGER_TABLES = (JOURNAL_LINES, JOURNAL_TRANSACTIONS)
 # The columns of its run that every result row carries.
 RUN_COLUMNS = (RESULT_ID, "analysis_id", "run_seq")
 
+_RUN = f"{TABLES['analysis_runs']}, run_key string, settings string, loaded_through timestamp_ntz"
+_SETTINGS = "analysis_id string, settings string"
 _OWNER = "analysis_result_id string, analysis_id string, run_seq bigint"
 _LEDGER_ROW = "rowid bigint, txid bigint, risk int, effective_date date, company_code string"
 RESULT_SCHEMAS = {
     JOURNAL_LINES: f"""
         {_OWNER}, {_LEDGER_ROW}, source_id string, account_id string,
-        debit {MONEY}, credit {MONEY}, indicators string""",
+        debit {MONEY}, credit {MONEY}, indicators string, loaded_at timestamp_ntz,
+        posted_at timestamp_ntz, period_id string, account_name string, journal string,
+        entered_by string, reverses_id bigint, memo string""",
     JOURNAL_TRANSACTIONS: f"""
         {_OWNER}, {_LEDGER_ROW}, riskiest_rowid bigint, line_count bigint,
-        total_debit {TOTAL}, total_credit {TOTAL}""",
+        total_debit {TOTAL}, total_credit {TOTAL}, total_risk bigint""",
     VENDOR_ENTRIES: f"""
         {_OWNER}, entry_id bigint, vendor_id string, date string, amount {MONEY},
         description string, risk int, indicators string""",
@@ -48,23 +52,39 @@ class ResultStore:
 
     A run is recorded as RUNNING before its rows are written and as COMPLETED after, so the latest
     result of an analysis is always a whole one. Analyses that run together share a run number.
+    Line results also keep any columns that a client's ledger has outside the model.
     """
 
     def __init__(self, workspace: Workspace):
         self._workspace = workspace
-        self._runs = workspace.table(
-            "runs", ["analysis_id", "run_seq"], f"{TABLES['analysis_runs']}, run_key string"
-        )
-
-    def start_as(self, runs: DataFrame, result_rows: DataFrame) -> "ResultStore":
-        """Take over an existing run history and its ledger results, unless runs are stored."""
-        if not self._runs.exists():
+        self._runs = workspace.table("runs", ["analysis_id", "run_seq"], _RUN)
+        self._settings = workspace.table("analysis_settings", ["analysis_id"], _SETTINGS)
+
+    def start_as(self, runs: DataFrame, result_rows: DataFrame | None = None) -> "ResultStore":
+        """Take over an existing run history and any ledger results, unless runs are stored."""
+        if self._runs.exists():
+            return self
+        if result_rows is not None:
             owned = lookup(result_rows.drop("analysis_id"), run_per_result(runs), RESULT_ID)
             for name in LEDGER_TABLES:
                 self.table(name).start_as(result_table(owned, name))
-            self._runs.replace(runs)
+        self._runs.replace(runs)
         return self
 
+    def settings(self) -> DataFrame:
+        """The ``settings`` of each analysis that has its own, as JSON."""
+        return self._settings.read()
+
+    def store_settings(self, analyses: DataFrame, settings: str) -> None:
+        """Make these the settings of all later runs of the analyses."""
+        self._settings.upsert(analyses.select("analysis_id", F.lit(settings).alias("settings")))
+
+    def with_settings(self, rows: DataFrame, default: str) -> DataFrame:
+        """Give each row the ``settings`` of its analysis, or else the default."""
+        if not self._settings.exists():
+            return rows.withColumn("settings", F.lit(default))
+        return lookup(rows, self.settings(), "analysis_id").fillna(default, ["settings"])
+
     def runs(self, run_key: str | None = None) -> DataFrame:
         """Every run with its present state, or only the runs begun under a key."""
         runs = self._runs.read()
@@ -74,52 +94,64 @@ class ResultStore:
         """Whether runs were begun under this key before."""
         return self._runs.log.find(run_key) is not None
 
-    def has_finished(self, run_key: str) -> bool:
-        """Whether runs were begun under this key and all of them are complete."""
-        unfinished = F.col("run_state") != COMPLETED
-        return self.has_begun(run_key) and self.runs(run_key).where(unfinished).isEmpty()
+    def still_to_run(self, analyses: DataFrame, run_key: str) -> DataFrame:
+        """Those of the analyses that have no completed run under this key."""
+        if not self.has_begun(run_key):
+            return analyses
+        finished = self.runs(run_key).where(F.col("run_state") == COMPLETED)
+        return pin(lookup(analyses, pin(finished), "analysis_id", "anti"))
 
     def begin(self, analyses: DataFrame, run_key: str | None = None) -> DataFrame:
-        """Record a new run with a new result id for each analysis, and return those runs."""
+        """Record a new run with a new result id for each analysis, and return those runs.
+
+        The analyses may bring the ``settings`` used, and ``loaded_through``, their newest load.
+        """
         last = self.runs().agg(F.max("run_seq")).first()[0] if self._runs.exists() else None
         run_seq, key = F.lit((last or 0) + 1), F.lit(run_key).cast("string")
-        runs = analyses.select(
-            run_seq.alias("run_seq"),
-            entity_id("result", F.col("analysis_id"), run_seq, key).alias(RESULT_ID),
-            "analysis_id",
-            F.lit(RUNNING).alias("run_state"),
-            utc_now().alias("started_at"),
-            key.alias("run_key"),
+        runs = analyses.withColumns(
+            {
+                "run_seq": run_seq,
+                RESULT_ID: entity_id("result", F.col("analysis_id"), run_seq, key),
+                "run_state": F.lit(RUNNING),
+                "started_at": utc_now(),
+                "run_key": key,
+            }
         )
-        return self._runs.append(runs, run_key)
+        runs = pin(self._runs.conform(runs))
+        token = None if run_key and self.has_begun(run_key) else run_key
+        self._runs.append(runs.coalesce(1), token)
+        return runs
 
     def complete(self, runs: DataFrame) -> DataFrame:
         """Record that all tables of these runs are stored, which makes them count as results."""
-        return self._runs.upsert(runs.withColumn("run_state", F.lit(COMPLETED)))
+        completed = runs.withColumn("run_state", F.lit(COMPLETED))
+        self._runs.upsert(completed.coalesce(1))
+        return completed
 
-    def table(self, logical_name: str) -> StoredTable:
-        """The rows of all runs under one logical name."""
+    def table(self, logical_name: str, brought: StructType | None = None) -> StoredTable:
+        """The rows of all runs under one logical name. It gains any new columns in ``brought``."""
         if logical_name not in RESULT_SCHEMAS:
             raise UnknownTableError(f"{logical_name!r} is not one of {list(RESULT_SCHEMAS)}")
-        return self._workspace.table(
-            f"results/{logical_name}",
-            key=[RESULT_ID],
-            schema=RESULT_SCHEMAS[logical_name],
-            partition_by="run_seq",
-            sort_by=RESULT_ID,
-        )
+        name = f"results/{logical_name}"
+        schema = self._workspace.open_schema(name, RESULT_SCHEMAS[logical_name], brought)
+        return self._workspace.table(name, [RESULT_ID], schema, "run_seq", sort_by=RESULT_ID)
+
+    def runs_of(self, result_id: str | None = None) -> DataFrame:
+        """The run behind a result id, which must be known, or those of all latest results."""
+        if result_id is None:
+            return pin(latest_result(self.runs()))
+        runs = pin(self.runs().where(F.col(RESULT_ID) == result_id))
+        if runs.isEmpty():
+            raise UnknownTableError(f"No run has the result id {result_id!r}")
+        return runs
 
     def scan_result(self, logical_name: str, result_id: str | None = None) -> DataFrame:
         """One table of one result, or of every analysis's latest result."""
-        runs = self.runs()
-        if result_id is None:
-            return self.rows_of(logical_name, latest_result(runs))
-        return self.rows_of(logical_name, runs.where(F.col(RESULT_ID) == result_id))
+        return self.rows_of(logical_name, self.runs_of(result_id))
 
     def result_rows(self) -> DataFrame:
         """The ledger results of all runs, in the form that publishing and task jobs take."""
-        stacked = stack_tables({name: self.table(name).read() for name in LEDGER_TABLES})
-        return stacked.to(StructType.fromDDL(TABLES["result_rows"]))
+        return stack_tables({name: self.table(name).read() for name in LEDGER_TABLES})
 
     def rows_of(self, logical_name: str, runs: DataFrame) -> DataFrame:
         """One table of the given runs, read without touching the files of other run numbers."""

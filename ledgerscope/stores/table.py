@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerscope.errors import UnknownTableError
+from ledgerscope.functions.text import quoted
 from ledgerscope.scale.joins import join_back
+from ledgerscope.scale.scratch import materialize
 from ledgerscope.sources.commits import (
     APPEND,
     COMMIT_COLUMN,
@@ -23,6 +25,9 @@ _WITHDRAWN = "_withdrawn"
 
 # Readers reconcile upserts, so the table is rewritten once this many have piled up.
 MAX_PENDING_UPSERTS = 64
+# Appends cost readers only a listing. They are merged once there are this many and as many as all
+# earlier changes together, so that no row is rewritten more than a few times.
+MIN_PENDING_APPENDS = 64
 
 
 class StoredTable:
@@ -33,7 +38,7 @@ class StoredTable:
 
     Args:
         key: The columns by which ``upsert`` replaces rows. Many rows may share a key, as the
-            lines of one source do.
+            rows of one result do.
         schema: The table's columns. Without it, the table takes those of the rows written.
         partition_by: A column with few values per change, stored as one subfolder per value.
         sort_by: A column that each file is ordered by, so that a filter on it skips most pages.
@@ -63,15 +68,19 @@ class StoredTable:
         """Whether anything has been stored yet."""
         return bool(self.log.finished())
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later changes do not affect the returned frame."""
+    def read(self, keys_where: Column | None = None) -> DataFrame:
+        """The rows as of now. Later changes do not affect the returned frame.
+
+        ``keys_where`` is a condition on key columns. It also limits the upserts that are read.
+        """
         commits = self.log.current()
         if not commits:
             return self._no_rows()
-        rows = self._scan(commits)
+        wanted = F.lit(True) if keys_where is None else keys_where
+        rows = self._scan(commits).where(wanted)
         upserts = [commit for commit in commits[1:] if commit.kind == UPSERT]
         if upserts:
-            changed = self._scan(upserts).groupBy(*self._key)
+            changed = self._scan(upserts).where(wanted).groupBy(*self._key)
             newest = changed.agg(F.max(COMMIT_COLUMN).alias("_newest"))
             superseded = F.col(COMMIT_COLUMN) < F.col("_newest")
             rows = join_back(rows, newest, self._key, "anti", superseded, null_safe=True)
@@ -82,19 +91,21 @@ class StoredTable:
 
         While the given rows are few, the table is not shuffled. ``rising`` names one of the
         columns whose values mostly rise over time, so that its range skips nearly all older files.
+        In a table that takes upserts, it must be part of the key.
         """
         if not self.exists():
             return self._no_rows()
-        stored = self.read()
-        if rising:
-            low, high = rows.agg(F.min(rising), F.max(rising)).first()
-            stored = stored.where(F.col(rising).between(low, high))
+        bounds = rising and rows.agg(F.min(rising), F.max(rising)).first()
+        stored = self.read(F.col(rising).between(*bounds) if rising else None)
         return join_back(stored, rows.select(*on).distinct(), on, "semi")
 
     def unseen(self, rows: DataFrame, id_column: str) -> DataFrame:
         """The distinct given rows whose id is not stored yet."""
+        if not self.exists():
+            return rows.distinct()
+        rows = materialize(rows.distinct())
         seen = self.matching(rows, [id_column], rising=id_column).select(id_column)
-        return join_back(rows.distinct(), seen, id_column, "anti")
+        return join_back(rows, seen, id_column, "anti")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows under the declared schema: other columns go, and missing ones are null."""
@@ -108,6 +119,9 @@ class StoredTable:
 
     def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Add rows."""
+        pending = self.log.current()
+        if pending and len(pending) > max(MIN_PENDING_APPENDS, pending[0].number):
+            self.compact()
         return self._commit(APPEND, rows, token)
 
     def upsert(
@@ -153,7 +167,7 @@ class StoredTable:
         stored = StructType(list(self._schema)).add(_WITHDRAWN, "boolean")
         reader = self._spark.read.schema(stored.add(COMMIT_COLUMN, "string"))
         rows = reader.option("basePath", self.path).parquet(*[commit.path for commit in commits])
-        return rows.select(stored.names)
+        return rows.select(*map(quoted, stored.names))
 
     def _no_rows(self) -> DataFrame:
         if self._declared is None:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from ledgerscope.functions.dates import utc_now
 from ledgerscope.operators.tasks import new_tasks
-from ledgerscope.schemas import TABLES
+from ledgerscope.scale.joins import restrict
+from ledgerscope.schemas import RESULT_ID, TABLES
 from ledgerscope.stores.workspace import Workspace
 
 
@@ -25,5 +26,9 @@ class TaskStore:
 
     def save_tasks(self, candidates: DataFrame) -> DataFrame:
         """Store the candidates whose result row has no task yet, and return those."""
-        added = new_tasks(candidates, self.tasks())
+        on_same_results = restrict(self.tasks(), candidates.select(RESULT_ID).distinct(), RESULT_ID)
+        return self.add(new_tasks(candidates, on_same_results))
+
+    def add(self, added: DataFrame) -> DataFrame:
+        """Store tasks that the caller knows to be new, and return them."""
         return self._table.append(added.withColumn("created_at", utc_now()))

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from ledgerscope.errors import ColumnMappingError
 from ledgerscope.scale.scratch import scratch_path
 from ledgerscope.stores.table import StoredTable
 
@@ -38,6 +39,28 @@ class Workspace:
         path = self.path(f"tables/{name}")
         return StoredTable(self.spark, path, key, schema, partition_by, sort_by)
 
+    def open_schema(
+        self, name: str, declared: str, brought: StructType | None = None
+    ) -> StructType:
+        """A table's declared columns, followed by all others that its rows have ever brought.
+
+        New columns among ``brought`` are remembered. Each keeps the type that it first had.
+        """
+        record = StoredTable(self.spark, self.path(f"columns/{name}"))
+        model = StructType.fromDDL(declared)
+        schema = record.read().schema if record.exists() else model
+        types = {field.name.lower(): field.dataType for field in schema}
+        others = [field for field in brought or () if field.name not in model.names]
+        for field in others:
+            if types.get(field.name.lower()) not in (None, StringType(), field.dataType):
+                stored = types[field.name.lower()].simpleString()
+                raise ColumnMappingError(f"Cast {field.name} to {stored}, as which it is stored")
+        new = [field for field in others if field.name.lower() not in types]
+        if new:
+            schema = StructType([*schema, *new]).toNullable()
+            record.replace(self.spark.range(0).select().to(schema))
+        return schema
+
     def report(self, name: str, findings: DataFrame) -> DataFrame:
         """Keep a job's findings in place of those of its previous run, and return them."""
         return self._report_table(name).replace(findings)

@@ -9,10 +9,7 @@ from ledgerscope.operators.columns import LEDGER_FILE, SourceType
 from ledgerscope.operators.uploads import parse_json_records, records_in
 from ledgerscope.stores.uploads import LINEAGE, UploadStore
 from ledgerscope.stores.workspace import Workspace
-from ledgerscope.streaming.runner import for_each_batch, keep_totals
-
-# A block is the records whose ids differ only in this many low bits: at most 1024 records.
-_BLOCK_BITS = 10
+from ledgerscope.streaming.runner import for_each_batch
 
 
 def stream_json_lines(
@@ -42,27 +39,31 @@ def stream_json_lines_ingest(workspace: Workspace, uploads: DataFrame) -> DataFr
 def stream_upload_volume(workspace: Workspace, uploads: DataFrame) -> DataFrame:
     """Keep record counts per organization and hour, including empty and unassigned records.
 
-    The stream's state is the set of records in each small block of ids. Unlike ``dropDuplicates``,
-    a set absorbs copies before the shuffle, so a record that is sent endlessly swamps no task.
+    The stream itself has no state. The ids already counted are kept in a table, and each batch
+    adds its new records to the hours that they touch.
     """
     hour = ["organization_name", "hour_start"]
-    record = F.struct(
+    size = byte_length(F.col("record_text"))
+    figures = {
+        "records": F.lit(1),
+        "empty_records": size == 0,
+        "unassigned_records": F.isnull("analysis_id"),
+        "text_bytes": size,
+    }
+    records = uploads.select(
         "record_id",
-        byte_length(F.col("record_text")).alias("bytes"),
-        F.isnull("analysis_id").alias("unassigned"),
-    )
-    blocks = uploads.groupBy(
         "organization_name",
         hour_start(F.col("sent_at")).alias("hour_start"),
-        F.shiftright("record_id", _BLOCK_BITS).alias("block"),
-    ).agg(F.collect_set(record).alias("seen"))
-    zero = F.lit(0).cast("bigint")
-    figures = {
-        "records": F.size("seen"),
-        "empty_records": F.size(F.filter("seen", lambda one: one["bytes"] == 0)),
-        "unassigned_records": F.size(F.filter("seen", lambda one: one["unassigned"])),
-        "text_bytes": F.aggregate("seen", zero, lambda so_far, one: so_far + one["bytes"]),
-    }
-    counted = blocks.withColumns(figures).drop("seen")
-    stored = keep_totals(workspace, "upload_volume", counted, [*hour, "block"])
-    return stored.groupBy(*hour).agg(*[F.sum(name).alias(name) for name in figures])
+        *[value.cast("bigint").alias(name) for name, value in figures.items()],
+    )
+    counted = workspace.table("counted_uploads", schema=records.schema)
+    volume = workspace.table("upload_volume", hour, records.drop("record_id").schema)
+
+    def update(batch: DataFrame, token: str) -> None:
+        added = counted.append(counted.unseen(batch, "record_id"), token).drop("record_id")
+        parts = added.unionByName(volume.matching(added, hour, rising="hour_start"))
+        sums = parts.groupBy(*hour).agg(*[F.sum(name).alias(name) for name in figures])
+        volume.upsert(sums, token=token)
+
+    for_each_batch(workspace, "upload_volume", records, update)
+    return volume.read()

@@ -69,7 +69,7 @@ def stream_review_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     after = tasks.stream_review_tasks(
         workspace,
         stream_table(spark, data_dir, "result_rows"),
-        *read_tables(spark, data_dir, "review_requests", "analysis_runs", "reviewers"),
+        *read_tables(spark, data_dir, "review_requests", "analysis_runs", "analyses", "reviewers"),
     )
     return after.join(before, "task_id", "anti").select(
         RESULT_ID, "row_id", "transaction_id", "analysis_id", "assigned_id", "task_type", "status"

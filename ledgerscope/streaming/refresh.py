@@ -17,7 +17,7 @@ from ledgerscope.operators.ledger import LINE, LINE_ID_FIRST
 from ledgerscope.operators.runs import result_table
 from ledgerscope.operators.scoring import VENDOR_ROLES, score_subledger
 from ledgerscope.plans.ledger_runs import run_analyses
-from ledgerscope.scale.joins import lookup, restrict
+from ledgerscope.scale.joins import lookup, pin, restrict
 from ledgerscope.scale.scratch import materialize
 from ledgerscope.schemas import COMPLETED, JOURNAL_LINES, MONEY, RESULT_ID
 from ledgerscope.stores.ledger import LedgerStore
@@ -36,14 +36,14 @@ def stream_refresh(
 ) -> ResultStore:
     """Store arriving ledger lines, and give each analysis that gains some a new result.
 
+    Without ``indicators``, each analysis is scored by its stored settings or the standard ones.
     Returns the result store, where earlier results stay readable.
     """
     stored, results = LedgerStore(workspace), ResultStore(workspace)
 
     def refresh(batch: DataFrame, token: str) -> None:
-        added = stored.append_lines(batch, token)
-        if not added.isEmpty():
-            touched = added.select("analysis_id").distinct()
+        touched = pin(stored.add_lines(batch, token).select("analysis_id").distinct())
+        if not touched.isEmpty():
             run_analyses(results, stored.accepted(), touched, indicators, run_key=token)
 
     for_each_batch(workspace, "ledger_refresh", map_columns(ledger, GENERAL_LEDGER), refresh)
@@ -87,7 +87,7 @@ def stream_latest_line_risk(
 
     def merge(batch: DataFrame, _: str) -> None:
         arrived = lookup(batch, completed, RESULT_ID, "inner")
-        rows = table.conform(arrived.withColumn("peak_risk", F.col("risk")))
+        rows = materialize(table.conform(arrived.withColumn("peak_risk", F.col("risk"))))
         known = rows.unionByName(table.matching(rows, LINE, rising="rowid"))
         merged = known.groupBy(*LINE_ID_FIRST).agg(
             F.max(F.struct("run_seq", RESULT_ID, "txid", "risk")).alias("last"),

@@ -1,63 +1,26 @@
 """Running a stream over the data that is waiting."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from ledgerscope.scale.scratch import scratch_scope
 from ledgerscope.stores.workspace import Workspace
 
-# State without a watermark outgrows the heap, so it lives in RocksDB unless the session chooses.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def for_each_batch(
-    workspace: Workspace,
-    name: str,
-    stream: DataFrame,
-    handle: Callable[[DataFrame, str], object],
-    output_mode: str = "append",
+    workspace: Workspace, name: str, stream: DataFrame, handle: Callable[[DataFrame, str], object]
 ) -> None:
-    """Pass each waiting batch to ``handle``, with a token that is the same when it is replayed."""
+    """Pass each waiting batch to ``handle``, with a token that is the same when it is replayed.
+
+    A batch's intermediate tables are removed as soon as it is done.
+    """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Batch ids start again under a new checkpoint, but the query id does not.
         query_id = workspace.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}/{batch_id}")
-
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", workspace.path(f"checkpoints/{name}"))
-        .trigger(availableNow=True)
-        .foreachBatch(on_batch)
-    )
-    with _state_defaults(stream.sparkSession):
-        query = writer.start()
-    query.awaitTermination()
-
-
-def keep_totals(
-    workspace: Workspace, name: str, totals: DataFrame, key: Sequence[str]
-) -> DataFrame:
-    """Upsert the groups that each batch changes in a streaming aggregation, and return them all."""
-    table = workspace.table(name, key, totals.schema)
-    for_each_batch(workspace, name, totals, lambda changed, _: table.upsert(changed), "update")
-    return table.read()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings while a query starts, which is when it copies them."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with scratch_scope(workspace.spark):
+            handle(batch, f"{query_id}/{batch_id}")
+
+    writer = stream.writeStream.option("checkpointLocation", workspace.path(f"checkpoints/{name}"))
+    writer.trigger(availableNow=True).foreachBatch(on_batch).start().awaitTermination()

@@ -35,6 +35,7 @@ def stream_review_tasks(
     result_rows: DataFrame,
     requests: DataFrame,
     runs: DataFrame,
+    analyses: DataFrame,
     users: DataFrame,
     settings: TaskSettings = RISKY_LINES,
 ) -> DataFrame:
@@ -44,8 +45,9 @@ def stream_review_tasks(
     ``unroutable_rows`` table with the reason. Returns all stored tasks.
     """
     store, unroutable = TaskStore(workspace), unroutable_rows(workspace)
+    completed = runs.where(F.col("run_state") == COMPLETED)
     targets, assignees = materialize_all(
-        first_requests(requests, runs.where(F.col("run_state") == COMPLETED), per=RESULT_ID),
+        first_requests(requests, completed, analyses, per=RESULT_ID),
         resolve_assignees(routing_rules(requests), users),
     )
     column = settings.routing_column

@@ -157,13 +157,15 @@ def _upload_records(random: Random, lines: list[dict]) -> list[dict]:
             present = {k: v for k, v in values.items() if v is not None or random.random() < 0.5}
             record = json.dumps({"extra": {"rowid": "nested"}, **present}, ensure_ascii=source == 8)
         damaged = [None, "", record[:-3], record + ",", record + '"', record * 2, f"[{record}]"]
+        # Only charted accounts go to a0, so that one analysis with uploads can still run.
+        usual = "a0" if values["account_id"] in ACCOUNTS else "a1"
         records.append(
             {
                 "record_id": record_id,
                 "source_id": f"u{source}",
                 "organization_name": random.choice(["Org 0", "Org 1", "org 1", "New, Ltd"]),
                 "engagement_name": random.choice(["Audit 0", "Audit 0 ", "", None]),
-                "analysis_id": random.choice(["a0", "a0", "a2", "unknown", None]),
+                "analysis_id": random.choice([usual, usual, "a2", "unknown", None]),
                 "file_name": random.choice(["a.csv.gz", "a.CSV.GZ", "a.csv.gz.bak", "b.jsonl"]),
                 "file_format": "csv" if source < len(headers) else "jsonl",
                 "header_line": headers[source] if source < len(headers) else None,

@@ -1,5 +1,6 @@
 """Small tables for tests. A row names only the fields that matter to its test."""
 
+import json
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -120,6 +121,25 @@ def transaction(number: int, amount: str, **fields) -> list[dict]:
     ]
 
 
+def csv_upload(record_id: int, source_id: str, record: str, **fields) -> dict:
+    """An uploaded CSV record with the six required fields."""
+    return {
+        "record_id": record_id,
+        "source_id": source_id,
+        "file_format": "csv",
+        "header_line": "rowid,txid,effective_date,account_id,debit,credit",
+        "record_text": record,
+        **fields,
+    }
+
+
+def json_upload(record_id: int, rowid: object, memo: str, **fields) -> dict:
+    """An uploaded JSON record without an amount."""
+    line = {"rowid": rowid, "transaction_id": 1, "effective_date": "2022-4-5", "account_id": "1"}
+    text = json.dumps({**line, "memo": memo})
+    return {"record_id": record_id, "file_format": "jsonl", "record_text": text, **fields}
+
+
 def evaluate(expression: Column, values: Iterable, data_type: str = "string") -> list:
     """An expression over the column ``value``, for each of the values in order."""
     rows = frame(f"value {data_type}", [(value,) for value in values])

@@ -33,6 +33,7 @@ def test_each_saved_query_gets_its_own_folder_or_a_reason(spark, workspace, tmp_
         {"request_id": 2, "export_table": JOURNAL_LINES, "export_query": '{"risk": {"$near": 1}}'},
         {"request_id": 3, "export_table": "gl_balances"},
         {"request_id": 4, "export_table": JOURNAL_LINES, "analysis_url": None},
+        {"request_id": 5, "export_table": JOURNAL_LINES, "export_query": '{"risk": 1}'},
     )
     rows = table("result_rows", {"rowid": 7, "risk": 3000})
     exports.export_saved_queries(workspace, requests, rows, tmp_path / "out")
@@ -41,10 +42,25 @@ def test_each_saved_query_gets_its_own_folder_or_a_reason(spark, workspace, tmp_
         (2, "INVALID_FILTER"),
         (3, "UNKNOWN_TABLE"),
         (4, "UNKNOWN_RESULT"),
+        (5, "EXPORTED"),
     ]
-    (file,) = Path(current_export(spark, tmp_path / "out").removeprefix("file:")).rglob("*.csv")
-    assert file.parent.name == "request_id=1"
-    assert file.read_text() == "rowid,txid,risk\n7,1,3000\n"
+    assert {file.parent.name: file.read_text() for file in (tmp_path / "out").rglob("*.csv")} == {
+        "request_id=1": "rowid,txid,risk\n7,1,3000\n",
+        "request_id=5": "rowid,txid,risk,effective_date,company_code\n",
+    }
+
+
+def test_vendor_amounts_are_published_exactly_or_reported(spark, workspace):
+    schema = temporary_schema(spark)
+    entries = table("vendor_entries", {"entry_id": 1}, {"entry_id": 2})
+    amount = F.when(F.col("entry_id") == 1, 12500000.0).otherwise(1.239)
+    save_table(entries.withColumn("amount", amount), f"{schema}.input")
+    published = publishing.vendor_subledger_to_results_table(
+        workspace, f"{schema}.input", f"{schema}.output", table("analyses", {})
+    )
+    assert rows_of(published, "entry_id", "amount") == [(1, 12500000)]
+    (unreadable,) = workspace.read_report("unreadable_entries").collect()
+    assert unreadable.unreadable_fields == "amount" and "1.239" in unreadable.as_given
 
 
 def test_vendor_setups_are_refused_and_results_are_stored(spark, workspace):

@@ -128,7 +128,7 @@ def test_only_exactly_one_json_object_parses():
 
 def test_json_values_keep_their_types():
     def reader(data_type: str):
-        return lambda text: records.json_value(F.parse_json(text), data_type)
+        return lambda text: records.json_value(F.parse_json(text), data_type, text)
 
     check(reader("bigint"), {"7": 7, "7.0": None, '"7"': None, "true": None, str(2**63): None})
     check(reader("string"), {'"007"': "007", "7": None, "{}": None})

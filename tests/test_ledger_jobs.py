@@ -1,6 +1,6 @@
 """What the ledger jobs store and report, and how they behave when repeated or stopped."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
@@ -71,6 +71,7 @@ def test_a_new_clients_plain_file_runs_once_its_chart_is_complete(workspace, tmp
             table("engagements"),
             organization_name="New client",
             indicators=[indicators.weekend()],
+            new=setup.NewAnalysis("FY21", "CHF", [(date(2021, 7, 1), date(2022, 6, 30))]),
         )
         return column_of(exported, "txid")
 
@@ -78,7 +79,12 @@ def test_a_new_clients_plain_file_runs_once_its_chart_is_complete(workspace, tmp
     assert run("4") == [7]
     stored = setup.engagement_table(workspace).read()
     assert column_of(stored, "organization_name") == ["New client"]
-    assert column_of(LedgerStore(workspace).lines(), "source_id") == ["ledger.csv"]
+    (source_id,) = column_of(LedgerStore(workspace).lines(), "source_id")
+    assert source_id.endswith(str(tmp_path / "ledger.csv"))
+    (made,) = setup.analysis_table(workspace).read().collect()
+    assert (made.analysis_name, made.currency_code) == ("FY21", "CHF")
+    assert made.periods[0].start_date == date(2021, 7, 1)
+    assert column_of(LedgerStore(workspace).lines(), "period_id") == [made.periods[0].period_id]
 
 
 def test_a_blocked_analysis_gets_a_link_but_no_result(workspace, analyses, chart, engagements):

@@ -1,30 +1,17 @@
 """Loading uploaded records. The records, damaged ones included, are made up for the tests."""
 
-import json
-from datetime import timedelta
+from datetime import date, timedelta
 
-from ledgerscope.plans import loading
+from ledgerscope.operators.columns import GENERAL_LEDGER, map_columns
+from ledgerscope.operators.indicators import weekend
+from ledgerscope.plans import loading, onboarding, setup
+from ledgerscope.stores.ledger import LedgerStore
+from ledgerscope.stores.results import ResultStore
 from ledgerscope.stores.uploads import UploadStore
-from tests.builders import LOADED, table, transaction
+from tests.builders import LOADED, csv_upload, json_upload, table, transaction
 from tests.compare import rows_of
 
 
-def csv_upload(record_id: int, source_id: str, record: str) -> dict:
-    return {
-        "record_id": record_id,
-        "source_id": source_id,
-        "file_format": "csv",
-        "header_line": "rowid,txid,effective_date,account_id,debit,credit",
-        "record_text": record,
-    }
-
-
-def json_upload(record_id: int, rowid: object, memo: str, **fields) -> dict:
-    line = {"rowid": rowid, "transaction_id": 1, "effective_date": "2022-4-5", "account_id": "1"}
-    text = json.dumps({**line, "memo": memo})
-    return {"record_id": record_id, "file_format": "jsonl", "record_text": text, **fields}
-
-
 def test_loading_a_source_again_replaces_only_that_source(workspace):
     good = "1,1,2022-4-5,0042,5,"
     first = table("upload_records", csv_upload(1, "u1", good), csv_upload(2, "u2", good))
@@ -36,8 +23,9 @@ def test_loading_a_source_again_replaces_only_that_source(workspace):
 
 
 def test_the_change_sent_last_wins_whenever_it_is_merged(workspace, stop_at):
-    stored = loading.corrected_ledger(workspace)
-    stored.start_as(table("journal_lines", *transaction(1, "5", memo="original")))
+    stored = LedgerStore(workspace)
+    first = table("journal_lines", *transaction(1, "5", memo="original"))
+    stored.add_lines(map_columns(first, GENERAL_LEDGER))
     newer = table(
         "upload_records",
         json_upload(1, 10, "newer", sent_at=LOADED + timedelta(days=1)),
@@ -49,9 +37,9 @@ def test_the_change_sent_last_wins_whenever_it_is_merged(workspace, stop_at):
         json_upload(4, "10", "quoted number"),
         json_upload(5, 11, "no analysis", analysis_id=None),
     )
-    with stop_at("corrected_ledger"):
+    with stop_at("ledger"):
         loading.merge_uploads_into_ledger(workspace, newer)
-    assert rows_of(stored.read(), "rowid", "memo") == [(10, "original"), (11, "original")]
+    assert rows_of(stored.lines(), "rowid", "memo") == [(10, "original"), (11, "original")]
 
     for uploads in (newer, newer, older):
         merged = loading.merge_uploads_into_ledger(workspace, uploads)
@@ -60,5 +48,31 @@ def test_the_change_sent_last_wins_whenever_it_is_merged(workspace, stop_at):
             (11, "KEPT", "original"),
             (12, "INSERTED", "added"),
         ]
-    unmerged = rows_of(workspace.read_report("unmerged_records"), "record_id", "status")
+    unmerged = rows_of(loading.unmerged_records(workspace).read(), "record_id", "status")
     assert unmerged == [(4, "BAD_VALUE"), (5, "NO_ANALYSIS")]
+
+
+def test_onboarding_twice_makes_one_analysis_and_one_result(workspace):
+    new_client = {"analysis_id": None, "organization_name": "New", "engagement_name": "Audit"}
+    uploads = table(
+        "upload_records",
+        csv_upload(1, "u1", "1,1,2021-1-2,1000,5,", **new_client),
+        json_upload(2, 2, "a weekday of the next year", **new_client),
+        csv_upload(3, "u1", "3,cut", **new_client),
+        csv_upload(4, "u2", "4,1,2021-1-2,1000,5,", analysis_id=None),
+    )
+    year = setup.NewAnalysis("Ledger", "CHF", [(date(2021, 1, 1), date(2021, 12, 31))])
+    context = table("engagements", {}), table("analyses", {}), year, [weekend()]
+    first, second = (
+        onboarding.set_up_and_run_new_analyses(workspace, uploads, *context).first() for _ in "12"
+    )
+    counts = first.line_count, first.rejected_records, first.outside_period, first.total_risk
+    assert counts == (2, 1, 1, 10000)
+    assert (first.engagement_created, second.engagement_created) == (True, False)
+    assert first.link == second.link and first.analysis_result_id in first.link
+    assert setup.analysis_table(workspace).read().count() == 1
+    assert ResultStore(workspace).runs().count() == 1
+    assert rows_of(loading.unmerged_records(workspace).read(), "status", "record_text") == [
+        ("MALFORMED", "3,cut"),
+        ("NO_ENGAGEMENT", "4,1,2021-1-2,1000,5,"),
+    ]

@@ -17,9 +17,9 @@ from ledgerscope.sources.csv_files import (
     write_csv,
     write_csv_single,
 )
-from ledgerscope.sources.files import list_source_files
+from ledgerscope.sources.files import Folder, list_source_files
 from tests.awkward_data import TEXTS
-from tests.builders import frame
+from tests.builders import frame, settings
 from tests.compare import column_of, rows_of
 
 
@@ -44,6 +44,25 @@ def test_a_new_export_replaces_the_old_one_and_removes_nothing(spark, tmp_path):
         write_csv(spark.range(9).selectExpr("1 div (id - 8) AS id"), tmp_path)
     assert column_of(read_csv(spark, tmp_path), "id") == [0, 1]
     assert (tmp_path / "notes.txt").exists()
+    assert len(list(tmp_path.glob("_replaced-*"))) == 1
+
+
+def test_a_plain_reader_sees_one_copy_after_two_exports(spark, tmp_path):
+    for _ in range(2):
+        write_csv(spark.range(2).selectExpr("id", "id AS part"), tmp_path, folder_per="part")
+    assert spark.read.csv(str(tmp_path), header=True).count() == 2
+
+
+def test_a_store_that_can_join_files_is_left_to_do_so(texts, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "_copy_together")
+    joining = {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
+    with settings(joining):
+        path = write_csv_single(texts.repartition(3), tmp_path, "upload.csv.gz")
+    with gzip.open(path, "rt", encoding="utf-8", newline="") as file:
+        assert len(list(csv.reader(file))) == 1 + len(TEXTS)
 
 
 def test_a_single_file_has_one_header_and_suits_other_readers(spark, texts, tmp_path):

@@ -7,6 +7,7 @@ import pytest
 
 from ledgerscope.errors import UnknownTableError
 from ledgerscope.operators.tasks import build_tasks
+from ledgerscope.scale.joins import join_back
 from ledgerscope.schemas import JOURNAL_LINES
 from ledgerscope.stores import table as stored_tables
 from ledgerscope.stores.results import ResultStore
@@ -61,6 +62,30 @@ def test_upserts_are_compacted_before_they_pile_up(workspace, monkeypatch):
     assert rows_of(stored.read()) == [("0", 0), ("1", 1), ("2", 2), ("same", 2)]
 
 
+def test_appends_are_compacted_ever_less_often(workspace, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MIN_PENDING_APPENDS", 1)
+    stored = workspace.table("t")
+    for value in range(8):
+        stored.append(rows(("a", value)))
+    assert [commit.number for commit in stored.log.finished() if commit.kind == "replace"] == [3, 7]
+    assert column_of(stored.read(), "value") == list(range(8))
+
+
+def test_a_batchs_range_limits_the_scan_of_pending_upserts(workspace, monkeypatch):
+    stored = workspace.table("t", ["value"], SCHEMA)
+    for value in (1, 2, 3):
+        stored.upsert(rows(("a", value)))
+    plans = []
+
+    def spy(kept, summary, *arguments, **options):
+        plans.append(executed_plan(summary))
+        return join_back(kept, summary, *arguments, **options)
+
+    monkeypatch.setattr(stored_tables, "join_back", spy)
+    assert rows_of(stored.matching(rows(("b", 3)), ["value"], rising="value")) == [("a", 3)]
+    assert "GreaterThanOrEqual(value,3)" in plans[0] and "max(commit" in plans[0]
+
+
 def test_a_workspace_path_may_hold_spaces(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path / "year end 100%"))
     workspace.report("findings", rows(("old", 1)))
@@ -73,6 +98,8 @@ def test_unknown_names_are_errors(workspace):
         workspace.read_report("never_written")
     with pytest.raises(UnknownTableError):
         ResultStore(workspace).scan_result("gl_balances")
+    with pytest.raises(UnknownTableError, match="r9"):
+        ResultStore(workspace).scan_result(JOURNAL_LINES, "r9")
 
 
 def test_reading_one_result_prunes_the_others(workspace):

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from ledgerscope.operators import indicators
+from ledgerscope.scale.scratch import materialize
 from ledgerscope.schemas import JOURNAL_TRANSACTIONS
 from ledgerscope.sources.dataset import read_table, read_tables, stream_table
 from ledgerscope.sql import sql_for
@@ -53,14 +54,12 @@ def test_json_lines_ingest(workspace, feed):
     assert rejected.count() == rejected.select("record_id").distinct().count()
 
 
-def test_upload_volume(spark, workspace, feed):
+def test_upload_volume(workspace, feed):
     def job(uploads):
         return ingest.stream_upload_volume(workspace, uploads)
 
     feed("upload_records", job, "upload_volume", queries.stream_upload_volume)
-    rocksdb_snapshots = Path(workspace.path("checkpoints/upload_volume/state")).rglob("*.zip")
-    assert any(rocksdb_snapshots)
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert not Path(workspace.path("checkpoints/upload_volume/state")).exists()
 
 
 def test_account_activity(workspace, feed):
@@ -101,7 +100,8 @@ def test_latest_line_risk(spark, workspace, feed, awkward_dir):
 
 def test_review_tasks(spark, workspace, feed, awkward_dir):
     before = TaskStore(workspace).start_as(read_table(spark, awkward_dir, "review_tasks")).tasks()
-    static = read_tables(spark, awkward_dir, "review_requests", "analysis_runs", "reviewers")
+    names = ("review_requests", "analysis_runs", "analyses", "reviewers")
+    static = read_tables(spark, awkward_dir, *names)
 
     def job(rows):
         return tasks.stream_review_tasks(workspace, rows, *static).exceptAll(before)
@@ -138,3 +138,13 @@ def test_json_lines_files_are_typed_and_given_a_status(spark, workspace, tmp_pat
         for_each_batch(workspace, checkpoint, stream, stored.append)
     loaded = [("day1.jsonl", "MALFORMED", None), ("day1.jsonl", "OK", "07")]
     assert rows_of(stored.read(), "file_name", "status", "account_id") == sorted(loaded * 2)
+
+
+def test_a_finished_batch_leaves_no_scratch(spark, workspace, tmp_path):
+    deliver(tmp_path, "journal_lines", transaction(1, "5"))
+    files = []
+    stream = stream_table(spark, tmp_path, "journal_lines")
+    for_each_batch(
+        workspace, "copies", stream, lambda batch, _: files.extend(materialize(batch).inputFiles())
+    )
+    assert files and not any(Path(file.removeprefix("file://")).exists() for file in files)

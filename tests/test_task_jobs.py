@@ -1,14 +1,16 @@
 """Assigning review tasks. The addresses are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerscope.errors import FilterError, RoutingError
 from ledgerscope.operators import indicators
-from ledgerscope.plans import task_assignment
+from ledgerscope.plans import ledger_runs, task_assignment
 from ledgerscope.plans.task_assignment import TaskSettings, single_request
 from ledgerscope.schemas import JOURNAL_LINES
 from ledgerscope.stores.results import ResultStore
 from ledgerscope.stores.tasks import TaskStore
-from tests.builders import table, transaction
+from tests.builders import frame, table, transaction
 from tests.compare import rows_of
 
 LINK = "https://host.example/engagement/e1/analysis/r1"
@@ -67,6 +69,7 @@ def test_a_restart_after_scoring_reuses_the_result(spark, workspace, users, stop
             ledger,
             single_request(spark, LINK, {"0042": KNOWN}),
             table("analysis_runs", {}),
+            table("analyses", {}),
             users,
             run_key="monday",
             indicators=[indicators.round_amount()],
@@ -80,3 +83,43 @@ def test_a_restart_after_scoring_reuses_the_result(spark, workspace, users, stop
     assert stored == [(10, "e1", "u1"), (11, "e1", "u1"), (20, "e1", None), (21, "e1", None)]
     unassigned = rows_of(workspace.read_report("unassigned_tasks"), "row_id", "outcome")
     assert unassigned == [(20, "NO_RULE"), (21, "NO_RULE")]
+
+
+def test_jobs_and_analyses_that_share_a_date_key_all_do_their_work(spark, workspace, users):
+    analyses = table("analyses", {}, {"analysis_id": "a2", "engagement_id": "e2"})
+    second_run = {"run_seq": 2, "analysis_result_id": "r2", "analysis_id": "a2"}
+    runs = table("analysis_runs", {}, second_run)
+    ledger = table("journal_lines", *transaction(1, "5"), *transaction(2, "5", analysis_id="a2"))
+    chart = table("account_chart", {"account_id": "1000"}, {"account_id": "4000"})
+    same_day = {"run_key": "2022-07-01", "indicators": [indicators.round_amount()]}
+    ledger_runs.append_and_rerun_analysis(workspace, ledger, analyses, chart, **same_day)
+    for result_id in ("r2", "r1"):
+        link = f"https://host.example/analysis/{result_id}"
+        request = single_request(spark, link, {"0042": KNOWN})
+        task_assignment.score_then_assign_tasks(
+            workspace, ledger, request, runs, analyses, users, **same_day
+        )
+    stored = rows_of(TaskStore(workspace).tasks(), "row_id", "engagement_id")
+    assert stored == [(10, "e1"), (11, "e1"), (20, "e2"), (21, "e2")]
+
+
+def test_own_results_are_routed_by_any_ledger_column_and_never_twice(workspace):
+    analyses = table("analyses", {})
+    ledger = table("journal_lines", *transaction(1, "5", entered_by="clerk")).withColumns(
+        {"cost_center": F.col("rowid") * 10, "status": F.lit("posted")}
+    )
+    ledger_runs.run_analyses(ResultStore(workspace), ledger, analyses, [indicators.round_amount()])
+
+    def assign(column: str, *rules: tuple):
+        settings = TaskSettings({"status": "posted"}, routing_column=column)
+        listed = frame("value string, assigned_id string", rules)
+        task_assignment.assign_tasks_by_chosen_columns(workspace, listed, analyses, settings)
+        return rows_of(TaskStore(workspace).tasks(), "row_id", "status", "assigned_id")
+
+    with pytest.raises(FilterError, match="region"):
+        assign("region", ("north", "u1"))
+    with pytest.raises(RoutingError):
+        assign("cost_center", ("100", "u1"), ("100", "u2"))
+    assert assign("cost_center", ("100", "u1")) == [(10, "OPEN", "u1")]
+    assert rows_of(workspace.read_report("unassigned_lines"), "row_id", "value") == [(11, "110")]
+    assert assign("entered_by", ("clerk", "u2")) == [(10, "OPEN", "u1"), (11, "OPEN", "u2")]
