@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.llm.blocks import map_blocks
 from ledgerscope.llm.chunking import CHUNKS_TYPE, chunk_texts
-from ledgerscope.scale.joins import join_back
+from ledgerscope.scale.joins import join_back, shuffle_join
 from ledgerscope.scale.scratch import keeps_only_result, materialize
 
 # A run is extended by up to this many bytes on each side, which is several chunks. Had the
@@ -38,7 +38,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     runs = _repeated_runs(texts, radius=max(min_words // 10, 1))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    rows = join_back(rows, _with_surroundings(runs, texts), "doc_id")
+    rows = shuffle_join(rows, _with_surroundings(runs, texts), "doc_id")
 
     def edit(block: pa.StringArray, block_runs: pa.ListArray) -> pa.StructArray:
         pairs = zip(block.cast(pa.binary()).to_pylist(), block_runs.to_pylist(), strict=True)
@@ -65,10 +65,10 @@ def _repeated_runs(texts: DataFrame, radius: int) -> DataFrame:
         F.min("doc_id").alias("source"), F.max("doc_id").alias("last")
     )
     shared = digests.where(F.col("source") < F.col("last")).drop("last")
-    chunks = materialize(join_back(chunks, shared, "digest", "inner"))
+    chunks = materialize(shuffle_join(chunks, shared, "digest", "inner"))
     is_first = F.col("doc_id") == F.col("source")
     origins = chunks.where(is_first).groupBy("digest").agg(F.min("start").alias("source_start"))
-    repeats = join_back(chunks.where(~is_first), origins, "digest", "inner").repartition("doc_id")
+    repeats = shuffle_join(chunks.where(~is_first), origins, "digest", "inner")
 
     alignment = ["doc_id", "source", "shift"]
     rank = F.dense_rank().over(Window.partitionBy(*alignment).orderBy("pos"))
@@ -97,7 +97,7 @@ def _with_surroundings(runs: DataFrame, texts: DataFrame) -> DataFrame:
         F.col("text").substr(stop + 1, F.lit(_REACH)).alias("after"),
     )
     return (
-        join_back(runs, surroundings, place, "inner")
+        shuffle_join(runs, surroundings, place, "inner")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "length", "before", "after")).alias("runs"))
     )
