@@ -34,7 +34,8 @@ def list_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(offsets) - 1, np.int64 if values.dtype == bool else values.dtype)
     filled = offsets[1:] > offsets[:-1]
     if filled.any():
-        sums[filled] = np.add.reduceat(values[: offsets[-1]], offsets[:-1][filled], dtype=sums.dtype)
+        starts = offsets[:-1][filled]
+        sums[filled] = np.add.reduceat(values[: offsets[-1]], starts, dtype=sums.dtype)
     return sums
 
 

@@ -40,7 +40,7 @@ class BenchmarkIndex:
         ]
 
     def search(self, texts: pa.StringArray) -> list[list[dict]]:
-        """For each text, the closest copy of each ``item`` in it: its ``edits`` and ``end_word``."""
+        """Each text's closest copy of each ``item``, with its ``edits`` and ``end_word``."""
         words = plain_words(texts)
         known_before = np.zeros(len(words.hashes) + _MAX_PASSAGE_WORDS + 1, np.int32)
         known_before[1 : len(words.hashes)] = self._known_pairs[self._pair_slots(words)]

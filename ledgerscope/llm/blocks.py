@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,8 @@ def map_blocks(
     """A column computed by ``function(texts, *others)``, which returns one value for each text.
 
     The function gets about ``block_bytes`` of text at a time, so its arrays stay small however
-    Spark batches the rows. A text is never cut, and a null text arrives as an empty one.
+    Spark batches the rows. A text is never cut. A null text arrives as an empty one, and bytes
+    that are not UTF-8 as replacement characters.
     """
     _ship_library(SparkSession.active().sparkContext)
 
@@ -44,7 +46,7 @@ def map_blocks(
 
     # Spark evaluates a deterministic function a second time in each filter on its result.
     evaluate_once = F.arrow_udf(over_blocks, return_type).asNondeterministic()
-    return evaluate_once(F.struct(text, *others))
+    return evaluate_once(F.struct(F.make_valid_utf8(text), *others))
 
 
 @lru_cache
@@ -57,7 +59,7 @@ def _ship_library(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    location = f"{application_folder(SparkSession.active())}/{package.name}.zip"
+    location = f"{application_folder(SparkSession.active())}/{package.name}-{uuid4().hex}.zip"
     path = context._jvm.org.apache.hadoop.fs.Path(location)
     stream = path.getFileSystem(context._jsc.hadoopConfiguration()).create(path)
     try:

@@ -66,7 +66,7 @@ class DocumentClassifier:
     base_rate: float
 
     def probability(self, text: Column | str) -> Column:
-        """The probability that a text has no fault. It is 0 for a null text or one without words."""
+        """The probability that a text has no fault, which is 0 if it is null or has no word."""
 
         def predict(texts: pa.StringArray) -> pa.DoubleArray:
             fault_odds = map(Regression.log_odds, self.regressions, _features(texts, self.markers))
@@ -79,7 +79,7 @@ class DocumentClassifier:
 def train_classifier(
     docs: DataFrame, labels: DataFrame, max_examples: int = 40_000
 ) -> DocumentClassifier:
-    """Fit the classifier to at most ``max_examples`` labelled documents, chosen by a hash of the id.
+    """Fit the classifier to at most ``max_examples`` labelled documents, chosen by hashed id.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``. A null label says nothing about its fault.
     Equal texts count once, with a fault if any of them has it. A fault that no example shows is
@@ -177,7 +177,8 @@ def _learn_markers(examples: DataFrame) -> tuple[np.ndarray, ...]:
         for tally in (F.count_if(fault).alias(fault), F.count(fault).alias(f"{fault}_judged"))
     ]
     totals = examples.agg(*tallies).first()
-    listed = examples.select(*FAULTS, map_blocks(distinct_words, "array<bigint>", "text").alias("all"))
+    words = map_blocks(distinct_words, "array<bigint>", "text")
+    listed = examples.select(*FAULTS, words.alias("all"))
     counts = listed.withColumn("word", F.explode("all")).groupBy("word").agg(*tallies)
 
     def surprise(fault: str) -> Column:

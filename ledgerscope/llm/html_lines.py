@@ -12,7 +12,9 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _FURNITURE = set(
     "aside audio button canvas dialog footer form menu nav object select svg template video".split()
 )
-_CONTAINERS = set("article aside body center dialog div footer form header main nav section".split())
+_CONTAINERS = set(
+    "article aside body center dialog div footer form header main nav section".split()
+)
 _BLOCKS = _CONTAINERS | set(
     """address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6
     hr li menu ol p pre summary table td th tr ul""".split()
@@ -28,8 +30,8 @@ _FURNITURE_WORDS = set(
     subscribe toolbar widget""".split()
 )
 _ARTICLE_NAMES = {"article", "articlebody", "main"}
-# A name that starts like "has-sidebar" or "tag-social" does not say what the element itself is.
-_QUALIFIERS = {"category", "has", "no", "tag", "with", "without"}
+# A name like "has-sidebar" or "comments-open" does not say what the element itself is.
+_QUALIFIERS = {"category", "closed", "enabled", "has", "no", "open", "tag", "with", "without"}
 
 # Each alternative also ends at the end of the page, so damaged markup is never searched twice.
 _MARKUP = re.compile(
@@ -104,7 +106,9 @@ class _Reader:
         self._parts.append(text)
         self._in_article |= element.in_article
         self._is_title |= self._open["h1"] > 0
-        if element.in_link:
+        # Within an article, only a list of links can be a menu.
+        may_be_menu = not self._is_title and (self._open["li"] or not element.in_article)
+        if element.in_link and may_be_menu:
             self._link_chars += len(text.strip())
 
     def open(self, name: str, attributes: str) -> None:

@@ -40,11 +40,12 @@ def scan_licenses(
         .agg(let(F.sort_array(F.collect_set(notice)), _best_matches).alias("notices"))
     )
     notices = F.coalesce("notices", F.array())
-    strictness = F.transform(notices, lambda each: F.array_position(F.lit(list(TERMS)), each["terms"]))
+    ranked_terms = F.lit(list(TERMS))
+    strictness = F.transform(notices, lambda each: F.array_position(ranked_terms, each["terms"]))
     return join_on(docs.select("doc_id"), found, "doc_id", null_safe=True).select(
         "doc_id",
         F.sort_array(F.array_distinct(notices["license"])).alias("licenses"),
-        F.get(F.lit(list(TERMS)), F.array_max(strictness).cast("int") - 1).alias("terms"),
+        F.get(ranked_terms, F.array_max(strictness).cast("int") - 1).alias("terms"),
         notices.alias("notices"),
     )
 
@@ -173,7 +174,8 @@ def _windows(docs: DataFrame, sizes: Sequence[Row]) -> DataFrame:
         )
 
     known = sorted({shingle for size in sizes for shingle in size.shingles})
-    all_windows = F.when(F.expr(f"exists(shingles, {among(known)})"), F.concat(*map(windows, sizes)))
+    has_known = F.expr(f"exists(shingles, {among(known)})")
+    all_windows = F.when(has_known, F.concat(*map(windows, sizes)))
     # Exploding a single value keeps Spark from copying its expression into the lambdas above.
     shingled = docs.select("doc_id", F.explode(F.array(_shingles("text"))).alias("shingles"))
     return shingled.select("doc_id", F.inline(all_windows))

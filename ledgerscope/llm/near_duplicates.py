@@ -59,7 +59,8 @@ def near_duplicate_classes(
 
     unsettled = _unsettled(_classified(followers, classes, "doc_id"))
     if not unsettled.isEmpty():
-        pairs = _possible_pairs(lookup(texts, unsettled, "doc_id", "inner"), shingle_words, threshold)
+        open_texts = lookup(texts, unsettled, "doc_id", "inner")
+        pairs = _possible_pairs(open_texts, shingle_words, threshold)
         more_links = _verified(pairs, texts, shingle_words, threshold)
         if not more_links.isEmpty():
             classes = _components(classes.toDF(*more_links.columns).union(more_links))
@@ -127,7 +128,9 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     return materialize(join_back(members.drop("company"), centres, "bucket", "inner"))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+def _verified(
+    pairs: DataFrame, texts: DataFrame, shingle_words: int, threshold: float
+) -> DataFrame:
     """The distinct (doc_id, other) pairs whose texts really reach the threshold."""
 
     def similarity(block: pa.StringArray, others: pa.StringArray) -> pa.DoubleArray:
@@ -174,7 +177,8 @@ def _possible_pairs(texts: DataFrame, shingle_words: int, threshold: float) -> D
     The largest class that holds a run is only joined with the others, never with itself.
     """
     bound = threshold - _SLACK
-    runs = materialize(_shared_runs(texts, shingle_words).where(F.col("rest") >= bound * F.col("size")))
+    runs = _shared_runs(texts, shingle_words)
+    runs = materialize(runs.where(F.col("rest") >= bound * F.col("size")))
 
     def needed(other_size: str) -> Column:
         return bound / (1 + bound) * (F.col("size") + F.col(other_size))
@@ -214,7 +218,8 @@ def _shared_runs(texts: DataFrame, shingle_words: int) -> DataFrame:
 
     owner = ["doc_id", "class_id", "size"]
     listed = texts.select(*owner, map_blocks(list_units, "array<bigint>", "text").alias("units"))
-    units = materialize(listed.dropDuplicates(owner)).select(*owner, F.explode("units").alias("unit"))
+    listed = materialize(listed.dropDuplicates(owner))
+    units = listed.select(*owner, F.explode("units").alias("unit"))
     holders = units.groupBy("unit").agg(
         F.count("*").alias("frequency"),
         F.bit_xor(F.xxhash64("doc_id", "size")).alias("run"),

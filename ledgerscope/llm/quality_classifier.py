@@ -57,7 +57,8 @@ def score_quality(
     host_strength = prior_strength(hosts, host_good, host_docs, overall)
     sites = materialize(join_back(paths, hosts, "host", null_safe=True))
     host_mean = _shrunk(host_good, host_docs, overall, host_strength)
-    path_strength = prior_strength(sites.where(path_docs < host_docs), path_good, path_docs, host_mean)
+    with_siblings = sites.where(path_docs < host_docs)
+    path_strength = prior_strength(with_siblings, path_good, path_docs, host_mean)
 
     host_score = _shrunk(host_good - own, host_docs - 1, overall, host_strength)
     path_score = _shrunk(path_good - own, path_docs - 1, host_score, path_strength)

@@ -72,7 +72,7 @@ def test_copies_at_the_edit_limit_are_found_and_none_beyond_it():
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 2000])
 def test_odd_rows_and_items_in_one_shard_or_several(shard_bytes):
     items = [*enumerate(ITEMS), (20, ITEMS[3]), (21, None), (22, ""), (23, "one"), (None, ITEMS[0])]
-    planted = [(50, f"{prose(1000, 40_000)} {ITEMS[3]}"), (51, ITEMS[8]), (51, ITEMS[8]), (None, ITEMS[0])]
+    planted = [(50, f"{prose(1000, 40_000)} {ITEMS[3]}"), *[(51, ITEMS[8])] * 2, (None, ITEMS[0])]
     docs = with_clashing_columns(documents([*enumerate(ODD_TEXTS), *planted]))
     found = find_benchmark_copies(docs, frame(TABLES["benchmark"], items), shard_bytes=shard_bytes)
     assert rows_of(found) == [

@@ -44,12 +44,13 @@ def test_only_the_article_is_kept(layout):
         ("<article>Hi.</article><div>Much longer than the article itself.</div>", "Hi."),
         (f"<nav>Home</nav>{MENU}<footer>Bye</footer>", ""),
         ("plain text", "plain text"),
+        ("<article class='comments-open'><h1><a>Title</a></h1><p><a>Link</a>", "Title\nLink"),
         ("<p>kept<script>never closed", "kept"),
         ("<p>kept" + "<a " * 100_000, "kept"),
         ("<div>" * 100_000 + "deep" + "</p>" * 100_000, "deep"),
         ("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_markup_references_and_damage(page, text):
     assert main_text(page) == text

@@ -24,10 +24,13 @@ def holds(text: str | None, template: Template) -> bool:
 
 
 def test_every_notice_is_found_wherever_it_stands():
-    notices = [each.text for each in TEMPLATES] + [with_changes(each.text, 1, 1) for each in TEMPLATES]
-    texts = [f"{prose(n, 3 * n)} {notice.upper()} {prose(-n, n % 5)}" for n, notice in enumerate(notices)]
+    notices = [each.text.upper() for each in TEMPLATES]
+    notices += [with_changes(notice, 1, 1) for notice in notices]
+    texts = [f"{prose(n, 3 * n)} {notice} {prose(-n, n % 5)}" for n, notice in enumerate(notices)]
     texts += [*ODD_TEXTS, prose(1, 500), f"{prose(2, 30_000)} All rights reserved."]
-    expected = {(n, each.license) for n, text in enumerate(texts) for each in TEMPLATES if holds(text, each)}
+    expected = {
+        (n, each.license) for n, text in enumerate(texts) for each in TEMPLATES if holds(text, each)
+    }
     assert set(rows_of(find_notices(documents(enumerate(texts))), "doc_id", "license")) == expected
     assert {(n, each.license) for n, each in enumerate(TEMPLATES)} < expected
 

@@ -21,7 +21,7 @@ def classes_by_all_pairs(texts: list[str | None]) -> list[tuple]:
     bags = [Counter(tuple(w[at : at + 5]) for at in range(max(len(w) - 4, 1))) for w in lists]
     classes = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if classes[a] != classes[b] and 5 * (bags[a] & bags[b]).total() >= 4 * (bags[a] | bags[b]).total():
+        if 5 * (bags[a] & bags[b]).total() >= 4 * (bags[a] | bags[b]).total():
             low, high = sorted((classes[a], classes[b]))
             classes = [low if each == high else each for each in classes]
     return list(enumerate(classes))
@@ -79,7 +79,8 @@ def test_large_groups_take_few_comparisons(monkeypatch):
 
 def test_one_row_of_each_class_stays_with_all_its_columns():
     long = prose(1, 40_000)
-    rows = [(1, long), (2, with_changes(long, 9, 1)), (3, None), (4, ""), *[(5, "x"), (None, "x")] * 2]
+    rows = [(1, long), (2, with_changes(long, 9, 1)), (3, None), (4, "")]
+    rows += [(5, "x"), (None, "x")] * 2
     docs = with_clashing_columns(documents(rows))
     kept = drop_near_duplicates(docs)
     assert (kept.columns, column_of(kept, "doc_id")) == (docs.columns, [None, None, 1, 3, 5])

@@ -68,7 +68,9 @@ def test_packing_is_nearly_as_tight_as_sequential_best_fit():
     assert used <= 1.005 * sequential_best_fit(lengths, 512)
 
 
-@pytest.mark.parametrize(("lengths", "fewest"), [([1] * 5000, 50), ([34] * 99, 50), ([60, 40] * 9, 9)])
+@pytest.mark.parametrize(
+    ("lengths", "fewest"), [([1] * 5000, 50), ([34] * 99, 50), ([60, 40] * 9, 9)]
+)
 def test_ties_are_packed_perfectly(lengths, fewest):
     assert sequences_used(best_fit(pieces(lengths), 100), 100) == fewest
 

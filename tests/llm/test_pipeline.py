@@ -44,7 +44,8 @@ def test_each_stage_acts_on_its_cases_and_keeps_the_columns(spark, data_dir):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, materialize(stage(spark, docs, data_dir))
         assert docs.dtypes == types
-        dropped[name] = column_of(before.select("doc_id").exceptAll(docs.select("doc_id")), "doc_id")
+        gone = before.select("doc_id").exceptAll(docs.select("doc_id"))
+        dropped[name] = column_of(gone, "doc_id")
     assert dropped == {
         "quality_classifier": [*JUNK, 100, 101],
         "near_dedup": [5, 102, 103],

@@ -18,7 +18,8 @@ STATED = SimpleNamespace(probability=lambda text: F.col(text).cast("double"), ba
 
 
 def test_held_out_documents_are_judged_well(spark, data_root):
-    docs, labels = (read_table(spark, data_root / "sf0.1", name) for name in ("documents", "labels"))
+    folder = data_root / "sf0.1"
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     held_out = F.pmod(F.hash("doc_id"), 4) == 0
     scored = score_quality(docs, train_classifier(docs, labels.where(~held_out)), **document_site())
     judged = rows_of(scored.join(labels.where(held_out), "doc_id"), "quality", "toxic", "kept")
@@ -40,7 +41,8 @@ def test_a_sites_record_settles_doubtful_texts_and_sparse_sites_are_shrunk():
     rows = [(0, str(chance), *site) for site, chances in sites.items() for chance in chances]
     docs = frame("doc_id int, text string, host string, path string", rows)
     docs = docs.withColumn("doc_id", F.concat_ws("/", "host", "path", "text"))
-    scored = {row.doc_id: row for row in score_quality(docs, STATED, docs.host, docs.path).collect()}
+    judged = score_quality(docs, STATED, docs.host, docs.path)
+    scored = {row.doc_id: row for row in judged.collect()}
     verdicts = {"good/a/0.4": True, "good/a/0.001": False, "bad/a/0.6": False, "good/0.45": True}
     verdicts |= {"mixed/news/0.4": True, "mixed/forum/0.6": False, "0.55": True}
     assert {name: scored[name].kept for name in verdicts} == verdicts
@@ -52,13 +54,15 @@ def test_the_strength_of_a_prior_is_recovered():
     chance = np.random.default_rng(1)
     good = chance.binomial(40, chance.beta(14, 6, 4000))
     groups = frame("good int", [(count,) for count in good.tolist()])
-    assert prior_strength(groups, F.col("good"), F.lit(40), F.lit(0.7)) == pytest.approx(20, rel=0.1)
+    strength = prior_strength(groups, F.col("good"), F.lit(40), F.lit(0.7))
+    assert strength == pytest.approx(20, rel=0.1)
 
 
 def test_junk_insults_and_empty_texts_go_and_columns_stay():
     def text(n: int) -> str:
         clean = prose(n, 80 + n)
-        return {0: clean.replace(" ", " | "), 1: f"{clean} you grumbok, utter grumbok"}.get(n % 8, clean)
+        faulty = {0: clean.replace(" ", " | "), 1: f"{clean} you grumbok, utter grumbok"}
+        return faulty.get(n % 8, clean)
 
     labels = [(n, int(n % 8 != 0), int(n % 8 == 1)) for n in range(160)]
     labels += [(None, 0, 1), (2, None, None), (999, 0, 0)]

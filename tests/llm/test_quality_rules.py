@@ -49,7 +49,8 @@ def test_each_kind_of_junk_breaks_its_rule():
     judged = apply_quality_rules(documents(enumerate([prose(1, 50), *junk.values()])))
     clean, *others = rows_of(judged, "doc_id", "kept", "failed_rules")
     assert clean == (0, True, [])
-    assert all(not kept and name in failed for name, (_, kept, failed) in zip(junk, others, strict=True))
+    for name, (_, kept, failed) in zip(junk, others, strict=True):
+        assert not kept and name in failed
 
 
 def test_a_table_of_rules_is_one_stage_without_user_functions(spark, tmp_path):

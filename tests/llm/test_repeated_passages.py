@@ -58,8 +58,10 @@ def test_exactly_the_long_repeats_are_removed(as_if_large):
 
 def test_spans_locate_the_cuts_and_other_rows_are_untouched():
     passage, long = prose(1, 60), prose(2, 40_000)
-    planted = [(20, passage), (21, long), (22, long), *[(23, f"Été {passage}\nend"), (None, passage)] * 2]
-    docs = with_clashing_columns(documents([*enumerate([*ODD_TEXTS, f"{prose(3, 60)} " * 2]), *planted]))
+    planted = [(20, passage), (21, long), (22, long)]
+    planted += [(23, f"Été {passage}\nend"), (None, passage)] * 2
+    odd = enumerate([*ODD_TEXTS, f"{prose(3, 60)} " * 2])
+    docs = with_clashing_columns(documents([*odd, *planted]))
     cleaned = remove_repeated_passages(docs)
     assert cleaned.columns == [*docs.columns, "removed_spans"]
     cut = (23, "Été\nend", [{"start": 4, "length": len(passage), "words": 60}])

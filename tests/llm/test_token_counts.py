@@ -17,7 +17,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 UNBROKEN = [*"aA1'sl=-é\u0301Σ你，🙂", "<|endoftext|>", "'ll", "tion", "aaaaaaaa", "========"]
 BREAKS = [*" \n\t.!#\u00a0\u2003\x85\x1c", "  ", " the", "\n" * 9]
 TEXTS = st.one_of(
-    st.lists(st.sampled_from(parts), max_size=50).map("".join) for parts in (UNBROKEN, UNBROKEN + BREAKS)
+    st.lists(st.sampled_from(parts), max_size=50).map("".join)
+    for parts in (UNBROKEN, UNBROKEN + BREAKS)
 )
 
 
@@ -59,7 +60,8 @@ def test_budget_questions_are_answered_from_the_table():
     assert counted.columns == [*docs.columns, "prefix_tokens"]
     for budget in (1, 20):
         answers = token_counts.total_tokens(), token_counts.tokens_in_prefix(7)
-        for text, total, early, cut in counted.select("text", *answers, token_counts.truncated_text(budget)).collect():
+        answered = counted.select("text", *answers, token_counts.truncated_text(budget))
+        for text, total, early, cut in answered.collect():
             fitting = [end for end, count in enumerate([0, *counts_of(text)]) if count <= budget]
             assert (total, early) == (len(ids_of(text)), len(ids_of(text and text[:7])))
             assert cut == (text and text[: fitting[-1]])
@@ -70,7 +72,8 @@ def test_very_long_texts_and_words_are_counted_whole():
     for docs, expected in ((texts, [len(ids_of(text)) for text in texts]), ([], [])):
         file = tokenizer_path(COUNTING_TOKENIZER)
         counted = token_counts.prefix_token_counts(documents(enumerate(docs)), file)
-        assert rows_of(counted.select("doc_id", token_counts.total_tokens())) == list(enumerate(expected))
+        totals = rows_of(counted.select("doc_id", token_counts.total_tokens()))
+        assert totals == list(enumerate(expected))
 
 
 def test_a_tokenizer_whose_words_depend_on_their_place_is_refused():

@@ -34,7 +34,8 @@ def test_plain_words_ignore_case_and_punctuation():
 
 def test_blocks_are_bounded_and_keep_rows_aligned():
     def describe(texts):
-        return pa.array([[len(text), len(texts)] for text in texts.to_pylist()], pa.list_(pa.int32()))
+        sizes = [[len(text), len(texts)] for text in texts.to_pylist()]
+        return pa.array(sizes, pa.list_(pa.int32()))
 
     docs = documents(enumerate([None, "x" * 9000, *["y" * 1000] * 20])).coalesce(1)
     described = docs.select("doc_id", map_blocks(describe, "array<int>", "text", block_bytes=4000))
