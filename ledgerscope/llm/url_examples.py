@@ -33,19 +33,21 @@ _SECTIONS = ("", "/en", "/fr", "/de", "/es", "/articles", "/p", "/2021/05")
 _ENDINGS = ("", "/", ".html", ".php")
 
 
-def example_urls(spark: SparkSession, per_topic: int = 200, seed: int = 0) -> DataFrame:
+def example_urls(spark: SparkSession, per_topic: int = 400, seed: int = 0) -> DataFrame:
     """Rows of ``url`` and ``blocked``. Only the names in them differ between the two labels."""
-    chance = random.Random(seed)
+    chance, ordinary = random.Random(seed), " ".join(WANTED_TOPICS.values()).split()
+
+    def name() -> str:
+        return "".join(chance.choices(string.ascii_lowercase, k=chance.randint(3, 7)))
 
     def url(words: list[str]) -> str:
-        site = chance.choice(("-", "")).join(chance.sample(words, chance.randint(1, 2)))
+        companions = ["", "", name(), chance.choice(words), chance.choice(ordinary)]
+        before, after = chance.sample(companions, 2)
+        site = chance.choice(("-", "")).join(filter(None, [before, chance.choice(words), after]))
         page = chance.choice(words) if chance.random() < 0.3 else chance.randrange(100_000)
         host = f"{chance.choice(_SUBDOMAINS)}{site}.{chance.choice(_DOMAINS)}"
         return f"https://{host}{chance.choice(_SECTIONS)}/{page}{chance.choice(_ENDINGS)}"
 
-    def name() -> str:
-        return "".join(chance.choices(string.ascii_lowercase, k=chance.randint(3, 7)))
-
     rows = [
         {"url": url(words.split()), "blocked": topics is UNWANTED_TOPICS}
         for topics in (UNWANTED_TOPICS, WANTED_TOPICS)

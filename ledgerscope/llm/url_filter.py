@@ -36,13 +36,13 @@ class UrlRule:
 
 
 def train_url_model(
-    labelled: DataFrame, hash_slots: int = 1 << 17, penalty: float = 0.0003
+    labelled: DataFrame, hash_slots: int = 1 << 18, penalty: float = 3e-5
 ) -> LogisticRegressionModel:
     """Fit the model to all rows of ``url`` and ``blocked`` in which neither is null."""
     examples = labelled.dropna(subset=["url", "blocked"]).select(
         *_host_and_path(), F.col("blocked").cast("double").alias("label")
     )
-    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=25, tol=1e-4)
+    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=30, tol=1e-4)
     return regression.fit(_with_features(examples, hash_slots))
 
 
