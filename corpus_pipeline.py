@@ -5,18 +5,23 @@ begins. All but the last return the columns that they were given, extra ones inc
 rows for no rows. ``sf_dir`` is the dataset that holds the documents, labels and benchmark.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.decontamination import drop_contaminated
 from ledgerscope.llm.document_classifier import train_classifier
 from ledgerscope.llm.near_duplicates import drop_near_duplicates
-from ledgerscope.llm.packing import pack_documents
+from ledgerscope.llm.packing import build_sequences, pack_documents
 from ledgerscope.llm.quality_classifier import drop_low_quality
 from ledgerscope.llm.repeated_passages import remove_repeated_passages
 from ledgerscope.llm.tables import PACKING_TOKENIZER, document_site, read_table
 from ledgerscope.llm.tokenizing import tokenizer_path
-from ledgerscope.scale.scratch import materialize
+from ledgerscope.scale.scratch import keeps_only_result
+from ledgerscope.session import build_session
+from ledgerscope.sources.dataset import table_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,7 +82,33 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the dataset's documents through all stages."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    return _apply(STAGES, read_table(spark, sf_dir, "documents"), sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and save the cleaned documents, their layout and the token sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("dataset", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the results")
+    args = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    docs = _apply(STAGES[:-1], read_table(spark, args.dataset, "documents"), args.dataset)
+    layout = _apply(STAGES[-1:], docs, args.dataset)
+    sequences = build_sequences(docs, layout, tokenizer_path(PACKING_TOKENIZER))
+    for name, rows in {"documents": docs, "layout": layout, "sequences": sequences}.items():
+        rows.write.parquet(table_path(args.output, name))
+
+
+def _apply(stages: list[tuple[str, Callable]], docs: DataFrame, sf_dir: str) -> DataFrame:
+    for _, stage in stages:
+        docs = _stored_result(docs, stage, sf_dir)
     return docs
+
+
+@keeps_only_result
+def _stored_result(docs: DataFrame, stage: Callable, sf_dir: str) -> DataFrame:
+    return stage(docs.sparkSession, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    main()
