@@ -57,9 +57,13 @@ def test_each_stage_acts_on_its_cases_and_keeps_the_columns(spark, data_dir):
     assert dict(rows_of(docs.where("doc_id < 100"), "doc_id", "text")) == CLEAN
 
 
-def test_a_run_packs_what_the_stages_kept(spark, data_dir):
-    packed = corpus_pipeline.run(spark, data_dir)
-    assert column_of(packed.where("piece = 0"), "doc_id") == [None, *CLEAN, 104, 107]
+def test_a_run_saves_the_sequences_of_what_the_stages_kept(spark, data_dir, tmp_path):
+    corpus_pipeline.main([data_dir, str(tmp_path)])
+    layout, sequences = (
+        spark.read.parquet(str(tmp_path / f"{name}.parquet")) for name in ("layout", "sequences")
+    )
+    assert column_of(layout.where("piece = 0"), "doc_id") == [None, *CLEAN, 104, 107]
+    assert sum(map(len, column_of(sequences, "ids"))) == sum(column_of(layout, "length"))
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
