@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _COPY_BUFFER_BYTES = 1 << 20
+_FILES_OPEN_AT_ONCE = 64
 _CAN_JOIN_FILES = "fs.capability.paths.concat"
 
 
@@ -47,16 +49,18 @@ def first_lines(spark: SparkSession, files: Sequence[str]) -> list[str | None]:
     """The first line of each plain or compressed text file, or None for an empty one."""
     java, settings = spark.sparkContext._jvm, _hadoop_settings(spark)
     codecs = java.org.apache.hadoop.io.compress.CompressionCodecFactory(settings)
-    lines = []
-    for path in _hadoop_paths(spark, files):
+
+    def first_line(path) -> str | None:
         stream, codec = path.getFileSystem(settings).open(path), codecs.getCodec(path)
         try:
             stream = codec.createInputStream(stream) if codec else stream
             text = java.java.io.InputStreamReader(stream, "UTF-8")
-            lines.append(java.java.io.BufferedReader(text).readLine())
+            return java.java.io.BufferedReader(text).readLine()
         finally:
             stream.close()
-    return lines
+
+    with ThreadPoolExecutor(_FILES_OPEN_AT_ONCE) as pool:
+        return list(pool.map(first_line, _hadoop_paths(spark, files)))
 
 
 class Folder:
