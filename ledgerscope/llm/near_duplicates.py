@@ -49,8 +49,9 @@ def near_duplicate_classes(
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", or_empty("text").alias("text"))
     bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**ROWS_PER_BAND))
     sketches = _with_originals(materialize(_sketches(texts, shingle_words, bands)))
-    members = _bucket_members(sketches.where(F.col("doc_id") == F.col("original")))
-    texts = materialize(join_back(texts, members.select("doc_id").distinct(), "doc_id", "semi"))
+    members = _bucket_members(sketches.where(F.col("doc_id") == F.col("original")).distinct())
+    texts = join_back(texts, members.select("doc_id").distinct(), "doc_id", "semi")
+    texts = materialize(texts.distinct())
 
     followers = members.where(F.col("doc_id") != F.col("other"))
     size_ratio = F.least("size", "other_size") / F.greatest("size", "other_size")
@@ -218,8 +219,7 @@ def _shared_runs(texts: DataFrame, shingle_words: int) -> DataFrame:
 
     owner = ["doc_id", "class_id", "size"]
     listed = texts.select(*owner, map_blocks(list_units, "array<bigint>", "text").alias("units"))
-    listed = materialize(listed.dropDuplicates(owner))
-    units = listed.select(*owner, F.explode("units").alias("unit"))
+    units = materialize(listed).select(*owner, F.explode("units").alias("unit"))
     holders = units.groupBy("unit").agg(
         F.count("*").alias("frequency"),
         F.bit_xor(F.xxhash64("doc_id", "size")).alias("run"),

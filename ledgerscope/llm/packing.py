@@ -74,8 +74,8 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
         needed = _sequences_needed(piece_counts, gap_counts)
         gaps = gaps.union(spark.range(opened, opened + needed).select("id", F.lit(capacity)))
         opened += needed
-        largest = int(np.flatnonzero(piece_counts)[-1])
-        matched = materialize(_match(waiting, _slots(gaps, largest)))
+        gap_counts[capacity] += needed
+        matched = materialize(_match(waiting, _slots(gaps, piece_counts, gap_counts)))
         in_sequence = matched.where(F.col("sequence_id").isNotNull())
         placed.append(in_sequence.where(F.col("piece").isNotNull()).select("piece", "sequence_id"))
         waiting = matched.where(F.col("sequence_id").isNull()).select("piece")
@@ -121,12 +121,16 @@ def _match(waiting: DataFrame, slots: DataFrame) -> DataFrame:
     )
 
 
-def _slots(gaps: DataFrame, largest: int) -> DataFrame:
+def _slots(gaps: DataFrame, piece_counts: np.ndarray, gap_counts: np.ndarray) -> DataFrame:
     """Split each gap into as many slots as it can hold of the largest waiting piece.
 
-    A sequence of many short pieces then fills in a few passes instead of one pass for each.
+    A sequence of many short pieces then fills in a few passes instead of one pass for each. Gaps
+    are split no further once there is a slot for every piece.
     """
-    extra = F.greatest(F.floor(F.col("size") / largest) - 1, F.lit(0))
+    largest = int(np.flatnonzero(piece_counts)[-1])
+    slots_by_split = np.cumsum(_from_each_size_up(gap_counts)[largest::largest])
+    splits = int(np.searchsorted(slots_by_split, piece_counts.sum()))
+    extra = F.least(F.greatest(F.floor(F.col("size") / largest) - 1, F.lit(0)), F.lit(splits))
     sizes = F.array_append(
         F.array_repeat(F.lit(largest).cast("bigint"), extra.cast("int")),
         F.col("size") - extra * largest,
@@ -155,11 +159,8 @@ def _sequences_needed(piece_counts: np.ndarray, gap_counts: np.ndarray) -> int:
     total length and by their number.
     """
     capacity = len(piece_counts) - 1
-    sizes = np.arange(capacity + 1)
-    pieces, gaps, excess = (
-        np.cumsum(values[::-1])[::-1]
-        for values in (piece_counts, gap_counts, (piece_counts - gap_counts) * sizes)
-    )
+    pieces, gaps = _from_each_size_up(piece_counts), _from_each_size_up(gap_counts)
+    excess = _from_each_size_up((piece_counts - gap_counts) * np.arange(capacity + 1))
     by_number = (
         -((gaps[size::size].sum() - pieces[size]) // (capacity // size))
         for size in np.flatnonzero(piece_counts)
@@ -167,6 +168,10 @@ def _sequences_needed(piece_counts: np.ndarray, gap_counts: np.ndarray) -> int:
     return int(max(0, -(-excess.max() // capacity), *by_number))
 
 
+def _from_each_size_up(by_size: np.ndarray) -> np.ndarray:
+    return np.cumsum(by_size[::-1])[::-1]
+
+
 def _pieces(
     docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, with_ids: bool
 ) -> DataFrame:

@@ -68,7 +68,7 @@ def _repeated_runs(texts: DataFrame, radius: int) -> DataFrame:
     chunks = materialize(shuffle_join(chunks, shared, "digest", "inner"))
     is_first = F.col("doc_id") == F.col("source")
     origins = chunks.where(is_first).groupBy("digest").agg(F.min("start").alias("source_start"))
-    repeats = shuffle_join(chunks.where(~is_first), origins, "digest", "inner")
+    repeats = shuffle_join(chunks.where(~is_first).distinct(), origins, "digest", "inner")
 
     alignment = ["doc_id", "source", "shift"]
     rank = F.dense_rank().over(Window.partitionBy(*alignment).orderBy("pos"))
@@ -97,7 +97,7 @@ def _with_surroundings(runs: DataFrame, texts: DataFrame) -> DataFrame:
         F.col("text").substr(stop + 1, F.lit(_REACH)).alias("after"),
     )
     return (
-        shuffle_join(runs, surroundings, place, "inner")
+        shuffle_join(runs, surroundings.distinct(), place, "inner")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "length", "before", "after")).alias("runs"))
     )

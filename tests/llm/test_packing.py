@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from ledgerscope.llm import packing
 from ledgerscope.llm.packing import best_fit, build_sequences, pack_documents
 from ledgerscope.llm.tables import PACKING_TOKENIZER
 from ledgerscope.llm.tokenizing import tokenizer_path
@@ -75,6 +76,18 @@ def test_ties_are_packed_perfectly(lengths, fewest):
     assert sequences_used(best_fit(pieces(lengths), 100), 100) == fewest
 
 
+def test_one_tiny_piece_does_not_split_every_gap(monkeypatch):
+    offered, match = [], packing._match
+
+    def counting(waiting, slots):
+        offered.append(slots.count())
+        return match(waiting, slots)
+
+    monkeypatch.setattr(packing, "_match", counting)
+    assert sequences_used(best_fit(pieces([2049] * 20 + [1]), 4096), 4096) == 20
+    assert offered == [20, 20]
+
+
 def test_the_layout_does_not_depend_on_partitioning():
     rows = pieces([7] * 40 + [3, 5, 9, 12] * 15)
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
