@@ -67,13 +67,16 @@ def preflight(usage: DataFrame, analyses: DataFrame, chart: DataFrame) -> DataFr
     One row per analysis. ``status`` is EMPTY without accepted lines, BLOCKED while an accepted
     line has an unverified account, and otherwise READY.
     """
+    listed = analyses.select("analysis_id", F.lit(True).alias("listed"))
     counts = (
         map_accounts(usage, analyses, chart)
+        .unionByName(listed, allowMissingColumns=True)
         .groupBy("analysis_id")
         .agg(
             F.sum("accepted").alias("accepted_lines"),
             F.sum("rejected").alias("rejected_lines"),
             F.count_if((F.col("accepted") > 0) & ~F.col("verified")).alias("unverified_accounts"),
+            F.bool_or("listed").alias("listed"),
         )
     )
     status = (
@@ -81,8 +84,8 @@ def preflight(usage: DataFrame, analyses: DataFrame, chart: DataFrame) -> DataFr
         .when(F.col("unverified_accounts") > 0, "BLOCKED")
         .otherwise(READY)
     )
-    checked = analyses.select("analysis_id").join(counts, "analysis_id", "left").fillna(0)
-    return checked.select("analysis_id", status.alias("status"), *counts.columns[1:])
+    checked = counts.where("listed").drop("listed").fillna(0)
+    return checked.select("analysis_id", status.alias("status"), *checked.columns[1:])
 
 
 def validate_subledger(entries: DataFrame, analyses: DataFrame) -> DataFrame:

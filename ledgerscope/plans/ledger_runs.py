@@ -52,7 +52,7 @@ def first_analysis_run(
     ledgers = pin(analyses.where(F.col("analysis_type") == "GENERAL_LEDGER"))
     load_sources(workspace, ledger, ledgers)
     outcome = rerun_analysis(workspace, ledgers, chart, indicators)
-    summary = outcome.join(result_totals(ResultStore(workspace), outcome), RESULT_ID, "left")
+    summary = lookup(outcome, pin(result_totals(ResultStore(workspace), outcome)), RESULT_ID)
     link = F.coalesce(build_link("risk_overview", base_url), build_link("analysis_list", base_url))
     return attach_context(summary, ledgers, engagements).withColumn("link", link)
 
@@ -73,7 +73,8 @@ def append_and_rerun_analysis(
     unless ``replace_sources`` is set. Returns what ``rerun_analysis`` does, for the analyses that
     were sent lines.
     """
-    touched = load_sources(workspace, sources, first_analyses(analyses), replace_sources)
+    firsts = first_analyses(analyses.coalesce(1))
+    touched = load_sources(workspace, sources, firsts, replace_sources)
     return rerun_analysis(workspace, touched, chart, indicators, job_key("append", run_key))
 
 

@@ -1,6 +1,6 @@
 """From ledger CSV files to a CSV export of the riskiest transactions, in one job."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from ledgerscope.operators.columns import GENERAL_LEDGER
 from ledgerscope.operators.entities import ENGAGEMENT_NAMES
 from ledgerscope.operators.indicators import Indicator
 from ledgerscope.operators.periods import bind_to_current_period
-from ledgerscope.operators.runs import describe_columns, describe_tables, stack_tables
+from ledgerscope.operators.runs import describe_columns, stack_tables
 from ledgerscope.operators.validation import account_usage
 from ledgerscope.plans.ledger_runs import rerun_analysis
 from ledgerscope.plans.setup import (
@@ -72,7 +72,7 @@ def ledger_to_risky_transactions(
     """
     spark, ledger = workspace.spark, LedgerStore(workspace)
     names = F.lit(organization_name), F.lit(engagement_name)
-    named = spark.range(1, numPartitions=1).select(*names).toDF(*ENGAGEMENT_NAMES)
+    named = pin(spark.range(1).select(*names).toDF(*ENGAGEMENT_NAMES))
     known = pin(known_analyses(workspace, analyses))
     own = pin(new.under(named.withColumn("engagement_id", F.lit(None).cast("string"))))
     own_id = own.first().analysis_id
@@ -96,16 +96,12 @@ def ledger_to_risky_transactions(
 
     results = ResultStore(workspace)
     tables = {name: results.rows_of(name, outcome) for name in LEDGER_TABLES}
-    runs = outcome.where(F.isnotnull(RESULT_ID)).withColumnRenamed("status", "run_state")
-    table_list = describe_tables({"LEDGER": stack_tables(tables)}, runs)
-    column_list = stack_tables({name: describe_columns(rows) for name, rows in tables.items()})
     risky = {"risk": {"$gte": risk_floor}}
     exported, *_ = concurrently(
         spark,
         lambda: export_table(tables[JOURNAL_TRANSACTIONS], output_path, risky, EXPORT_FIELDS),
         lambda: workspace.report("blocked_analyses", _blocked(usage, outcome)),
-        lambda: workspace.report("result_tables", table_list),
-        lambda: workspace.report("result_columns", column_list),
+        lambda: _describe(workspace, tables),
     )
     return exported
 
@@ -132,6 +128,15 @@ def _set_up(
     return engagement_id
 
 
+def _describe(workspace: Workspace, tables: Mapping[str, DataFrame]) -> None:
+    """Report the columns of each result's tables and, from that one pass, the tables themselves."""
+    owner = [RESULT_ID, "analysis_id"]
+    described = {name: describe_columns(rows, owner) for name, rows in tables.items()}
+    columns = workspace.report("result_columns", stack_tables(described))
+    first_columns = columns.where(F.col("position") == 1)
+    workspace.report("result_tables", first_columns.select(*owner, "logical_name", "row_count"))
+
+
 def _blocked(usage: DataFrame, outcome: DataFrame) -> DataFrame:
     """The delivered analyses that did not run, with the reason."""
     line_count = F.sum(F.col("accepted") + F.col("rejected")).alias("line_count")

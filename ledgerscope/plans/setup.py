@@ -115,8 +115,9 @@ def ensure_engagements(
     whether this call created it.
     """
     proposed = wanted.select(*ENGAGEMENT_NAMES, F.lit(lead_id).alias("engagement_lead_id"))
-    resolved = pin(resolve_engagements(pin(table.read()), proposed))
-    table.append(resolved.where("engagement_created"))
+    resolved = pin(resolve_engagements(pin(table.read()).coalesce(1), proposed.coalesce(1)))
+    if not resolved.where("engagement_created").isEmpty():
+        table.append(resolved.where("engagement_created"))
     return resolved
 
 

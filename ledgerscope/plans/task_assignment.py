@@ -90,10 +90,11 @@ def assign_review_tasks(
         list(dict.fromkeys([RESULT_ID, "rowid", "txid", "risk", "effective_date", column])),
         keep_empty_text=True,
     )
-    refused = workspace.report("refused_requests", _refusals(targets, assignees, selected, column))
+    refused = pin(_refusals(targets, assignees, selected, column))
+    workspace.report("refused_requests", refused)
 
     accepted = lookup(targets, refused, "request_id", "anti")
-    winners = first_per_key(accepted, [RESULT_ID], ["request_id"])
+    winners = pin(first_per_key(accepted, [RESULT_ID], ["request_id"]))
     routed = route_rows(lookup(selected, winners, RESULT_ID, "inner"), column, assignees, "keep")
     store = TaskStore(workspace)
     stored = restrict(store.tasks(), targets, RESULT_ID)

@@ -51,6 +51,10 @@ def lookup(
     """
     if how in ("semi", "anti") and condition is None:
         table = table.select(*_names(on))
+    if _is_pinned(table) and _is_pinned(rows):
+        # One task joins these without the extra job that a broadcast or shuffle would take.
+        together = table.coalesce(1).hint("shuffle_hash")
+        return join_on(rows.coalesce(1), together, on, how, condition, null_safe)
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), on, how, condition, null_safe)
     return shuffle_join(rows, table, on, how, condition, null_safe)
@@ -94,7 +98,7 @@ def pin(rows: DataFrame) -> DataFrame:
     are stored as ``materialize`` does.
     """
     spark = rows.sparkSession
-    listed = rows._jdf.toDF().takeAsList(_MAX_LISTED_VALUES + 1)
+    listed = _in_one_task_if_small(rows)._jdf.toDF().takeAsList(_MAX_LISTED_VALUES + 1)
     if len(listed) > _MAX_LISTED_VALUES:
         return materialize(rows)
     return DataFrame(spark._jsparkSession.createDataFrame(listed, rows._jdf.schema()), spark)
@@ -105,7 +109,7 @@ def restrict(rows: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
 
     A few values become a plain filter, which skips partitions and pages as a join cannot.
     """
-    listed = wanted.select(*columns).take(_MAX_LISTED_VALUES + 1)
+    listed = _in_one_task_if_small(wanted.select(*columns)).take(_MAX_LISTED_VALUES + 1)
     for column in columns:
         if len(listed) > _MAX_LISTED_VALUES:
             rows = lookup(rows, wanted.select(column).distinct(), column, "semi")
@@ -197,6 +201,16 @@ def _looks_small(table: DataFrame) -> bool:
     return estimate * _ESTIMATE_MARGIN <= _broadcast_limit(table)
 
 
+def _is_pinned(rows: DataFrame) -> bool:
+    return _looks_small(rows) and not rows.inputFiles()
+
+
+def _in_one_task_if_small(rows: DataFrame) -> DataFrame:
+    """Rows in one partition take a single job to list or sum up, and rows in the plan take none."""
+    in_plan = rows._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation"
+    return rows.coalesce(1) if _looks_small(rows) and not in_plan else rows
+
+
 def _is_plainly_small(table: DataFrame) -> bool:
     """Whether a table looks small and the footers of its files bear that out. This costs no job."""
     if not _looks_small(table):
@@ -213,8 +227,7 @@ def _measured_bytes(table: DataFrame) -> int:
     for field in table.schema:
         if isinstance(field.dataType, _VARIABLE_WIDTH):
             row_bytes += byte_length(F.col(quoted(field.name)).cast("string"))
-    rows = table.coalesce(1) if _looks_small(table) else table
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return _in_one_task_if_small(table).agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def _names(on: str | Sequence[str]) -> list[str]:

@@ -106,7 +106,7 @@ class ResultStore:
 
         The analyses may bring the ``settings`` used, and ``loaded_through``, their newest load.
         """
-        last = self.runs().agg(F.max("run_seq")).first()[0] if self._runs.exists() else None
+        last = self._runs.highest("run_seq")
         run_seq, key = F.lit((last or 0) + 1), F.lit(run_key).cast("string")
         runs = analyses.withColumns(
             {

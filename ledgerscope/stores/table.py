@@ -107,6 +107,12 @@ class StoredTable:
         seen = self.matching(rows, [id_column], rising=id_column).select(id_column)
         return join_back(rows, seen, id_column, "anti")
 
+    def highest(self, column: str) -> object:
+        """The highest value of a column in the current folders, superseded rows included."""
+        commits = self.log.current()
+        top = commits and self._scan(commits).select(column).orderBy(F.desc(column)).first()
+        return top[0] if top else None
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows under the declared schema: other columns go, and missing ones are null."""
         return rows.to(self._declared) if self._declared else rows
