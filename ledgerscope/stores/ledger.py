@@ -9,6 +9,8 @@ from ledgerscope.functions.text import quoted
 from ledgerscope.operators.indicators import BUILT_IN
 from ledgerscope.operators.ledger import reject_reason
 from ledgerscope.operators.runs import first_per_key
+from ledgerscope.scale.joins import join_back
+from ledgerscope.scale.parallel import concurrently
 from ledgerscope.scale.scratch import materialize
 from ledgerscope.schemas import RESULT_ID, TABLES
 from ledgerscope.stores.table import StoredTable
@@ -20,6 +22,7 @@ SOURCE = ("analysis_id", "source_id")
 BOOKKEEPING = ("line_key", "reject_reason", "malformed_record", "sent_at", "record_id", "action")
 _SCHEMA = f"""{TABLES["journal_lines"]}, period_id string, line_key bigint, reject_reason string,
     malformed_record string, sent_at timestamp_ntz, record_id bigint, action string"""
+_SUPERSEDED = "analysis_id string, rowid bigint, source_id string, version string"
 
 _KEY = ["line_key", "analysis_id"]
 _ORIGIN = ("source_id", "loaded_at", "period_id")
@@ -38,23 +41,23 @@ class LedgerStore:
 
     def __init__(self, workspace: Workspace):
         self._workspace = workspace
+        self._superseded = workspace.table("superseded_lines", schema=_SUPERSEDED)
 
     def add_lines(
         self, lines: DataFrame, token: str | None = None, replace_sources: bool = False
     ) -> DataFrame:
         """Store lines as ``map_columns`` returns them, and return those that are new or changed.
 
-        Of several versions of a line the one loaded last counts, but none undoes a correction from
-        an upload. With ``replace_sources``, the stored lines of the delivered sources that are not
-        delivered again are withdrawn. Otherwise no line ever is.
+        Of several versions of a line the one loaded last counts, and the others are listed in
+        ``superseded``. No load undoes a correction from an upload. With ``replace_sources``, the
+        stored lines of the delivered sources that are not delivered again are withdrawn.
         """
         lines = with_free_names(lines).withColumn("reject_reason", reject_reason(lines))
         lines = lines.drop("unreadable_fields")
         table = self._table(lines.schema)
         lines = table.conform(lines)
-        content = _content(lines)
         # A record that is cut short may have half a rowid, so only its content can identify it.
-        own_id = F.when(F.isnull("malformed_record"), F.col("rowid"))
+        own_id, content = F.when(F.isnull("malformed_record"), F.col("rowid")), _content(lines)
         lines = lines.withColumns(
             {
                 "line_key": F.coalesce(own_id, content),
@@ -62,22 +65,18 @@ class LedgerStore:
             }
         )
         precedence = [F.desc("loaded_at"), "reject_reason", F.desc("source_id"), content]
-        lines = first_per_key(lines, _KEY, precedence)
-        if not table.exists() or (token and table.log.find(token)):
-            return table.append(lines, token)
-
-        lines = materialize(lines)
-        stored = F.struct("loaded_at", "sent_at", content.alias("content")).alias("_stored")
-        met = table.matching(lines, _KEY, rising="line_key").select(*_KEY, stored)
-        met = materialize(met)
-        if not replace_sources and met.isEmpty():
-            return table.append(lines, token)
-        is_newer = F.isnull("_stored.sent_at") & (F.col("loaded_at") >= F.col("_stored.loaded_at"))
-        changes = lines.join(met, _KEY, "left").where(
-            F.isnull("_stored") | (is_newer & (content != F.col("_stored.content")))
+        disputed = lines.groupBy(*_KEY).agg((F.min(content) < F.max(content)).alias("disputed"))
+        disputed = disputed.where("disputed")
+        newest = first_per_key(lines, _KEY, precedence)
+        added, all_agree = concurrently(
+            self._workspace.spark,
+            lambda: self._merge(table, newest, token, replace_sources),
+            disputed.isEmpty,
         )
-        dropped = table.matching(lines, SOURCE).join(met, _KEY, "anti") if replace_sources else None
-        return table.upsert(changes, dropped, token)
+        if not all_agree:
+            versions = materialize(join_back(lines, disputed, _KEY, "semi").distinct())
+            self._note_superseded(versions.exceptAll(first_per_key(versions, _KEY, precedence)))
+        return added
 
     def apply_changes(self, records: DataFrame) -> DataFrame:
         """Insert or replace lines from valid uploaded records, and return those that took effect.
@@ -111,6 +110,38 @@ class LedgerStore:
         """The lines that were set aside."""
         return self.lines().where(F.isnotnull("reject_reason"))
 
+    def superseded(self) -> DataFrame:
+        """The versions of lines that a load has replaced or withdrawn, each as JSON."""
+        return self._superseded.read().distinct()
+
+    def _merge(
+        self, table: StoredTable, lines: DataFrame, token: str | None, replace_sources: bool
+    ) -> DataFrame:
+        if not table.exists() or (token and table.log.find(token)):
+            return table.append(lines, token)
+        lines, content = materialize(lines), _content(lines)
+        met = materialize(table.matching(lines, _KEY, rising="line_key"))
+        if not replace_sources and met.isEmpty():
+            return table.append(lines, token)
+
+        stored = F.struct("loaded_at", "sent_at", content.alias("content")).alias("_stored")
+        is_newer = F.isnull("_stored.sent_at") & (F.col("loaded_at") >= F.col("_stored.loaded_at"))
+        changes = materialize(
+            lines.join(met.select(*_KEY, stored), _KEY, "left").where(
+                F.isnull("_stored") | (is_newer & (content != F.col("_stored.content")))
+            )
+        )
+        outgoing = met.join(changes, _KEY, "semi")
+        if replace_sources:
+            outgoing = outgoing.unionByName(table.matching(lines, SOURCE).join(met, _KEY, "anti"))
+        outgoing = materialize(outgoing)
+        self._note_superseded(outgoing)
+        return table.upsert(changes, outgoing, token)
+
+    def _note_superseded(self, versions: DataFrame) -> None:
+        values = F.struct(*[quoted(name) for name in versions.columns if name not in BOOKKEEPING])
+        self._superseded.append(versions.withColumn("version", F.to_json(values)))
+
     def _table(self, brought: StructType | None = None) -> StoredTable:
         schema = self._workspace.open_schema("ledger", _SCHEMA, brought)
         return self._workspace.table("ledger", _KEY, schema, sort_by="analysis_id")

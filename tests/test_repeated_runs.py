@@ -71,6 +71,15 @@ def test_a_source_loses_its_earlier_lines_only_on_request(workspace, setting, re
     lines = LedgerStore(workspace).lines()
     assert column_of(lines, "rowid") == rowids
     assert column_of(lines.where("rowid = 10"), "debit") == [6]
+    assert column_of(LedgerStore(workspace).superseded(), "rowid") == [10, 11][: 1 + replace]
+
+
+def test_a_rival_version_in_the_same_delivery_is_listed(workspace, setting):
+    rivals = transaction(1, "5")[0], transaction(1, "6", source_id="s2")[0]
+    ledger_runs.load_sources(workspace, table("journal_lines", *rivals * 2), setting[0])
+    assert rows_of(LedgerStore(workspace).lines(), "source_id", "debit") == [("s2", 6)]
+    (loser,) = LedgerStore(workspace).superseded().collect()
+    assert loser.source_id == "s1" and '"debit":5.00' in loser.version
 
 
 def test_uploads_and_corrections_reach_the_rerun(workspace, setting):
