@@ -25,13 +25,13 @@ def chunk_texts(texts: pa.StringArray, radius: int) -> pa.ListArray:
 
     A cut beats ``radius`` word ends on either side, so chunks have more than ``radius`` words and
     ``2 * radius + 1`` on average. A stretch without a cut, such as one word over and over, is cut
-    at twice that size. Scraps of ``radius`` words or fewer are not listed.
+    at twice that size. Shorter scraps at the ends of a text are not listed.
     """
     words = split_words(texts)
     owners = np.repeat(np.arange(len(texts)), words.counts)
     is_bound = np.append(True, _is_local_minimum(gear_hashes(words, owners), owners, radius))
     is_bound[words.offsets] = True
-    bounds = _limit_sizes(np.flatnonzero(is_bound), 4 * radius + 3)
+    bounds = _limit_sizes(np.flatnonzero(is_bound), radius)
     firsts, sizes = bounds[:-1], np.diff(bounds)
 
     places = np.arange(len(owners)) - np.repeat(firsts, sizes)
@@ -67,9 +67,11 @@ def gear_hashes(words: Words, owners: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _limit_sizes(bounds: np.ndarray, max_words: int) -> np.ndarray:
-    chunks, parts = expand(-(-np.diff(bounds) // max_words))
-    return np.append(bounds[chunks] + parts * max_words, bounds[-1])
+def _limit_sizes(bounds: np.ndarray, radius: int) -> np.ndarray:
+    """Cut overlong chunks at fixed steps, leaving no rest of ``radius`` words or fewer."""
+    step = 4 * radius + 3
+    chunks, parts = expand(np.maximum(-((radius - np.diff(bounds)) // step), 1))
+    return np.append(bounds[chunks] + parts * step, bounds[-1])
 
 
 def _is_local_minimum(hashes: np.ndarray, owners: np.ndarray, radius: int) -> np.ndarray:

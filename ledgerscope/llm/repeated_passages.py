@@ -108,21 +108,21 @@ def _edit(text: bytes, runs: list[dict], min_words: int) -> dict | None:
     spaced = text.translate(_TO_SPACES)
     passages: list[list[int]] = []
     for start, stop in sorted(_extend(spaced, **run) for run in runs):
+        if len(text[start:stop].split(maxsplit=min_words)) < min_words:
+            continue
         if passages and start < passages[-1][1]:
             passages[-1][1] = max(passages[-1][1], stop)
         else:
             passages.append([start, stop])
+    if not passages:
+        return None
 
     kept, spans, position, characters = [], [], 0, 0
     for start, stop in passages:
-        words = len(text[start:stop].split())
-        if words >= min_words:
-            kept.append(text[position:start].decode())
-            length = len(text[start:stop].decode())
-            spans.append({"start": characters + len(kept[-1]), "length": length, "words": words})
-            position, characters = stop, spans[-1]["start"] + length
-    if not spans:
-        return None
+        kept.append(text[position:start].decode())
+        length, words = len(text[start:stop].decode()), len(text[start:stop].split())
+        spans.append({"start": characters + len(kept[-1]), "length": length, "words": words})
+        position, characters = stop, spans[-1]["start"] + length
     return {"text": _rejoin([*kept, text[position:].decode()]), "spans": spans}
 
 

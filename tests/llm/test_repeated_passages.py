@@ -52,6 +52,8 @@ def test_exactly_the_long_repeats_are_removed(as_if_large):
     ]
     texts += [passages[1], passages[6].replace(" ", "\n"), with_changes(passages[6], 3, 1)]
     texts += [f"first {'again ' * 90}", f"second {'again ' * 90}"]
+    halves = prose(7, 70).split()
+    texts += [" ".join(halves[:40]), " ".join(halves[30:]), " ".join(halves)]
     cleaned = rows_of(remove_repeated_passages(documents(enumerate(texts))), "doc_id", "text")
     assert [text.split() for _, text in cleaned] == words_left(texts)
 
