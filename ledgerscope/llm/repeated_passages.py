@@ -29,7 +29,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     ``removed_spans`` lists them: ``start`` and ``length`` in characters of the old text, and
     ``words``. Line breaks and spaces match each other. Chunks average a fifth of ``min_words``,
-    so a passage almost surely holds a whole one. Repeats within one document stay.
+    so a passage almost surely holds a whole one. Shorter repeats that overlap a passage go with
+    it, since parts of it may be older than the whole. Repeats within one document stay.
 
     A text without such a passage is unchanged, null or empty ones included, and a whole copy
     becomes empty. Rows that share a ``doc_id`` are taken to be copies and are cut alike. Rows
@@ -106,14 +107,7 @@ def _with_surroundings(runs: DataFrame, texts: DataFrame) -> DataFrame:
 def _edit(text: bytes, runs: list[dict], min_words: int) -> dict | None:
     """The text without its long repeated passages and where those were, or None if it has none."""
     spaced = text.translate(_TO_SPACES)
-    passages: list[list[int]] = []
-    for start, stop in sorted(_extend(spaced, **run) for run in runs):
-        if len(text[start:stop].split(maxsplit=min_words)) < min_words:
-            continue
-        if passages and start < passages[-1][1]:
-            passages[-1][1] = max(passages[-1][1], stop)
-        else:
-            passages.append([start, stop])
+    passages = _long_passages(text, [_extend(spaced, **run) for run in runs], min_words)
     if not passages:
         return None
 
@@ -126,6 +120,18 @@ def _edit(text: bytes, runs: list[dict], min_words: int) -> dict | None:
     return {"text": _rejoin([*kept, text[position:].decode()]), "spans": spans}
 
 
+def _long_passages(text: bytes, repeats: list[tuple], min_words: int) -> list[tuple[int, int]]:
+    """The stretches of overlapping repeats in which at least one has ``min_words`` by itself."""
+    stretches: list[tuple[int, int, bool]] = []
+    for start, stop in sorted(repeats):
+        is_long = len(text[start:stop].split(maxsplit=min_words)) >= min_words
+        if stretches and start < stretches[-1][1]:
+            start, reached, was_long = stretches.pop()
+            stop, is_long = max(stop, reached), is_long or was_long
+        stretches.append((start, stop, is_long))
+    return [(start, stop) for start, stop, is_long in stretches if is_long]
+
+
 def _extend(text: bytes, start: int, length: int, before: bytes, after: bytes) -> tuple[int, int]:
     """Widen a run by the whole words that its surroundings share with those of its source."""
     stop = start + length

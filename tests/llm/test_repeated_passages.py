@@ -52,6 +52,7 @@ def test_exactly_the_long_repeats_are_removed(as_if_large):
     ]
     texts += [passages[1], passages[6].replace(" ", "\n"), with_changes(passages[6], 3, 1)]
     texts += [f"first {'again ' * 90}", f"second {'again ' * 90}"]
+    texts += [with_changes(prose(8, 300), 9, 2), prose(8, 300), prose(8, 300)]
     halves = prose(7, 70).split()
     texts += [" ".join(halves[:40]), " ".join(halves[30:]), " ".join(halves)]
     cleaned = rows_of(remove_repeated_passages(documents(enumerate(texts))), "doc_id", "text")
