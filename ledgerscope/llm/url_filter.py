@@ -6,18 +6,24 @@ The model is a logistic regression on hashed character n-grams of the host and t
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscope.llm.arrays import expand
+from ledgerscope.llm.blocks import map_blocks
 from ledgerscope.llm.expressions import or_empty
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _GRAM_LENGTHS = (3, 4, 5)
 
+_DESCENT_STEPS = 200
+_STEP_SIZE = 0.05
+_MOMENTUM = 0.9
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -35,20 +41,51 @@ class UrlRule:
         return self.host + self.path
 
 
+@dataclass(frozen=True)
+class UrlModel:
+    """A weight for each hash slot. The last slot is in every URL and holds the intercept."""
+
+    weights: np.ndarray
+
+    def block_score(self) -> Column:
+        """The probability that a URL with the row's ``host`` and ``path`` is unwanted."""
+
+        def predict(_: pa.StringArray, slots: pa.ListArray) -> pa.DoubleArray:
+            rows = expand(slots.value_lengths().to_numpy())[0]
+            return pa.array(_probabilities(self.weights[slots.flatten().to_numpy()], rows))
+
+        own_slots = _slots(len(self.weights) - 1)
+        return map_blocks(predict, "double", F.concat("host", "path"), own_slots)
+
+
 def train_url_model(
-    labelled: DataFrame, hash_slots: int = 1 << 18, penalty: float = 3e-5
-) -> LogisticRegressionModel:
-    """Fit the model to all rows of ``url`` and ``blocked`` in which neither is null."""
-    examples = labelled.dropna(subset=["url", "blocked"]).select(
-        *_host_and_path(), F.col("blocked").cast("double").alias("label")
+    labelled: DataFrame,
+    max_examples: int = 50_000,
+    hash_slots: int = 1 << 18,
+    penalty: float = 3e-5,
+) -> UrlModel:
+    """Fit the model to at most ``max_examples`` rows of ``url`` and ``blocked``, chosen by hash.
+
+    Rows with a null are ignored. Without any others, every URL scores one half.
+    """
+    examples = (
+        labelled.dropna(subset=["url", "blocked"])
+        .orderBy(F.xxhash64("url"), "blocked")
+        .limit(max_examples)
+        .select(*_host_and_path(), F.col("blocked").cast("double"))
+        .select(_slots(hash_slots).alias("slots"), "blocked")
+        .toArrow()
     )
-    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=30, tol=1e-4)
-    return regression.fit(_with_features(examples, hash_slots))
+    rows = expand(pc.list_value_length(examples["slots"]).to_numpy())[0]
+    seen, columns = np.unique(pc.list_flatten(examples["slots"]).to_numpy(), return_inverse=True)
+    weights = np.zeros(hash_slots + 1, np.float32)
+    weights[seen] = _fit(rows, columns, examples["blocked"].to_numpy(), penalty)
+    return UrlModel(weights)
 
 
 def filter_urls(
     pages: DataFrame,
-    model: LogisticRegressionModel,
+    model: UrlModel,
     rules: Sequence[UrlRule] = (),
     threshold: float = 0.5,
 ) -> DataFrame:
@@ -62,11 +99,7 @@ def filter_urls(
     whole host and path. Other columns are ignored.
     """
     parts = pages.select("page_id", *_host_and_path())
-    scored = model.transform(_with_features(parts, model.numFeatures)).select(
-        *parts.columns,
-        _longest_rule(rules).alias("fit"),
-        vector_to_array(F.col("probability"))[1].alias("block_score"),
-    )
+    scored = parts.withColumns({"fit": _longest_rule(rules), "block_score": model.block_score()})
     is_unwanted = (F.col("host") == "") | (F.col("block_score") > threshold)
     verdict = F.coalesce("fit.verdict", F.when(is_unwanted, "block").otherwise("allow"))
     return scored.select(*parts.columns, "fit.rule", verdict.alias("verdict"), "block_score")
@@ -89,12 +122,27 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("struct<rule:string, verdict:string>"))
 
 
-def _with_features(parts: DataFrame, hash_slots: int) -> DataFrame:
+def _slots(hash_slots: int) -> Column:
     def grams(part: str, length: int) -> Column:
         marked = F.concat(F.lit("^"), F.lower(part), F.lit("$"))
         found = F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{length}}}))"), 1)
-        return F.transform(found, lambda gram: F.concat(F.lit(f"{part}:"), gram))
+        return F.transform(found, lambda gram: F.pmod(F.hash(F.lit(part), gram), hash_slots))
 
     all_grams = [grams(part, length) for part in ("host", "path") for length in _GRAM_LENGTHS]
-    hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=hash_slots, binary=True)
-    return hashing.transform(parts.withColumn("grams", F.concat(*all_grams)))
+    return F.array_append(F.array_distinct(F.concat(*all_grams)), hash_slots)
+
+
+def _probabilities(terms: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -np.bincount(rows, terms)))
+
+
+def _fit(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
+    """Ridge logistic regression on the given cells of a 0/1 matrix, by AdaGrad with momentum."""
+    weights, velocity, squares = np.zeros((3, columns.max(initial=-1) + 1))
+    for _ in range(_DESCENT_STEPS):
+        errors = (_probabilities(weights[columns], rows) - labels) / len(labels)
+        slope = np.bincount(columns, errors[rows]) + penalty * weights
+        squares += slope**2
+        velocity = _MOMENTUM * velocity + slope / np.sqrt(squares + 1e-12)
+        weights -= _STEP_SIZE * velocity
+    return weights

@@ -62,3 +62,8 @@ def test_tied_rules_repeated_rows_and_no_rows(model):
     judged = filter_urls(repeated, model, rules)
     assert rows_of(judged, "page_id", "verdict") == [(None, "block")] * 2
     assert filter_urls(pages([]), model).isEmpty()
+
+
+def test_without_examples_a_url_is_allowed(spark):
+    judged = filter_urls(pages(["x://a.example"]), train_url_model(example_urls(spark).limit(0)))
+    assert rows_of(judged, "verdict", "block_score") == [("allow", 0.5)]
