@@ -95,8 +95,7 @@ class StoredTable:
         """
         if not self.exists():
             return self._no_rows()
-        bounds = rising and rows.agg(F.min(rising), F.max(rising)).first()
-        stored = self.read(F.col(rising).between(*bounds) if rising else None)
+        stored = self.read(_within_range_of(rows, rising) if rising else None)
         return join_back(stored, rows.select(*on).distinct(), on, "semi")
 
     def unseen(self, rows: DataFrame, id_column: str) -> DataFrame:
@@ -181,5 +180,12 @@ class StoredTable:
         return self._spark.range(1).where(F.lit(False)).select().to(self._declared)
 
 
+def _within_range_of(rows: DataFrame, column: str) -> Column:
+    # The bounds travel as text, since a Python time would come back shifted by the time zone.
+    bounds = rows.agg(*[end(column).cast("string") for end in (F.min, F.max)]).first()
+    data_type = rows.schema[column].dataType
+    return F.col(column).between(*[F.lit(bound).cast(data_type) for bound in bounds])
+
+
 def _visible(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(_WITHDRAWN).isNull()).drop(_WITHDRAWN, COMMIT_COLUMN)
