@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerscope.cli import main
+from ledgerscope.schemas import JOURNAL_LINES
 from ledgerscope.sources.catalog import register_table, temporary_schema
+from ledgerscope.stores.results import ResultStore
 from ledgerscope.stores.tasks import TaskStore
 from tests.awkward_data import EMAILS
-from tests.compare import column_of
+from tests.builders import csv_upload, deliver
+from tests.compare import column_of, rows_of
 
 
 def test_queries_are_listed_with_their_purpose(capsys):
@@ -46,6 +49,35 @@ def test_a_first_run_feeds_publishing_and_task_assignment(spark, awkward_dir, wo
     assert set(column_of(TaskStore(workspace).tasks().where(own), "assigned_id")) == {"user0"}
 
 
+def test_files_uploads_and_settings_meet_in_one_ledger(workspace, tmp_path):
+    # The ledger file and the uploads are made up for the test.
+    new_client = {"analysis_id": None, "engagement_name": "New"}
+    tables = {
+        "analyses": [{}],
+        "engagements": [{}],
+        "account_chart": [{"account_id": "1000"}],
+        "upload_records": [
+            csv_upload(1, "u1", "2,2,2022-4-16,1000,5,"),
+            csv_upload(2, "u2", "3,3,2022-4-13,1000,5,", **new_client),
+        ],
+    }
+    for name, rows in tables.items():
+        deliver(tmp_path, name, rows)
+    file = tmp_path / "ledger.csv"
+    file.write_text("rowid,txid,effective_date,account_id,debit,credit\n1,1,2022-4-13,1000,5,\n")
+    common = ["--data", str(tmp_path), "--workspace", workspace.root]
+    main(["configure", *common, "--analysis-id", "a1", "--settings", '[{"kind": "weekend"}]'])
+    main(["add-file", *common, "--analysis-id", "a1", "--ledger", str(file)])
+    main(["merge", *common])
+    main(["upload", *common, "--run-key", "monday"])
+    main(["rescore", "--workspace", workspace.root])
+    year = ["--period", "2022-01-01", "2022-12-31"]
+    main(["onboard", *common, *year, "--settings", '[{"kind": "round_amount"}]'])
+    results = ResultStore(workspace)
+    risks = rows_of(results.scan_result(JOURNAL_LINES), "rowid", "risk")
+    assert (risks, results.runs().count()) == ([(1, 0), (2, 10000), (3, 10000)], 3)
+
+
 def test_a_refusal_is_a_message_and_not_a_stack_trace(awkward_dir, workspace, tmp_path):
     (tmp_path / "ledger.csv").write_text("analysis_id,source_id\na1,s1\n")
     options = {
