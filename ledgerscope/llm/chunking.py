@@ -4,6 +4,9 @@ A chunk ends at each word end whose hash is the smallest among the word ends aro
 depends only on nearby text, so a passage is cut alike wherever it stands and whatever precedes it.
 """
 
+from collections.abc import Sequence
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 
@@ -40,13 +43,25 @@ def chunk_texts(texts: pa.StringArray, radius: int) -> pa.ListArray:
     digests += lengths.view(np.uint64)
 
     listed = sizes > radius
-    firsts = firsts[listed]
-    chunks = as_struct(
-        digest=digests[listed].view(np.int64),
-        start=(words.starts[firsts] - words.text_starts[owners[firsts]]).astype(np.int32),
-        length=lengths[listed].astype(np.int32),
-    )
-    return as_lists(chunks, np.searchsorted(firsts, words.offsets))
+    return _as_chunks(words, firsts[listed], lengths[listed], digests[listed])
+
+
+def windows_over(texts: pa.StringArray, ranges: Sequence[list[tuple]], width: int) -> pa.ListArray:
+    """As chunks, all runs of ``width`` words that overlap one of their text's byte ranges."""
+    words = split_words(texts)
+    owners = np.repeat(np.arange(len(texts)), list(map(len, ranges)))
+    bounds = np.array(list(chain.from_iterable(ranges)), np.int64).reshape(-1, 2)
+    lows, highs = np.searchsorted(words.starts, bounds.T + words.text_starts[owners])
+    lows = np.maximum(lows - width + 1, words.offsets[owners])
+    highs = np.minimum(highs, words.offsets[owners + 1] - width + 1)
+    which, steps = expand(np.maximum(highs - lows, 0))
+    firsts = np.unique(lows[which] + steps)
+
+    digests = np.zeros(len(firsts), np.uint64)
+    for step in range(width):
+        digests = digests * STEP + words.hashes[firsts + step]
+    lengths = words.stops[firsts + width - 1] - words.starts[firsts]
+    return _as_chunks(words, firsts, lengths, digests)
 
 
 def gear_hashes(words: Words, owners: np.ndarray) -> np.ndarray:
@@ -67,6 +82,19 @@ def gear_hashes(words: Words, owners: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _as_chunks(
+    words: Words, firsts: np.ndarray, lengths: np.ndarray, digests: np.ndarray
+) -> pa.ListArray:
+    """Each text's list of chunks, given their first words in order."""
+    owners = np.searchsorted(words.offsets, firsts, "right") - 1
+    chunks = as_struct(
+        digest=digests.view(np.int64),
+        start=(words.starts[firsts] - words.text_starts[owners]).astype(np.int32),
+        length=lengths.astype(np.int32),
+    )
+    return as_lists(chunks, np.searchsorted(firsts, words.offsets))
+
+
 def _limit_sizes(bounds: np.ndarray, radius: int) -> np.ndarray:
     """Cut overlong chunks at fixed steps, leaving no rest of ``radius`` words or fewer."""
     step = 4 * radius + 3

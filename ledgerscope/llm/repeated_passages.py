@@ -2,23 +2,33 @@
 
 Texts are cut into content-defined chunks, and a chunk's digest finds its first occurrence. A run
 of repeated chunks rarely ends just where the passage does, so it is extended against the text
-around that first occurrence. No text is shuffled by digest.
+around that first occurrence. A run that stays short may still lie in a long passage that some other
+document has, so the digests of the word windows around it decide. No text is shuffled by digest.
 """
 
+from collections.abc import Iterable
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerscope.llm.arrays import as_struct
 from ledgerscope.llm.blocks import map_blocks
-from ledgerscope.llm.chunking import CHUNKS_TYPE, chunk_texts
-from ledgerscope.scale.joins import join_back, shuffle_join
+from ledgerscope.llm.chunking import CHUNKS_TYPE, chunk_texts, windows_over
+from ledgerscope.scale.joins import join_back, lookup, shuffle_join
 from ledgerscope.scale.scratch import keeps_only_result, materialize
 
 # A run is extended by up to this many bytes on each side, which is several chunks. Had the
 # passage gone on for longer, those chunks would be part of a run themselves.
 _REACH = 320
 
+# ``version`` is a hash that tells apart different texts under one id.
+_TEXT_KEY = ["doc_id", "version"]
+_SOURCE_KEY = ["source", "source_version"]
+
 _TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+_PASSAGES = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+_MATCH_TYPE = f"struct<passages:array<struct<start:int, stop:int>>, windows:{CHUNKS_TYPE}>"
 _SPAN = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("words", pa.int32())])
 _EDIT = pa.struct([("text", pa.string()), ("spans", pa.list_(_SPAN))])
 _EDIT_TYPE = "struct<text:string, spans:array<struct<start:int, length:int, words:int>>>"
@@ -30,23 +40,22 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     ``removed_spans`` lists them: ``start`` and ``length`` in characters of the old text, and
     ``words``. Line breaks and spaces match each other. Chunks average a fifth of ``min_words``,
     so a passage almost surely holds a whole one. Shorter repeats that overlap a passage go with
-    it, since parts of it may be older than the whole. Repeats within one document stay.
+    it, since parts of it may be older than the whole. Repeats under one ``doc_id`` stay.
 
     A text without such a passage is unchanged, null or empty ones included, and a whole copy
-    becomes empty. Rows that share a ``doc_id`` are taken to be copies and are cut alike. Rows
-    without an id are unchanged. Other columns are kept, except one named ``removed_spans``.
+    becomes empty. Repeated rows are cut alike, and different texts under one id each on its own.
+    Rows without an id are unchanged. Other columns are kept, except one named ``removed_spans``.
     """
-    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    runs = _repeated_runs(texts, radius=max(min_words // 10, 1))
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    rows = shuffle_join(rows, _with_surroundings(runs, texts), "doc_id")
+    rows = docs.select("doc_id", F.hash("text").alias("version"), F.struct("*").alias("row"))
+    texts = rows.where(F.col("doc_id").isNotNull()).select(*_TEXT_KEY, "row.text")
+    rows = lookup(rows, _passages(texts, min_words), _TEXT_KEY)
 
-    def edit(block: pa.StringArray, block_runs: pa.ListArray) -> pa.StructArray:
-        pairs = zip(block.cast(pa.binary()).to_pylist(), block_runs.to_pylist(), strict=True)
-        return pa.array([found and _edit(text, found, min_words) for text, found in pairs], _EDIT)
+    def cut(block: pa.StringArray, passages: pa.ListArray) -> pa.StructArray:
+        pairs = zip(block.cast(pa.binary()).to_pylist(), passages.to_pylist(), strict=True)
+        return pa.array([found and _cut(text, found) for text, found in pairs], _EDIT)
 
-    suspect_text = F.when(F.col("runs").isNotNull(), F.col("row.text"))
-    edited = rows.select("row", map_blocks(edit, _EDIT_TYPE, suspect_text, "runs").alias("edit"))
+    affected = F.when(F.col("passages").isNotNull(), F.col("row.text"))
+    edited = rows.select("row", map_blocks(cut, _EDIT_TYPE, affected, "passages").alias("edit"))
     row = (
         F.col("row")
         .withField("text", F.coalesce("edit.text", "row.text"))
@@ -56,25 +65,66 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 
 @keeps_only_result
-def _repeated_runs(texts: DataFrame, radius: int) -> DataFrame:
-    """The stretches of consecutive chunks that stand in the same order in an earlier ``source``."""
-    listed = map_blocks(lambda block: chunk_texts(block, radius), CHUNKS_TYPE, "text")
-    chunks = materialize(texts.select("doc_id", listed.alias("chunks")))
-    chunks = chunks.select("doc_id", F.posexplode("chunks")).select("doc_id", "pos", "col.*")
+def _passages(texts: DataFrame, min_words: int) -> DataFrame:
+    """The byte ranges of the repeated ``passages`` of each text that has any. They may overlap."""
+
+    def match(block: pa.StringArray, block_runs: pa.ListArray) -> pa.StructArray:
+        pairs = zip(block.cast(pa.binary()).to_pylist(), block_runs.to_pylist(), strict=True)
+        certain, doubtful = zip(*[_sort_runs(*pair, min_words) for pair in pairs], strict=True)
+        return as_struct(
+            passages=pa.array(certain, _PASSAGES), windows=windows_over(block, doubtful, min_words)
+        )
+
+    runs = _repeated_runs(texts, radius=max(min_words // 10, 1))
+    suspects = shuffle_join(texts, _with_surroundings(runs, texts), _TEXT_KEY, "inner")
+    found = map_blocks(match, _MATCH_TYPE, "text", "runs").alias("found")
+    matches = materialize(suspects.select(*_TEXT_KEY, found).select(*_TEXT_KEY, "found.*"))
+
+    windows = matches.select(*_TEXT_KEY, F.inline("windows"))
+    is_later = F.col("doc_id") > F.col("source")
+    repeated = join_back(windows, _shared_digests(windows), "digest", "semi", is_later)
+    return (
+        matches.select(*_TEXT_KEY, F.inline("passages"))
+        .union(repeated.select(*_TEXT_KEY, "start", F.col("start") + F.col("length")))
+        .groupBy(*_TEXT_KEY)
+        .agg(F.collect_set(F.struct("start", "stop")).alias("passages"))
+    )
+
 
-    digests = chunks.groupBy("digest").agg(
+def _shared_digests(pieces: DataFrame) -> DataFrame:
+    """Each ``digest`` that several documents have, with the first of them as ``source``."""
+    holders = pieces.groupBy("digest").agg(
         F.min("doc_id").alias("source"), F.max("doc_id").alias("last")
     )
-    shared = digests.where(F.col("source") < F.col("last")).drop("last")
-    chunks = materialize(shuffle_join(chunks, shared, "digest", "inner"))
-    is_first = F.col("doc_id") == F.col("source")
-    origins = chunks.where(is_first).groupBy("digest").agg(F.min("start").alias("source_start"))
-    repeats = shuffle_join(chunks.where(~is_first).distinct(), origins, "digest", "inner")
+    return holders.where(F.col("source") < F.col("last")).drop("last")
 
-    alignment = ["doc_id", "source", "shift"]
+
+@keeps_only_result
+def _repeated_runs(texts: DataFrame, radius: int) -> DataFrame:
+    """The stretches of consecutive chunks that first stand, in the same order, in ``source``.
+
+    A text is its own source where it repeats chunks that a later document has too.
+    """
+    listed = map_blocks(lambda block: chunk_texts(block, radius), CHUNKS_TYPE, "text")
+    chunks = materialize(texts.select(*_TEXT_KEY, listed.alias("chunks")))
+    chunks = chunks.select(*_TEXT_KEY, F.posexplode("chunks")).select(*_TEXT_KEY, "pos", "col.*")
+
+    chunks = materialize(shuffle_join(chunks, _shared_digests(chunks), "digest", "inner"))
+    in_source = F.col("doc_id") == F.col("source")
+    first = F.min(F.struct("version", "start"))
+    origins = (
+        chunks.where(in_source)
+        .groupBy("digest")
+        .agg(first["version"].alias("source_version"), first["start"].alias("source_start"))
+    )
+    is_origin = in_source & (F.col("version") == F.col("source_version")) & (F.col("shift") == 0)
+
+    alignment = [*_TEXT_KEY, *_SOURCE_KEY, "shift"]
     rank = F.dense_rank().over(Window.partitionBy(*alignment).orderBy("pos"))
     return (
-        repeats.withColumn("shift", F.col("source_start") - F.col("start"))
+        shuffle_join(chunks.distinct(), origins, "digest", "inner")
+        .withColumn("shift", F.col("source_start") - F.col("start"))
+        .where(~is_origin)
         .withColumn("run", F.col("pos") - rank)
         .groupBy(*alignment, "run")
         .agg(
@@ -87,32 +137,45 @@ def _repeated_runs(texts: DataFrame, radius: int) -> DataFrame:
 
 
 def _with_surroundings(runs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each document's ``runs``, with the bytes ``before`` and ``after`` each in its source."""
-    place = ["source", "source_start", "length"]
-    sources = texts.select(F.col("doc_id").alias("source"), F.col("text").cast("binary"))
+    """Each text's ``runs``, with the bytes ``before`` and ``after`` each in an earlier source."""
+    place = [*_SOURCE_KEY, "source_start", "length"]
+    is_earlier = F.col("source") < F.col("doc_id")
+    sources = texts.select(*_TEXT_KEY, F.make_valid_utf8("text").cast("binary"))
+    places = runs.where(is_earlier).select(*place).distinct()
     start, stop = F.col("source_start"), F.col("source_start") + F.col("length")
     reach_back = F.least(start, F.lit(_REACH))
-    surroundings = join_back(sources, runs.select(*place).distinct(), "source", "inner").select(
+    surroundings = join_back(sources.toDF(*_SOURCE_KEY, "text"), places, _SOURCE_KEY, "inner")
+    surroundings = surroundings.select(
         *place,
         F.col("text").substr(start - reach_back + 1, reach_back).alias("before"),
         F.col("text").substr(stop + 1, F.lit(_REACH)).alias("after"),
     )
     return (
-        shuffle_join(runs, surroundings.distinct(), place, "inner")
-        .groupBy("doc_id")
+        shuffle_join(runs, surroundings.distinct(), place, "left", is_earlier)
+        .groupBy(*_TEXT_KEY)
         .agg(F.collect_list(F.struct("start", "length", "before", "after")).alias("runs"))
     )
 
 
-def _edit(text: bytes, runs: list[dict], min_words: int) -> dict | None:
-    """The text without its long repeated passages and where those were, or None if it has none."""
+def _sort_runs(text: bytes, runs: list[dict], min_words: int) -> tuple[list[tuple], list[tuple]]:
+    """The byte ranges that are repeated passages, and those that may lie in one.
+
+    Overlapping repeats are a passage if at least one of them has ``min_words`` by itself.
+    """
     spaced = text.translate(_TO_SPACES)
-    passages = _long_passages(text, [_extend(spaced, **run) for run in runs], min_words)
-    if not passages:
-        return None
+    repeats = [_extend(spaced, **run) for run in runs if run["before"] is not None]
+    own = [run for run in runs if run["before"] is None]
+    certain, doubtful = [], [(run["start"], run["start"] + run["length"]) for run in own]
+    for start, stop, parts in _stretches(repeats):
+        words = max(len(text[low:high].split(maxsplit=min_words)) for low, high in parts)
+        (certain if words >= min_words else doubtful).append((start, stop))
+    return certain, doubtful
+
 
+def _cut(text: bytes, passages: list[dict]) -> dict:
+    """The text without the passages, and where those were."""
     kept, spans, position, characters = [], [], 0, 0
-    for start, stop in passages:
+    for start, stop, _ in _stretches((each["start"], each["stop"]) for each in passages):
         kept.append(text[position:start].decode())
         length, words = len(text[start:stop].decode()), len(text[start:stop].split())
         spans.append({"start": characters + len(kept[-1]), "length": length, "words": words})
@@ -120,16 +183,15 @@ def _edit(text: bytes, runs: list[dict], min_words: int) -> dict | None:
     return {"text": _rejoin([*kept, text[position:].decode()]), "spans": spans}
 
 
-def _long_passages(text: bytes, repeats: list[tuple], min_words: int) -> list[tuple[int, int]]:
-    """The stretches of overlapping repeats in which at least one has ``min_words`` by itself."""
-    stretches: list[tuple[int, int, bool]] = []
-    for start, stop in sorted(repeats):
-        is_long = len(text[start:stop].split(maxsplit=min_words)) >= min_words
-        if stretches and start < stretches[-1][1]:
-            start, reached, was_long = stretches.pop()
-            stop, is_long = max(stop, reached), is_long or was_long
-        stretches.append((start, stop, is_long))
-    return [(start, stop) for start, stop, is_long in stretches if is_long]
+def _stretches(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int, list[tuple]]]:
+    """Merge overlapping ranges: the start and stop of each stretch, and the ranges in it."""
+    stretches: list[tuple[int, int, list[tuple]]] = []
+    for low, high in sorted(ranges):
+        overlaps = stretches and low < stretches[-1][1]
+        start, stop, parts = stretches.pop() if overlaps else (low, high, [])
+        parts.append((low, high))
+        stretches.append((start, max(stop, high), parts))
+    return stretches
 
 
 def _extend(text: bytes, start: int, length: int, before: bytes, after: bytes) -> tuple[int, int]:

@@ -59,6 +59,27 @@ def test_exactly_the_long_repeats_are_removed(as_if_large):
     assert [text.split() for _, text in cleaned] == words_left(texts)
 
 
+def test_a_passage_is_removed_although_each_of_its_parts_is_older(as_if_large):
+    passage, line = prose(1, 120).split(), prose(2, 9)
+    parts = [" ".join(passage[at : at + 45]) for at in range(0, 80, 5)]
+    quoted = prose(3, 60).split()
+    bodies = [*parts, *[" ".join(passage)] * 3]
+    bodies += ["la " * count for count in (48, 200, 70, 300)]
+    bodies += [f"{line}\n" * count for count in (4, 12, 8)]
+    bodies += [" ".join([*quoted[:48], "or", *quoted[12:], "is", *quoted]), " ".join(quoted)]
+    texts = [f"a{n} {body} z{n}" for n, body in enumerate(bodies)]
+    cleaned = rows_of(remove_repeated_passages(documents(enumerate(texts))), "doc_id", "text")
+    assert [text.split() for _, text in cleaned] == words_left(texts)
+
+
+def test_different_texts_under_one_id_are_cut_on_their_own():
+    first, second, clean = prose(1, 200), prose(2, 200), prose(3, 300)
+    rows = [(1, first), (1, second), (2, f"{first} end"), (2, clean), (3, f"start {second}")]
+    cleaned = remove_repeated_passages(documents(rows))
+    expected = [(1, first), (1, second), (2, "end"), (2, clean), (3, "start")]
+    assert rows_of(cleaned, "doc_id", "text") == sorted(expected)
+
+
 def test_spans_locate_the_cuts_and_other_rows_are_untouched():
     passage, long = prose(1, 60), prose(2, 40_000)
     planted = [(20, passage), (21, long), (22, long)]
