@@ -27,7 +27,8 @@ from ledgerscope.sources.dataset import table_path
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop junk, toxic, null and empty documents, as learned from the dataset's labelled ones.
 
-    Rows that share a ``doc_id``, or lack one, stay or go together.
+    Rows with the same id and text stay or go together. Any others, with or without an id, are
+    judged each on its own.
     """
     examples, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return drop_low_quality(docs, train_classifier(examples, labels), **document_site())
@@ -58,7 +59,7 @@ def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, verbatim or lightly edited.
 
-    Null and empty texts stay. Rows that share a ``doc_id``, or lack one, stay or go together.
+    Null and empty texts stay. Every row is judged by its own text, with or without an id.
     """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 

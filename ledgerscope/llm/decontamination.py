@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.llm.benchmark_index import BenchmarkIndex
 from ledgerscope.llm.blocks import map_blocks
+from ledgerscope.llm.identity import keyed_by_text, with_plain_ids
 from ledgerscope.scale.joins import lookup
 from ledgerscope.scale.ordered import running_totals
 from ledgerscope.scale.scratch import materialize
@@ -55,10 +56,11 @@ def find_benchmark_copies(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
     """Keep the documents without a copy of any item, with all their columns.
 
-    Rows that share a ``doc_id``, or lack one, all go if one of them holds a copy.
+    Every row is judged by its own text, also where rows share a ``doc_id`` or lack one.
     """
-    copies = find_benchmark_copies(docs, benchmark, **settings)
-    return lookup(docs, copies, "doc_id", "anti", null_safe=True)
+    docs = keyed_by_text(docs)
+    holders = find_benchmark_copies(docs, benchmark, **settings).select("doc_id").distinct()
+    return with_plain_ids(lookup(docs, holders, "doc_id", "anti"))
 
 
 def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.expressions import let, or_empty, shingle_hashes
+from ledgerscope.llm.identity import keyed_by_text, with_plain_ids
 from ledgerscope.llm.license_templates import TEMPLATES, TERMS, Template
-from ledgerscope.scale.joins import join_on, lookup
+from ledgerscope.scale.joins import lookup, shuffle_join
 from ledgerscope.scale.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -30,9 +31,10 @@ def scan_licenses(
 
     Where notices overlap, as those of two versions of a license do, only the best matches count.
     A text that is null, empty or without a notice has no licenses and null terms. Texts are
-    scanned whole. Rows that share a ``doc_id``, or lack one, each get the findings of them all.
-    Other columns are ignored.
+    scanned whole. Every row gets the findings of its own text, repeated or not, with or without an
+    id. Other columns are ignored.
     """
+    docs = keyed_by_text(docs)
     notice = F.struct("first_word", "last_word", "license", "terms", "containment")
     found = (
         find_notices(docs, templates, min_containment, recall)
@@ -42,7 +44,7 @@ def scan_licenses(
     notices = F.coalesce("notices", F.array())
     ranked_terms = F.lit(list(TERMS))
     strictness = F.transform(notices, lambda each: F.array_position(ranked_terms, each["terms"]))
-    return join_on(docs.select("doc_id"), found, "doc_id", null_safe=True).select(
+    return with_plain_ids(shuffle_join(docs.select("doc_id"), found, "doc_id")).select(
         "doc_id",
         F.sort_array(F.array_distinct(notices["license"])).alias("licenses"),
         F.get(ranked_terms, F.array_max(strictness).cast("int") - 1).alias("terms"),

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.document_classifier import DocumentClassifier
+from ledgerscope.llm.identity import keyed_by_text, with_plain_ids
 from ledgerscope.scale.joins import join_back
 from ledgerscope.scale.scratch import materialize
 
@@ -83,10 +84,12 @@ def drop_low_quality(
 ) -> DataFrame:
     """Keep the documents that ``score_quality`` keeps, with all their columns.
 
-    Rows that share a ``doc_id``, or lack one, all go if one of them is rejected.
+    Rows with the same id and text all go if one of them is rejected. Different texts that share a
+    ``doc_id``, or lack one, are judged each on its own.
     """
+    docs = keyed_by_text(docs)
     rejected = score_quality(docs, classifier, host, path, threshold).where(~F.col("kept"))
-    return join_back(docs, rejected.select("doc_id"), "doc_id", "anti", null_safe=True)
+    return with_plain_ids(join_back(docs, rejected.select("doc_id"), "doc_id", "anti"))
 
 
 def prior_strength(groups: DataFrame, good: Column, docs: Column, expected: Column) -> float:

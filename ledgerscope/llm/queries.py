@@ -7,6 +7,7 @@ from ledgerscope.llm.decontamination import find_benchmark_copies
 from ledgerscope.llm.document_classifier import train_classifier
 from ledgerscope.llm.expressions import or_empty
 from ledgerscope.llm.html_extraction import extract_main_text
+from ledgerscope.llm.identity import keyed_by_text, with_plain_ids
 from ledgerscope.llm.licenses import scan_licenses
 from ledgerscope.llm.near_duplicates import near_duplicate_classes
 from ledgerscope.llm.packing import pack_documents
@@ -18,7 +19,7 @@ from ledgerscope.llm.token_counts import characters_within, prefix_token_counts,
 from ledgerscope.llm.tokenizing import tokenizer_path
 from ledgerscope.llm.url_examples import example_urls
 from ledgerscope.llm.url_filter import UrlRule, filter_urls, train_url_model
-from ledgerscope.scale.joins import join_on
+from ledgerscope.scale.joins import shuffle_join
 
 TOKEN_LIMIT = 512
 URL_RULES = (
@@ -77,13 +78,13 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the benchmark items that it holds."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = keyed_by_text(read_table(spark, data_dir, "documents"))
     copies = find_benchmark_copies(docs, read_table(spark, data_dir, "benchmark"))
     found = copies.groupBy("doc_id").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         F.min("edits").alias("fewest_edits"),
     )
-    return join_on(docs.select("doc_id"), found, "doc_id", null_safe=True).select(
+    return with_plain_ids(shuffle_join(docs.select("doc_id"), found, "doc_id")).select(
         "doc_id",
         F.col("item_ids").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),

@@ -85,6 +85,12 @@ def test_odd_rows_and_items_in_one_shard_or_several(shard_bytes):
     ]
 
 
+def test_rows_without_an_id_are_told_apart_by_a_shuffled_join(as_if_large):
+    docs = documents([(None, ITEMS[2]), (None, "clean"), (None, None)])
+    kept = drop_contaminated(docs, frame(TABLES["benchmark"], [(1, ITEMS[2])]))
+    assert rows_of(kept, "doc_id", "text") == [(None, None), (None, "clean")]
+
+
 def test_only_contaminated_documents_are_dropped():
     benchmark = frame(TABLES["benchmark"], enumerate(ITEMS))
     docs = with_clashing_columns(documents(enumerate([ITEMS[2], prose(1000, 300), None])))

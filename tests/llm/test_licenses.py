@@ -60,3 +60,10 @@ def test_the_bands_just_reach_the_recall():
 def test_a_template_shorter_than_a_shingle_is_refused():
     with pytest.raises(ValueError, match="3 words"):
         scan_licenses(documents([]), [Template("MIT", "permissive", "MIT License")])
+
+
+def test_a_notice_is_not_passed_to_other_texts_with_the_same_id():
+    texts = [TEMPLATES[0].text, prose(1, 50)]
+    scanned = scan_licenses(documents([(doc_id, text) for doc_id in (None, 1) for text in texts]))
+    counted = scanned.selectExpr("doc_id", "size(licenses) AS found")
+    assert rows_of(counted) == [(None, 0), (None, 1), (1, 0), (1, 1)]

@@ -57,6 +57,16 @@ def test_each_stage_acts_on_its_cases_and_keeps_the_columns(spark, data_dir):
     assert dict(rows_of(docs.where("doc_id < 100"), "doc_id", "text")) == CLEAN
 
 
+@pytest.mark.parametrize(
+    ("stage", "unwanted"),
+    [(corpus_pipeline.filter_quality, 101), (corpus_pipeline.decontaminate, 106)],
+)
+def test_a_clean_text_stays_although_it_shares_its_id(spark, data_dir, stage, unwanted):
+    clean = [(None, CLEAN[1]), (7, CLEAN[7]), (7, CLEAN[7])]
+    docs = documents([*clean, (None, PLANTED[unwanted]), (7, PLANTED[unwanted])])
+    assert rows_of(stage(spark, docs, data_dir), "doc_id", "text") == clean
+
+
 def test_a_run_saves_the_sequences_of_what_the_stages_kept(spark, data_dir, tmp_path):
     corpus_pipeline.main([data_dir, str(tmp_path)])
     layout, sequences = (
