@@ -37,7 +37,6 @@ _CLASS_OF_BYTE = bytes(
 # A marker needs this share of faulty documents, and this log-likelihood ratio against chance.
 _MARKER_PURITY = 0.9
 _MARKER_SURPRISE = 12.0
-_MAX_MARKERS = 20_000
 _MARKER_SLOT_BITS = 20
 
 _PENALTY = 1.0
@@ -77,16 +76,17 @@ class DocumentClassifier:
 
 
 def train_classifier(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, max_markers: int = 20_000
 ) -> DocumentClassifier:
     """Fit the classifier to at most ``max_examples`` labelled documents, chosen by hashed id.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``. A null label says nothing about its fault.
     Equal texts count once, with a fault if any of them has it. A fault that no example shows is
-    taken to be rare, so without labels every text with a word passes.
+    taken to be rare, so without labels every text with a word passes. ``max_markers`` bounds the
+    size of the model: each fault gets that many marker words at most, the most telling ones.
     """
     with scratch_scope(docs.sparkSession):
-        return _train(_examples(docs, labels, max_examples))
+        return _train(_examples(docs, labels, max_examples), max_markers)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -104,8 +104,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     )
 
 
-def _train(examples: DataFrame) -> DocumentClassifier:
-    markers = _learn_markers(examples)
+def _train(examples: DataFrame, max_markers: int) -> DocumentClassifier:
+    markers = _learn_markers(examples, max_markers)
 
     def describe(texts: pa.StringArray) -> pa.ListArray:
         rows = np.hstack(_features(texts, markers))
@@ -160,7 +160,7 @@ def _marker_use(words: Words, markers: np.ndarray) -> list[np.ndarray]:
     return [np.log1p(uses), np.minimum(uses, 2), np.sqrt(uses / np.maximum(words.counts, 1))]
 
 
-def _learn_markers(examples: DataFrame) -> tuple[np.ndarray, ...]:
+def _learn_markers(examples: DataFrame, max_markers: int) -> tuple[np.ndarray, ...]:
     def distinct_words(texts: pa.StringArray) -> pa.ListArray:
         words = plain_words(texts)
         for text_words in np.split(words.hashes, words.offsets[1:-1]):
@@ -192,7 +192,7 @@ def _learn_markers(examples: DataFrame) -> tuple[np.ndarray, ...]:
     rated = counts.select("word", *[surprise(fault).alias(fault) for fault in FAULTS])
     rated = materialize(rated.dropna("all", subset=list(FAULTS)))
     strongest = (
-        rated.dropna(subset=fault).orderBy(F.desc(fault), "word").limit(_MAX_MARKERS).toArrow()
+        rated.dropna(subset=fault).orderBy(F.desc(fault), "word").limit(max_markers).toArrow()
         for fault in FAULTS
     )
     return tuple(np.sort(table["word"].to_numpy().view(np.uint64)) for table in strongest)
