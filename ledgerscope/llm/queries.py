@@ -14,7 +14,13 @@ from ledgerscope.llm.packing import pack_documents
 from ledgerscope.llm.quality_classifier import score_quality
 from ledgerscope.llm.quality_rules import BASE_RULES, apply_quality_rules
 from ledgerscope.llm.repeated_passages import remove_repeated_passages
-from ledgerscope.llm.tables import COUNTING_TOKENIZER, PACKING_TOKENIZER, document_site, read_table
+from ledgerscope.llm.tables import (
+    COUNTING_TOKENIZER,
+    PACKING_TOKENIZER,
+    document_site,
+    read_corpus,
+    read_table,
+)
 from ledgerscope.llm.token_counts import characters_within, prefix_token_counts, total_tokens
 from ledgerscope.llm.tokenizing import tokenizer_path
 from ledgerscope.llm.url_examples import example_urls
@@ -33,25 +39,24 @@ URL_RULES = (
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the licenses whose notices it carries."""
-    return scan_licenses(read_table(spark, data_dir, "documents"))
+    return scan_licenses(read_corpus(spark, data_dir))
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document, or piece of a long one, in sequences of 4096 tokens."""
-    docs = read_table(spark, data_dir, "documents")
-    return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER))
+    return pack_documents(read_corpus(spark, data_dir), tokenizer_path(PACKING_TOKENIZER))
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page."""
-    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    texts = extract_main_text(read_corpus(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's basic measures, whether it is kept, and the rules that it breaks."""
     base_names = F.lit([rule.name for rule in BASE_RULES])
-    return apply_quality_rules(read_table(spark, data_dir, "documents")).select(
+    return apply_quality_rules(read_corpus(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -66,7 +71,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens, and how much of it fits the token limit."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_corpus(spark, data_dir)
     return prefix_token_counts(docs, tokenizer_path(COUNTING_TOKENIZER)).select(
         "doc_id",
         F.octet_length(or_empty("text")).cast("bigint").alias("n_bytes"),

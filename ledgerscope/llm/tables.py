@@ -15,12 +15,28 @@ TABLES = {
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 
+# The usual size of a Parquet row group, which is the least that one task reads.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """Read a table of texts for work that costs far more than reading them.
+
+    One small file would leave all that work to a single task, so its rows are dealt over the cores.
+    Any other table is read as it lies, without a shuffle.
+    """
+    rows = read_table(spark, data_dir, name)
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if size > _ROW_GROUP_BYTES or len(rows.inputFiles()) != 1:
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism)
+
+
 def document_site() -> dict[str, Column]:
     """Documents have no URL, so a source stands for a host and its languages for its paths."""
     return {"host": F.col("source"), "path": F.col("lang")}
