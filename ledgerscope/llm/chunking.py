@@ -2,6 +2,7 @@
 
 A chunk ends at each word end whose hash is the smallest among the word ends around it. That
 depends only on nearby text, so a passage is cut alike wherever it stands and whatever precedes it.
+Some passages offer too few cuts, such as one word over and over. Those are listed as word windows.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from ledgerscope.llm.arrays import STEP, as_lists, as_struct, expand, list_sums,
 from ledgerscope.llm.words import Words, split_words
 
 CHUNKS_TYPE = "array<struct<digest:bigint, start:int, length:int>>"
+CHUNKED_TYPE = f"struct<chunks:{CHUNKS_TYPE}, windows:{CHUNKS_TYPE}>"
 
 # The hash has one bit for each of the last so many bytes.
 _HASH_BITS = 16
@@ -23,27 +25,20 @@ _GEAR = scramble(np.arange(1, 257, dtype=np.uint64) * STEP).astype(np.uint16)
 _GEAR[list(b"\t\n\v\f\r")] = _GEAR[ord(" ")]
 
 
-def chunk_texts(texts: pa.StringArray, radius: int) -> pa.ListArray:
-    """The ``digest`` of each chunk of each text, with its ``start`` and ``length`` in bytes.
+def chunk_texts(texts: pa.StringArray, width: int, reach: int) -> pa.StructArray:
+    """Each text's ``chunks``, and the ``windows`` of ``width`` words that no chunk stands for.
 
-    A cut beats ``radius`` word ends on either side, so chunks have more than ``radius`` words and
-    ``2 * radius + 1`` on average. A stretch without a cut, such as one word over and over, is cut
-    at twice that size. Shorter scraps at the ends of a text are not listed.
+    Both have a ``digest``, and a ``start`` and ``length`` in bytes. Chunks average a fifth of
+    ``width``, and scraps of half that at the ends of a text are not listed. Any run of ``width``
+    words is either a listed window, or has the same whole chunks wherever it stands, and less
+    than ``reach`` bytes on either side of them.
     """
-    words = split_words(texts)
+    words, radius = split_words(texts), max(width // 10, 1)
     owners = np.repeat(np.arange(len(texts)), words.counts)
-    is_bound = np.append(True, _is_local_minimum(gear_hashes(words, owners), owners, radius))
-    is_bound[words.offsets] = True
-    bounds = _limit_sizes(np.flatnonzero(is_bound), radius)
-    firsts, sizes = bounds[:-1], np.diff(bounds)
-
-    places = np.arange(len(owners)) - np.repeat(firsts, sizes)
-    lengths = words.stops[bounds[1:] - 1] - words.starts[firsts]
-    digests = list_sums(scramble(words.hashes + places.view(np.uint64) * STEP), bounds)
-    digests += lengths.view(np.uint64)
-
-    listed = sizes > radius
-    return _as_chunks(words, firsts[listed], lengths[listed], digests[listed])
+    is_cut = _is_local_minimum(gear_hashes(words, owners), owners, radius)
+    loose = _loose_windows(words, np.flatnonzero(is_cut), width, radius, reach)
+    loose = loose[owners[loose] == owners[loose + width - 1]]
+    return as_struct(chunks=_chunks(words, is_cut, radius), windows=_windows(words, loose, width))
 
 
 def windows_over(texts: pa.StringArray, ranges: Sequence[list[tuple]], width: int) -> pa.ListArray:
@@ -55,13 +50,7 @@ def windows_over(texts: pa.StringArray, ranges: Sequence[list[tuple]], width: in
     lows = np.maximum(lows - width + 1, words.offsets[owners])
     highs = np.minimum(highs, words.offsets[owners + 1] - width + 1)
     which, steps = expand(np.maximum(highs - lows, 0))
-    firsts = np.unique(lows[which] + steps)
-
-    digests = np.zeros(len(firsts), np.uint64)
-    for step in range(width):
-        digests = digests * STEP + words.hashes[firsts + step]
-    lengths = words.stops[firsts + width - 1] - words.starts[firsts]
-    return _as_chunks(words, firsts, lengths, digests)
+    return _windows(words, np.unique(lows[which] + steps), width)
 
 
 def gear_hashes(words: Words, owners: np.ndarray) -> np.ndarray:
@@ -82,6 +71,51 @@ def gear_hashes(words: Words, owners: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _chunks(words: Words, is_cut: np.ndarray, radius: int) -> pa.ListArray:
+    """The stretches of more than ``radius`` words between cuts and the ends of texts."""
+    is_bound = np.append(True, is_cut)
+    is_bound[words.offsets] = True
+    bounds = np.flatnonzero(is_bound)
+    firsts, sizes = bounds[:-1], np.diff(bounds)
+
+    places = np.arange(len(is_cut)) - np.repeat(firsts, sizes)
+    lengths = words.stops[bounds[1:] - 1] - words.starts[firsts]
+    digests = list_sums(scramble(words.hashes + places.view(np.uint64) * STEP), bounds)
+    digests += lengths.view(np.uint64)
+
+    listed = sizes > radius
+    return _as_chunks(words, firsts[listed], lengths[listed], digests[listed])
+
+
+def _windows(words: Words, firsts: np.ndarray, width: int) -> pa.ListArray:
+    """As chunks, the runs of ``width`` words that begin at these words."""
+    digests = np.zeros(len(firsts), np.uint64)
+    for step in range(width):
+        digests = digests * STEP + words.hashes[firsts + step]
+    lengths = words.stops[firsts + width - 1] - words.starts[firsts]
+    return _as_chunks(words, firsts, lengths, digests)
+
+
+def _loose_windows(
+    words: Words, cuts: np.ndarray, width: int, radius: int, reach: int
+) -> np.ndarray:
+    """The first words of the windows without two sure cuts, one within reach of each end.
+
+    A cut is sure if the window holds all the bytes that went into the hashes compared for it.
+    """
+    lasts = np.arange(width - 1, len(words.stops))
+    firsts = lasts - width + 1
+    if len(cuts) < 2:
+        return firsts
+    starts, stops = words.starts[firsts], words.stops[lasts]
+    first_whole_hash = np.searchsorted(words.stops, starts + _HASH_BITS)
+    earliest = np.searchsorted(cuts, first_whole_hash + radius)
+    latest = np.searchsorted(cuts, lasts - radius, "right") - 1
+    head = words.starts.take(cuts + 1, mode="clip").take(earliest, mode="clip") - starts
+    tail = stops - words.stops[cuts].take(latest, mode="clip")
+    return firsts[(latest <= earliest) | (head >= reach) | (tail >= reach)]
+
+
 def _as_chunks(
     words: Words, firsts: np.ndarray, lengths: np.ndarray, digests: np.ndarray
 ) -> pa.ListArray:
@@ -95,13 +129,6 @@ def _as_chunks(
     return as_lists(chunks, np.searchsorted(firsts, words.offsets))
 
 
-def _limit_sizes(bounds: np.ndarray, radius: int) -> np.ndarray:
-    """Cut overlong chunks at fixed steps, leaving no rest of ``radius`` words or fewer."""
-    step = 4 * radius + 3
-    chunks, parts = expand(np.maximum(-((radius - np.diff(bounds)) // step), 1))
-    return np.append(bounds[chunks] + parts * step, bounds[-1])
-
-
 def _is_local_minimum(hashes: np.ndarray, owners: np.ndarray, radius: int) -> np.ndarray:
     """Which values beat their neighbours in the same text. The first of equal values wins."""
     places = np.arange(len(hashes)) + radius * owners

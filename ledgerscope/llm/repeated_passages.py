@@ -3,18 +3,19 @@
 Texts are cut into content-defined chunks, and a chunk's digest finds its first occurrence. A run
 of repeated chunks rarely ends just where the passage does, so it is extended against the text
 around that first occurrence. A run that stays short may still lie in a long passage that some other
-document has, so the digests of the word windows around it decide. No text is shuffled by digest.
+document has, so the digests of the word windows around it decide. They also decide where the text
+offers too few cuts for a chunk. No text is shuffled by digest.
 """
 
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.arrays import as_struct
 from ledgerscope.llm.blocks import map_blocks
-from ledgerscope.llm.chunking import CHUNKS_TYPE, chunk_texts, windows_over
+from ledgerscope.llm.chunking import CHUNKED_TYPE, CHUNKS_TYPE, chunk_texts, windows_over
 from ledgerscope.scale.joins import join_back, lookup, shuffle_join
 from ledgerscope.scale.scratch import keeps_only_result, materialize
 
@@ -38,9 +39,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Cut from ``text`` the passages of ``min_words`` or more that occur under a smaller id.
 
     ``removed_spans`` lists them: ``start`` and ``length`` in characters of the old text, and
-    ``words``. Line breaks and spaces match each other. Chunks average a fifth of ``min_words``,
-    so a passage almost surely holds a whole one. Shorter repeats that overlap a passage go with
-    it, since parts of it may be older than the whole. Repeats under one ``doc_id`` stay.
+    ``words``. Line breaks and spaces match each other. Shorter repeats that overlap a passage go
+    with it, since parts of it may be older than the whole. Repeats under one ``doc_id`` stay.
 
     A text without such a passage is unchanged, null or empty ones included, and a whole copy
     becomes empty. Repeated rows are cut alike, and different texts under one id each on its own.
@@ -66,7 +66,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 @keeps_only_result
 def _passages(texts: DataFrame, min_words: int) -> DataFrame:
-    """The byte ranges of the repeated ``passages`` of each text that has any. They may overlap."""
+    """The byte ranges of the repeated ``passages`` of each text that has any, in order."""
 
     def match(block: pa.StringArray, block_runs: pa.ListArray) -> pa.StructArray:
         pairs = zip(block.cast(pa.binary()).to_pylist(), block_runs.to_pylist(), strict=True)
@@ -75,21 +75,41 @@ def _passages(texts: DataFrame, min_words: int) -> DataFrame:
             passages=pa.array(certain, _PASSAGES), windows=windows_over(block, doubtful, min_words)
         )
 
-    runs = _repeated_runs(texts, radius=max(min_words // 10, 1))
+    cut = map_blocks(lambda block: chunk_texts(block, min_words, _REACH), CHUNKED_TYPE, "text")
+    chunked = materialize(texts.select(*_TEXT_KEY, cut.alias("cut")).select(*_TEXT_KEY, "cut.*"))
+    runs = _repeated_runs(chunked)
     suspects = shuffle_join(texts, _with_surroundings(runs, texts), _TEXT_KEY, "inner")
     found = map_blocks(match, _MATCH_TYPE, "text", "runs").alias("found")
     matches = materialize(suspects.select(*_TEXT_KEY, found).select(*_TEXT_KEY, "found.*"))
 
-    windows = matches.select(*_TEXT_KEY, F.inline("windows"))
+    windows = matches.drop("passages").unionByName(chunked.drop("chunks"))
+    windows = windows.select(*_TEXT_KEY, F.inline("windows"))
     is_later = F.col("doc_id") > F.col("source")
     repeated = join_back(windows, _shared_digests(windows), "digest", "semi", is_later)
-    return (
-        matches.select(*_TEXT_KEY, F.inline("passages"))
-        .union(repeated.select(*_TEXT_KEY, "start", F.col("start") + F.col("length")))
-        .groupBy(*_TEXT_KEY)
-        .agg(F.collect_set(F.struct("start", "stop")).alias("passages"))
+    repeated = repeated.select(*_TEXT_KEY, "start", F.col("start") + F.col("length"))
+    return _merged(matches.select(*_TEXT_KEY, F.inline("passages")).union(repeated))
+
+
+def _merged(ranges: DataFrame) -> DataFrame:
+    """Each text's ranges as a list of ``passages``, with overlapping ones joined.
+
+    With starts and stops sorted apart, a gap opens wherever a start is not before the last stop.
+    """
+    distinct = F.collect_set(F.struct("start", "stop"))
+    bounds = ranges.groupBy(*_TEXT_KEY).agg(
+        F.sort_array(distinct["start"]).alias("starts"),
+        F.sort_array(distinct["stop"]).alias("stops"),
     )
 
+    def opens_gap(at: Column) -> Column:
+        return F.coalesce(F.get("starts", at) >= F.get("stops", at - 1), F.lit(True))
+
+    passages = F.arrays_zip(
+        F.filter("starts", lambda _, at: opens_gap(at)).alias("start"),
+        F.filter("stops", lambda _, at: opens_gap(at + 1)).alias("stop"),
+    )
+    return bounds.select(*_TEXT_KEY, passages.alias("passages"))
+
 
 def _shared_digests(pieces: DataFrame) -> DataFrame:
     """Each ``digest`` that several documents have, with the first of them as ``source``."""
@@ -100,15 +120,12 @@ def _shared_digests(pieces: DataFrame) -> DataFrame:
 
 
 @keeps_only_result
-def _repeated_runs(texts: DataFrame, radius: int) -> DataFrame:
+def _repeated_runs(chunked: DataFrame) -> DataFrame:
     """The stretches of consecutive chunks that first stand, in the same order, in ``source``.
 
     A text is its own source where it repeats chunks that a later document has too.
     """
-    listed = map_blocks(lambda block: chunk_texts(block, radius), CHUNKS_TYPE, "text")
-    chunks = materialize(texts.select(*_TEXT_KEY, listed.alias("chunks")))
-    chunks = chunks.select(*_TEXT_KEY, F.posexplode("chunks")).select(*_TEXT_KEY, "pos", "col.*")
-
+    chunks = chunked.select(*_TEXT_KEY, F.posexplode("chunks")).select(*_TEXT_KEY, "pos", "col.*")
     chunks = materialize(shuffle_join(chunks, _shared_digests(chunks), "digest", "inner"))
     in_source = F.col("doc_id") == F.col("source")
     first = F.min(F.struct("version", "start"))
@@ -175,7 +192,8 @@ def _sort_runs(text: bytes, runs: list[dict], min_words: int) -> tuple[list[tupl
 def _cut(text: bytes, passages: list[dict]) -> dict:
     """The text without the passages, and where those were."""
     kept, spans, position, characters = [], [], 0, 0
-    for start, stop, _ in _stretches((each["start"], each["stop"]) for each in passages):
+    for passage in passages:
+        start, stop = passage["start"], passage["stop"]
         kept.append(text[position:start].decode())
         length, words = len(text[start:stop].decode()), len(text[start:stop].split())
         spans.append({"start": characters + len(kept[-1]), "length": length, "words": words})

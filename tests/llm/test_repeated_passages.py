@@ -38,11 +38,19 @@ def test_the_unrolled_hash_is_the_gear_recurrence():
 
 def test_an_insertion_changes_only_the_chunks_around_it():
     text = prose(1, 2000)
-    chunks = chunking.chunk_texts(pa.array([text, f"{text[:900]} put in {text[900:]}"]), 5)
+    texts = pa.array([text, f"{text[:900]} put in {text[900:]}"])
+    chunks = chunking.chunk_texts(texts, 50, 320).field("chunks")
     before, after = ({chunk["digest"] for chunk in listed} for listed in chunks.to_pylist())
     assert len(before) > 150 and len(before - after) <= 3
 
 
+def test_windows_are_listed_only_where_cuts_are_scarce():
+    texts = pa.array([prose(1, 20_000), "again " * 200, "again " * 49, ""])
+    windows = chunking.chunk_texts(texts, 50, 320).field("windows")
+    in_prose, *others = windows.value_lengths().to_pylist()
+    assert in_prose < 200 and others == [151, 0, 0]
+
+
 def test_exactly_the_long_repeats_are_removed(as_if_large):
     random = Random(1)
     passages = [prose(-n, length) for n, length in enumerate([49, 50, 50, 51, 52, 80, 300] * 4, 1)]
@@ -72,6 +80,20 @@ def test_a_passage_is_removed_although_each_of_its_parts_is_older(as_if_large):
     assert [text.split() for _, text in cleaned] == words_left(texts)
 
 
+def test_passages_that_hold_no_whole_chunk_are_removed_too():
+    passages = [prose(-n, 50) for n in range(1, 600)]
+    passages += [" ".join([f"echo{count}"] * count) for count in range(48, 76)]
+    passages += [" ".join(word * 4 for word in prose(-n, 52).split()) for n in range(600, 640)]
+    texts = [
+        f"{prose(n, n % 29)} a{n} {passage} z{n} {prose(n + 5000, n % 13)}"
+        for n, passage in enumerate(passages * 2, 1000)
+    ]
+    cleaned = rows_of(remove_repeated_passages(documents(enumerate(texts))), "doc_id", "text")
+    expected = words_left(texts)
+    assert [doc_id for doc_id, text in cleaned if text.split() != expected[doc_id]] == []
+    assert len(cleaned) == len(texts)
+
+
 def test_different_texts_under_one_id_are_cut_on_their_own():
     first, second, clean = prose(1, 200), prose(2, 200), prose(3, 300)
     rows = [(1, first), (1, second), (2, f"{first} end"), (2, clean), (3, f"start {second}")]
