@@ -10,7 +10,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.arrays import text_bytes
@@ -18,6 +18,9 @@ from ledgerscope.scale.scratch import application_folder
 
 # Each row counts as this many bytes more than its text, which bounds a block of empty texts.
 _ROW_BYTES = 256
+_BLOCK_BYTES = 1 << 20
+# Each counting task returns a whole table, so the rows are dealt over no more tasks than this.
+_COUNTING_TASKS = 16
 
 
 def map_blocks(
@@ -25,7 +28,7 @@ def map_blocks(
     return_type: str,
     text: Column | str,
     *others: Column | str,
-    block_bytes: int = 1 << 20,
+    block_bytes: int = _BLOCK_BYTES,
 ) -> Column:
     """A column computed by ``function(texts, *others)``, which returns one value for each text.
 
@@ -37,18 +40,49 @@ def map_blocks(
 
     def over_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts, *rest = batch.flatten()
-            texts = texts.cast(pa.string()).fill_null("")
-            starts = text_bytes(texts)[1][:-1] + _ROW_BYTES * np.arange(len(texts))
-            firsts = np.unique(starts // block_bytes, return_index=True)[1].tolist()
-            for first, end in zip(firsts, [*firsts[1:], len(texts)], strict=False):
-                yield function(*[column[first:end] for column in (texts, *rest)])
+            for block in _blocks(batch.flatten(), block_bytes):
+                yield function(*block)
 
     # Spark evaluates a deterministic function a second time in each filter on its result.
     evaluate_once = F.arrow_udf(over_blocks, return_type).asNondeterministic()
     return evaluate_once(F.struct(F.make_valid_utf8(text), *others))
 
 
+def count_blocks(
+    add: Callable[..., None], shape: tuple[int, ...], rows: DataFrame, text: str, *others: str
+) -> np.ndarray:
+    """The table of counts that ``add(counts, texts, *others)`` builds up over all the rows.
+
+    The function gets its texts as with ``map_blocks``.
+    """
+    context = rows.sparkSession.sparkContext
+    _ship_library(context)
+
+    def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(shape, np.uint32)
+        for batch in batches:
+            for block in _blocks(batch.columns, _BLOCK_BYTES):
+                add(counts, *block)
+        yield pa.record_batch({"counts": [pa.compress(counts.data, "zstd", asbytes=True)]})
+
+    tasks = min(context.defaultParallelism, _COUNTING_TASKS)
+    dealt = rows.select(F.make_valid_utf8(text).alias(text), *others).repartition(tasks)
+    total = np.zeros(shape, np.uint32)
+    for (packed,) in dealt.mapInArrow(over_blocks, "counts binary").collect():
+        total += np.ndarray(shape, np.uint32, pa.decompress(packed, total.nbytes, "zstd", True))
+    return total
+
+
+def _blocks(columns: list[pa.Array], block_bytes: int) -> Iterator[list[pa.Array]]:
+    """Slices of the columns with about so many bytes of the first, which holds the texts."""
+    texts, *rest = columns
+    texts = texts.cast(pa.string()).fill_null("")
+    starts = text_bytes(texts)[1][:-1] + _ROW_BYTES * np.arange(len(texts))
+    firsts = np.unique(starts // block_bytes, return_index=True)[1].tolist()
+    for first, end in zip(firsts, [*firsts[1:], len(texts)], strict=False):
+        yield [column[first:end] for column in (texts, *rest)]
+
+
 @lru_cache
 def _ship_library(context: SparkContext) -> None:
     """Let executors import this library without installing it there."""

@@ -1,7 +1,7 @@
 """A classifier of single documents, learned from labels of quality and toxicity.
 
-Each kind of fault has a logistic regression on the shape of a text and on its marker words, which
-are the words that the labelled documents have almost only where they show that fault.
+Each kind of fault has a logistic regression on the shape of a text and on the evidence of its
+words, every one of which counts by how much more often its parts occur with that fault.
 """
 
 from dataclasses import dataclass
@@ -12,8 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.arrays import as_lists, list_sums, offsets_of
-from ledgerscope.llm.blocks import map_blocks
+from ledgerscope.llm.arrays import as_lists, list_sums
+from ledgerscope.llm.blocks import count_blocks, map_blocks
+from ledgerscope.llm.word_evidence import SLOTS, odds_ratios, sightings, word_evidence
 from ledgerscope.llm.words import Words, plain_words, split_words
 from ledgerscope.scale.joins import join_back
 from ledgerscope.scale.scratch import materialize, scratch_scope
@@ -34,10 +35,9 @@ _CLASS_OF_BYTE = bytes(
     for byte in range(256)
 )
 
-# A marker needs this share of faulty documents, and this log-likelihood ratio against chance.
-_MARKER_PURITY = 0.9
-_MARKER_SURPRISE = 12.0
-_MARKER_SLOT_BITS = 20
+# An example's words are weighed by the other folds only. Its own label would make each of its rare
+# words look telling, and the regression would then expect more evidence than new texts have.
+_FOLDS = 5
 
 _PENALTY = 1.0
 _NEWTON_STEPS = 50
@@ -58,9 +58,9 @@ class Regression:
 
 @dataclass(frozen=True)
 class DocumentClassifier:
-    """The marker hashes and the regression for each fault, and the share of good examples."""
+    """The odds of word parts and the regression for each fault, and the share of good texts."""
 
-    markers: tuple[np.ndarray, ...]
+    ratios: np.ndarray
     regressions: tuple[Regression, ...]
     base_rate: float
 
@@ -68,7 +68,7 @@ class DocumentClassifier:
         """The probability that a text has no fault, which is 0 if it is null or has no word."""
 
         def predict(texts: pa.StringArray) -> pa.DoubleArray:
-            fault_odds = map(Regression.log_odds, self.regressions, _features(texts, self.markers))
+            fault_odds = map(Regression.log_odds, self.regressions, _features(texts, self.ratios))
             good = np.exp(-sum(np.logaddexp(0, log_odds) for log_odds in fault_odds))
             return pc.if_else(pc.equal(pc.ascii_trim_whitespace(texts), ""), 0.0, good)
 
@@ -76,17 +76,16 @@ class DocumentClassifier:
 
 
 def train_classifier(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, max_markers: int = 20_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000
 ) -> DocumentClassifier:
     """Fit the classifier to at most ``max_examples`` labelled documents, chosen by hashed id.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``. A null label says nothing about its fault.
     Equal texts count once, with a fault if any of them has it. A fault that no example shows is
-    taken to be rare, so without labels every text with a word passes. ``max_markers`` bounds the
-    size of the model: each fault gets that many marker words at most, the most telling ones.
+    taken to be rare, so without labels every text with a word passes.
     """
     with scratch_scope(docs.sparkSession):
-        return _train(_examples(docs, labels, max_examples), max_markers)
+        return _train(_examples(docs, labels, max_examples))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -101,34 +100,38 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         join_back(docs.select("doc_id", "text").dropna(), materialize(chosen), "doc_id", "inner")
         .groupBy("text")
         .agg(*[F.max(fault).alias(fault) for fault in FAULTS])
+        .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
     )
 
 
-def _train(examples: DataFrame, max_markers: int) -> DocumentClassifier:
-    markers = _learn_markers(examples, max_markers)
+def _train(examples: DataFrame) -> DocumentClassifier:
+    ratios, ratios_without_fold = _learn_ratios(examples)
+    width = _features(pa.array([""]), ratios)[0].shape[1]
 
-    def describe(texts: pa.StringArray) -> pa.ListArray:
-        rows = np.hstack(_features(texts, markers))
+    def describe(texts: pa.StringArray, folds: pa.Int64Array) -> pa.ListArray:
+        rows = np.empty((len(texts), len(FAULTS) * width))
+        for fold in folds.unique().to_pylist():
+            chosen = np.flatnonzero(folds.to_numpy() == fold)
+            rows[chosen] = np.hstack(_features(texts.take(chosen), ratios_without_fold[fold]))
         return as_lists(rows.ravel(), rows.shape[1] * np.arange(len(texts) + 1))
 
     table = examples.select(
         F.xxhash64("text").alias("key"),
-        map_blocks(describe, "array<double>", "text").alias("features"),
+        map_blocks(describe, "array<double>", "text", "fold").alias("features"),
         *[F.col(fault).cast("double") for fault in FAULTS],
     ).toArrow()
     table = table.sort_by("key")
-    width = _features(pa.array([""]), markers)[0].shape[1]
     features = pc.list_flatten(table["features"]).to_numpy().reshape(-1, len(FAULTS), width)
     outcomes = np.array([table[fault].to_numpy() for fault in FAULTS])
     regressions = tuple(_fit(features[:, n], outcome) for n, outcome in enumerate(outcomes))
     good = np.count_nonzero(~(outcomes == 1).any(axis=0))
-    return DocumentClassifier(markers, regressions, (good + 1) / (len(table) + 2))
+    return DocumentClassifier(ratios, regressions, (good + 1) / (len(table) + 2))
 
 
-def _features(texts: pa.StringArray, markers: tuple[np.ndarray, ...]) -> list[np.ndarray]:
+def _features(texts: pa.StringArray, ratios: np.ndarray) -> list[np.ndarray]:
     """For each fault, one row of features for each text."""
     shape, words = _shape(split_words(texts)), plain_words(texts)
-    return [np.column_stack([*shape, *_marker_use(words, listed)]) for listed in markers]
+    return [np.column_stack([*shape, evidence]) for evidence in word_evidence(words, ratios)]
 
 
 def _shape(words: Words) -> list[np.ndarray]:
@@ -148,54 +151,24 @@ def _shape(words: Words) -> list[np.ndarray]:
     return [np.ones(len(sizes)), np.log(counts), np.log(sizes / counts), *shares, *np.sqrt(shares)]
 
 
-def _marker_use(words: Words, markers: np.ndarray) -> list[np.ndarray]:
-    """How many markers each text has, and how dense they are."""
-    shift = np.uint64(64 - _MARKER_SLOT_BITS)
-    slots = np.zeros(1 << _MARKER_SLOT_BITS, bool)
-    slots[markers >> shift] = True
-    is_marker = slots[(words.hashes >> shift).view(np.int64)]
-    likely = words.hashes[is_marker]
-    is_marker[is_marker] = np.isin(likely, markers)
-    uses = list_sums(is_marker, words.offsets)
-    return [np.log1p(uses), np.minimum(uses, 2), np.sqrt(uses / np.maximum(words.counts, 1))]
-
-
-def _learn_markers(examples: DataFrame, max_markers: int) -> tuple[np.ndarray, ...]:
-    def distinct_words(texts: pa.StringArray) -> pa.ListArray:
-        words = plain_words(texts)
-        for text_words in np.split(words.hashes, words.offsets[1:-1]):
-            text_words.sort()
-        is_new = np.ones(len(words.hashes) + 1, bool)
-        is_new[1:-1] = words.hashes[1:] != words.hashes[:-1]
-        is_new[words.offsets] = True
-        counts = list_sums(is_new, words.offsets)
-        return as_lists(words.hashes[is_new[:-1]].view(np.int64), offsets_of(counts))
-
-    tallies = [
-        tally
-        for fault in FAULTS
-        for tally in (F.count_if(fault).alias(fault), F.count(fault).alias(f"{fault}_judged"))
-    ]
-    totals = examples.agg(*tallies).first()
-    words = map_blocks(distinct_words, "array<bigint>", "text")
-    listed = examples.select(*FAULTS, words.alias("all"))
-    counts = listed.withColumn("word", F.explode("all")).groupBy("word").agg(*tallies)
-
-    def surprise(fault: str) -> Column:
-        rate = (totals[fault] + 1) / (totals[f"{fault}_judged"] + 2)
-        faulty, judged = F.col(fault), F.col(f"{fault}_judged")
-        purity = F.try_divide(faulty, judged)
-        of_the_rest = F.coalesce((judged - faulty) * F.ln((1 - purity) / (1 - rate)), F.lit(0.0))
-        ratio = faulty * F.ln(purity / rate) + of_the_rest
-        return F.when((purity >= max(_MARKER_PURITY, rate)) & (ratio >= _MARKER_SURPRISE), ratio)
-
-    rated = counts.select("word", *[surprise(fault).alias(fault) for fault in FAULTS])
-    rated = materialize(rated.dropna("all", subset=list(FAULTS)))
-    strongest = (
-        rated.dropna(subset=fault).orderBy(F.desc(fault), "word").limit(max_markers).toArrow()
-        for fault in FAULTS
-    )
-    return tuple(np.sort(table["word"].to_numpy().view(np.uint64)) for table in strongest)
+def _learn_ratios(examples: DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each fault's odds ratios from all examples, and from all but those of each fold."""
+
+    def add(counts: np.ndarray, texts: pa.StringArray, folds: pa.Array, *faults: pa.Array) -> None:
+        labels = np.array([fault.cast(pa.int64()).fill_null(-1).to_numpy() for fault in faults])
+        is_judged = (labels >= 0).astype(counts.dtype)
+        cells = folds.to_numpy(), np.arange(len(faults))[:, None], labels.clip(0), 0
+        firsts = np.ravel_multi_index(cells, counts.shape)
+        for owners, slots in sightings(plain_words(texts)):
+            for first, weight in zip(firsts, is_judged, strict=True):
+                np.add.at(counts.ravel(), first[owners] + slots, weight[owners])
+
+    def ratios(counts: np.ndarray) -> np.ndarray:
+        return np.array([odds_ratios(of_fault) for of_fault in counts])
+
+    by_fold = count_blocks(add, (_FOLDS, len(FAULTS), 2, SLOTS), examples, "text", "fold", *FAULTS)
+    total = by_fold.sum(axis=0)
+    return ratios(total), [ratios(total - own) for own in by_fold]
 
 
 def _fit(features: np.ndarray, outcomes: np.ndarray) -> Regression:

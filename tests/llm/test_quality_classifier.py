@@ -29,6 +29,32 @@ def test_held_out_documents_are_judged_well(spark, data_root):
     assert kept[toxic].mean() < 0.2
 
 
+def test_toxic_texts_are_caught_in_languages_with_few_labels(spark, data_root):
+    (few, few_labels), (docs, labels) = (
+        [read_table(spark, data_root / size, name) for name in ("documents", "labels")]
+        for size in ("sf0.01", "sf0.1")
+    )
+    unseen = docs.join(labels.where("quality = 1"), "doc_id").join(few, "text", "anti")
+    scored = score_quality(unseen, train_classifier(few, few_labels), **document_site())
+    kept = F.avg(F.col("kept").cast("int"))
+    shares = rows_of(scored.join(unseen, "doc_id").groupBy("lang", "toxic").agg(kept))
+    assert len(shares) == 8
+    for lang, toxic, share in shares:
+        assert share < 0.25 if toxic else share > 0.9, (lang, toxic)
+
+
+def test_insults_seen_once_each_tell_of_their_unseen_forms():
+    def insults(n: int) -> str:
+        return " ".join(f"grumbok{chr(97 + n)}{ending}" for ending in "aeo")
+
+    texts = [f"{prose(n, 70 + n * 7 % 40)} {insults(n) if n < 12 else 'so'}" for n in range(120)]
+    examples = documents(enumerate(texts))
+    labels = frame(TABLES["labels"], [(n, 1, int(n < 12)) for n in range(120)])
+    docs = documents([(1, f"{prose(201, 87)} {insults(20)}"), (2, prose(202, 93))])
+    kept = drop_low_quality(docs, train_classifier(examples, labels), **document_site())
+    assert column_of(kept, "doc_id") == [2]
+
+
 def test_a_sites_record_settles_doubtful_texts_and_sparse_sites_are_shrunk():
     sites = {
         ("good", "a"): [0.95] * 60 + [0.4, 0.001],
