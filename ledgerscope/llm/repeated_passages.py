@@ -5,9 +5,13 @@ of repeated chunks rarely ends just where the passage does, so it is extended ag
 around that first occurrence. A run that stays short may still lie in a long passage that some other
 document has, so the digests of the word windows around it decide. They also decide where the text
 offers too few cuts for a chunk. No text is shuffled by digest.
+
+All of this sees one byte between any two words, so that the kind of spacing does not matter.
 """
 
-from collections.abc import Iterable
+import re
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +31,7 @@ _REACH = 320
 _TEXT_KEY = ["doc_id", "version"]
 _SOURCE_KEY = ["source", "source_version"]
 
+_WIDE_GAP = r"[ \t\n\x0B\f\r]{2,}"
 _TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _PASSAGES = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 _MATCH_TYPE = f"struct<passages:array<struct<start:int, stop:int>>, windows:{CHUNKS_TYPE}>"
@@ -39,7 +44,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Cut from ``text`` the passages of ``min_words`` or more that occur under a smaller id.
 
     ``removed_spans`` lists them: ``start`` and ``length`` in characters of the old text, and
-    ``words``. Line breaks and spaces match each other. Shorter repeats that overlap a passage go
+    ``words``. Any run of white space matches any other. Shorter repeats that overlap a passage go
     with it, since parts of it may be older than the whole. Repeats under one ``doc_id`` stay.
 
     A text without such a passage is unchanged, null or empty ones included, and a whole copy
@@ -47,7 +52,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Rows without an id are unchanged. Other columns are kept, except one named ``removed_spans``.
     """
     rows = docs.select("doc_id", F.hash("text").alias("version"), F.struct("*").alias("row"))
-    texts = rows.where(F.col("doc_id").isNotNull()).select(*_TEXT_KEY, "row.text")
+    narrowed = F.regexp_replace(F.make_valid_utf8("row.text"), _WIDE_GAP, " ").alias("text")
+    texts = rows.where(F.col("doc_id").isNotNull()).select(*_TEXT_KEY, narrowed)
     rows = lookup(rows, _passages(texts, min_words), _TEXT_KEY)
 
     def cut(block: pa.StringArray, passages: pa.ListArray) -> pa.StructArray:
@@ -192,8 +198,9 @@ def _sort_runs(text: bytes, runs: list[dict], min_words: int) -> tuple[list[tupl
 def _cut(text: bytes, passages: list[dict]) -> dict:
     """The text without the passages, and where those were."""
     kept, spans, position, characters = [], [], 0, 0
+    widen = _widening(text)
     for passage in passages:
-        start, stop = passage["start"], passage["stop"]
+        start, stop = widen(passage["start"]), widen(passage["stop"])
         kept.append(text[position:start].decode())
         length, words = len(text[start:stop].decode()), len(text[start:stop].split())
         spans.append({"start": characters + len(kept[-1]), "length": length, "words": words})
@@ -201,6 +208,15 @@ def _cut(text: bytes, passages: list[dict]) -> dict:
     return {"text": _rejoin([*kept, text[position:].decode()]), "spans": spans}
 
 
+def _widening(text: bytes) -> Callable[[int], int]:
+    """Map the positions in a text whose wide gaps were narrowed back to those in the text."""
+    gaps, dropped = [], [0]
+    for gap in re.finditer(_WIDE_GAP.encode(), text):
+        gaps.append(gap.start() - dropped[-1])
+        dropped.append(dropped[-1] + len(gap[0]) - 1)
+    return lambda position: position + dropped[bisect_left(gaps, position)]
+
+
 def _stretches(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int, list[tuple]]]:
     """Merge overlapping ranges: the start and stop of each stretch, and the ranges in it."""
     stretches: list[tuple[int, int, list[tuple]]] = []

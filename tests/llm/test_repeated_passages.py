@@ -94,6 +94,24 @@ def test_passages_that_hold_no_whole_chunk_are_removed_too():
     assert len(cleaned) == len(texts)
 
 
+def test_passages_match_whatever_white_space_parts_their_words():
+    random = Random(1)
+
+    def respaced(text: str) -> str:
+        gaps = ["\r\n", "\n\n", "  ", " ", "\t\v\f", " " * 400]
+        return "".join(word + random.choice(gaps) for word in text.split()).strip()
+
+    first, second, short = prose(1, 50), prose(2, 200), prose(3, 49)
+    bodies = [first, respaced(first), respaced(second), second, short, respaced(short)]
+    texts = [f"  é{n}\r\n\r\n{body}  z{n}  end" for n, body in enumerate(bodies)]
+    cleaned = remove_repeated_passages(documents(enumerate(texts)))
+    expected = [(n, text, []) for n, text in enumerate(texts)]
+    for n, words in ((1, 50), (3, 200)):
+        span = {"start": 8, "length": len(bodies[n]), "words": words}
+        expected[n] = n, f"é{n}\nz{n}  end", [span]
+    assert rows_of(cleaned, "doc_id", "text", "removed_spans") == expected
+
+
 def test_different_texts_under_one_id_are_cut_on_their_own():
     first, second, clean = prose(1, 200), prose(2, 200), prose(3, 300)
     rows = [(1, first), (1, second), (2, f"{first} end"), (2, clean), (3, f"start {second}")]
