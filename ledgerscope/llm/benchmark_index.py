@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from ledgerscope.llm.arrays import STEP, expand
+from ledgerscope.llm.arrays import STEP, expand, list_sums, offsets_of, scramble
 from ledgerscope.llm.edit_embedding import closest_match, walks_for
 from ledgerscope.llm.words import Words, plain_words
 
@@ -39,37 +39,55 @@ class BenchmarkIndex:
             _Tables(words, *np.array(listed).T, edits, recall) for edits, listed in passages.items()
         ]
 
-    def search(self, texts: pa.StringArray) -> list[list[dict]]:
-        """Each text's closest copy of each ``item``, with its ``edits`` and ``end_word``."""
+        short = np.flatnonzero((words.counts > 0) & (words.counts < min_words))
+        digests = _digests(words, words.offsets[short], words.counts[short])
+        order = np.argsort(digests)
+        self._short_digests, self._short_items = digests[order], short[order]
+        self._short_lengths = np.unique(words.counts[short])
+
+    def search(self, texts: pa.StringArray, excerpts: bool = False) -> list[list[dict]]:
+        """Each text's closest copy of each ``item``, with its ``edits`` and ``end_word``.
+
+        With ``excerpts``, a copy of one passage is enough. The edits are still those from the
+        whole item, so they include the words that the excerpt lacks.
+        """
         words = plain_words(texts)
         known_before = np.zeros(len(words.hashes) + _MAX_PASSAGE_WORDS + 1, np.int32)
         known_before[1 : len(words.hashes)] = self._known_pairs[self._pair_slots(words)]
         np.cumsum(known_before, out=known_before)
 
-        suspects = defaultdict(set)
+        suspects = defaultdict(lambda: defaultdict(set))
         for tables in self._tables:
-            for text, item, start in tables.candidates(words, known_before):
-                suspects[text, item].add(start)
+            for text, item, place, start in tables.candidates(words, known_before):
+                suspects[text, item][place].add(start)
         copies: list[list[dict]] = [[] for _ in range(len(texts))]
         for (text, item), starts in sorted(suspects.items()):
-            text_words = words.hashes[words.offsets[text] : words.offsets[text + 1]]
-            edits, end = min(self._distances(item, text_words, sorted(starts)))
-            if edits <= self._edits[item]:
+            held = words.hashes[words.offsets[text] : words.offsets[text + 1]]
+            pattern = self._hashes[self._offsets[item] : self._offsets[item + 1]].tolist()
+            allowed = int(self._edits[item])
+            item_starts = {start - place for place in starts for start in starts[place]}
+            edits, end = min(_distances(pattern, allowed, held, item_starts))
+            if edits <= allowed or (excerpts and _has_passage(pattern, allowed, held, starts)):
                 copies[text].append({"item": item, "edits": edits, "end_word": end})
+        for (text, item), end in sorted(self._short_copies(words).items()):
+            copies[text].append({"item": item, "edits": 0, "end_word": end})
         return copies
 
-    def _distances(self, item: int, text: np.ndarray, starts: list[int]) -> Iterator[tuple]:
-        """The item's exact distance, and the end of its match, around each cluster of starts."""
-        pattern = self._hashes[self._offsets[item] : self._offsets[item + 1]].tolist()
-        margin = min(len(pattern), _MAX_PASSAGE_WORDS) // 2 + int(self._edits[item])
-        reach = len(pattern) + 2 * margin
-        first = starts[0]
-        for start, following in zip(starts, [*starts[1:], None], strict=True):
-            if following is None or following > start + reach:
-                low, high = max(first - margin, 0), max(start - margin + reach, 0)
-                edits, end = closest_match(pattern, text[low:high].tolist())
-                yield edits, low + end
-                first = following
+    def _short_copies(self, words: Words) -> dict[tuple[int, int], int]:
+        """For a text and a short item, the end of the first line, or whole text, that equals it."""
+        if not len(self._short_items):
+            return {}
+        breaks = np.flatnonzero((words.data == ord("\n")) | (words.data == ord("\r")))
+        lines = np.union1d(words.offsets, np.searchsorted(words.starts, breaks))
+        firsts = np.concatenate([lines[:-1], words.offsets[:-1]])
+        lengths = np.concatenate([np.diff(lines), words.counts])
+        fits = np.isin(lengths, self._short_lengths)
+        firsts, lengths = firsts[fits], lengths[fits]
+        hits, listed = _equal_keys(_digests(words, firsts, lengths), self._short_digests)
+        texts = np.searchsorted(words.offsets, firsts[hits], "right") - 1
+        ends = firsts[hits] + lengths[hits] - words.offsets[texts]
+        found = np.column_stack([texts, self._short_items[listed], ends]).tolist()
+        return {(text, item): end for text, item, end in reversed(found)}
 
     def _pair_slots(self, words: Words) -> np.ndarray:
         pairs = words.hashes[:-1] * STEP + words.hashes[1:]
@@ -95,8 +113,8 @@ class _Tables:
         order = np.argsort(keys)
         self._keys, self._passages = keys[order], (order % len(items)).astype(np.int32)
 
-    def candidates(self, words: Words, known_before: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The text, the item and its likely first word, for each window that shares a key.
+    def candidates(self, words: Words, known_before: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """For each window that shares a key: its text, the item, the place there, and its start.
 
         A window starts at every word. An edit spoils at most two pairs of neighbouring words, so
         a window with fewer pairs from the whole benchmark is no copy and needs no embedding.
@@ -113,8 +131,8 @@ class _Tables:
             keys = self._embed(words, starts[chosen], words.offsets[texts[chosen] + 1])
             windows, passages = self._collisions(keys, len(chosen))
             windows = chosen[windows]
-            item_starts = starts[windows] - words.offsets[texts[windows]] - self._places[passages]
-            found = texts[windows], self._items[passages], item_starts
+            in_text = starts[windows] - words.offsets[texts[windows]]
+            found = texts[windows], self._items[passages], self._places[passages], in_text
             yield from zip(*[column.tolist() for column in found], strict=True)
 
     def _embed(self, words: Words, starts: np.ndarray, text_ends: np.ndarray) -> np.ndarray:
@@ -126,9 +144,46 @@ class _Tables:
 
     def _collisions(self, keys: np.ndarray, window_count: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a window and a passage with the same key."""
-        lows = np.searchsorted(self._keys, keys)
-        hits = np.flatnonzero(self._keys.take(lows, mode="clip") == keys)
-        which, ranks = expand(np.searchsorted(self._keys, keys[hits], "right") - lows[hits])
-        hits = hits[which]
-        pairs = hits % window_count * len(self._items) + self._passages[lows[hits] + ranks]
+        hits, listed = _equal_keys(keys, self._keys)
+        pairs = hits % window_count * len(self._items) + self._passages[listed]
         return np.divmod(np.unique(pairs), len(self._items))
+
+
+def _has_passage(item: list[int], allowed: int, text: np.ndarray, starts: dict[int, set]) -> bool:
+    """Whether the passage at some place of a long item is there within its share of the edits."""
+    parts = -(-len(item) // _MAX_PASSAGE_WORDS)
+    length, share = len(item) // parts, allowed // parts
+    return parts > 1 and any(
+        edits <= share
+        for place in starts
+        for edits, _ in _distances(item[place : place + length], share, text, starts[place])
+    )
+
+
+def _distances(pattern: list[int], allowed: int, text: np.ndarray, likely: set) -> Iterator[tuple]:
+    """The pattern's exact distance, and the end of its match, around each cluster of starts."""
+    starts = sorted(likely)
+    margin = min(len(pattern), _MAX_PASSAGE_WORDS) // 2 + allowed
+    reach = len(pattern) + 2 * margin
+    first = starts[0]
+    for start, following in zip(starts, [*starts[1:], None], strict=True):
+        if following is None or following > start + reach:
+            low, high = max(first - margin, 0), max(start - margin + reach, 0)
+            edits, end = closest_match(pattern, text[low:high].tolist())
+            yield edits, low + end
+            first = following
+
+
+def _equal_keys(keys: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in both arrays of each pair of equal keys."""
+    lows = np.searchsorted(ordered, keys)
+    hits = np.flatnonzero(ordered.take(lows, mode="clip") == keys)
+    which, ranks = expand(np.searchsorted(ordered, keys[hits], "right") - lows[hits])
+    return hits[which], lows[hits[which]] + ranks
+
+
+def _digests(words: Words, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each run of so many words from these first ones."""
+    runs, places = expand(lengths)
+    placed = scramble(words.hashes[firsts[runs] + places] + places.view(np.uint64) * STEP)
+    return list_sums(placed, offsets_of(lengths))

@@ -29,6 +29,7 @@ def find_benchmark_copies(
     recall: float = 0.99,
     min_item_words: int = 5,
     shard_bytes: int = 8 << 20,
+    excerpts: bool = True,
 ) -> DataFrame:
     """A row for each item in each document: ``doc_id``, ``item_id``, ``edits`` and ``end_word``.
 
@@ -37,9 +38,14 @@ def find_benchmark_copies(
     allowed with a probability of about ``recall``. ``end_word`` counts the words up to its end.
     A benchmark of more than ``shard_bytes`` is searched in shards, with one pass for each.
 
-    Null items are ignored, as are those under ``min_item_words``, which any text could hold by
-    chance. Equal items are all reported. Null and empty texts hold nothing. Every row is searched
-    whole and on its own, repeated or not, with or without an id. Other columns are ignored.
+    An item of more than 64 words is split into equal passages of at most that many. With
+    ``excerpts``, a copy of any one of them counts too, and ``edits`` includes the missing words.
+    An item under ``min_item_words``, which any text could hold by chance, counts where it equals a
+    whole line or text.
+
+    Items without a word are ignored, and equal items are all reported. Null and empty texts hold
+    nothing. Every row is searched whole and on its own, repeated or not, with or without an id.
+    Other columns are ignored.
     """
     if not 0 <= max_edit_rate < 0.5:
         raise ValueError("The edit rate must be at least 0 and under 0.5")
@@ -48,7 +54,7 @@ def find_benchmark_copies(
     def search(shard: pa.Table) -> DataFrame:
         items = shard["text"].combine_chunks().cast(pa.string())
         index = BenchmarkIndex(items, max_edit_rate, recall, min_item_words)
-        return _search(docs, index, shard["item_id"].combine_chunks(), id_type)
+        return _search(docs, index, shard["item_id"].combine_chunks(), id_type, excerpts)
 
     return reduce(DataFrame.union, map(search, _shards(benchmark, shard_bytes)))
 
@@ -76,13 +82,15 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
         yield items.where(F.col("end").between(start + 1, start + shard_bytes)).toArrow()
 
 
-def _search(docs: DataFrame, index: BenchmarkIndex, item_ids: pa.Array, id_type: str) -> DataFrame:
+def _search(
+    docs: DataFrame, index: BenchmarkIndex, item_ids: pa.Array, id_type: str, excerpts: bool
+) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((index, item_ids.to_pylist()))
     copy = pa.struct([("item_id", item_ids.type), ("edits", pa.int32()), ("end_word", pa.int32())])
 
     def find(texts: pa.StringArray) -> pa.ListArray:
         worker_index, ids = shared.value
-        found = worker_index.search(texts)
+        found = worker_index.search(texts, excerpts)
         named = [[{**each, "item_id": ids[each["item"]]} for each in copies] for copies in found]
         return pa.array(named, pa.list_(copy))
 

@@ -78,6 +78,7 @@ def test_odd_rows_and_items_in_one_shard_or_several(shard_bytes):
     assert rows_of(found) == [
         (None, None, 0, 5),
         (None, 0, 0, 5),
+        (3, 23, 0, 1),
         (50, 3, 0, 40_020),
         (50, 20, 0, 40_020),
         (51, 8, 0, 200),
@@ -85,6 +86,28 @@ def test_odd_rows_and_items_in_one_shard_or_several(shard_bytes):
     ]
 
 
+def test_excerpts_of_long_items_and_lines_that_equal_short_ones_are_found():
+    words = ITEMS[8].split()
+    texts = [
+        " ".join(words[:160]),
+        f"{prose(1000, 300)} {' '.join([*words[100:120], 'other', *words[121:150]])}",
+        " ".join(words[:30]),
+        "Name the\ncapital",
+        "Quiz:\r\nNAME THE CAPITAL!\r\nname the capital",
+        "Please name the capital\nname the\ncapital\nthe capital name",
+    ]
+    items = [(1, ITEMS[8]), (2, "Name the capital."), (3, "name the capital"), (4, "?")]
+    found = find_benchmark_copies(documents(enumerate(texts)), frame(TABLES["benchmark"], items))
+    assert rows_of(found) == [
+        (0, 1, 40, 160),
+        (1, 1, distance(*[re.findall(r"\w+", each) for each in (ITEMS[8], texts[1])]), 350),
+        (3, 2, 0, 3),
+        (3, 3, 0, 3),
+        (4, 2, 0, 4),
+        (4, 3, 0, 4),
+    ]
+
+
 def test_rows_without_an_id_are_told_apart_by_a_shuffled_join(as_if_large):
     docs = documents([(None, ITEMS[2]), (None, "clean"), (None, None)])
     kept = drop_contaminated(docs, frame(TABLES["benchmark"], [(1, ITEMS[2])]))
