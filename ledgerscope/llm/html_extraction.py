@@ -4,7 +4,9 @@ Stripped of markup, a page is a list of lines, with blank ones where its layout
 length in a sliding window of lines surges where the article starts and dives where it ends.
 """
 
+from collections.abc import Iterator
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +18,17 @@ from ledgerscope.llm.html_lines import Line, strip_markup
 _MAX_LINK_SHARE = 0.7
 # The share of the page's fullest window that a surge must reach, unless it has ``surge_chars``.
 _SURGE_SHARE = 0.5
+# Text that the page declares its article counts this many times against the text outside it.
+_DECLARED_WEIGHT = 2
+
+
+class _Stretch(NamedTuple):
+    """The lines between two dives, their length, and that of their fullest window."""
+
+    texts: list[str]
+    length: int
+    peak: int
+    is_declared: bool
 
 
 def extract_main_text(pages: DataFrame, window_lines: int = 3, surge_chars: int = 200) -> DataFrame:
@@ -39,46 +52,53 @@ def main_text(page: str, window_lines: int = 3, surge_chars: int = 200) -> str:
     A dive is a window without text. A surge is a window with ``surge_chars`` characters, or with
     half of what the fullest one has, so that a very short article is found too. The lines that
     lead up to a surge, such as a title, belong to it.
+
+    An element that declares itself the article has an advantage, but does not set the bounds. Text
+    outside it competes if it has ``surge_chars`` in all and is half as long as any declared text.
     """
-    texts, lengths = _lay_out(strip_markup(page), window_lines)
+    stretches = list(_stretches(strip_markup(page), window_lines))
+    if declared := max((each.length for each in stretches if each.is_declared), default=0):
+        needed = max(surge_chars, declared / _DECLARED_WEIGHT)
+        stretches = [each for each in stretches if each.is_declared or each.length >= needed]
+    surge = min(surge_chars, _SURGE_SHARE * max((each.peak for each in stretches), default=0))
+    kept = [text for each in stretches if each.peak >= surge for text in each.texts]
+    return "\n".join(filter(None, kept))
+
+
+def _stretches(lines: list[Line], window_lines: int) -> Iterator[_Stretch]:
+    """All the text of a page, cut at each dive."""
+    texts, lengths, declared = _lay_out(lines, window_lines)
     totals = [0, *accumulate(lengths + [0] * window_lines)]
     windows = [totals[at + window_lines] - totals[at] for at in range(len(lengths) + 1)]
-    surge = min(surge_chars, _SURGE_SHARE * max(windows))
-    kept, start, has_surged = [], None, False
+    start = None
     for at, window in enumerate(windows):
-        if not window:
-            if has_surged:
-                kept += texts[start:at]
-            start, has_surged = None, False
-            continue
-        if start is None and lengths[at]:
+        if start is None and window and lengths[at]:
             start = at
-        has_surged |= window >= surge
-    return "\n".join(filter(None, kept))
+        elif start is not None and not window:
+            length = totals[at] - totals[start]
+            yield _Stretch(texts[start:at], length, max(windows[start:at]), declared[start])
+            start = None
 
 
-def _lay_out(lines: list[Line], window_lines: int) -> tuple[list[str], list[int]]:
-    """The lines with blank ones for the breaks between them, and the length that each counts for.
+def _lay_out(lines: list[Line], window_lines: int) -> tuple[list[str], list[int], list[bool]]:
+    """The lines with blank ones for breaks, the length each counts for, and which are declared.
 
-    Where the page declares its article, all else is blank, and breaks within it do not count.
+    The edge of a declared article is a whole blank window, and breaks within it do not count.
     Elsewhere a change of container is a whole blank window, except after a title and on a page
     that gives each paragraph a container of its own.
     """
-    declared = any(line.in_article for line in lines)
     longest = max(range(len(lines)), key=lambda at: len(lines[at].text), default=0)
     shares_containers = any(not line.breaks_before for line in lines[longest : longest + 2])
-    texts, lengths = [], []
+    texts, lengths, declared = [], [], []
     for previous, line in zip([None, *lines], lines, strict=False):
-        if declared and not line.in_article:
-            texts += [""] * window_lines
-            lengths += [0] * window_lines
-            continue
         blanks = min(line.breaks_before, window_lines)
-        if declared or (previous and previous.is_title):
+        edge = window_lines if previous and previous.in_article != line.in_article else 0
+        if line.in_article or (previous and previous.is_title):
             blanks = 0
         elif shares_containers and blanks > 1:
             blanks = window_lines
         is_menu_entry = line.link_chars > _MAX_LINK_SHARE * len(line.text)
-        texts += [""] * blanks + ["" if is_menu_entry and blanks else line.text]
-        lengths += [0] * blanks + [0 if is_menu_entry else len(line.text)]
-    return texts, lengths
+        texts += [""] * (edge + blanks) + ["" if is_menu_entry and blanks else line.text]
+        lengths += [0] * (edge + blanks) + [0 if is_menu_entry else len(line.text)]
+        declared += [False] * (edge + blanks) + [line.in_article]
+    return texts, lengths, declared

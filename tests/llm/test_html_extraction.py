@@ -28,6 +28,9 @@ LAYOUTS = {
         <div class="ad">{OTHER}</div><p>So.<h2>More</h2><p hidden>{OTHER}<p>{SECOND}
         <div><div><p>End.</div></div><section id="comments"><article>{OTHER}</article></section>""",
     "teaser beside": f"<article>{STORY}</article><div>Read on</div><article>Other news</article>",
+    "only a teaser declared": f"<div>{STORY}</div><article>Other news</article>",
+    "declared teaser first": f"<div role=main>Other news</div><div>{STORY}</div><div>Bye</div>",
+    "only a menu declared": f"<main>{MENU}</main><div>{STORY}</div>",
 }
 
 
@@ -56,6 +59,12 @@ def test_markup_references_and_damage(page, text):
     assert main_text(page) == text
 
 
+def test_text_outside_the_declared_article_is_weighed_against_it():
+    blurb = prose(4, 40)
+    assert main_text(f"<div>{STORY}</div><article>{blurb}</article>").startswith(EXPECTED)
+    assert main_text(f"<article>{STORY}</article><div>{blurb}</div>") == EXPECTED
+
+
 def test_every_row_gets_its_whole_text():
     long_page = "<article>" + f"<p>{FIRST}" * 5000
     rows = [(1, None, None), (2, "u", ""), (2, "u", ""), (3, "u", long_page), (None, "u", "<p>x")]
