@@ -1,14 +1,20 @@
 """Running array code over a text column, a block of bounded size at a time."""
 
 import io
+import math
 import zipfile
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby, starmap
+from operator import itemgetter
 from pathlib import Path
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +25,24 @@ from ledgerscope.scale.scratch import application_folder
 # Each row counts as this many bytes more than its text, which bounds a block of empty texts.
 _ROW_BYTES = 256
 _BLOCK_BYTES = 1 << 20
-# Each counting task returns a whole table, so the rows are dealt over no more tasks than this.
+_COUNTING_BLOCK_BYTES = 1 << 18
+# Each counting task sends on whole tables, so the rows are dealt over no more tasks than this.
 _COUNTING_TASKS = 16
 
 
+@dataclass(frozen=True)
+class CountTables:
+    """Tables of counts that stay compressed, so that only the one in use takes its full size."""
+
+    shape: tuple[int, ...]
+    packed: dict[int, bytes]
+
+    def __getitem__(self, number: int) -> np.ndarray:
+        if number not in self.packed:
+            return np.zeros(self.shape, np.uint32)
+        return _unpack(self.packed[number], self.shape)
+
+
 def map_blocks(
     function: Callable[..., pa.Array],
     return_type: str,
@@ -42,6 +62,7 @@ def map_blocks(
         for batch in batches:
             for block in _blocks(batch.flatten(), block_bytes):
                 yield function(*block)
+        _release_freed_memory()
 
     # Spark evaluates a deterministic function a second time in each filter on its result.
     evaluate_once = F.arrow_udf(over_blocks, return_type).asNondeterministic()
@@ -49,28 +70,66 @@ def map_blocks(
 
 
 def count_blocks(
-    add: Callable[..., None], shape: tuple[int, ...], rows: DataFrame, text: str, *others: str
-) -> np.ndarray:
-    """The table of counts that ``add(counts, texts, *others)`` builds up over all the rows.
-
-    The function gets its texts as with ``map_blocks``.
+    add: Callable[..., None],
+    shape: tuple[int, ...],
+    rows: DataFrame,
+    text: str,
+    *others: str,
+    by: str,
+) -> CountTables:
+    """The tables of counts that ``add(counts, texts, *others)`` builds up for each group of rows.
+
+    The column ``by`` numbers the groups, each of which has ``shape[0]`` consecutive tables. A task
+    counts one group at a time, and further tasks then sum the tables. The function
+    gets its texts as with ``map_blocks``.
     """
     context = rows.sparkSession.sparkContext
     _ship_library(context)
 
     def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape, np.uint32)
+        parts = (
+            (group.as_py(), batch.filter(pc.equal(batch[by], group)).drop_columns(by))
+            for batch in batches
+            for group in batch[by].unique()
+        )
+        for group, own_parts in groupby(parts, itemgetter(0)):
+            counts = np.zeros(shape, np.uint32)
+            for _, part in own_parts:
+                for block in _blocks(part.columns, _COUNTING_BLOCK_BYTES):
+                    add(counts, *block)
+            yield from starmap(_packed_row, enumerate(counts, group * len(counts)))
+        _release_freed_memory()
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(lambda: np.zeros(shape[1:], np.uint32))
         for batch in batches:
-            for block in _blocks(batch.columns, _BLOCK_BYTES):
-                add(counts, *block)
-        yield pa.record_batch({"counts": [pa.compress(counts.data, "zstd", asbytes=True)]})
+            for number, packed in zip(*batch.columns, strict=True):
+                totals[number.as_py()] += _unpack(packed.as_py(), shape[1:])
+        yield from starmap(_packed_row, totals.items())
+        _release_freed_memory()
 
     tasks = min(context.defaultParallelism, _COUNTING_TASKS)
-    dealt = rows.select(F.make_valid_utf8(text).alias(text), *others).repartition(tasks)
-    total = np.zeros(shape, np.uint32)
-    for (packed,) in dealt.mapInArrow(over_blocks, "counts binary").collect():
-        total += np.ndarray(shape, np.uint32, pa.decompress(packed, total.nbytes, "zstd", True))
-    return total
+    dealt = rows.select(F.make_valid_utf8(text).alias(text), *others, by).repartition(tasks)
+    schema = "number int, counts binary"
+    counted = dealt.sortWithinPartitions(by).mapInArrow(over_blocks, schema)
+    summed = counted.repartitionById(tasks, "number").mapInArrow(add_up, schema)
+    return CountTables(shape[1:], dict(summed.collect()))
+
+
+def _release_freed_memory() -> None:
+    """Hand it back to the system, or each idle worker would stay as large as its largest task."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def _packed_row(number: int, counts: np.ndarray) -> pa.RecordBatch:
+    packed = pa.compress(counts.data, "zstd", asbytes=True)
+    return pa.record_batch({"number": pa.array([number], pa.int32()), "counts": [packed]})
+
+
+def _unpack(packed: bytes, shape: tuple[int, ...]) -> np.ndarray:
+    size = math.prod(shape) * np.dtype(np.uint32).itemsize
+    return np.ndarray(shape, np.uint32, pa.decompress(packed, size, "zstd", True))
 
 
 def _blocks(columns: list[pa.Array], block_bytes: int) -> Iterator[list[pa.Array]]:

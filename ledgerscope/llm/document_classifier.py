@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.arrays import as_lists, list_sums
-from ledgerscope.llm.blocks import count_blocks, map_blocks
+from ledgerscope.llm.blocks import CountTables, count_blocks, map_blocks
 from ledgerscope.llm.word_evidence import SLOTS, odds_ratios, sightings, word_evidence
 from ledgerscope.llm.words import Words, plain_words, split_words
 from ledgerscope.scale.joins import join_back
@@ -105,17 +105,23 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _train(examples: DataFrame) -> DocumentClassifier:
-    ratios, ratios_without_fold = _learn_ratios(examples)
+    counts = _count_sightings(examples)
+    # A task works out the ratios of one fold at a time, as they are far larger than the counts.
+    ratios, ratios_without_fold = _ratios(counts), {}
     width = _features(pa.array([""]), ratios)[0].shape[1]
 
     def describe(texts: pa.StringArray, folds: pa.Int64Array) -> pa.ListArray:
         rows = np.empty((len(texts), len(FAULTS) * width))
         for fold in folds.unique().to_pylist():
+            if fold not in ratios_without_fold:
+                ratios_without_fold.clear()
+                ratios_without_fold[fold] = _ratios(counts, without_fold=fold)
             chosen = np.flatnonzero(folds.to_numpy() == fold)
             rows[chosen] = np.hstack(_features(texts.take(chosen), ratios_without_fold[fold]))
         return as_lists(rows.ravel(), rows.shape[1] * np.arange(len(texts) + 1))
 
-    table = examples.select(
+    by_fold = examples.sortWithinPartitions("fold")
+    table = by_fold.select(
         F.xxhash64("text").alias("key"),
         map_blocks(describe, "array<double>", "text", "fold").alias("features"),
         *[F.col(fault).cast("double") for fault in FAULTS],
@@ -151,24 +157,30 @@ def _shape(words: Words) -> list[np.ndarray]:
     return [np.ones(len(sizes)), np.log(counts), np.log(sizes / counts), *shares, *np.sqrt(shares)]
 
 
-def _learn_ratios(examples: DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Each fault's odds ratios from all examples, and from all but those of each fold."""
+def _count_sightings(examples: DataFrame) -> CountTables:
+    """For each fold and then each fault, a table of each slot's sightings without and with it."""
 
-    def add(counts: np.ndarray, texts: pa.StringArray, folds: pa.Array, *faults: pa.Array) -> None:
+    def add(counts: np.ndarray, texts: pa.StringArray, *faults: pa.Array) -> None:
         labels = np.array([fault.cast(pa.int64()).fill_null(-1).to_numpy() for fault in faults])
         is_judged = (labels >= 0).astype(counts.dtype)
-        cells = folds.to_numpy(), np.arange(len(faults))[:, None], labels.clip(0), 0
-        firsts = np.ravel_multi_index(cells, counts.shape)
+        tables = np.arange(len(faults))[:, None]
+        firsts = np.ravel_multi_index((tables, labels.clip(0), 0), counts.shape)
         for owners, slots in sightings(plain_words(texts)):
             for first, weight in zip(firsts, is_judged, strict=True):
                 np.add.at(counts.ravel(), first[owners] + slots, weight[owners])
 
-    def ratios(counts: np.ndarray) -> np.ndarray:
-        return np.array([odds_ratios(of_fault) for of_fault in counts])
+    return count_blocks(add, (len(FAULTS), 2, SLOTS), examples, "text", *FAULTS, by="fold")
 
-    by_fold = count_blocks(add, (_FOLDS, len(FAULTS), 2, SLOTS), examples, "text", "fold", *FAULTS)
-    total = by_fold.sum(axis=0)
-    return ratios(total), [ratios(total - own) for own in by_fold]
+
+def _ratios(counts: CountTables, without_fold: int | None = None) -> np.ndarray:
+    """Each fault's odds ratios from all examples, or from all but those of one fold."""
+    ratios = np.empty((len(FAULTS), SLOTS), np.float32)
+    for fault in range(len(FAULTS)):
+        total = np.zeros(counts.shape, np.uint64)
+        for fold in set(range(_FOLDS)) - {without_fold}:
+            total += counts[fold * len(FAULTS) + fault]
+        ratios[fault] = odds_ratios(total)
+    return ratios
 
 
 def _fit(features: np.ndarray, outcomes: np.ndarray) -> Regression:

@@ -1,5 +1,6 @@
 """The quality classifier, on held-out documents. The junk and the insults are made up."""
 
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
@@ -106,3 +107,15 @@ def test_without_labels_all_texts_pass_and_no_rows_give_none():
     classifier = train_classifier(docs, frame(TABLES["labels"], []))
     assert column_of(score_quality(docs, classifier, **document_site()), "kept") == [True, True]
     assert score_quality(documents([]), classifier, **document_site()).isEmpty()
+
+
+def test_training_never_holds_the_tables_of_all_folds_in_the_calling_process():
+    docs = documents((n, prose(n, 60)) for n in range(40))
+    labels = frame(TABLES["labels"], [(n, n % 2, int(n < 8)) for n in range(40)])
+    tracemalloc.start()
+    try:
+        train_classifier(docs, labels)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 80 << 20
