@@ -11,6 +11,7 @@ from ledgerscope.operators.uploads import OK, parse_csv_records, parse_json_reco
 from ledgerscope.plans.ledger_runs import job_key, rerun_analysis
 from ledgerscope.scale.joins import lookup, pin, restrict
 from ledgerscope.scale.scratch import materialize
+from ledgerscope.scale.sizing import small_tasks
 from ledgerscope.stores.ledger import LedgerStore
 from ledgerscope.stores.table import StoredTable
 from ledgerscope.stores.uploads import LINEAGE, UploadStore
@@ -83,7 +84,8 @@ def parse_uploads(uploads: DataFrame, formats: Sequence[str] = FORMATS) -> DataF
     parsed = reduce(DataFrame.unionByName, parts).unionByName(
         unknown.withColumn("status", F.lit("UNKNOWN_FORMAT")), allowMissingColumns=True
     )
-    return materialize(parsed)
+    with small_tasks(uploads.sparkSession):
+        return materialize(parsed)
 
 
 def set_aside_invalid(

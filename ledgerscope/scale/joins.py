@@ -1,7 +1,9 @@
 """Joins that neither broadcast an unchecked side nor leave a busy key in one task."""
 
+import math
+import operator
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
@@ -23,6 +25,11 @@ _MAX_FOOTERS = 8
 _MAX_LISTED_VALUES = 1000
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
+# A key sets one bit in each word of its Bloom filter block. About 0.1% of other keys then pass.
+_FILTER_WORDS = [f"_filter_word_{number}" for number in range(8)]
+_KEYS_PER_BLOCK = 32
+_BLOCK_BYTES = 8 * (len(_FILTER_WORDS) + 4)
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table's size is within the broadcast limit.
@@ -44,10 +51,13 @@ def lookup(
     how: str = "left",
     condition: Column | None = None,
     null_safe: bool = False,
+    sparse: bool = False,
 ) -> DataFrame:
     """Join rows to a table that has few rows per key and is usually small.
 
     A small table is broadcast, and the rows do not move at all. A larger one is joined by shuffle.
+    With ``sparse``, only rows that may have a match are shuffled. Both sides are then read several
+    times, so pass stored ones.
     """
     if how in ("semi", "anti") and condition is None:
         table = table.select(*_names(on))
@@ -57,7 +67,13 @@ def lookup(
         return join_on(rows.coalesce(1), together, on, how, condition, null_safe)
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), on, how, condition, null_safe)
-    return shuffle_join(rows, table, on, how, condition, null_safe)
+    if not sparse:
+        return shuffle_join(rows, table, on, how, condition, null_safe)
+    candidates, unmatched = _split_by_keys(rows, table, _names(on))
+    joined = shuffle_join(candidates, table, on, how, condition, null_safe)
+    if how in ("inner", "semi"):
+        return joined
+    return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
 def shuffle_join(
@@ -82,13 +98,14 @@ def join_back(
     how: str = "left",
     condition: Column | None = None,
     null_safe: bool = False,
+    sparse: bool = False,
 ) -> DataFrame:
     """Give rows the summary of their group. A window would send a whole group to one task.
 
     A summary that has to be measured is stored first, so that it is not computed twice.
     """
     table = summary if _is_plainly_small(summary) else materialize(summary)
-    return lookup(rows, table, on, how, condition, null_safe)
+    return lookup(rows, table, on, how, condition, null_safe, sparse)
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -184,6 +201,49 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _split_by_keys(rows: DataFrame, table: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the table, and those whose key certainly is not."""
+    if rows.select(*on).dtypes != table.select(*on).dtypes:
+        # Equal values of different types hash differently.
+        return rows, rows.limit(0)
+    return _split_by_hashes(rows, F.xxhash64(*on), table.select(F.xxhash64(*on).alias("hash")))
+
+
+def _split_by_hashes(
+    rows: DataFrame, own_hash: Column, wanted: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass a Bloom filter of each wanted ``hash``, and the others.
+
+    The filter never outgrows the broadcast limit. An overfull one just lets more rows pass.
+    """
+    room = _broadcast_limit(rows) // _BLOCK_BYTES
+    if room < 1:
+        return rows, rows.limit(0)
+    blocks = min(math.ceil(wanted.count() / _KEYS_PER_BLOCK), room)
+    if not blocks:
+        return rows.limit(0), rows
+
+    def bits(hashed: Column) -> dict[str, Column]:
+        places, one = F.xxhash64(hashed), F.lit(1).cast("bigint")
+        return {
+            word: F.call_function(
+                "shiftleft", one, F.shiftright(places, 6 * number).bitwiseAND(63).cast("int")
+            )
+            for number, word in enumerate(_FILTER_WORDS)
+        }
+
+    words = [F.bit_or(bit).alias(word) for word, bit in bits(F.col("hash")).items()]
+    bloom = materialize(wanted.groupBy(F.pmod("hash", blocks).alias("_filter_block")).agg(*words))
+    hashed = F.col("_filter_hash")
+    probed = rows.withColumn("_filter_hash", own_hash).join(
+        F.broadcast(bloom), F.pmod(hashed, blocks) == F.col("_filter_block"), "left"
+    )
+    are_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in bits(hashed).items()]
+    passes = F.coalesce(reduce(operator.and_, are_set), F.lit(False))
+    added = ["_filter_hash", "_filter_block", *_FILTER_WORDS]
+    return probed.where(passes).drop(*added), probed.where(~passes).drop(*added)
+
+
 def _broadcast_limit(table: DataFrame) -> int:
     spark = table.sparkSession
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, None) or _default_limit(spark.sparkContext))

@@ -1,6 +1,7 @@
 """A Parquet table that jobs can append to, upsert into and replace, and be stopped meanwhile."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from ledgerscope.errors import UnknownTableError
 from ledgerscope.functions.text import quoted
 from ledgerscope.scale.joins import join_back
 from ledgerscope.scale.scratch import materialize
+from ledgerscope.scale.sizing import small_tasks
 from ledgerscope.sources.commits import (
     APPEND,
     COMMIT_COLUMN,
@@ -77,14 +79,16 @@ class StoredTable:
         if not commits:
             return self._no_rows()
         wanted = F.lit(True) if keys_where is None else keys_where
-        rows = self._scan(commits).where(wanted)
         upserts = [commit for commit in commits[1:] if commit.kind == UPSERT]
-        if upserts:
-            changed = self._scan(upserts).where(wanted).groupBy(*self._key)
-            newest = changed.agg(F.max(COMMIT_COLUMN).alias("_newest"))
-            superseded = F.col(COMMIT_COLUMN) < F.col("_newest")
-            rows = join_back(rows, newest, self._key, "anti", superseded, null_safe=True)
-        return _visible(rows)
+        if not upserts:
+            return _visible(self._scan(commits).where(wanted))
+        last = commits.index(upserts[-1])
+        older, recent = (self._scan(own).where(wanted) for own in (commits[:last], commits[last:]))
+        changed = self._scan(upserts).where(wanted).groupBy(*self._key)
+        newest = changed.agg(F.max(COMMIT_COLUMN).alias("_newest"))
+        superseded = F.col(COMMIT_COLUMN) < F.col("_newest")
+        kept = join_back(older, newest, self._key, "anti", superseded, null_safe=True, sparse=True)
+        return _visible(kept.unionByName(recent))
 
     def matching(self, rows: DataFrame, on: Sequence[str], rising: str | None = None) -> DataFrame:
         """The stored rows that agree with one of the given rows in the columns ``on``.
@@ -163,7 +167,8 @@ class StoredTable:
             if self._order:
                 rows = rows.sortWithinPartitions(*self._order)
             writer = rows.write.option(MARKER_OPTION, True)
-            writer.parquet(commit.path, partitionBy=self._partition_by)
+            with small_tasks(rows.sparkSession) if self._order else nullcontext():
+                writer.parquet(commit.path, partitionBy=self._partition_by)
         return _visible(self._scan([commit]))
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
