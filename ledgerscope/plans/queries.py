@@ -36,10 +36,10 @@ REVIEW_SETTINGS = task_assignment.TaskSettings(REVIEW_QUERY)
 
 
 def ledger_to_risky_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions with a risk of 30% or more, from the ledger delivered as CSV."""
+    """The transactions with a risk of 30% or more, from the ledger delivered as gzip CSV."""
     workspace = Workspace.temporary(spark)
     ledger, *settings = read_tables(spark, data_dir, *LEDGER_AND_CHART, "engagements")
-    ledger_path = write_csv(ledger, workspace.path("inbox/ledger"))
+    ledger_path = write_csv(ledger, workspace.path("inbox/ledger"), gzip=True)
     return risky_transactions.ledger_to_risky_transactions(
         workspace, ledger_path, workspace.path("exports/risky_transactions"), *settings
     )

@@ -103,10 +103,10 @@ def ingest_source(
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
 
 
-def write_csv(rows: DataFrame, path: str, folder_per: str | None = None) -> str:
+def write_csv(rows: DataFrame, path: str, folder_per: str | None = None, gzip: bool = False) -> str:
     """Write rows as the new CSV export at a path, and return the folder that holds it."""
     with new_export(rows.sparkSession, path) as folder:
-        write_csv_files(rows, folder, folder_per)
+        write_csv_files(rows, folder, folder_per, gzip)
     return current_export(rows.sparkSession, path)
 
 
@@ -128,13 +128,17 @@ def new_export(spark: SparkSession, path: str) -> Iterator[str]:
         target.move_in(files.path, CURRENT_EXPORT)
 
 
-def write_csv_files(rows: DataFrame, folder: str, folder_per: str | None = None) -> None:
-    """Write rows as CSV files with headers into a folder that does not exist yet.
+def write_csv_files(
+    rows: DataFrame, folder: str, folder_per: str | None = None, gzip: bool = False
+) -> None:
+    """Write rows as plain or gzip CSV files with headers into a folder that does not exist yet.
 
     ``folder_per`` names a column that goes into subfolder names instead of the files. Nothing is
     shuffled: each task adds a file to the subfolders of the values that it holds.
     """
     writer = _csv_writer(rows).options(header=True, maxRecordsPerFile=RECORDS_PER_FILE)
+    if gzip:
+        writer = writer.option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
     writer.option(MARKER_OPTION, False).save(folder, partitionBy=folder_per)
 
 

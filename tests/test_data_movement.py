@@ -3,7 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerscope.operators.columns import GENERAL_LEDGER
 from ledgerscope.scale import joins
+from ledgerscope.sources.csv_files import ingest_source, write_csv
+from ledgerscope.sources.dataset import read_table
 from tests.builders import settings
 from tests.compare import rows_of
 
@@ -45,3 +48,17 @@ def test_a_sparse_join_is_exact_with_nulls_copies_and_a_full_filter(spark, how,
     with settings({joins.BROADCAST_LIMIT_SETTING: limit}):
         found = rows_of(joins.lookup(rows, other, "key", how, null_safe=True, sparse=True))
     assert found == rows_of(joins.join_on(rows, other, "key", how, null_safe=True))
+
+
+def test_a_compressed_delivery_is_smaller_and_gives_the_same_lines(spark, awkward_dir, tmp_path):
+    ledger = read_table(spark, awkward_dir, "journal_lines")
+    folders = write_csv(ledger, tmp_path / "plain"), write_csv(ledger, tmp_path / "gz", gzip=True)
+    plain, compressed = (
+        rows_of(ingest_source(spark, folder, GENERAL_LEDGER).drop("file_name", "file_path"))
+        for folder in folders
+    )
+    assert compressed == plain and len(plain) == ledger.count()
+    plain_size, compressed_size = (
+        sum(file.stat().st_size for file in tmp_path.rglob(name)) for name in ("*.csv", "*.csv.gz")
+    )
+    assert 0 < compressed_size < plain_size / 2
