@@ -7,6 +7,7 @@ from ledgerscope.functions.money import net_amount
 from ledgerscope.operators.ledger import TRANSACTION
 from ledgerscope.scale.joins import join_back, lookup, tiled_join
 from ledgerscope.scale.scratch import materialize
+from ledgerscope.scale.sizing import deal, small_tasks
 
 _FLOW_COLUMNS = ("analysis_id", "moved", "credit_account", "sent", "debit_account", "received")
 
@@ -25,8 +26,9 @@ def account_flows(ledger: DataFrame, long_transaction_rows: int = 1000) -> DataF
         "rowid", *TRANSACTION, "account_id", "debit", "credit"
     )
     sizes = rows.groupBy(*TRANSACTION).count()
-    long = materialize(sizes.where(F.col("count") > long_transaction_rows))
-    flows = _ordinary_flows(lookup(rows, long, TRANSACTION, "anti"))
+    with small_tasks(ledger.sparkSession):
+        long = materialize(sizes.where(F.col("count") > long_transaction_rows))
+    flows = _ordinary_flows(lookup(rows, long, TRANSACTION, "anti"), ledger.count())
     if not long.isEmpty():
         flows = flows.unionByName(_long_flows(lookup(rows, long, TRANSACTION, "semi")))
     return flows.groupBy("analysis_id", "credit_account", "debit_account").agg(
@@ -50,10 +52,10 @@ def _balanced(nets: DataFrame, *extra: Column) -> DataFrame:
     return summed.where(F.col("difference") == 0)
 
 
-def _ordinary_flows(rows: DataFrame) -> DataFrame:
+def _ordinary_flows(rows: DataFrame, row_count: int) -> DataFrame:
     leg = F.struct("account_id", "size")
     transactions = _balanced(
-        _account_nets(rows.repartition(*TRANSACTION)),
+        _account_nets(deal(rows, row_count, *TRANSACTION)),
         F.collect_list(F.when(F.col("net") < 0, leg)).alias("senders"),
         F.collect_list(F.when(F.col("net") > 0, leg)).alias("receivers"),
     )

@@ -1,14 +1,18 @@
 """Tasks of bounded size, so that more data makes more tasks and not larger ones."""
 
+import math
 import re
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from threading import RLock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Ledger rows take some twenty times more room in memory than in a file.
 TASK_BYTES = 16 << 20
+TASK_ROWS = 250_000
+# Fewer rows than this are not worth another core.
+_MIN_TASK_ROWS = 10_000
 
 _SIZE_SETTINGS = (
     "spark.sql.files.maxPartitionBytes",
@@ -17,6 +21,24 @@ _SIZE_SETTINGS = (
 _settings_lock = RLock()
 
 
+def task_count(rows: DataFrame, count: int | None = None) -> int:
+    """Over how many tasks to deal the rows so that each can group its share in memory.
+
+    Spark's own choice goes by compressed size, and stops at the session's shuffle partitions.
+    The rows are counted unless their ``count`` is given.
+    """
+    count = rows.count() if count is None else count
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(count / TASK_ROWS), min(cores, count // _MIN_TASK_ROWS), 1)
+
+
+def deal(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Shuffle up to ``count`` rows by key. Any that would fit one task are left to Spark."""
+    if count <= TASK_ROWS:
+        return rows.repartition(*keys)
+    return rows.repartition(task_count(rows, count), *keys)
+
+
 @contextmanager
 def small_tasks(spark: SparkSession) -> Iterator[None]:
     """A block whose jobs take files and shuffles in pieces that can be sorted without spilling.

@@ -1,9 +1,13 @@
 """More data makes more tasks, not larger ones."""
 
+import re
+
 import pytest
 
+from ledgerscope.audit import flows
 from ledgerscope.scale import sizing
-from tests.builders import settings
+from tests.builders import settings, table, transaction
+from tests.compare import executed_plan, rows_of
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
@@ -17,6 +21,23 @@ def six_files(spark, tmp_path, monkeypatch) -> str:
     return str(tmp_path / "rows")
 
 
+@pytest.fixture
+def ledger(monkeypatch):
+    """Rows for eleven tasks: each twice, and those of transactions 9 and 10 with ids far apart."""
+    monkeypatch.setattr(sizing, "TASK_ROWS", 8)
+    lines = [line for number in (1, 2) for line in transaction(number, "5")]
+    for number in (9, 10):
+        for place, line in enumerate(transaction(number, "1") * 10):
+            lines.append({**line, "rowid": 5000 * place + 100 + number})
+    lines[-1]["company_code"] = None
+    return table("journal_lines", *lines * 2)
+
+
+def dealt_over(rows) -> set[int]:
+    """The fixed numbers of tasks among which the plan's shuffles deal rows."""
+    return set(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", executed_plan(rows))))
+
+
 def test_a_sorted_table_is_written_in_small_pieces(spark, workspace, six_files):
     stored = workspace.table("t", sort_by="id").append(spark.read.parquet(six_files))
     assert (stored.count(), len(stored.inputFiles())) == (600, 6)
@@ -30,3 +51,9 @@ def test_a_sessions_own_size_is_only_lowered_and_comes_back_after_an_error(spark
             assert spark.conf.get(SPLIT_SIZE) == within
             raise KeyError
         assert spark.conf.get(SPLIT_SIZE) == own
+
+
+def test_flows_take_as_many_tasks_as_the_ledger_needs(ledger):
+    found = flows.account_flows(ledger)
+    assert dealt_over(found) == {11}
+    assert rows_of(found) == [("a1", "4000", "1000", 4, 30.0)]
