@@ -108,6 +108,16 @@ def join_back(
     return lookup(rows, table, on, how, condition, null_safe, sparse)
 
 
+def split_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their key with another, and those that certainly do not.
+
+    Only a hash of each key is shuffled. The rows are read several times and must not change.
+    """
+    hashed = F.xxhash64(*keys)
+    repeated = rows.groupBy(hashed.alias("hash")).count().where(F.col("count") > 1)
+    return _split_by_hashes(rows, hashed, materialize(repeated.select("hash")))
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute a table of settings or runs once, for repeated use.
 

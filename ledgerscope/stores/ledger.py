@@ -9,9 +9,10 @@ from ledgerscope.functions.text import quoted
 from ledgerscope.operators.indicators import BUILT_IN
 from ledgerscope.operators.ledger import reject_reason
 from ledgerscope.operators.runs import first_per_key
-from ledgerscope.scale.joins import join_back
+from ledgerscope.scale.joins import join_back, split_repeated
 from ledgerscope.scale.parallel import concurrently
 from ledgerscope.scale.scratch import materialize
+from ledgerscope.scale.sizing import small_tasks
 from ledgerscope.schemas import RESULT_ID, TABLES
 from ledgerscope.stores.table import StoredTable
 from ledgerscope.stores.workspace import Workspace
@@ -51,6 +52,9 @@ class LedgerStore:
         Of several versions of a line the one loaded last counts, and the others are listed in
         ``superseded``. No load undoes a correction from an upload. With ``replace_sources``, the
         stored lines of the delivered sources that are not delivered again are withdrawn.
+
+        Only lines that may be repeated are shuffled. The lines are read several times, so pass a
+        stored copy of any that could change meanwhile.
         """
         lines = with_free_names(lines).withColumn("reject_reason", reject_reason(lines))
         lines = lines.drop("unreadable_fields")
@@ -58,23 +62,23 @@ class LedgerStore:
         lines = table.conform(lines)
         # A record that is cut short may have half a rowid, so only its content can identify it.
         own_id, content = F.when(F.isnull("malformed_record"), F.col("rowid")), _content(lines)
-        lines = lines.withColumns(
-            {
-                "line_key": F.coalesce(own_id, content),
-                "loaded_at": F.coalesce("loaded_at", utc_now()),
-            }
-        )
+        lines = lines.withColumn("line_key", F.coalesce(own_id, content))
+        stamp = {"loaded_at": F.coalesce("loaded_at", utc_now())}
         precedence = [F.desc("loaded_at"), "reject_reason", F.desc("source_id"), content]
-        disputed = lines.groupBy(*_KEY).agg((F.min(content) < F.max(content)).alias("disputed"))
-        disputed = disputed.where("disputed")
-        newest = first_per_key(lines, _KEY, precedence)
-        added, all_agree = concurrently(
-            self._workspace.spark,
-            lambda: self._merge(table, newest, token, replace_sources),
-            disputed.isEmpty,
-        )
+        differ = (F.min(content) < F.max(content)).alias("disputed")
+        with small_tasks(lines.sparkSession):
+            repeated, single = split_repeated(lines, _KEY)
+            repeated = materialize(repeated).withColumns(stamp)
+            disputed = repeated.groupBy(*_KEY).agg(differ).where("disputed")
+            winners = first_per_key(repeated, _KEY, precedence)
+            newest = single.withColumns(stamp).unionByName(winners)
+            added, all_agree = concurrently(
+                self._workspace.spark,
+                lambda: self._merge(table, newest, token, replace_sources),
+                disputed.isEmpty,
+            )
         if not all_agree:
-            versions = materialize(join_back(lines, disputed, _KEY, "semi").distinct())
+            versions = materialize(join_back(repeated, disputed, _KEY, "semi").distinct())
             self._note_superseded(versions.exceptAll(first_per_key(versions, _KEY, precedence)))
         return added
 

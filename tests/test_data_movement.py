@@ -3,14 +3,21 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerscope.operators.columns import GENERAL_LEDGER
+from ledgerscope.operators.columns import GENERAL_LEDGER, map_columns
 from ledgerscope.scale import joins
 from ledgerscope.sources.csv_files import ingest_source, write_csv
 from ledgerscope.sources.dataset import read_table
-from tests.builders import settings
+from ledgerscope.stores import ledger as ledger_store
+from tests.builders import settings, table, transaction
 from tests.compare import rows_of
 
 
+def delivery(numbers, amount: str = "5", **fields):
+    """The mapped lines of the numbered transactions."""
+    lines = [line for number in numbers for line in transaction(number, amount, **fields)]
+    return map_columns(table("journal_lines", *lines), GENERAL_LEDGER)
+
+
 @pytest.fixture
 def small_broadcasts():
     limits = {joins.BROADCAST_LIMIT_SETTING: 8000, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -62,3 +69,20 @@ def test_a_compressed_delivery_is_smaller_and_gives_the_same_lines(spark, awkwar
         sum(file.stat().st_size for file in tmp_path.rglob(name)) for name in ("*.csv", "*.csv.gz")
     )
     assert 0 < compressed_size < plain_size / 2
+
+
+def test_a_load_ranks_only_the_lines_that_come_more_than_once(workspace, monkeypatch):
+    ranked, first_per_key = [], ledger_store.first_per_key
+
+    def counting(rows, *arguments):
+        ranked.append(rows.count())
+        return first_per_key(rows, *arguments)
+
+    monkeypatch.setattr(ledger_store, "first_per_key", counting)
+    store = ledger_store.LedgerStore(workspace)
+    rivals = delivery([8], "6", source_id="s2", loaded_at=None)
+    store.add_lines(delivery([*range(500), 7], loaded_at=None).union(rivals))
+    assert 8 <= max(ranked) < 20
+    assert rows_of(store.lines().groupBy("source_id").count()) == [("s1", 998), ("s2", 2)]
+    assert store.lines().agg(F.count_distinct("loaded_at")).first()[0] == 1
+    assert rows_of(store.superseded(), "rowid", "source_id") == [(80, "s1"), (81, "s1")]
