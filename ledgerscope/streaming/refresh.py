@@ -19,6 +19,7 @@ from ledgerscope.operators.scoring import VENDOR_ROLES, score_subledger
 from ledgerscope.plans.ledger_runs import run_analyses
 from ledgerscope.scale.joins import lookup, pin, restrict
 from ledgerscope.scale.scratch import materialize
+from ledgerscope.scale.sizing import small_tasks
 from ledgerscope.schemas import COMPLETED, JOURNAL_LINES, MONEY, RESULT_ID
 from ledgerscope.stores.ledger import LedgerStore
 from ledgerscope.stores.results import ResultStore
@@ -46,7 +47,9 @@ def stream_refresh(
         if not touched.isEmpty():
             run_analyses(results, stored.accepted(), touched, indicators, run_key=token)
 
-    for_each_batch(workspace, "ledger_refresh", map_columns(ledger, GENERAL_LEDGER), refresh)
+    # A batch is cut into tasks before ``refresh`` sees it, so the size is set for the whole stream.
+    with small_tasks(ledger.sparkSession):
+        for_each_batch(workspace, "ledger_refresh", map_columns(ledger, GENERAL_LEDGER), refresh)
     return results
 
 

@@ -6,7 +6,10 @@ import pytest
 
 from ledgerscope.audit import flows
 from ledgerscope.scale import sizing
-from tests.builders import settings, table, transaction
+from ledgerscope.sources.dataset import stream_table
+from ledgerscope.stores.ledger import LedgerStore
+from ledgerscope.streaming.refresh import stream_refresh
+from tests.builders import deliver, settings, table, transaction
 from tests.compare import executed_plan, rows_of
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -57,3 +60,14 @@ def test_flows_take_as_many_tasks_as_the_ledger_needs(ledger):
     found = flows.account_flows(ledger)
     assert dealt_over(found) == {11}
     assert rows_of(found) == [("a1", "4000", "1000", 4, 30.0)]
+
+
+def test_a_large_batch_is_stored_in_small_pieces(spark, workspace, tmp_path, monkeypatch):
+    for number in range(6):
+        deliver(tmp_path, "journal_lines", transaction(number, "5"))
+    largest = max(file.stat().st_size for file in (tmp_path / "journal_lines.parquet").iterdir())
+    monkeypatch.setattr(sizing, "TASK_BYTES", largest)
+    stream_refresh(workspace, stream_table(spark, tmp_path, "journal_lines"))
+    stored = LedgerStore(workspace).lines()
+    assert (stored.count(), len(stored.inputFiles())) == (12, 6)
+    assert spark.conf.get(SPLIT_SIZE, None) is None
