@@ -32,10 +32,14 @@ _WHOLE_NUMBER = "decimal(19,0)"
 
 @dataclass(frozen=True)
 class Statistic:
-    """Figures per group of entries. A group may be left out where they would flag nothing."""
+    """Figures per group of entries. A group may be left out where they would flag nothing.
+
+    ``flag`` names the only figure of a statistic that lists just the groups for which it is true.
+    """
 
     keys: tuple[str, ...]
     summarize: Callable[[GroupedData], DataFrame]
+    flag: str | None = None
 
     def over(self, entries: DataFrame) -> DataFrame:
         """The figures for the given entries. An entry with a null key belongs to no group."""
@@ -106,8 +110,8 @@ def _repeated_amounts(entries: GroupedData) -> DataFrame:
 
 SCOPE_SIZES = Statistic((SCOPE,), _scope_sizes)
 PARTY_TOTALS = Statistic((SCOPE, PARTY), _party_totals)
-UNBALANCED_DOCUMENTS = Statistic((SCOPE, DOCUMENT), _unbalanced_documents)
-REPEATED_AMOUNTS = Statistic((SCOPE, PARTY, CENTS), _repeated_amounts)
+UNBALANCED_DOCUMENTS = Statistic((SCOPE, DOCUMENT), _unbalanced_documents, "_unbalanced")
+REPEATED_AMOUNTS = Statistic((SCOPE, PARTY, CENTS), _repeated_amounts, "_repeated")
 
 
 @_built_in

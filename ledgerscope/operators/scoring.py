@@ -28,7 +28,7 @@ from ledgerscope.operators import indicators as rules
 from ledgerscope.operators.columns import coerce_date
 from ledgerscope.operators.indicators import Indicator
 from ledgerscope.operators.ledger import accepted_lines
-from ledgerscope.scale.joins import lookup
+from ledgerscope.scale.joins import flag_listed, lookup
 from ledgerscope.scale.parallel import materialize_all
 from ledgerscope.scale.scratch import materialize
 from ledgerscope.schemas import MONEY, TOTAL
@@ -169,7 +169,10 @@ def _score(rows: DataFrame, roles: dict[str, Column], indicators: Sequence[Indic
     statistics = _statistics(indicators)
     summaries = materialize_all(*[statistic.over(entries) for statistic in statistics])
     for statistic, summary in zip(statistics, summaries, strict=True):
-        entries = lookup(entries, summary, statistic.keys)
+        if statistic.flag:
+            entries = flag_listed(entries, summary, statistic.keys, statistic.flag)
+        else:
+            entries = lookup(entries, summary, statistic.keys)
     flags = {indicator.name: F.coalesce(indicator.test, F.lit(False)) for indicator in indicators}
     shown = map(quoted, dict.fromkeys([*rows.columns, *flags]))
     flagged = entries.withColumns(flags).select(*shown)

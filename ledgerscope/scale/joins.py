@@ -23,6 +23,7 @@ _HEAP_PER_BROADCAST = 16
 _ESTIMATE_MARGIN = 64
 _MAX_FOOTERS = 8
 _MAX_LISTED_VALUES = 1000
+_VALUES_PER_ARRAY = 64
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 # A key sets one bit in each word of its Bloom filter block. About 0.1% of other keys then pass.
@@ -108,6 +109,33 @@ def join_back(
     return lookup(rows, table, on, how, condition, null_safe, sparse)
 
 
+def flag_listed(rows: DataFrame, table: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
+    """Add ``flag``: true if a row's key is in a stored table of distinct keys, and otherwise null.
+
+    Keys that differ only in the last of their columns take far less room as short arrays of those
+    values. So the rows are shuffled only if the table is too large to broadcast even in that form.
+    """
+    *group, value = on
+    keys = table.select(*on, F.lit(True).alias(flag))
+    if fits_broadcast(keys):
+        return join_on(rows, F.broadcast(keys), on)
+    needed = F.ceil(F.count("*") / _VALUES_PER_ARRAY).alias("_arrays")
+    sizes = materialize(keys.groupBy(*group).agg(needed))
+
+    def numbered(side: DataFrame) -> DataFrame:
+        sized = join_on(side, F.broadcast(sizes), group)
+        return sized.withColumn("_array", F.pmod(F.xxhash64(value), "_arrays")).drop("_arrays")
+
+    if fits_broadcast(sizes):
+        place, values = [*group, "_array"], F.collect_list(value).alias("_listed")
+        arrays = materialize(numbered(keys).groupBy(*place).agg(values))
+        if fits_broadcast(arrays):
+            found = join_on(numbered(rows), F.broadcast(arrays), place)
+            is_listed = F.when(F.array_contains("_listed", F.col(value)), True)
+            return found.withColumn(flag, is_listed).drop("_array", "_listed")
+    return lookup(rows, keys, on, sparse=True)
+
+
 def split_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows that may share their key with another, and those that certainly do not.
 

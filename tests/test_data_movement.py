@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.columns import GENERAL_LEDGER, map_columns
+from ledgerscope.operators.scoring import score_lines
 from ledgerscope.scale import joins
 from ledgerscope.sources.csv_files import ingest_source, write_csv
 from ledgerscope.sources.dataset import read_table
 from ledgerscope.stores import ledger as ledger_store
 from tests.builders import settings, table, transaction
-from tests.compare import rows_of
+from tests.compare import column_of, executed_plan, rows_of
 
 
 def delivery(numbers, amount: str = "5", **fields):
@@ -86,3 +87,13 @@ def test_a_load_ranks_only_the_lines_that_come_more_than_once(workspace, monkeyp
     assert rows_of(store.lines().groupBy("source_id").count()) == [("s1", 998), ("s2", 2)]
     assert store.lines().agg(F.count_distinct("loaded_at")).first()[0] == 1
     assert rows_of(store.superseded(), "rowid", "source_id") == [(80, "s1"), (81, "s1")]
+
+
+@pytest.mark.parametrize(("limit", "moves_lines"), [(8000, False), (1000, True)])
+def test_many_repeated_amounts_come_to_the_lines(small_broadcasts, limit, moves_lines):
+    lines = [line for number in range(500) for line in transaction(number, str(1 + number % 300))]
+    with settings({joins.BROADCAST_LIMIT_SETTING: limit}):
+        scored = score_lines(table("journal_lines", *lines))
+    assert ("Exchange hashpartitioning" in executed_plan(scored)) == moves_lines
+    assert column_of(scored.where("NOT duplicate_amount"), "txid") == sorted([*range(200, 300)] * 2)
+    assert scored.where("duplicate_amount").count() == 800
