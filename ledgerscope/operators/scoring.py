@@ -31,6 +31,7 @@ from ledgerscope.operators.ledger import accepted_lines
 from ledgerscope.scale.joins import flag_listed, lookup
 from ledgerscope.scale.parallel import materialize_all
 from ledgerscope.scale.scratch import materialize
+from ledgerscope.scale.sizing import small_tasks
 from ledgerscope.schemas import MONEY, TOTAL
 
 
@@ -167,7 +168,8 @@ def _statistics(indicators: Sequence[Indicator]) -> list[rules.Statistic]:
 def _score(rows: DataFrame, roles: dict[str, Column], indicators: Sequence[Indicator]) -> DataFrame:
     risk, entries = _weighted_risk(indicators), _with_roles(rows, roles)
     statistics = _statistics(indicators)
-    summaries = materialize_all(*[statistic.over(entries) for statistic in statistics])
+    with small_tasks(rows.sparkSession):
+        summaries = materialize_all(*[statistic.over(entries) for statistic in statistics])
     for statistic, summary in zip(statistics, summaries, strict=True):
         if statistic.flag:
             entries = flag_listed(entries, summary, statistic.keys, statistic.flag)

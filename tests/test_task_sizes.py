@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerscope.audit import flows
+from ledgerscope.operators import indicators, scoring
 from ledgerscope.scale import sizing
 from ledgerscope.sources.dataset import stream_table
 from ledgerscope.stores.ledger import LedgerStore
@@ -71,3 +73,15 @@ def test_a_large_batch_is_stored_in_small_pieces(spark, workspace, tmp_path, mon
     stored = LedgerStore(workspace).lines()
     assert (stored.count(), len(stored.inputFiles())) == (12, 6)
     assert spark.conf.get(SPLIT_SIZE, None) is None
+
+
+def test_statistics_are_gathered_in_small_pieces(spark, six_files):
+    entries = spark.read.parquet(six_files).selectExpr(
+        "id", "1 AS book", "DATE '2022-04-13' AS day", "spark_partition_id() AS task"
+    )
+    tasks = indicators.Statistic(
+        (indicators.SCOPE,), lambda group: group.agg(F.count_distinct("task").alias("tasks"))
+    )
+    test = indicators.Indicator("six_tasks", 1, F.col("tasks") == 6, (tasks,))
+    roles = scoring.SubledgerRoles("id", "book", "day", "id", "book")
+    assert scoring.score_subledger(entries, roles, [test]).where("six_tasks").count() == 600
