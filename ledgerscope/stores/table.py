@@ -93,14 +93,14 @@ class StoredTable:
     def matching(self, rows: DataFrame, on: Sequence[str], rising: str | None = None) -> DataFrame:
         """The stored rows that agree with one of the given rows in the columns ``on``.
 
-        While the given rows are few, the table is not shuffled. ``rising`` names one of the
+        Stored rows that cannot match are not shuffled. ``rising`` names one of the
         columns whose values mostly rise over time, so that its range skips nearly all older files.
         In a table that takes upserts, it must be part of the key.
         """
         if not self.exists():
             return self._no_rows()
         stored = self.read(_within_range_of(rows, rising) if rising else None)
-        return join_back(stored, rows.select(*on).distinct(), on, "semi")
+        return join_back(stored, rows.select(*on).distinct(), on, "semi", sparse=True)
 
     def unseen(self, rows: DataFrame, id_column: str) -> DataFrame:
         """The distinct given rows whose id is not stored yet."""

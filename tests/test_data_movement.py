@@ -97,3 +97,11 @@ def test_many_repeated_amounts_come_to_the_lines(small_broadcasts, limit, moves_
     assert ("Exchange hashpartitioning" in executed_plan(scored)) == moves_lines
     assert column_of(scored.where("NOT duplicate_amount"), "txid") == sorted([*range(200, 300)] * 2)
     assert scored.where("duplicate_amount").count() == 800
+
+
+def test_a_large_load_moves_only_the_stored_lines_that_it_meets(workspace, shuffled):
+    store = ledger_store.LedgerStore(workspace)
+    store.add_lines(delivery(range(0, 2000, 2)))
+    assert store.add_lines(delivery(range(1, 2000, 10))).count() == 400
+    assert store.lines().count() == 2400
+    assert shuffled and sum(shuffled) < 20
