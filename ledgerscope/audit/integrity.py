@@ -4,22 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.money import line_amount, net_amount, total
-from ledgerscope.operators.ledger import TRANSACTION, distinct_lines
+from ledgerscope.operators.ledger import PART, TRANSACTION, deal_lines, distinct_lines
 from ledgerscope.operators.periods import assign_periods
 from ledgerscope.scale.joins import join_back, lookup
 from ledgerscope.scale.ordered import with_previous
 from ledgerscope.scale.scratch import materialize
+from ledgerscope.scale.sizing import task_count
 from ledgerscope.schemas import TOTAL
 
 
 def unbalanced_transactions(ledger: DataFrame) -> DataFrame:
     """The transactions whose debits and credits differ within at least one company code."""
-    numbered = ledger.where(F.isnotnull("transaction_id"))
+    tasks = task_count(ledger)
+    numbered = deal_lines(ledger.where(F.isnotnull("transaction_id")), tasks, *TRANSACTION)
     company = [*TRANSACTION, "company_code"]
-    lines = distinct_lines(numbered, *company, "effective_date", "debit", "credit")
-    companies = lines.groupBy(*company).agg(
+    lines = distinct_lines(numbered, *company, PART, "effective_date", "debit", "credit")
+    parts = lines.groupBy(*company, PART).agg(
         F.min("effective_date").alias("effective_date"),
         F.count("*").alias("lines"),
+        F.sum("debit").alias("debit"),
+        F.sum("credit").alias("credit"),
+    )
+    together = parts.repartition(tasks, *TRANSACTION)
+    companies = together.groupBy(*company).agg(
+        F.min("effective_date").alias("effective_date"),
+        F.sum("lines").alias("lines"),
         total("debit").alias("debit"),
         total("credit").alias("credit"),
     )

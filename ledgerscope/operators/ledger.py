@@ -16,6 +16,11 @@ VENDOR = ("analysis_id", "vendor_id")
 # Sorting joins and aggregations are fastest when their first key tells most rows apart.
 LINE_ID_FIRST = ["rowid", "analysis_id"]
 
+# The column that ``deal_lines`` adds. Each run of 1024 rowids shares a part.
+PART = "_part"
+_RUN_BITS = 10
+_PARTS_PER_TASK = 16
+
 # A line cannot be scored without these fields. Each key is the reason given for rejecting it.
 REJECT_REASONS = {
     "NO_TRANSACTION": "transaction_id",
@@ -24,6 +29,16 @@ REJECT_REASONS = {
 }
 
 
+def deal_lines(ledger: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Deal the rows over so many tasks by the keys and a ``PART`` that follows from the rowid.
+
+    Dropping copies, and grouping by those columns, then needs no further shuffle. Neighbouring
+    lines mostly stay together, while a very large group is spread over all tasks.
+    """
+    part = F.pmod(F.xxhash64(F.shiftright("rowid", _RUN_BITS)), tasks * _PARTS_PER_TASK)
+    return ledger.withColumn(PART, part).repartition(tasks, *keys, PART)
+
+
 def distinct_lines(ledger: DataFrame, *columns: Column | str) -> DataFrame:
     """``rowid`` and the given columns of each line, counting a repeated row once.
 

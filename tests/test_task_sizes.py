@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerscope.audit import flows
+from ledgerscope.audit import flows, integrity
 from ledgerscope.operators import indicators, scoring
 from ledgerscope.scale import sizing
 from ledgerscope.sources.dataset import stream_table
@@ -85,3 +85,9 @@ def test_statistics_are_gathered_in_small_pieces(spark, six_files):
     test = indicators.Indicator("six_tasks", 1, F.col("tasks") == 6, (tasks,))
     roles = scoring.SubledgerRoles("id", "book", "day", "id", "book")
     assert scoring.score_subledger(entries, roles, [test]).where("six_tasks").count() == 600
+
+
+def test_balances_are_summed_over_as_many_tasks_as_the_ledger_needs(ledger):
+    found = integrity.unbalanced_transactions(ledger)
+    assert dealt_over(found) == {11}
+    assert rows_of(found.drop("effective_date")) == [("a1", 10, 20, 10, 10, 0, 2)]
