@@ -11,10 +11,12 @@ from ledgerscope.errors import ValidationError
 from ledgerscope.functions.money import total
 from ledgerscope.functions.text import byte_length
 from ledgerscope.operators.entities import parse_links
+from ledgerscope.operators.ledger import PART, deal_lines
 from ledgerscope.operators.saved_queries import read_saved_filters, within_limits
 from ledgerscope.scale.joins import lookup, pin
 from ledgerscope.scale.parallel import concurrently, materialize_all
 from ledgerscope.scale.scratch import materialize
+from ledgerscope.scale.sizing import task_count
 from ledgerscope.schemas import RESULT_ID
 from ledgerscope.sources.catalog import sql_extract
 from ledgerscope.sources.csv_files import (
@@ -53,22 +55,23 @@ def export_ledger_csv_folders(ledger: DataFrame, output_path: str) -> DataFrame:
     Returns control totals taken from the files. If one differs from the table's, the job fails and
     the previous export stays in force.
     """
-    spark = ledger.sparkSession
+    spark, tasks = ledger.sparkSession, task_count(ledger)
     with new_export(spark, output_path) as folder:
         write_csv_files(ledger.withColumn("analysis", F.col("analysis_id")), folder, "analysis")
         copy = read_csv(spark, folder, ledger.schema, keep_empty_text=True)
-        found, expected = materialize_all(control_totals(copy), control_totals(ledger))
+        found, expected = materialize_all(*[control_totals(rows, tasks) for rows in (copy, ledger)])
         differing = found.exceptAll(expected).union(expected.exceptAll(found)).first()
         if differing:
             raise ValidationError(f"The export differs from the ledger for {differing.analysis_id}")
     return found
 
 
-def control_totals(ledger: DataFrame) -> DataFrame:
+def control_totals(ledger: DataFrame, tasks: int | None = None) -> DataFrame:
     """Counts and sums per analysis that change if a copy loses rows or alters values.
 
     Rows with one rowid are copies, so grouping by line first counts the distinct lines too. The
-    other distinct counts then work on one row per account and company.
+    other distinct counts then work on one row per account and company. Without a number of
+    ``tasks`` to group the lines in, the rows are counted first.
     """
     codes = ["analysis_id", "account_id", "company_code"]
     sums = {
@@ -79,7 +82,9 @@ def control_totals(ledger: DataFrame) -> DataFrame:
         "empty_memos": F.col("memo").eqNullSafe("").cast("int"),
         "memo_bytes": byte_length(F.col("memo")),
     }
-    lines = ledger.groupBy(*codes, "rowid").agg(*[F.sum(v).alias(k) for k, v in sums.items()])
+    figures = ledger.select(*codes, "rowid", *[value.alias(name) for name, value in sums.items()])
+    dealt = deal_lines(figures, tasks or task_count(ledger), "analysis_id")
+    lines = dealt.groupBy(*codes, PART, "rowid").agg(*[F.sum(name).alias(name) for name in sums])
     groups = lines.groupBy(*codes).agg(
         F.count("rowid").alias("lines"), *[F.sum(name).alias(name) for name in sums]
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.audit import flows, integrity
 from ledgerscope.operators import indicators, scoring
+from ledgerscope.plans.exports import control_totals
 from ledgerscope.scale import sizing
 from ledgerscope.sources.dataset import stream_table
 from ledgerscope.stores.ledger import LedgerStore
@@ -91,3 +92,9 @@ def test_balances_are_summed_over_as_many_tasks_as_the_ledger_needs(ledger):
     found = integrity.unbalanced_transactions(ledger)
     assert dealt_over(found) == {11}
     assert rows_of(found.drop("effective_date")) == [("a1", 10, 20, 10, 10, 0, 2)]
+
+
+def test_control_totals_take_as_many_tasks_as_the_ledger_needs(ledger):
+    found = control_totals(ledger)
+    assert dealt_over(found) == {11}
+    assert rows_of(found) == [("a1", 88, 44, 60, 60, 2, 1, 88, 0, 0)]
