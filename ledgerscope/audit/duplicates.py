@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from ledgerscope.functions.dates import parse_date
 from ledgerscope.functions.money import net_amount, to_cents, total
 from ledgerscope.functions.text import letters_and_digits
-from ledgerscope.operators.ledger import TRANSACTION, accepted_lines
+from ledgerscope.operators.ledger import PART, TRANSACTION, accepted_lines, deal_lines
 from ledgerscope.scale.joins import join_back
 from ledgerscope.scale.scratch import materialize
+from ledgerscope.scale.sizing import small_tasks, task_count
 
 
 def duplicate_transactions(ledger: DataFrame) -> DataFrame:
@@ -18,26 +19,31 @@ def duplicate_transactions(ledger: DataFrame) -> DataFrame:
     order, respects repeated lines and is built in parallel even for a huge transaction.
     """
     leg = F.concat_ws("|", F.unix_date("effective_date"), to_cents(net_amount()), "account_id")
-    lines = accepted_lines(ledger).withColumn("digest", F.sha2(leg, 256))
+    tasks = task_count(ledger)
+    dealt = deal_lines(ledger, tasks, *TRANSACTION)
+    lines = accepted_lines(dealt, PART).withColumn("digest", F.sha2(leg, 256))
+    parts = lines.groupBy(*TRANSACTION, PART).agg(
+        F.count("*").alias("line_count"),
+        F.sum("debit").alias("debit"),
+        F.sum(_digest_part(0)).alias("upper_sum"),
+        F.sum(_digest_part(1)).alias("lower_sum"),
+    )
+    sums = ["line_count", "upper_sum", "lower_sum"]
     transactions = materialize(
-        lines.groupBy(*TRANSACTION).agg(
-            F.count("*").alias("line_count"),
-            total("debit").alias("total_debit"),
-            F.sum(_digest_part(0)).alias("upper_sum"),
-            F.sum(_digest_part(1)).alias("lower_sum"),
-        )
+        parts.repartition(tasks, *TRANSACTION)
+        .groupBy(*TRANSACTION)
+        .agg(total("debit").alias("total_debit"), *[F.sum(name).alias(name) for name in sums])
     )
-    content = ["analysis_id", "line_count", "upper_sum", "lower_sum"]
+    content = ["analysis_id", *sums]
     repeated = (
         transactions.groupBy(*content)
         .agg(F.min("transaction_id").alias("original_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    return (
-        join_back(transactions, repeated, content, "inner")
-        .where(F.col("transaction_id") > F.col("original_id"))
-        .select(*TRANSACTION, "original_id", "copies", "line_count", "total_debit")
-    )
+    with small_tasks(ledger.sparkSession):
+        grouped = join_back(transactions, repeated, content, "inner", sparse=True)
+    later = grouped.where(F.col("transaction_id") > F.col("original_id"))
+    return later.select(*TRANSACTION, "original_id", "copies", "line_count", "total_debit")
 
 
 def duplicate_vendor_invoices(entries: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerscope.audit import flows, integrity
+from ledgerscope.audit import duplicates, flows, integrity
 from ledgerscope.operators import indicators, scoring
 from ledgerscope.plans.exports import control_totals
 from ledgerscope.scale import sizing
@@ -98,3 +98,16 @@ def test_control_totals_take_as_many_tasks_as_the_ledger_needs(ledger):
     found = control_totals(ledger)
     assert dealt_over(found) == {11}
     assert rows_of(found) == [("a1", 88, 44, 60, 60, 2, 1, 88, 0, 0)]
+
+
+def test_digests_are_summed_over_as_many_tasks_as_the_ledger_needs(ledger, monkeypatch):
+    tasks, materialize = set(), duplicates.materialize
+
+    def noting(rows):
+        tasks.update(dealt_over(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(duplicates, "materialize", noting)
+    found = duplicates.duplicate_transactions(ledger)
+    assert tasks == {11}
+    assert rows_of(found) == [("a1", 2, 1, 2, 2, 5), ("a1", 10, 9, 2, 20, 10)]
