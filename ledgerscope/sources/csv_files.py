@@ -22,6 +22,7 @@ from ledgerscope.errors import ColumnMappingError
 from ledgerscope.functions.text import quoted
 from ledgerscope.operators.columns import SourceType, map_columns
 from ledgerscope.operators.filters import filter_query, select_fields
+from ledgerscope.scale.sizing import session_setting, small_tasks
 from ledgerscope.sources.commits import FINISHED_MARKER, MARKER_OPTION
 from ledgerscope.sources.files import Folder, first_lines, glob_literal
 
@@ -31,6 +32,9 @@ CURRENT_EXPORT = "export=current"
 # A file with quoted line breaks is read by one task, so files are kept to a moderate size.
 RECORDS_PER_FILE = 500_000
 
+# A task writes to this many subfolders at once. Only one that meets more sorts its remaining rows.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "64"
+
 _WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -139,7 +143,12 @@ def write_csv_files(
     writer = _csv_writer(rows).options(header=True, maxRecordsPerFile=RECORDS_PER_FILE)
     if gzip:
         writer = writer.option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
-    writer.option(MARKER_OPTION, False).save(folder, partitionBy=folder_per)
+    writer = writer.option(MARKER_OPTION, False)
+    if folder_per is None:
+        writer.save(folder)
+        return
+    with small_tasks(rows.sparkSession), session_setting(rows.sparkSession, *_OPEN_FILES):
+        writer.save(folder, partitionBy=folder_per)
 
 
 def write_csv_headers(keys: DataFrame, columns: Sequence[str], folder: str) -> None:

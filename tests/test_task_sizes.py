@@ -9,6 +9,7 @@ from ledgerscope.audit import duplicates, flows, integrity
 from ledgerscope.operators import indicators, scoring
 from ledgerscope.plans.exports import control_totals
 from ledgerscope.scale import sizing
+from ledgerscope.sources.csv_files import read_csv, write_csv
 from ledgerscope.sources.dataset import stream_table
 from ledgerscope.stores.ledger import LedgerStore
 from ledgerscope.streaming.refresh import stream_refresh
@@ -111,3 +112,12 @@ def test_digests_are_summed_over_as_many_tasks_as_the_ledger_needs(ledger, monke
     found = duplicates.duplicate_transactions(ledger)
     assert tasks == {11}
     assert rows_of(found) == [("a1", 2, 1, 2, 2, 5), ("a1", 10, 9, 2, 20, 10)]
+
+
+@pytest.mark.parametrize("folders", [3, 70])
+def test_few_or_many_csv_folders_are_written_in_small_pieces(spark, tmp_path, six_files, folders):
+    rows = spark.read.parquet(six_files).withColumn("key", F.col("id") % folders)
+    export = write_csv(rows, tmp_path / "out", folder_per="key")
+    assert len(list((tmp_path / "out").glob("*/key=0/*.csv"))) == 6
+    assert rows_of(read_csv(spark, export, rows.schema)) == rows_of(rows)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
